@@ -1,0 +1,67 @@
+"""Defaults and wiring that several jobs share."""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from linkpace.sources.store import Store
+from linkpace.sources.tables import BATCH_ID, VersionedTable
+from linkpace.sources.topics import CaptureTopic, FolderTopic
+from linkpace.streaming.control import Schedule
+from linkpace.workspace import new_folder
+
+# The road that jobs about a single link look at unless told otherwise.
+BRIDGE = "K0Q0"
+
+# Broker times in the captured topic: the true start of the live run, and where its later batches begin.
+LIVE_START = datetime(2025, 3, 10, 8, 0, tzinfo=UTC)
+BATCH_CUTS = tuple(LIVE_START.replace(minute=minute) for minute in (3, 6, 9))
+
+
+class Output:
+    """The layout of a job's output folder."""
+
+    def __init__(self, spark: SparkSession, output_dir: str | None):
+        self.spark = spark
+        self.root = output_dir or new_folder(spark, "output")
+        self.checkpoint = self.path("checkpoint")
+
+    def path(self, name: str) -> str:
+        """The place for the output called `name`."""
+        return f"{self.root}/{name}"
+
+    def table(self, name: str) -> VersionedTable:
+        """A table that each run replaces."""
+        return VersionedTable(self.spark, self.path(name))
+
+    def store(self) -> Store:
+        """The consumer's tables."""
+        return Store(self.spark, self.path("store"))
+
+    def until_done(self) -> Schedule:
+        """Process the input that is there, then end."""
+        return Schedule(self.checkpoint)
+
+    def continuously(self) -> Schedule:
+        """Process input as it comes, until stopped."""
+        return Schedule(self.checkpoint, every_seconds=0)
+
+    def json_topic(self) -> FolderTopic:
+        """A new, empty topic for encoded records."""
+        return FolderTopic(self.spark, self._unused("topic"))
+
+    def capture_topic(self) -> CaptureTopic:
+        """A new, empty topic for captured messages."""
+        return CaptureTopic(self.spark, self._unused("topic"))
+
+    def _unused(self, name: str) -> str:
+        if self.table(name).folder.exists():
+            raise FileExistsError(f"{self.path(name)} holds an earlier run; choose a new output folder")
+        return self.path(name)
+
+
+def batch_period(periods: Sequence[int]) -> Column:
+    """The arrival period of a stored row's batch, given the periods that `replay_capture` returned."""
+    return F.lit(list(periods)).cast("array<int>")[F.col(BATCH_ID).cast("int")]

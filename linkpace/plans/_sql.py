@@ -1,0 +1,75 @@
+"""Pieces of DuckDB SQL that the statements beside the jobs share."""
+
+
+def bucket(width: int, column: str = "t") -> str:
+    """`column` taken down to a multiple of `width`; null unless it is finite."""
+    return f"CASE WHEN isfinite({column}) THEN CAST(floor({column} / {width}) * {width} AS BIGINT) END"
+
+
+def _number(field: str) -> str:
+    is_number = f"json_type(body, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN CAST(body ->> '$.{field}' AS DOUBLE) END AS {field}"
+
+
+# `records`: every message with its JSON `body`, if that is an object, its nine fields and its `batch_no`.
+RECORDS = f"""
+texts AS (SELECT *, try(decode(value)) AS text FROM position_messages),
+bodies AS (
+    SELECT *, CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS body
+    FROM texts),
+records AS MATERIALIZED (
+    SELECT msg_partition, msg_offset, arrived_at, value, body,
+           body ->> '$.name' AS name, body ->> '$.orig' AS orig, body ->> '$.dest' AS dest,
+           body ->> '$.link' AS link,
+           CASE WHEN json_type(body, '$.dn') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(body ->> '$.dn' AS INT) END AS dn,
+           {_number("t")}, {_number("x")}, {_number("s")}, {_number("v")},
+           CASE WHEN arrived_at < TIMESTAMPTZ '2025-03-10 08:03:00+00' THEN 0
+                WHEN arrived_at < TIMESTAMPTZ '2025-03-10 08:06:00+00' THEN 1
+                WHEN arrived_at < TIMESTAMPTZ '2025-03-10 08:09:00+00' THEN 2 ELSE 3 END AS batch_no
+    FROM bodies)"""
+
+FIELDS = "name, dn, orig, dest, t, link, x, s, v"
+MOVING = "v > 0 AND NOT isnan(v)"
+REPLAYED = f"(SELECT * FROM trajectory_log WHERE {MOVING} AND NOT isnan(t))"
+MEASURES = "count(*) AS vcount, avg(v) AS vspeed, min(v) AS min_speed, max(v) AS max_speed"
+SUMMARY = "avg(v) AS average_speed, min(v) AS min_speed, max(v) AS max_speed, count(*) AS vehicle_records"
+FASTEST_FIRST = """row_number() OVER (
+    ORDER BY average_speed IS NULL, isnan(average_speed), average_speed DESC, link NULLS LAST) AS position"""
+
+# `readings`: the log rows with a finite time and a real speed, with their roads.
+READINGS = """
+readings AS (
+    SELECT * FROM trajectory_log JOIN road_links USING (link) WHERE isfinite(t) AND isfinite(v) AND v >= 0)"""
+
+# `trips`: one row per platoon.
+TRIPS = """
+trips AS (
+    SELECT name, min(orig) AS orig, min(dest) AS dest, max(dn) AS dn, min(t) AS first_t,
+           min(t) FILTER (link = 'arrived') - min(t) AS seconds
+    FROM trajectory_log WHERE name IS NOT NULL AND isfinite(t) GROUP BY name)"""
+
+
+def track(condition: str = "true", least_by: str = "link") -> str:
+    """`track`: one road reading per name and time, with the reading before it as the struct `previous`."""
+    return f"""
+kept AS (
+    SELECT * FROM trajectory_log JOIN road_links USING (link)
+    WHERE name IS NOT NULL AND isfinite(t) AND {condition}
+    QUALIFY row_number() OVER (PARTITION BY name, t ORDER BY {least_by}) = 1),
+track AS (
+    SELECT *, lag(struct_pack(t, link, x, v, end_node)) OVER (PARTITION BY name ORDER BY t) AS previous
+    FROM kept)"""
+
+
+def visits(condition: str = "true") -> str:
+    """`visits`: each platoon's unbroken stays on one road."""
+    return f"""{track(condition)},
+numbered AS (
+    SELECT *, count(*) FILTER (link IS DISTINCT FROM previous.link)
+              OVER (PARTITION BY name ORDER BY t) AS visit_no
+    FROM track),
+visits AS (
+    SELECT name, visit_no, link, start_node, end_node, length,
+           min(t) AS entered_t, max(t) AS last_t, count(*) AS readings
+    FROM numbered GROUP BY ALL)"""
