@@ -25,11 +25,16 @@ _READING = {"name": "a", "dn": 5, "orig": "A", "dest": "B", "t": 0, "link": "AB"
 _ROAD = {"length": 100, "free_flow_speed": 20, "jam_density": 0.2, "number_of_lanes": 1, "signal_group": 0}
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
-    """A DataFrame from tuples or dicts. It goes through Arrow, which needs no Python workers."""
+def arrow_table(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
+    """An Arrow table from tuples or dicts, with the types of a Spark schema."""
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """A DataFrame from tuples or dicts. It goes through Arrow, which needs no Python workers."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def reading(**fields) -> dict:
@@ -101,7 +106,9 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
         for rows in (actual, expected)
     )
     mismatches = [pair for pair in zip(left, right) if not _same(*pair)]
-    assert (len(left), mismatches[:3]) == (len(right), [])
+    assert len(left) == len(right) and not mismatches, (
+        f"{len(left)} rows against {len(right)} expected; first differences: {mismatches[:2]}"
+    )
 
 
 def _plain(value):
