@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from linkpace.functions.numeric import bucket_start, finite
 from linkpace.operators.positions import snapshot_at
-from linkpace.operators.ranking import value_ranks
-from linkpace.operators.skew import lookup_join
+from linkpace.operators.ranking import in_equal_ranges, value_ranks
 from linkpace.schemas import POSITION_FIELDS
 from linkpace.sources.tables import VersionedTable
+from linkpace.workspace import materialize
 
 
 class LogArchive:
@@ -24,12 +24,16 @@ class LogArchive:
 
         `time_rank` is 1 plus the number of rows with a smaller finite `t`.
         """
-        ranks = value_ranks(log.where(finite("t")), "t", "time_rank")
-        rows = lookup_join(log, ranks, ["t"], "left").select(
-            *POSITION_FIELDS, bucket_start("t", slice_seconds).alias("slice_start"), "time_rank"
+        timed = log.withColumn("time", F.when(finite("t"), F.col("t")).otherwise(math.inf))
+        ordered = (
+            in_equal_ranges(timed, "time", materialize(value_ranks(timed, "time")))
+            .select(
+                *POSITION_FIELDS,
+                bucket_start("t", slice_seconds).alias("slice_start"),
+                F.when(finite("t"), F.col("rank")).alias("time_rank"),
+            )
+            .sortWithinPartitions("slice_start", "t")
         )
-        # Rebalancing splits a large slice over many tasks and files, and gathers a small one into few.
-        ordered = rows.hint("rebalance", "slice_start").sortWithinPartitions("slice_start", "t")
         return self.table.replace(ordered, partition_by=["slice_start"], slice_seconds=slice_seconds)
 
     def between(self, first_t: float, last_t: float) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpace.network.propagation import BACKWARD, FORWARD, advance, both_directions, propagate
+from linkpace.network.propagation import BACKWARD, FORWARD, both_directions, propagate, spread
 from linkpace.operators.skew import lookup_join
 from linkpace.workspace import materialize
 
@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not (open_edges := edges.where("tail != head")).isEmpty():
         neighbours = open_edges.selectExpr(f"{FORWARD} AS layer", "stack(2, tail, head, head, tail) AS (tail, head)")
         own = f"struct(xxhash64(tail, {passes}) AS lot, tail AS node) AS label"
-        seeds = neighbours.selectExpr("layer", "tail AS node", own, "true AS fresh").distinct()
-        taken = materialize(advance(seeds, neighbours, _HOPS_PER_CONTRACTION))
+        seeds = neighbours.selectExpr("layer", "tail AS node", own).distinct()
+        taken = materialize(spread(seeds, neighbours, _HOPS_PER_CONTRACTION))
         for end in ("tail", "head"):
             renamed = lookup_join(edges, taken.selectExpr(f"node AS {end}", "label.node AS _taken"), [end], "left")
             edges = renamed.withColumn(end, F.coalesce("_taken", end)).drop("_taken")
@@ -56,11 +56,9 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         pivots = pivots.unionByName(firsts.where("ancestor = descendant").selectExpr("node", "ancestor AS pivot"))
         unsettled = firsts.where("ancestor != descendant")
-        edges = materialize(
-            edges.join(unsettled.withColumnRenamed("node", "tail"), "tail")
-            .join(unsettled.withColumnRenamed("node", "head"), ["head", "ancestor", "descendant"])
-            .select("tail", "head")
-        )
+        for end, keys in (("tail", ["tail"]), ("head", ["head", "ancestor", "descendant"])):
+            edges = lookup_join(edges, unsettled.withColumnRenamed("node", end), keys)
+        edges = materialize(edges.select("tail", "head"))
     return pivots.groupBy("node").agg(F.expr("coalesce(max(pivot), node) AS pivot"))
 
 

@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkpace.network.propagation import Edges
+from linkpace.operators.skew import lookup_join
 from linkpace.traffic.tracks import moves
 from linkpace.workspace import checkpoint, materialize
 
@@ -16,16 +18,16 @@ def link_importance(log: DataFrame, links: DataFrame, iterations: int = 20, damp
     counts = materialize(moves(log, links).groupBy("from_link", "to_link").agg(F.expr("count(*) AS moves")))
     moves_in = counts.groupBy(F.expr("to_link AS link")).agg(F.expr("sum(moves) AS moves_in"))
     moves_out = counts.groupBy(F.expr("from_link AS link")).agg(F.expr("sum(moves) AS moves_out"))
-    transitions = materialize(
-        counts.join(moves_out, F.expr("from_link = link")).selectExpr(
-            "link", "to_link", f"{damping}D * moves / moves_out AS share"
+    transitions = Edges(
+        lookup_join(counts.withColumnRenamed("from_link", "link"), moves_out, ["link"]).selectExpr(
+            "link AS tail", "to_link AS head", f"{damping}D * moves / moves_out AS share"
         )
     )
     scores = _page_rank(links.select("link"), transitions, iterations)
     return scores.join(moves_in, "link", "left").join(moves_out, "link", "left").fillna(0)
 
 
-def _page_rank(links: DataFrame, transitions: DataFrame, iterations: int) -> DataFrame:
+def _page_rank(links: DataFrame, transitions: Edges, iterations: int) -> DataFrame:
     """Power iteration without a global sum in every step.
 
     Whatever an iteration does not pass along a transition is handed out evenly to all links. The final score
@@ -39,16 +41,16 @@ def _page_rank(links: DataFrame, transitions: DataFrame, iterations: int) -> Dat
         still_walking = sum(share * totals.get(iteration - given, 0.0) for given, share in enumerate(handouts))
         handouts.append((1 - still_walking) / totals.get(0, 1.0))
     handout = F.lit(handouts[::-1])[F.col("step")]
-    return walked.groupBy("link").agg(F.sum(F.col("mass") * handout).alias("score"))
+    return walked.groupBy(F.expr("node AS link")).agg(F.sum(F.col("mass") * handout).alias("score"))
 
 
-def _walk(links: DataFrame, transitions: DataFrame, steps: int) -> DataFrame:
-    """The `mass` on each link after every `step` from 0 to `steps`, starting from one unit per link."""
-    current = links.selectExpr("0 AS step", "link", "1D AS mass")
+def _walk(links: DataFrame, transitions: Edges, steps: int) -> DataFrame:
+    """The `mass` on each link (`node`) after every `step` from 0 to `steps`, starting from one unit per link."""
+    current = links.selectExpr("0 AS step", "link AS node", "1D AS mass")
     stored, pending = [current], []
     for step in range(1, steps + 1):
-        passed = current.join(transitions, "link").groupBy("to_link").agg(F.expr("sum(mass * share) AS mass"))
-        current = passed.selectExpr(f"{step} AS step", "to_link AS link", "mass")
+        passed = transitions.leaving(current).groupBy("head").agg(F.expr("sum(mass * share) AS mass"))
+        current = passed.selectExpr(f"{step} AS step", "head AS node", "mass")
         pending.append(current)
         if len(pending) == _STEPS_PER_CHECKPOINT:
             stored.append(checkpoint(reduce(DataFrame.union, pending)))

@@ -8,13 +8,40 @@ several graphs, such as a network and its reverse.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkpace.operators.skew import SALT, fits_broadcast, hot_groups, with_every_salt, with_one_salt
 from linkpace.workspace import checkpoint, materialize
 
 FORWARD = 0
 BACKWARD = 1
 
 # Hops planned as one job. More of them save checkpoints, but may run on after the labels have settled.
-_HOPS_PER_CHECKPOINT = 4
+_HOPS_PER_CHECKPOINT = 6
+
+
+class Edges:
+    """Directed edges from `tail` to `head`, stored once so that a loop can follow them many times.
+
+    They are broadcast if their stored size allows it. Otherwise the edges out of a hub are salted over several
+    tasks, so that no task has to follow all of them.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows, self._hubs = materialize(rows), None
+        if fits_broadcast(self._rows):
+            self._rows = F.broadcast(self._rows)
+        elif (hubs := hot_groups(self._rows, ["tail"])) is not None:
+            salted = with_one_salt(self._rows, hubs, ["tail"], "hash(head)")
+            self._rows, self._hubs = salted.withColumnRenamed(SALT, "_edge_salt"), hubs
+
+    def leaving(self, rows: DataFrame, condition: str = "true", how: str = "inner") -> DataFrame:
+        """Join `rows` to the edges out of their `node` that meet `condition`.
+
+        A left join may return a row at a hub several times without an edge.
+        """
+        if self._hubs is None:
+            return rows.join(self._rows, F.expr(f"node = tail AND {condition}"), how)
+        matches = F.expr(f"node = tail AND {SALT} = _edge_salt AND {condition}")
+        return with_every_salt(rows, self._hubs, ["node"]).join(self._rows, matches, how).drop(SALT, "_edge_salt")
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -23,30 +50,40 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(f"stack(2, {FORWARD}, tail, head, {BACKWARD}, head, tail) AS (layer, tail, head)", *others)
 
 
-def advance(labels: DataFrame, edges: DataFrame, hops: int, extend: str = "label", admit: str = "true") -> DataFrame:
-    """Plan `hops` hops from the labels marked `fresh`; those that the last hop improves come out `fresh`.
+def spread(seeds: DataFrame, edges: DataFrame, hops: int) -> DataFrame:
+    """Give each node the least of the `seeds` within `hops` hops."""
+    labels = seeds.withColumn("fresh", F.lit(True))
+    return _advance(labels, _layered(edges), hops, "label", "true").drop("fresh")
+
+
+def propagate(seeds: DataFrame, edges: DataFrame, extend: str = "label", admit: str = "true") -> DataFrame:
+    """Advance from `seeds` until no label improves, however many hops that takes (Bellman-Ford).
 
     In a hop, a label offers `extend` to the head of every edge out of its node for which `admit` holds, and
-    each node keeps the least label that it has or is offered. Offers are pre-aggregated, so a node with
-    very many edges receives one offer per task.
+    each node keeps the least label that it has or is offered.
+    """
+    stored, labels = _layered(edges), seeds.withColumn("fresh", F.lit(True))
+    while True:
+        labels = checkpoint(_advance(labels, stored, _HOPS_PER_CHECKPOINT, extend, admit))
+        if labels.where("fresh").isEmpty():
+            return labels.drop("fresh")
+
+
+def _layered(edges: DataFrame) -> Edges:
+    return Edges(edges.withColumnRenamed("layer", "edge_layer"))
+
+
+def _advance(labels: DataFrame, edges: Edges, hops: int, extend: str, admit: str) -> DataFrame:
+    """Plan `hops` hops from the labels marked `fresh`; those that the last hop improves come out `fresh`.
+
+    Offers are pre-aggregated, so a node with very many edges into it receives one offer per task.
     """
     search = [name for name in labels.columns if name not in ("node", "label", "fresh")]
-    edges = edges.withColumnRenamed("layer", "edge_layer")
-    leaves_node = F.expr("layer = edge_layer AND node = tail AND fresh")
     own = "struct(node, label, label AS before)"
     offer = f"struct(if({admit}, head, NULL) AS node, {extend} AS label, NULL AS before)"
     least, improved = F.expr("min(label) AS label"), F.expr("NOT min(label) <=> min(before) AS fresh")
     for _ in range(hops):
-        offers = labels.join(edges, leaves_node, "left").selectExpr(*search, f"inline(array({own}, {offer}))")
+        reached = edges.leaving(labels, "layer = edge_layer AND fresh", "left")
+        offers = reached.selectExpr(*search, f"inline(array({own}, {offer}))")
         labels = offers.where("node IS NOT NULL").groupBy(*search, "node").agg(least, improved)
     return labels
-
-
-def propagate(seeds: DataFrame, edges: DataFrame, extend: str = "label", admit: str = "true") -> DataFrame:
-    """Advance from `seeds` until no label improves, however many hops that takes (Bellman-Ford)."""
-    edges = materialize(edges)
-    labels = seeds.withColumn("fresh", F.lit(True))
-    while True:
-        labels = checkpoint(advance(labels, edges, _HOPS_PER_CHECKPOINT, extend, admit))
-        if labels.where("fresh").isEmpty():
-            return labels.drop("fresh")

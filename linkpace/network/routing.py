@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkpace.functions.numeric import finite_positive
 from linkpace.network.propagation import propagate
-from linkpace.network.shortest_paths import shortest_paths
+from linkpace.network.shortest_paths import shortest_distances, shortest_paths
 from linkpace.operators.skew import lookup_join
 from linkpace.traffic.tracks import visits
 from linkpace.traffic.trips import usable_slots
@@ -29,7 +29,8 @@ def travel_times_from(log: DataFrame, links: DataFrame, nodes: DataFrame, origin
         .selectExpr("layer", "tail", "head", "length / speed AS seconds")
     )
     layers = F.explode(F.lit([_OBSERVED, _FREE_FLOW])).alias("layer")
-    seeds = nodes.sparkSession.range(1).select(layers, F.lit(origin).alias("node"), F.lit(0.0).alias("label"))
+    start = nodes.sparkSession.range(1, numPartitions=1)
+    seeds = start.select(layers, F.lit(origin).alias("node"), F.lit(0.0).alias("label"))
     times = (
         propagate(seeds, edges, "label + seconds")
         .groupBy("node")
@@ -53,7 +54,7 @@ def detours(log: DataFrame, links: DataFrame) -> DataFrame:
             F.expr("sum(length) AS driven_metres"),
         )
     )
-    shortest = materialize(shortest_paths(driven.select("source", "target").distinct(), roads))
+    shortest = materialize(shortest_distances(driven.select("source", "target").distinct(), roads))
     return lookup_join(driven, shortest, ["source", "target"]).selectExpr(
         "name",
         "source AS from_node",
@@ -72,7 +73,7 @@ def assign_demand(demand: DataFrame, links: DataFrame, log: DataFrame) -> DataFr
         .groupBy(F.expr("orig AS source"), F.expr("dest AS target"))
         .agg(F.expr("sum(demand * (t_end - t_start)) AS vehicles"))
     )
-    paths = shortest_paths(wanted.select("source", "target"), links.where(finite_positive("length")), with_links=True)
+    paths = shortest_paths(wanted.select("source", "target"), links.where(finite_positive("length")))
     assigned = (
         wanted.join(paths, ["source", "target"])
         .selectExpr("explode(links) AS link", "vehicles")

@@ -5,70 +5,90 @@ within reach. So the hubs are searched first, once each and in both directions.
 through a hub for every pair. What remains is a search from each source that avoids the hubs, and it stops
 wherever going through a hub would be shorter or every target already has a shorter path.
 
-A path is a struct of `metres` and `links`. Paths compare by length and then link by link, which makes the
-choice among equally short ones repeatable.
+Roads must have positive lengths. `hub_count` changes only the amount of work: each hub costs two searches of
+the whole network and makes the other searches smaller.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpace.network.propagation import BACKWARD, FORWARD, both_directions, propagate
+from linkpace.operators.skew import lookup_join
 from linkpace.workspace import materialize
 
-_NO_LINKS = "cast(array() AS array<string>)"
-_EMPTY_PATH = f"struct(0D AS metres, {_NO_LINKS} AS links)"
-_ENDLESS = "double('inf')"
+HUB_COUNT = 2
 
 # Keeps a path that ties with a bound from being cut off by the order in which lengths were added.
 _TOLERANCE = 1 + 1e-9
 
 
-def _joined(first: str, second: str) -> str:
-    metres = f"{first}.metres + {second}.metres"
-    return f"if({metres} IS NULL, NULL, struct({metres} AS metres, concat({first}.links, {second}.links) AS links))"
+class _PathForm(NamedTuple):
+    """What a search remembers of a path, as SQL templates. Paths must compare by length first."""
+
+    empty: str
+    of_road: str
+    joined: str
+    metres: str
+
+    def lengths(self, columns: Sequence[str]) -> list[str]:
+        """The paths in `columns` reduced to their lengths, under the same names."""
+        return [f"{self.metres.format(column)} AS {column}" for column in columns]
+
+
+_LENGTH_ONLY = _PathForm(empty="0D", of_road="length", joined="{0} + {1}", metres="{}")
+
+_LENGTH_AND_LINKS = _PathForm(
+    empty="struct(0D AS metres, cast(array() AS array<string>) AS links)",
+    of_road="struct(length AS metres, array(link) AS links)",
+    joined="""if({0} IS NULL OR {1} IS NULL, NULL,
+                 struct({0}.metres + {1}.metres AS metres, concat({0}.links, {1}.links) AS links))""",
+    metres="{}.metres",
+)
+
 
+def shortest_distances(pairs: DataFrame, roads: DataFrame, hub_count: int = HUB_COUNT) -> DataFrame:
+    """`metres` of the shortest path for each distinct (`source`, `target`); null where there is none."""
+    return _search(pairs, roads, _LENGTH_ONLY, hub_count).withColumnRenamed("path", "metres")
 
-def shortest_paths(pairs: DataFrame, roads: DataFrame, with_links: bool = False, hub_count: int = 2) -> DataFrame:
-    """`metres` and, if asked for, `links` of the shortest path for each distinct (`source`, `target`).
 
-    Both are null where no path exists. `roads` must have positive lengths. `hub_count` changes only the
-    amount of work: each hub costs two searches of the whole network and makes the other searches smaller.
-    """
-    step = f"struct(length AS metres, {'array(link)' if with_links else _NO_LINKS} AS links) AS step"
-    edges = roads.selectExpr("start_node AS tail", "end_node AS head", step)
+def shortest_paths(pairs: DataFrame, roads: DataFrame, hub_count: int = HUB_COUNT) -> DataFrame:
+    """`shortest_distances` together with the path's `links`. Of equally short paths, the least list wins."""
+    return _search(pairs, roads, _LENGTH_AND_LINKS, hub_count).select("source", "target", "path.*")
+
+
+def _search(pairs: DataFrame, roads: DataFrame, form: _PathForm, hub_count: int) -> DataFrame:
+    edges = roads.selectExpr("start_node AS tail", "end_node AS head", f"{form.of_road} AS step")
     hubs = _busiest_nodes(edges, hub_count)
     to_hubs = [f"to_hub_{index}" for index in range(hub_count)]
     from_hubs = [f"from_hub_{index}" for index in range(hub_count)]
-    reach = materialize(_hub_paths(edges, hubs, to_hubs, from_hubs))
+    reach = materialize(_hub_paths(edges, hubs, to_hubs, from_hubs, form))
+
+    for end, columns in (("source", to_hubs), ("target", from_hubs)):
+        pairs = lookup_join(pairs, reach.selectExpr(f"node AS {end}", *columns), [end], "left")
+    through_hubs = ", ".join(map(form.joined.format, to_hubs, from_hubs))
+    pairs = pairs.selectExpr("source", "target", *form.lengths(to_hubs), f"least({through_hubs}, NULL) AS via_hub")
 
-    through_hubs = ", ".join(map(_joined, to_hubs, from_hubs))
-    pairs = materialize(
-        pairs.join(reach.selectExpr("node AS source", *to_hubs), "source", "left")
-        .join(reach.selectExpr("node AS target", *from_hubs), "target", "left")
-        .selectExpr("source", "target", *_metres(to_hubs), f"least({through_hubs}, NULL) AS via_hub")
-    )
     seeds = (
         pairs.groupBy("source", *to_hubs)
-        .agg(F.expr(f"max(coalesce(via_hub.metres, {_ENDLESS})) AS radius"))
-        .selectExpr("*", f"{FORWARD} AS layer", "source AS node", f"{_EMPTY_PATH} AS label")
-    )
-    side_roads = (
-        edges.where(~F.col("tail").isin(hubs) & ~F.col("head").isin(hubs))
-        .join(reach.selectExpr("node AS head", *_metres(from_hubs)), "head", "left")
-        .withColumn("layer", F.lit(FORWARD))
+        .agg(F.expr(f"max(coalesce({form.metres.format('via_hub')}, double('inf'))) AS radius"))
+        .selectExpr("*", f"{FORWARD} AS layer", "source AS node", f"{form.empty} AS label")
     )
-    bounds = ", ".join(f"{to_hub} + {from_hub}" for to_hub, from_hub in zip(to_hubs, from_hubs))
-    worthwhile = f"label.metres + step.metres <= {_TOLERANCE}D * least(radius, {bounds})"
-    direct = propagate(seeds, side_roads, _joined("label", "step"), worthwhile)
-    return (
-        pairs.join(direct.selectExpr("source", "node AS target", "label"), ["source", "target"], "left")
-        .selectExpr("source", "target", "least(via_hub, label) AS path")
-        .select("source", "target", "path.metres", *(["path.links"] if with_links else []))
+    side_roads = lookup_join(
+        edges.where(~F.col("tail").isin(hubs) & ~F.col("head").isin(hubs)).withColumn("layer", F.lit(FORWARD)),
+        reach.selectExpr("node AS head", *form.lengths(from_hubs)),
+        ["head"],
+        "left",
     )
+    bounds = ", ".join(f"{to_hub} + {from_hub}" for to_hub, from_hub in zip(to_hubs, from_hubs, strict=True))
+    reached = f"{form.metres.format('label')} + {form.metres.format('step')}"
+    worthwhile = f"{reached} <= {_TOLERANCE}D * least(radius, {bounds})"
+    direct = propagate(seeds, side_roads, form.joined.format("label", "step"), worthwhile)
 
-
-def _metres(paths: list[str]) -> list[str]:
-    return [f"{path}.metres AS {path}" for path in paths]
+    both = pairs.join(direct.selectExpr("source", "node AS target", "label"), ["source", "target"], "left")
+    return both.selectExpr("source", "target", "least(via_hub, label) AS path")
 
 
 def _busiest_nodes(edges: DataFrame, count: int) -> list[str]:
@@ -76,14 +96,16 @@ def _busiest_nodes(edges: DataFrame, count: int) -> list[str]:
     return [row.node for row in degrees.orderBy(F.desc("count"), "node").take(count)]
 
 
-def _hub_paths(edges: DataFrame, hubs: list[str], to_hubs: list[str], from_hubs: list[str]) -> DataFrame:
+def _hub_paths(
+    edges: DataFrame, hubs: list[str], to_hubs: list[str], from_hubs: list[str], form: _PathForm
+) -> DataFrame:
     """One row per node with its shortest path to and from each hub, in the columns of the given names."""
     seeds = (
-        edges.sparkSession.range(1)
+        edges.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(F.lit(hubs).cast("array<string>")).alias("hub", "node"))
-        .selectExpr("*", f"explode(array({FORWARD}, {BACKWARD})) AS layer", f"{_EMPTY_PATH} AS label")
+        .selectExpr("*", f"explode(array({FORWARD}, {BACKWARD})) AS layer", f"{form.empty} AS label")
     )
-    extend = f"if(layer = {FORWARD}, {_joined('label', 'step')}, {_joined('step', 'label')})"
+    extend = f"if(layer = {FORWARD}, {form.joined.format('label', 'step')}, {form.joined.format('step', 'label')})"
     columns = [
         F.expr(f"min(label) FILTER (WHERE hub = {index} AND layer = {layer}) AS {name}")
         for layer, names in ((BACKWARD, to_hubs), (FORWARD, from_hubs))

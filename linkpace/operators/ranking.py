@@ -1,5 +1,6 @@
-"""Positions, ranks and percentiles that never sort a whole table or group in one task."""
+"""Positions, ranks, total orders and percentiles that never sort a whole table or group in one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -7,31 +8,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpace.operators.sequences import Sequences
+from linkpace.operators.skew import lookup_join
+from linkpace.session import shuffle_tasks
 from linkpace.workspace import materialize
 
+# Fewer rows than this are not worth a task, and a file, of their own.
+_MIN_ROWS_PER_RANGE = 20_000
 
-def with_position(
-    rows: DataFrame, order: Sequence[Column | str], name: str = "position", weight: str = "1"
-) -> DataFrame:
-    """Add `name`: 1 plus the `weight` of all the rows that come earlier in `order`.
+
+def with_positions(rows: DataFrame, order: Sequence[Column | str], **weights: str) -> DataFrame:
+    """Add a column for each `name="weight"`: 1 plus the weight of all the rows that come earlier in `order`.
 
     The rows are cut into ranges and numbered within each; only one total per range is collected, to offset
     the next ranges. The ranges are stored first because their bounds come from a sample.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("_range").agg(F.expr(f"sum({weight})")).collect())
-    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})[_range]")
+    sums = [F.expr(f"sum({weight}) AS {name}") for name, weight in weights.items()]
+    totals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
     earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ahead = F.coalesce(F.expr(f"sum({weight})").over(earlier), F.lit(0))
-    return ranged.withColumn(name, start + ahead).drop("_range")
+
+    def position(name: str) -> Column:
+        sizes = [totals[index][name] if index in totals else 0 for index in range(max(totals, default=0))]
+        starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=1))
+        return F.expr(f"array({starts})[_range]") + F.coalesce(F.expr(f"sum({weights[name]})").over(earlier), F.lit(0))
+
+    return ranged.withColumns({name: position(name) for name in weights}).drop("_range")
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+    """Number all the rows from 1 in `order`."""
+    return with_positions(rows, order, **{name: "1"})
 
 
-def value_ranks(rows: DataFrame, column: str, name: str, descending: bool = False) -> DataFrame:
-    """Each distinct value of `column` with its rank: 1 plus the number of rows that sort before it."""
-    counts = rows.groupBy(column).agg(F.expr("count(*) AS _copies"))
-    order = F.desc(column) if descending else F.asc(column)
-    return with_position(counts, [order], name, weight="_copies").drop("_copies")
+def value_ranks(rows: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """Each distinct value of `column` with its `copies` and its `rank`: 1 plus the rows that sort before it."""
+    counts = rows.groupBy(column).agg(F.expr("count(*) AS copies"))
+    return with_positions(counts, [F.desc(column) if descending else F.asc(column)], rank="copies")
+
+
+def in_equal_ranges(rows: DataFrame, column: str, ranks: DataFrame) -> DataFrame:
+    """Join `rows` to the stored `value_ranks` of `column` and deal them into consecutive ranges of equal size.
+
+    Unlike `repartitionByRange` this needs no pass to sample the rows, and a value with more copies than fit
+    one range runs on into the next ones.
+    """
+    total = ranks.agg(F.sum("copies")).first()[0] or 1
+    per_range = max(_MIN_ROWS_PER_RANGE, math.ceil(total / shuffle_tasks(rows.sparkSession)))
+    # The input partition tells identical rows apart in a way that a retried task repeats.
+    drawn = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
+    place = F.expr(f"int((rank - 1 + pmod(_lot, copies)) div {per_range})")
+    ranked = lookup_join(drawn, ranks, [column], sized_like=rows)
+    return ranked.repartitionById(math.ceil(total / per_range), place).drop("_lot")
 
 
 def value_places(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -3,23 +3,23 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkpace.session import shuffle_tasks
 from linkpace.workspace import materialize
 
 # Session setting: a group with at most this many rows is never worth splitting.
 MIN_HOT_ROWS = "spark.linkpace.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 50_000
 
+# Group sizes are measured on a draw that holds about this many rows of the smallest hot group.
+_ROWS_TO_MEASURE = 500
+
 # Hot groups are cut finer than a task's share, so that several pieces may hash to one task.
 _PIECES_PER_TASK = 8
 
-
-def shuffle_tasks(spark: SparkSession) -> int:
-    """How many tasks a shuffle is spread over."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+SALT = "_salt"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -36,16 +36,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The groups that exceed one task's share of `rows`, or None if there are none.
 
-    Each comes with its `group_rows` and the number of `pieces` to cut it into. There are fewer such groups
-    than tasks, and at most nine pieces per task in all, however large the data is. Counting is
-    pre-aggregated and reads only the key columns.
+    Each comes with its estimated `group_rows` and the number of `pieces` to cut it into. There are fewer such
+    groups than tasks, and at most nine pieces per task in all, however large the data is. The estimate reads
+    only the key columns. It decides how work is spread and has no effect on any result.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"))
+    floor = int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
+    one_in = max(1, floor // _ROWS_TO_MEASURE)
+    drawn = rows.select(*keys).sample(1 / one_in, seed=0)
+    sizes = drawn.groupBy(*keys).agg(F.expr(f"count(*) * {one_in} AS group_rows"))
     total, largest = sizes.selectExpr("sum(group_rows)", "max(group_rows)").first()
     if total is None:
         return None
-    floor = int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
     share = max(floor, math.ceil(total / shuffle_tasks(spark)))
     if largest <= share:
         return None
@@ -53,6 +55,23 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return materialize(hot.withColumn("pieces", F.expr(f"int(ceil({_PIECES_PER_TASK} * group_rows / {share}))")))
 
 
+def with_one_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], lot: str) -> DataFrame:
+    """Add `SALT`: for a row of a `hot` group, the piece that the integer expression `lot` picks; else 0."""
+    return _with_pieces(rows, hot, keys).withColumn(SALT, F.expr(f"pmod({lot}, _pieces)")).drop("_pieces")
+
+
+def with_every_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat each row for every `SALT` of its key, so that it meets all the rows of `with_one_salt`."""
+    return _with_pieces(rows, hot, keys).withColumn(SALT, F.expr("explode(sequence(0, _pieces - 1))")).drop("_pieces")
+
+
+def _with_pieces(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Structs compare equal on null fields, so a hot null key is spread as well.
+    pieces = hot.select(F.struct(*hot.columns[: len(keys)]).alias("_hot_key"), F.col("pieces").alias("_pieces"))
+    matched = rows.join(F.broadcast(pieces), F.struct(*keys) == F.col("_hot_key"), "left")
+    return matched.drop("_hot_key").fillna(1, ["_pieces"])
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sized_like: DataFrame | None = None
 ) -> DataFrame:
@@ -60,7 +79,7 @@ def lookup_join(
 
     The lookup table is broadcast if it passes the size check. Otherwise both sides are shuffled; the rows
     of each hot key are then salted over several tasks, and its lookup row is repeated for each of them.
-    A stream cannot be counted, so it needs `sized_like`: a table in which the same keys are hot.
+    A stream cannot be measured, so it needs `sized_like`: a table in which the same keys are hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps only rows of the large table, so it cannot be {how!r}")
@@ -70,15 +89,6 @@ def lookup_join(
     hot = hot_groups(facts if sized_like is None else sized_like, keys)
     if hot is None:
         return facts.join(lookup, keys, how)
-
-    def with_pieces(rows: DataFrame) -> DataFrame:
-        # Structs compare equal on null fields, so a hot null key is spread as well.
-        pieces = hot.select(F.struct(*keys).alias("_hot_key"), F.col("pieces").alias("_pieces"))
-        return rows.join(F.broadcast(pieces), F.struct(*keys) == F.col("_hot_key"), "left").drop("_hot_key")
-
     # The input partition is a salt that a retried task repeats, and it separates identical rows.
-    salt = F.expr("pmod(spark_partition_id(), coalesce(_pieces, 1))")
-    every_salt = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    salted = with_pieces(facts).withColumn("_salt", salt).drop("_pieces")
-    repeated = with_pieces(lookup).withColumn("_salt", every_salt).drop("_pieces")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salted = with_one_salt(facts, hot, keys, "spark_partition_id()")
+    return salted.join(with_every_salt(lookup, hot, keys), [*keys, SALT], how).drop(SALT)

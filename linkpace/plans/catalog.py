@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from linkpace.plans import (
     consuming,
     journeys,
+    junctions,
     live,
     maintenance,
     models,
@@ -19,7 +20,20 @@ from linkpace.plans import (
     serving,
 )
 
-MODULES = (producing, consuming, serving, records, maintenance, quality, roads, journeys, live, network, models)
+MODULES = (
+    producing,
+    consuming,
+    serving,
+    records,
+    maintenance,
+    quality,
+    roads,
+    junctions,
+    journeys,
+    live,
+    network,
+    models,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

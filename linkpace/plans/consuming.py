@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpace.functions.codec import decode_positions
+from linkpace.operators.speed_stats import link_summary
 from linkpace.plans import _sql as sql
 from linkpace.plans._common import BATCH_CUTS, LIVE_START, Output, batch_period
 from linkpace.schemas import SPEED_FIELDS, WINDOW_SECONDS
-from linkpace.operators.speed_stats import link_summary
 from linkpace.sources.dataset import Dataset
 from linkpace.sources.tables import ROWS_DROPPED, Changelog
-from linkpace.sources.topics import EARLIEST, LATEST
+from linkpace.sources.topics import EARLIEST, LATEST, FinishedCapture
 from linkpace.streaming import consumer, recovery
 from linkpace.streaming.consumer import Consumer
 from linkpace.streaming.replay import replay_capture
@@ -22,11 +22,14 @@ from linkpace.streaming.replay import replay_capture
 def consume_positions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, console: bool = False
 ) -> DataFrame:
-    """Run the whole consumer, then report what each of its three tables holds per link."""
+    """Run the whole consumer: keep `raw_data`, `stats` and `window_stats` from one stream.
+
+    Returns one row per `store` and link with the rows stored, the records they cover and the extreme speeds. In a
+    sound store the last three agree across the tables.
+    """
     output = Output(spark, output_dir)
-    topic, store = output.capture_topic(), output.store()
-    topic.publish(Dataset(spark, data_dir).messages())
-    Consumer(topic, store, output.until_done(), start=EARLIEST, console=console).run()
+    capture, store = FinishedCapture(Dataset(spark, data_dir).message_stream()), output.store()
+    Consumer(capture, store, output.until_done(), start=EARLIEST, console=console).run()
     return recovery.reconcile_links(store)
 
 
@@ -41,9 +44,13 @@ FROM totals UNPIVOT (row_count FOR store IN (raw_data, stats, window_stats))"""
 
 
 def ingest_raw_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append one decoded record per message, good or bad, to `raw_data`, and return that table."""
+    """Append one decoded record per message, good or bad, to `raw_data`.
+
+    Nothing is dropped, so every other table can be rebuilt from this one. Returns it as stored; an unreadable
+    message is a record of nulls.
+    """
     output = Output(spark, output_dir)
-    records = decode_positions(Dataset(spark, data_dir).message_stream())
+    records = Dataset(spark, data_dir).record_stream()
     return consumer.sink_raw(records, output.store(), output.until_done()).final()
 
 
@@ -51,9 +58,13 @@ INGEST_RAW_POSITIONS_SQL = f"WITH {sql.RECORDS} SELECT {sql.FIELDS} FROM records
 
 
 def stream_step_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep running statistics per timestep and link, and return each group's newest stored row."""
+    """Keep running speed statistics per timestep and link.
+
+    Each batch appends the groups that it changed to `stats`, and a record of any lateness counts. Returns each
+    group's newest row: `vcount` records and their mean, least and greatest speed.
+    """
     output = Output(spark, output_dir)
-    records = decode_positions(Dataset(spark, data_dir).message_stream(), SPEED_FIELDS)
+    records = Dataset(spark, data_dir).record_stream(SPEED_FIELDS)
     return consumer.sink_step_stats(records, output.store(), output.until_done()).final()
 
 
@@ -63,9 +74,13 @@ STREAM_STEP_STATS_SQL = f"WITH {sql.RECORDS} SELECT t, link, {sql.MEASURES} FROM
 def stream_window_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = WINDOW_SECONDS
 ) -> DataFrame:
-    """Keep running statistics per window and link, and return each group's newest stored row."""
+    """Keep running speed statistics per link and window of `width` seconds.
+
+    Windows smooth out the noise of single timesteps. Each batch appends the groups that it changed to
+    `window_stats`, however late its records are. Returns each group's newest row.
+    """
     output = Output(spark, output_dir)
-    records = decode_positions(Dataset(spark, data_dir).message_stream(), SPEED_FIELDS)
+    records = Dataset(spark, data_dir).record_stream(SPEED_FIELDS)
     return consumer.sink_window_stats(records, output.store(), output.until_done(), width).final()
 
 
@@ -76,7 +91,11 @@ WITH {sql.RECORDS} SELECT {sql.bucket(30)} AS window_start, link, {sql.MEASURES}
 def stream_complete_step_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = BATCH_CUTS
 ) -> DataFrame:
-    """Show the complete step statistics on the console after each batch, and return each table's size."""
+    """Emit the complete step statistics after each batch, and show their first rows on the console.
+
+    This is the operator's live view. A new batch begins at each arrival time in `cuts`. Returns one row per
+    `batch_no` with the size of the table emitted after it.
+    """
     output = Output(spark, output_dir)
     topic, sizes = output.capture_topic(), Changelog(spark, output.path("console_log"), consumer.CONSOLE_LOG, [])
     records = decode_positions(topic.read_stream(output.checkpoint), SPEED_FIELDS)
@@ -99,7 +118,11 @@ FROM emitted GROUP BY batch_no"""
 def window_stats_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = BATCH_CUTS
 ) -> DataFrame:
-    """Every row that `window_stats` received: one cumulative row each time a batch touched a group."""
+    """Every row that `window_stats` received, to see how late records corrected earlier figures.
+
+    A new batch begins at each arrival time in `cuts`. Returns one cumulative row per `batch_no` and group that
+    the batch touched.
+    """
     output = Output(spark, output_dir)
     topic, store = output.capture_topic(), output.store()
     records = decode_positions(topic.read_stream(output.checkpoint), SPEED_FIELDS)
@@ -119,7 +142,11 @@ FROM records WINDOW so_far AS (PARTITION BY {sql.bucket(30)}, link ORDER BY batc
 def compact_stats_changelog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = BATCH_CUTS
 ) -> DataFrame:
-    """Stream the `stats` changelog in batches, then compact it to the newest row per key."""
+    """Stream the `stats` changelog in batches, then compact it so that readers skip stale rows.
+
+    Returns one row per timestep and link: its newest measures, the batch they came from, and `rows_dropped`, the
+    number of older rows.
+    """
     output = Output(spark, output_dir)
     topic, store = output.capture_topic(), output.store()
     records = decode_positions(topic.read_stream(output.checkpoint), SPEED_FIELDS)
@@ -138,12 +165,17 @@ FROM records GROUP BY t, link"""
 def resume_consumer_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, crash_at: datetime = BATCH_CUTS[1]
 ) -> DataFrame:
-    """A recovery drill: crash the consumer, let more messages arrive, restart, and reconcile its tables."""
+    """A recovery drill: crash the consumer, let more messages arrive, restart, and reconcile its tables.
+
+    The crash falls between a write and the record of its progress. Returns each window's statistics with
+    `raw_records` and `step_records`, which equal `vcount` if nothing was lost or doubled.
+    """
     output, messages = Output(spark, output_dir), Dataset(spark, data_dir).messages()
-    job = Consumer(output.capture_topic(), output.store(), output.until_done(), start=EARLIEST)
-    job.topic.publish(messages.where(F.col("arrived_at") < crash_at))
+    topic = output.capture_topic()
+    job = Consumer(topic, output.store(), output.until_done(), start=EARLIEST)
+    topic.publish(messages.where(F.col("arrived_at") < crash_at))
     recovery.crash_after_write(job)
-    job.topic.publish(messages.where(F.col("arrived_at") >= crash_at))
+    topic.publish(messages.where(F.col("arrived_at") >= crash_at))
     job.run()
     return recovery.reconcile_windows(job.store)
 
@@ -159,12 +191,17 @@ def consume_from_latest(
     attach_at: datetime = LIVE_START,
     start: str = LATEST,
 ) -> DataFrame:
-    """Attach a new consumer to a topic that already holds messages, and summarise what it then stores."""
+    """Attach a new consumer to a topic that already holds messages, and summarise what it then stores.
+
+    The topic holds the messages from before `attach_at`, such as a false start. With `start` 'latest' they are
+    skipped, and the restart that follows skips nothing more. Returns one row per link.
+    """
     output, messages = Output(spark, output_dir), Dataset(spark, data_dir).messages()
-    job = Consumer(output.capture_topic(), output.store(), output.until_done(), start)
-    job.topic.publish(messages.where(F.col("arrived_at") < attach_at))
+    topic = output.capture_topic()
+    job = Consumer(topic, output.store(), output.until_done(), start)
+    topic.publish(messages.where(F.col("arrived_at") < attach_at))
     job.start_ingest().final()
-    job.topic.publish(messages.where(F.col("arrived_at") >= attach_at))
+    topic.publish(messages.where(F.col("arrived_at") >= attach_at))
     return link_summary(job.start_ingest().final())
 
 

@@ -5,11 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from linkpace.plans import _sql as sql
 from linkpace.plans._common import BRIDGE
 from linkpace.sources.dataset import Dataset
-from linkpace.traffic import driving, flows, tracks, trips
+from linkpace.traffic import driving, flows, overview, passages, tracks, trips
 
 
 def trip_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per trip, with its waiting time, travel time and outcome."""
+    """Reduce the log to one row per trip.
+
+    Each has its end points, size, departure, waiting time, `outcome` ('arrived', 'abandoned' or 'unfinished'),
+    travel time, roads used and mean speed.
+    """
     data = Dataset(spark, data_dir)
     return trips.summarize_trips(data.log(), data.links())
 
@@ -26,8 +30,34 @@ FROM trajectory_log LEFT JOIN (SELECT link, true AS on_road FROM road_links) USI
 WHERE name IS NOT NULL AND isfinite(t) GROUP BY name"""
 
 
+def run_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up a whole run, so that two scenarios can be compared in a few figures.
+
+    Returns one row per trip outcome: trips, vehicles, their time and distance on the roads, and the delay against
+    free flow in seconds and as a share of that time.
+    """
+    data = Dataset(spark, data_dir)
+    return overview.totals_by_outcome(data.log(), data.links())
+
+
+RUN_OUTCOME_REPORT_SQL = f"""
+WITH {sql.READINGS},
+driven AS (
+    SELECT name, sum(5 * dn) AS seconds, sum(5 * dn * v) AS metres,
+           sum(5 * dn * (free_flow_speed - v) / free_flow_speed) FILTER (v < free_flow_speed) AS lost
+    FROM readings WHERE dn > 0 AND free_flow_speed > 0 GROUP BY name)
+SELECT outcome, count(*) AS trips, CAST(coalesce(sum(dn), 0) AS BIGINT) AS vehicles,
+       CAST(coalesce(sum(seconds), 0) AS BIGINT) AS vehicle_seconds, coalesce(sum(metres), 0) AS vehicle_metres,
+       coalesce(sum(lost), 0) AS delay_seconds, delay_seconds / sum(seconds) AS delay_share
+FROM ({TRIP_SUMMARIES_SQL}) LEFT JOIN driven USING (name) GROUP BY outcome"""
+
+
 def od_travel_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The origin-destination matrix, with trip counts and typical and worst-case journey times."""
+    """Build the origin-destination matrix, with typical and worst-case journey times.
+
+    Returns one row per pair with trips: trips, vehicles, and the mean, exact median and exact 95th percentile
+    duration of the completed ones. Waiting to set out counts.
+    """
     return trips.travel_time_matrix(Dataset(spark, data_dir).log())
 
 
@@ -41,7 +71,11 @@ FROM trips WHERE orig IS NOT NULL AND dest IS NOT NULL GROUP BY orig, dest"""
 
 
 def demand_vs_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned demand beside the vehicles that really set out, per origin, destination and five minutes."""
+    """Compare planned demand with the vehicles that really set out.
+
+    Returns one row per origin, destination and five minutes of the run that has either. A demand slot adds to
+    each period in proportion to its overlap.
+    """
     data = Dataset(spark, data_dir)
     return trips.planned_and_departed(data.demand(), data.log())
 
@@ -63,7 +97,11 @@ FROM planned FULL JOIN departed USING (orig, dest, period_start) WHERE orig IS N
 
 
 def link_traversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each platoon entered each road, and how long it took to reach the next."""
+    """Turn readings into traversals: when each platoon entered each road, and how long it took.
+
+    Returns one row per platoon and `visit_no`. The next link and the travel time are null for a platoon's last
+    visit.
+    """
     data = Dataset(spark, data_dir)
     return tracks.traversals(data.log(), data.links())
 
@@ -75,8 +113,56 @@ SELECT name, CAST(visit_no AS INT) AS visit_no, link, entered_t, last_t, reading
 FROM visits WINDOW trip AS (PARTITION BY name ORDER BY entered_t)"""
 
 
+def cumulative_link_counts(spark: SparkSession, data_dir: str, width: int = 60) -> DataFrame:
+    """Build each road's cumulative entry and exit curves, whose gap shows its load and its travel time.
+
+    Returns one row per road and window in which a platoon enters or leaves: both counts, their running totals,
+    and the platoons on the road at the window's end.
+    """
+    data = Dataset(spark, data_dir)
+    return passages.cumulative_counts(data.log(), data.links(), width)
+
+
+CUMULATIVE_LINK_COUNTS_SQL = f"""
+WITH stays AS (
+    SELECT link, {sql.bucket(60, "entered_t")} AS came,
+           {sql.bucket(60, "coalesce(entered_t + travel_seconds, last_t + 5)")} AS went
+    FROM ({LINK_TRAVERSALS_SQL})),
+counted AS (
+    SELECT link, window_start, coalesce(entries, 0) AS entries, coalesce(exits, 0) AS exits
+    FROM (SELECT link, came AS window_start, count(*) AS entries FROM stays GROUP BY ALL)
+    FULL JOIN (SELECT link, went AS window_start, count(*) AS exits FROM stays GROUP BY ALL) USING (link, window_start))
+SELECT *, CAST(sum(entries) OVER so_far AS BIGINT) AS total_entries,
+       CAST(sum(exits) OVER so_far AS BIGINT) AS total_exits, total_entries - total_exits AS platoons_on_link
+FROM counted WINDOW so_far AS (PARTITION BY link ORDER BY window_start)"""
+
+
+def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much spare time each road demands from a traveller who must not be late.
+
+    Returns one row per road: median and 95th percentile traversal time, `buffer_index`, by which the second
+    exceeds the first, and `planning_time_index`, the second over the free-flow time.
+    """
+    data = Dataset(spark, data_dir)
+    return passages.reliability(data.log(), data.links())
+
+
+TRAVEL_TIME_RELIABILITY_SQL = f"""
+SELECT link, count(*) AS passages,
+       list(travel_seconds ORDER BY travel_seconds)[(50 * count(*) + 99) // 100] AS median_seconds,
+       list(travel_seconds ORDER BY travel_seconds)[(95 * count(*) + 99) // 100] AS p95_seconds,
+       (p95_seconds - median_seconds) / median_seconds AS buffer_index,
+       p95_seconds * free_flow_speed / nullif(length, 0) AS planning_time_index
+FROM ({LINK_TRAVERSALS_SQL}) JOIN road_links USING (link)
+WHERE next_link IS NOT NULL GROUP BY link, length, free_flow_speed"""
+
+
 def route_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that completed trips took, and each route's share between its end points."""
+    """Reconstruct the routes that completed trips took, to see how traffic splits between alternatives.
+
+    Returns one row per `route`, its links joined by '>': its end nodes, trips, mean duration and `share` of the
+    trips between those nodes.
+    """
     data = Dataset(spark, data_dir)
     return flows.completed_routes(data.log(), data.links())
 
@@ -93,7 +179,10 @@ FROM driven GROUP BY route, from_node, to_node"""
 
 
 def turning_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The turns made at each junction and how every approach splits, per quarter hour."""
+    """Count the turns made at each junction, as signal timing and lane design need.
+
+    Returns one row per quarter hour, approach and exit, with the turns and their `share` of the approach.
+    """
     data = Dataset(spark, data_dir)
     return flows.turn_counts(data.log(), data.links())
 
@@ -108,7 +197,11 @@ SELECT *, turns / sum(turns) OVER (PARTITION BY window_start, from_link) AS shar
 
 
 def selected_link_flows(spark: SparkSession, data_dir: str, link: str = BRIDGE) -> DataFrame:
-    """Where one road's traffic comes from and goes to, and so which roads its closure would touch."""
+    """Show where one road's traffic comes from and goes to, and so which roads its closure would touch.
+
+    Returns one row per other road that its users drive on: all platoons there, the users among them, and how many
+    were there before and after `link`.
+    """
     data = Dataset(spark, data_dir)
     return flows.flows_through(data.log(), data.links(), link)
 
@@ -124,7 +217,10 @@ FROM seen WHERE link != '{BRIDGE}' GROUP BY link HAVING users > 0"""
 
 
 def stop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every standstill of every platoon, with its place and length."""
+    """List every standstill of every platoon.
+
+    Returns one row per stop with its start, road and length, and whether the platoon ever moved again.
+    """
     data = Dataset(spark, data_dir)
     return driving.standstills(data.log(), data.links())
 
@@ -142,7 +238,11 @@ FROM numbered WHERE v = 0 GROUP BY name, link, spell, last_moving_t"""
 
 
 def leader_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Following gaps and near-collisions per road."""
+    """Following gaps and near-collisions per road.
+
+    A platoon's leader is the next one ahead on its road at the same time. Returns one row per road with the mean
+    and least gap and `close_calls`, the gaps that would close within three seconds.
+    """
     data = Dataset(spark, data_dir)
     return driving.following_gaps(data.log(), data.links())
 
@@ -159,7 +259,11 @@ FROM followed GROUP BY link"""
 
 
 def virtual_detector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a roadside counter at each road's midpoint would have measured per five minutes."""
+    """Report what a roadside counter at each road's midpoint would have measured, to compare with real ones.
+
+    Returns one row per road and five minutes with crossings: platoons, vehicles, and the arithmetic and harmonic
+    mean of their speeds.
+    """
     data = Dataset(spark, data_dir)
     return driving.midpoint_counts(data.log(), data.links())
 

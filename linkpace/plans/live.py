@@ -17,7 +17,11 @@ from linkpace.streaming.replay import replay_capture
 def stream_closed_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = BATCH_CUTS
 ) -> DataFrame:
-    """Emit each 30-second window once, when it is final; a record over 60 seconds late may be dropped."""
+    """Emit each 30-second window once, when it is final, for readers that cannot take corrections.
+
+    A record 60 seconds late or more may be dropped, which keeps the state bounded. A new batch begins at each
+    arrival time in `cuts`. Returns the windows emitted, per link.
+    """
     output = Output(spark, output_dir)
     topic = output.capture_topic()
     records = decode_positions(topic.read_stream(output.checkpoint), SPEED_FIELDS)
@@ -27,9 +31,12 @@ def stream_closed_windows(
 
 
 def stream_sliding_link_speed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A two-minute speed per link, refreshed every 30 seconds of run time."""
+    """Keep a smoothed two-minute speed per link, refreshed every 30 seconds of run time.
+
+    Returns one row per window and link with its records, their mean speed and the range of their speeds.
+    """
     output = Output(spark, output_dir)
-    records = decode_positions(Dataset(spark, data_dir).message_stream(), SPEED_FIELDS)
+    records = Dataset(spark, data_dir).record_stream(SPEED_FIELDS)
     return windows.keep_sliding_speeds(records, output.path("sliding_speeds"), output.until_done()).final()
 
 
@@ -42,9 +49,12 @@ WHERE link IS NOT NULL AND isfinite(t) AND isfinite(v) GROUP BY ALL"""
 
 
 def stream_deduplicated_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The link summary, kept up to date with every record counted once however often it is sent."""
+    """Keep the link summary up to date, counting a record once however often it is sent.
+
+    Records are the same if all nine fields are, across batches and restarts. Returns one row per link.
+    """
     output = Output(spark, output_dir)
-    records = decode_positions(Dataset(spark, data_dir).message_stream())
+    records = Dataset(spark, data_dir).record_stream()
     return deduplication.keep_distinct_summary(records, output.path("summary"), output.until_done()).final()
 
 
@@ -53,9 +63,12 @@ WITH {sql.RECORDS} SELECT link, {sql.SUMMARY} FROM (SELECT DISTINCT {sql.FIELDS}
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Where each platoon was last seen. A late message cannot set it back."""
+    """Keep a live table of where each platoon was last seen. A late message cannot set it back.
+
+    Returns one row per platoon: its record with the greatest `t`, its first `t` and its number of records.
+    """
     output = Output(spark, output_dir)
-    records = decode_positions(Dataset(spark, data_dir).message_stream(), keep=ARRIVAL_ORDER)
+    records = Dataset(spark, data_dir).record_stream(keep=ARRIVAL_ORDER)
     return platoons.keep_latest_positions(records, output.path("latest_positions"), output.until_done()).final()
 
 
@@ -68,9 +81,13 @@ QUALIFY row_number() OVER (
 
 
 def stream_movement_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each platoon's spells of movement. Stopped platoons send nothing, so the silences are stops."""
+    """Cut each platoon's stream into spells of movement. Stopped platoons send nothing, so silences are stops.
+
+    A silence of more than 15 seconds ends a spell, unless a late record fills it. Returns one row per spell with
+    its start, end, records and mean speed.
+    """
     output = Output(spark, output_dir)
-    records = decode_positions(Dataset(spark, data_dir).message_stream(), ("name", "t", "v"))
+    records = Dataset(spark, data_dir).record_stream(("name", "t", "v"))
     return platoons.keep_movement_sessions(records, output.path("sessions"), output.until_done()).final()
 
 
@@ -85,9 +102,13 @@ FROM numbered GROUP BY name, spell"""
 
 
 def stream_slowdown_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The windows in which a link runs at under half of its usual speed in the recorded run."""
+    """Alert when a link in the live stream runs at under half of its usual speed in the recorded run.
+
+    Returns the alerts that stand at the end, one per 30-second window and link with at least three records. A
+    late record can withdraw an alert.
+    """
     output, data = Output(spark, output_dir), Dataset(spark, data_dir)
-    records = decode_positions(data.message_stream(), SPEED_FIELDS)
+    records = data.record_stream(SPEED_FIELDS)
     return alerts.keep_slowdown_alerts(records, data.log(), output.path("alerts"), output.until_done()).final()
 
 
@@ -100,9 +121,13 @@ GROUP BY window_start, link, usual_speed HAVING vcount >= 3 AND vspeed < usual_s
 
 
 def stream_link_handovers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """An event for every platoon seen on one link and, one step later, on another."""
+    """Emit an event whenever a platoon is seen on one link and, one step later, on another.
+
+    The two messages may arrive in either order and any time apart. Returns each handover once, with the time of
+    its second sighting.
+    """
     output = Output(spark, output_dir)
-    records = decode_positions(Dataset(spark, data_dir).message_stream(), ("name", "t", "link"))
+    records = Dataset(spark, data_dir).record_stream(("name", "t", "link"))
     return platoons.keep_link_handovers(records, output.root, output.until_done()).final()
 
 
@@ -114,7 +139,11 @@ WHERE isfinite(later.t) AND later.link != earlier.link"""
 
 
 def approx_busiest_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The links that dominate the stream, from a state that does not grow with the network."""
+    """Track the links that dominate the stream, in a state that does not grow with the network.
+
+    Returns every link with 0.2% of the records or more and none with under 0.1%. Each estimate is within 0.05% of
+    `total_records`.
+    """
     output = Output(spark, output_dir)
-    records = decode_positions(Dataset(spark, data_dir).message_stream(), ("link",))
+    records = Dataset(spark, data_dir).record_stream(("link",))
     return busiest.keep_busiest_links(records, output.path("link_counters"), output.until_done()).final()

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpace.functions.codec import decode_positions
 from linkpace.maintenance import backfill, merging, probes
 from linkpace.maintenance.archive import LogArchive
 from linkpace.operators.positions import replayed_rows
@@ -18,7 +17,11 @@ from linkpace.sources.dataset import Dataset
 def archive_log_by_time(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, slice_seconds: int = 300
 ) -> DataFrame:
-    """Rewrite the whole log in time order, one folder per time slice."""
+    """Rewrite the whole log in time order, one folder per slice, so that a reader opens only what it needs.
+
+    Returns every archived row with its `slice_start` and `time_rank`; both are null unless `t` is finite. A rerun
+    replaces the archive.
+    """
     archive = LogArchive(spark, Output(spark, output_dir).path("archive"))
     return archive.write(Dataset(spark, data_dir).log(), slice_seconds)
 
@@ -30,7 +33,10 @@ FROM trajectory_log"""
 
 
 def backfill_step_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the store's per-timestep statistics from the log."""
+    """Rebuild the store's per-timestep statistics straight from the log, without a replay.
+
+    Returns `stats` as stored, equal to what streaming the log would leave. A rerun replaces the rows.
+    """
     return backfill.rebuild_step_stats(Dataset(spark, data_dir).log(), Output(spark, output_dir).store())
 
 
@@ -38,7 +44,10 @@ BACKFILL_STEP_STATS_SQL = f"SELECT t, link, {sql.MEASURES} FROM {sql.REPLAYED} G
 
 
 def backfill_window_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the store's 30-second statistics from the log."""
+    """Rebuild the store's 30-second statistics straight from the log, without a replay.
+
+    Returns `window_stats` as stored, equal to what streaming the log would leave. A rerun replaces the rows.
+    """
     return backfill.rebuild_window_stats(Dataset(spark, data_dir).log(), Output(spark, output_dir).store())
 
 
@@ -47,7 +56,11 @@ SELECT {sql.bucket(30)} AS window_start, link, {sql.MEASURES} FROM {sql.REPLAYED
 
 
 def backfill_window_rollups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build statistics per 30 seconds, 5 minutes and hour, for each link and for the whole network."""
+    """Build statistics per 30 seconds, 5 minutes and hour, so that a dashboard can zoom without a scan.
+
+    Returns one row per `width`, window and link with `scope` 'link', and one per width and window with scope
+    'network'. Means are always over records.
+    """
     table = Output(spark, output_dir).table("window_rollups")
     return backfill.rebuild_rollups(Dataset(spark, data_dir).log(), table)
 
@@ -60,10 +73,14 @@ GROUP BY width, window_start, ROLLUP (link)"""
 
 
 def merge_second_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the recorded run's window statistics, then merge the live run into them."""
+    """Store the recorded run's window statistics, then merge the live run into them.
+
+    The merge does not reread the log, and merging the same run again changes nothing. Returns every stored group
+    with its `action`: 'kept', 'updated' or 'inserted'.
+    """
     data, table = Dataset(spark, data_dir), Output(spark, output_dir).table("merged_window_stats")
     merging.merge_run(table, "recorded", replayed_rows(data.log()))
-    return merging.merge_run(table, "live", decode_positions(data.messages(), SPEED_FIELDS))
+    return merging.merge_run(table, "live", data.records(SPEED_FIELDS))
 
 
 MERGE_SECOND_RUN_SQL = f"""
@@ -77,7 +94,11 @@ FROM runs GROUP BY window_start, link"""
 def upsert_positions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cut: datetime = LIVE_START
 ) -> DataFrame:
-    """One row per platoon and timestep, the last message winning, from two loads split at `cut`."""
+    """Keep a clean table with one row per platoon and timestep, in which the last message to arrive wins.
+
+    The messages come as two loads split at `cut`; a load that comes again changes nothing. Returns the table,
+    with `versions` counting each key's messages.
+    """
     messages, table = Dataset(spark, data_dir).messages(), Output(spark, output_dir).table("positions")
     merging.upsert_messages(table, f"before {cut}", messages.where(F.col("arrived_at") < cut))
     return merging.upsert_messages(table, f"from {cut}", messages.where(F.col("arrived_at") >= cut))
@@ -93,6 +114,10 @@ QUALIFY row_number() OVER (PARTITION BY name, t ORDER BY arrived_at, msg_partiti
 def sample_probe_platoons(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Store the whole trajectories of a repeatable sample of platoons, and list the sampled platoons."""
+    """Store the whole trajectories of a repeatable sample of platoons, as a probe fleet would report them.
+
+    Only a platoon's name and `seed` decide whether it is picked. Returns one row per picked platoon with its
+    number of rows and its first and last time.
+    """
     sample = probes.probe_sample(Dataset(spark, data_dir).log(), share, seed)
     return probes.probe_coverage(Output(spark, output_dir).table("probe_log").replace(sample))

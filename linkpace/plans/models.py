@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpace.functions.codec import decode_positions
 from linkpace.models import imputation, link_types, next_minute
 from linkpace.models.incidents import IncidentDetector
 from linkpace.models.linear import LinearModel
@@ -18,7 +17,11 @@ from linkpace.workspace import materialize
 def forecast_link_speed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train_until: int = 2400
 ) -> DataFrame:
-    """Forecast each road's speed one minute ahead, with a model that is saved and loaded again."""
+    """Forecast each road's mean speed one minute ahead.
+
+    The model learns from the run before `train_until`, is saved, and is loaded again to score the rest. Returns
+    one row per road and later minute with the actual, previous and predicted speed.
+    """
     data, model_path = Dataset(spark, data_dir), Output(spark, output_dir).path("speed_model")
     examples = materialize(next_minute.minute_examples(data.log(), data.links()))
     next_minute.train_speed_model(next_minute.ending_by(examples, train_until)).save(spark, model_path)
@@ -27,7 +30,11 @@ def forecast_link_speed(
 
 
 def predict_congestion_onset(spark: SparkSession, data_dir: str, train_until: int = 2400) -> DataFrame:
-    """The probability that a freely flowing road will be congested in the next minute."""
+    """Warn which freely flowing roads will be congested in the next minute.
+
+    The model learns from the run before `train_until`. Returns one row per road and later minute that follows a
+    flowing one, with the outcome and its predicted probability.
+    """
     data = Dataset(spark, data_dir)
     examples = materialize(next_minute.minute_examples(data.log(), data.links()))
     model = next_minute.train_onset_model(next_minute.ending_by(examples, train_until))
@@ -35,7 +42,11 @@ def predict_congestion_onset(spark: SparkSession, data_dir: str, train_until: in
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict at departure how long a trip takes. Trips leaving in every fifth minute are held out."""
+    """Predict at departure how long a trip will take.
+
+    Completed trips that leave in the last minute of every five are held out, and the others train the model.
+    Returns one row per held-out trip with its actual and predicted duration.
+    """
     data = Dataset(spark, data_dir)
     completed = materialize(trips(data.log()).where("seconds IS NOT NULL"))
     held_out = F.expr("pmod(floor(first_t), 300) >= 240")
@@ -45,7 +56,11 @@ def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_unobserved_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every road's speed in every five minutes. A fifth of the observed cells is held out."""
+    """Estimate road speeds where there are no readings, from other times and neighbouring roads.
+
+    Returns one row per road and five minutes of the run. A fifth of the observed cells is `held_out` from the
+    model, so that their estimates show its error.
+    """
     data = Dataset(spark, data_dir)
     held_out = F.expr("actual_speed IS NOT NULL AND (window_start div 300 + pmod(floor(length), 5)) % 5 = 0")
     cells = imputation.speed_cells(data.log(), data.links()).withColumn("held_out", held_out)
@@ -54,15 +69,23 @@ def estimate_unobserved_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_link_profiles(spark: SparkSession, data_dir: str, types: int = 4) -> DataFrame:
-    """Group roads into types by how their speed develops over the run."""
+    """Group roads into types by how their speed develops over the run.
+
+    Returns one row per used road: its `profile` of six ten-minute shares of free flow, its k-means `cluster`, and
+    its distance from that cluster's mean.
+    """
     data = Dataset(spark, data_dir)
     return link_types.cluster_profiles(materialize(link_types.speed_profiles(data.log(), data.links())), types)
 
 
 def detect_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Incidents in the live stream: lasting slowdowns that rush hours and red lights do not explain."""
+    """Flag incidents in the live stream: lasting slowdowns that rush hours and red lights do not explain.
+
+    Normal traffic is learned from the recorded run. Returns one row per incident: its road, start and end, the
+    speed seen and expected, and `severity`, the share of the speed lost.
+    """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
-    records = decode_positions(data.message_stream(), SPEED_FIELDS)
+    records = data.record_stream(SPEED_FIELDS)
     incidents = IncidentDetector().watch(
         records, data.log(), data.links(), data.nodes(), output.path("slow_windows"), output.until_done()
     )

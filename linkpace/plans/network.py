@@ -7,42 +7,68 @@ from linkpace.sources.dataset import Dataset
 
 
 def fastest_times_from_node(spark: SparkSession, data_dir: str, origin: str = "K0") -> DataFrame:
-    """The fastest travel time from one node to all others, at observed speeds and at free flow."""
+    """Find the fastest travel time from one node to all others, to see what congestion costs in reach.
+
+    Returns one row per node with the time at observed speeds and at free flow; null where there is no path.
+    """
     data = Dataset(spark, data_dir)
     return routing.travel_times_from(data.log(), data.links(), data.nodes(), origin)
 
 
 def trip_detours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance that each platoon drove, beside the shortest path between the same end points."""
+    """Compare the distance that each platoon drove with the shortest path between the same end points.
+
+    Returns one row per platoon with both distances and their ratio. Missing readings can push the ratio below 1.
+    """
     data = Dataset(spark, data_dir)
     return routing.detours(data.log(), data.links())
 
 
 def assign_demand_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the planned demand onto shortest routes, and set each road's load beside its observed one."""
+    """Load the planned demand onto shortest routes, to see where real traffic departs from the plan.
+
+    Returns one row per road: the vehicles and origin-destination pairs assigned to it, and the vehicles observed
+    on it.
+    """
     data = Dataset(spark, data_dir)
     return routing.assign_demand(data.demand(), data.links(), data.log())
 
 
 def link_importance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score roads by how much of the observed traffic drains through them."""
+    """Score roads by how much of the observed traffic drains through them.
+
+    The score is PageRank over the moves that platoons made between roads, after 20 iterations. Returns one row
+    per road; the scores sum to 1.
+    """
     data = Dataset(spark, data_dir)
     return importance.link_importance(data.log(), data.links())
 
 
 def network_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The areas of the one-way network that traffic cannot enter or cannot leave."""
+    """Find the areas of the one-way network that traffic cannot enter or cannot leave.
+
+    Returns one row per node: its strongly connected component, named by its least node, that component's size,
+    and whether any road leads into it and out of it.
+    """
     data = Dataset(spark, data_dir)
     return components.closed_areas(data.nodes(), data.links())
 
 
 def congestion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Congested roads that touch, grouped into connected jams for every five minutes."""
+    """Group congested roads that touch into connected jams, for every five minutes.
+
+    Returns one row per window and congested road: its `cluster`, named by its least link, and the cluster's
+    number of roads and total length.
+    """
     data = Dataset(spark, data_dir)
     return jams.jam_clusters(data.log(), data.links())
 
 
 def trace_jam_fronts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each jam's tail, minute by minute, traced to its bottleneck, with the speed at which it spreads."""
+    """Follow each jam's tail upstream across roads, and measure how fast it spreads from its bottleneck.
+
+    Returns one row per jam and minute: the bottleneck and when it began, the roads covered, the place of the
+    tail, its distance from the bottleneck, and the change of that distance per second.
+    """
     data = Dataset(spark, data_dir)
     return jams.jam_fronts(data.log(), data.links())

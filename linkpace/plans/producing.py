@@ -23,7 +23,11 @@ def replay_log_to_topic(
     pause_seconds: float = 0.0,
     steps_per_release: int = _STEPS_PER_RELEASE,
 ) -> DataFrame:
-    """Replay the log's moving platoons onto a topic in time order, and report each timestep's messages."""
+    """Replay the log's moving platoons onto a topic in time order.
+
+    This is the producer: it lets consumers see a recorded run as if it were live. Returns one row per timestep
+    `t` with its `step_no` and `moving_count`, the messages found on the topic for it.
+    """
     topic = Output(spark, output_dir).json_topic()
     return replay_log(Dataset(spark, data_dir).log(), topic, pause_seconds, steps_per_release).report()
 
@@ -34,14 +38,22 @@ FROM trajectory_log WHERE NOT isnan(t) GROUP BY t"""
 
 
 def publish_log_in_bulk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refill a topic with all moving rows in one write, and return each message with what it decodes to."""
+    """Refill a topic with all moving rows of the log in one write.
+
+    Use it when order and pace do not matter. Returns every message read back, as `value` and as the nine fields
+    decoded from it, which equal the log row.
+    """
     topic = Output(spark, output_dir).json_topic()
     publish_positions(Dataset(spark, data_dir).log(), topic)
     return decode_positions(topic.read(), keep=("value",)).select("value", *POSITION_FIELDS)
 
 
 def replay_to_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole system: log to topic, topic to raw store, raw store to the link summary."""
+    """Run the whole system: log to topic, topic to raw store, raw store to the link summary.
+
+    Returns one row per link, fastest first. It equals the summary taken straight from the log, which shows that
+    nothing is lost or altered on the way.
+    """
     output = Output(spark, output_dir)
     topic, store = output.json_topic(), output.store()
     replay_log(Dataset(spark, data_dir).log(), topic, pause_seconds=0, steps_per_release=_STEPS_PER_RELEASE)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkpace.functions.codec import decode_positions
 from linkpace.plans import _sql as sql
 from linkpace.plans._common import Output
 from linkpace.quality import feed_bias, log_audit, topic_audit
@@ -12,7 +11,11 @@ from linkpace.sources.dataset import Dataset
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the messages into usable records and a quarantine, and list the quarantine with its reasons."""
+    """Split the messages into usable records and a quarantine that keeps the original bytes.
+
+    Returns one row per quarantined message with its size and its first `reason`: 'empty', 'malformed',
+    'bad_time', 'no_link' or 'bad_speed'.
+    """
     screened = ScreenedMessages(spark, Output(spark, output_dir).path("screened"))
     screened.write(Dataset(spark, data_dir).messages())
     return screened.quarantined().selectExpr(
@@ -31,7 +34,11 @@ FROM records WHERE reason IS NOT NULL"""
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, offset gaps and resent messages of each topic partition."""
+    """Audit each topic partition for lost and resent messages.
+
+    Returns one row per partition: its volume, its range of offsets, the offsets missing from that range and the
+    gaps they form, and the messages whose body had been sent before.
+    """
     return topic_audit.audit_partitions(Dataset(spark, data_dir).messages())
 
 
@@ -47,8 +54,29 @@ SELECT msg_partition, count(*) AS messages, CAST(coalesce(sum(octet_length(value
 FROM placed GROUP BY msg_partition"""
 
 
+def topic_throughput(spark: SparkSession, data_dir: str, width: int = 60) -> DataFrame:
+    """Measure the topic's load over broker time, to size consumers and spot stalls or lopsided partitions.
+
+    Returns one row per `width` seconds with messages, from `epoch_start` in Unix time: their number and bytes,
+    the partitions in use, and the share of the busiest one.
+    """
+    return topic_audit.throughput(Dataset(spark, data_dir).messages(), width)
+
+
+TOPIC_THROUGHPUT_SQL = f"""
+SELECT {sql.bucket(60, "epoch(arrived_at)")} AS epoch_start, count(*) AS messages,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS total_bytes,
+       count(DISTINCT msg_partition) AS active_partitions,
+       list_max(map_values(histogram(msg_partition))) / count(*) AS busiest_share
+FROM position_messages GROUP BY epoch_start"""
+
+
 def message_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records of each partition a given lateness bound would lose."""
+    """Measure how far out of order records arrive, to choose a lateness bound.
+
+    A record's lateness is how far its `t` lags the newest one before it in its partition. Returns one row per
+    partition and `bound` with the records, and their share, that the bound would lose.
+    """
     return topic_audit.lateness_profile(Dataset(spark, data_dir).messages())
 
 
@@ -63,12 +91,20 @@ FROM (SELECT *, unnest([0, 10, 30, 60, 300, 900]) AS bound FROM lagging) GROUP B
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that producers really send, marked as inside or outside the schema."""
+    """Find schema drift: the fields and JSON types that producers really send.
+
+    Returns one row per top-level field and type, with its number of messages and whether the consumer's schema
+    has the field.
+    """
     return topic_audit.field_census(Dataset(spark, data_dir).messages())
 
 
 def validate_log_against_network(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the log rows that do not fit the road network, and count them per rule."""
+    """Check the log against the road network before it is replayed.
+
+    The failing rows are stored with the rules that they break. Returns one row per rule with the rows tested and
+    failed.
+    """
     data = Dataset(spark, data_dir)
     log, links = data.log(), data.links()
     failing = Output(spark, output_dir).table("failing_rows").replace(log_audit.failing_rows(log, links, data.nodes()))
@@ -89,7 +125,11 @@ FROM checked UNPIVOT INCLUDE NULLS (broken FOR rule IN (COLUMNS(*))) GROUP BY ru
 
 
 def trajectory_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a platoon's track has a hole, runs backwards or jumps between links that do not meet."""
+    """Find where a platoon's track has a hole, runs backwards or jumps between links that do not meet.
+
+    Such breaks distort travel times and routes. Returns one row per suspect reading, with the reading before it
+    and a flag for each kind of break.
+    """
     data = Dataset(spark, data_dir)
     return log_audit.track_breaks(data.log(), data.links())
 
@@ -103,7 +143,11 @@ FROM track WHERE time_gap OR backwards OR jump"""
 
 
 def stopped_vehicle_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much leaving out stopped platoons overstates each link's speed."""
+    """Show how much leaving stopped platoons out of the feed overstates each link's speed.
+
+    Returns one row per link: its true and its moving speed, their ratio, and `hidden_steps`, the timesteps at
+    which it was fully jammed and so absent from the feed.
+    """
     return feed_bias.stopped_bias(Dataset(spark, data_dir).log())
 
 
@@ -115,9 +159,13 @@ FROM trajectory_log WHERE link IS NOT NULL AND isfinite(t) AND isfinite(v) AND v
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live run beside the recorded run, per link and five minutes."""
+    """Compare the live run on the topic with the recorded run.
+
+    Returns one row per link and five minutes found in either: each side's moving records and mean speed, and the
+    ratio of live to recorded speed.
+    """
     data = Dataset(spark, data_dir)
-    return feed_bias.run_comparison(data.log(), decode_positions(data.messages(), SPEED_FIELDS))
+    return feed_bias.run_comparison(data.log(), data.records(SPEED_FIELDS))
 
 
 COMPARE_RUNS_SQL = f"""
@@ -131,8 +179,11 @@ FROM speeds WHERE link IS NOT NULL AND isfinite(t) AND isfinite(v) AND v > 0 GRO
 
 
 def vehicles_per_link_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Real platoons and vehicles per link and window, where the statistics count only observations."""
-    records = decode_positions(Dataset(spark, data_dir).messages(), ("name", "dn", "t", "link"))
+    """Count real platoons and vehicles, where the stored statistics count only observations.
+
+    Returns one row per 30-second window and link with its records, distinct platoons and their vehicles.
+    """
+    records = Dataset(spark, data_dir).records(("name", "dn", "t", "link"))
     return feed_bias.vehicle_counts(records)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkpace.functions.codec import decode_positions, encode_positions, payload_text
+from linkpace.functions.codec import encode_positions, payload_text
 from linkpace.functions.numeric import time_bucket
 from linkpace.operators import positions, speed_stats
 from linkpace.plans import _sql as sql
@@ -13,7 +13,10 @@ from linkpace.sources.dataset import Dataset
 
 
 def preview_log(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """A repeatable preview of the log's first rows."""
+    """Show the log's first rows, to check its layout before a replay.
+
+    The rows are ordered by time and then by every other field, so the preview is the same on every run.
+    """
     return positions.preview(Dataset(spark, data_dir).log(), rows)
 
 
@@ -23,7 +26,10 @@ FROM trajectory_log QUALIFY position <= 5"""
 
 
 def snapshot_at_timestep(spark: SparkSession, data_dir: str, t: float = 1800.0) -> DataFrame:
-    """Where every platoon was at one timestep, and whether it moved."""
+    """Show where every platoon was at one timestep.
+
+    Returns every log row at exactly `t`, stopped and waiting platoons too, with a `moving` flag.
+    """
     return positions.snapshot_at(Dataset(spark, data_dir).log(), t)
 
 
@@ -95,7 +101,7 @@ MESSAGE_TEXTS_SQL = "SELECT msg_partition, msg_offset, try(decode(value)) AS tex
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured message as a position record, with its place on the topic."""
-    return decode_positions(Dataset(spark, data_dir).messages(), keep=("msg_partition", "msg_offset"))
+    return Dataset(spark, data_dir).records(keep=("msg_partition", "msg_offset"))
 
 
 DECODED_MESSAGES_SQL = f"WITH {sql.RECORDS} SELECT {sql.FIELDS}, msg_partition, msg_offset FROM records"

@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkpace.functions.codec import decode_positions
 from linkpace.plans import _sql as sql
 from linkpace.plans._common import Output
 from linkpace.schemas import SPEED_FIELDS
 from linkpace.sources.dataset import Dataset
-from linkpace.traffic import congestion, grids, roads, signals, sketches
+from linkpace.traffic import congestion, grids, overview, roads, sketches
 
 
 def link_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All roads, ranked by the vehicle time lost against free flow."""
+    """Rank all roads by the vehicle time lost against free flow, to see where relief pays most.
+
+    Returns one row per road, unused ones too: vehicle time, vehicle distance, delay and its rank. Ties share a
+    rank.
+    """
     data = Dataset(spark, data_dir)
     return roads.delay_ranking(data.log(), data.links())
 
@@ -27,7 +30,10 @@ WHERE free_flow_speed > 0 GROUP BY link, free_flow_speed"""
 
 
 def slowest_links_per_window(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The roads furthest below their free-flow speed in every five minutes."""
+    """List the roads furthest below their free-flow speed in every five minutes.
+
+    Returns the `top` roads of each window by `position`, slowest first, among those with at least five readings.
+    """
     data = Dataset(spark, data_dir)
     return roads.slowest_links(data.log(), data.links(), top)
 
@@ -45,7 +51,11 @@ FROM ratios QUALIFY position <= 10"""
 
 
 def link_flow_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flow, density and space-mean speed per road and 30-second window."""
+    """Derive the points of each road's fundamental diagram, from which its capacity can be read.
+
+    Returns one row per road and 30-second window: density in vehicles per metre, flow in vehicles per second,
+    space-mean speed, and `saturation`, the density as a share of a full jam.
+    """
     data = Dataset(spark, data_dir)
     return roads.flow_density(data.log(), data.links())
 
@@ -58,8 +68,37 @@ SELECT link, {sql.bucket(30)} AS window_start, sum(5 * dn) / (30 * length) AS de
 FROM readings WHERE dn > 0 AND length > 0 GROUP BY link, window_start, length, jam_density, number_of_lanes"""
 
 
+def network_fundamental_diagram(spark: SparkSession, data_dir: str, width: int = 60) -> DataFrame:
+    """Show when adding vehicles to the network stops adding to the distance that it carries them.
+
+    Returns one row per window: the mean numbers of vehicles driving and waiting to set out, `production` in
+    vehicle-metres per second, the roads used and congested, and the mean speed.
+    """
+    data = Dataset(spark, data_dir)
+    return overview.network_load(data.log(), data.links(), width)
+
+
+NETWORK_FUNDAMENTAL_DIAGRAM_SQL = f"""
+WITH {sql.READINGS},
+used AS (
+    SELECT {sql.bucket(60)} AS window_start, sum(dn) / 12 AS vehicles, sum(dn * v) / sum(dn) AS speed,
+           speed < free_flow_speed / 2 AS slow
+    FROM readings WHERE dn > 0 GROUP BY window_start, link, free_flow_speed),
+queued AS (
+    SELECT {sql.bucket(60)} AS window_start, sum(dn) / 12 AS waiting
+    FROM trajectory_log WHERE link = 'at_origin' AND isfinite(t) AND dn > 0 GROUP BY window_start)
+SELECT window_start, coalesce(sum(vehicles), 0) AS driving_vehicles, coalesce(max(waiting), 0) AS waiting_vehicles,
+       coalesce(sum(vehicles * speed), 0) AS production, count(speed) AS used_links,
+       count(*) FILTER (slow) AS congested_links, sum(vehicles * speed) / sum(vehicles) AS mean_speed
+FROM used FULL JOIN queued USING (window_start) GROUP BY window_start"""
+
+
 def fit_speed_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibrate every road: the straight line along which its speed falls as density rises."""
+    """Calibrate every road: the straight line along which its speed falls as density rises.
+
+    Returns one row per road seen at two densities or more: the `intercept`, which is its speed when empty, the
+    `slope`, and how well the line fits.
+    """
     data = Dataset(spark, data_dir)
     return roads.speed_density_fit(data.log(), data.links())
 
@@ -75,9 +114,13 @@ FROM samples GROUP BY link HAVING count(DISTINCT density) > 1"""
 
 
 def gap_filled_link_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An unbroken 30-second speed series for every road, from the live run."""
+    """Give every road an unbroken 30-second speed series from the live run, as routing and charts need.
+
+    Returns one row per road and window of the run. Its `source` is 'observed', 'carried' from up to two minutes
+    before, or 'free_flow'.
+    """
     data = Dataset(spark, data_dir)
-    return roads.unbroken_speeds(decode_positions(data.messages(), SPEED_FIELDS), data.links())
+    return roads.unbroken_speeds(data.records(SPEED_FIELDS), data.links())
 
 
 GAP_FILLED_LINK_SPEEDS_SQL = f"""
@@ -94,7 +137,11 @@ FROM grid ASOF LEFT JOIN observed ON grid.link = observed.link AND window_start
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each road became congested, for how long and how badly."""
+    """Find when each road became congested, for how long and how badly.
+
+    An episode is a run of adjacent 30-second windows below half of the free-flow speed. Returns one row per
+    episode with its start, end, records, mean speed and slowest window.
+    """
     data = Dataset(spark, data_dir)
     return congestion.episodes(data.log(), data.links())
 
@@ -112,7 +159,11 @@ FROM numbered GROUP BY link, episode"""
 
 
 def queue_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's standing queues: how often they form, how long they get and when they peak."""
+    """Measure each road's standing queues, to find those that threaten to block the junction behind.
+
+    Returns one row per road that ever has one: the timesteps with a queue, its mean and greatest reach back from
+    the road's end, when it peaked, and its most platoons.
+    """
     data = Dataset(spark, data_dir)
     return congestion.standing_queues(data.log(), data.links())
 
@@ -127,35 +178,12 @@ SELECT link, count(*) AS queued_steps, avg(reach) AS mean_reach, max(reach) AS m
 FROM queues GROUP BY link"""
 
 
-def signal_phase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic near the stop line under green and under red, for every signalled approach."""
-    data = Dataset(spark, data_dir)
-    return signals.phase_stats(data.log(), data.links(), data.nodes())
-
-
-SIGNAL_PHASE_STATS_SQL = f"""
-WITH {sql.READINGS},
-phased AS (
-    SELECT link, node, v, signal_group, signal_plan,
-           t - floor(t / list_sum(signal_plan)) * list_sum(signal_plan) AS phase
-    FROM readings JOIN road_nodes ON node = end_node
-    WHERE readings.x BETWEEN length - 100 AND length
-      AND list_min(signal_plan) > 0 AND list_count(signal_plan) = len(signal_plan))
-SELECT link,
-       if(signal_group = len([n FOR n IN range(len(signal_plan)) IF list_sum(signal_plan[:n + 1]) <= phase]),
-          'green', 'red') AS light,
-       node, count(*) AS records, count(*) FILTER (v = 0) AS stopped_records, avg(v) AS mean_speed
-FROM phased GROUP BY ALL"""
-
-
-def infer_signal_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each signal's cycle length as the stops before it reveal it, beside the configured one."""
-    data = Dataset(spark, data_dir)
-    return signals.audit_cycles(data.log(), data.links(), data.nodes())
-
-
 def time_space_speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's median speed per 100 metres and minute."""
+    """Build each road's time-space diagram, in which jams show as bands that travel upstream.
+
+    Returns one row per road, minute and 100 metres with readings: their exact median speed and the share of them
+    at a standstill.
+    """
     data = Dataset(spark, data_dir)
     return grids.time_space_grid(data.log(), data.links())
 
@@ -168,7 +196,11 @@ FROM readings WHERE x BETWEEN 0 AND length GROUP BY link, window_start, x_start"
 
 
 def map_speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A speed heat map with 250-metre cells for every five minutes."""
+    """Place every reading on the map and aggregate a speed heat map.
+
+    Returns one row per five minutes and 250-metre cell with readings: their number, their distinct roads and
+    their mean speed.
+    """
     data = Dataset(spark, data_dir)
     return grids.map_grid(data.log(), data.links(), data.nodes())
 
@@ -184,11 +216,18 @@ WHERE readings.x BETWEEN 0 AND length AND length > 0 AND isfinite(a.x + a.y + b.
 
 
 def approx_distinct_platoons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimated distinct platoons per link and window, per link and overall, from stored sketches."""
+    """Estimate distinct platoons from small stored sketches, which can be combined without the log.
+
+    Returns rows at three `level`s: per link and five minutes, per link, and one for all. `records` is exact, and
+    `platoons` has a standard error below 1%.
+    """
     table = Output(spark, output_dir).table("platoon_sketches")
     return sketches.distinct_platoons(table.replace(sketches.platoon_sketches(Dataset(spark, data_dir).log())))
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15th, 50th and 85th percentile speed of every link in the live run, as speed-limit studies use."""
-    return sketches.speed_percentiles(decode_positions(Dataset(spark, data_dir).messages(), ("link", "v")))
+    """Estimate the 15th, 50th and 85th percentile speed of every link, as speed-limit studies use.
+
+    Returns one row per link of the live run. Each estimate is a speed that occurs, within 0.1% of the true rank.
+    """
+    return sketches.speed_percentiles(Dataset(spark, data_dir).records(("link", "v")))

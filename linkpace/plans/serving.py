@@ -5,14 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpace.functions.codec import decode_positions
 from linkpace.operators.limits import DEFAULT_LIMIT, MAX_LIMIT
 from linkpace.operators.speed_stats import step_stats, window_stats
 from linkpace.plans import _sql as sql
 from linkpace.plans._common import BRIDGE, Output
 from linkpace.schemas import SPEED_FIELDS
 from linkpace.serving import lookups
-from linkpace.serving.requests import answer_requests
+from linkpace.serving.requests import answer_requests, request_outcomes
 from linkpace.sources.dataset import Dataset
 from linkpace.sources.store import STATS, Store
 
@@ -24,14 +23,18 @@ window_stats AS (SELECT {sql.bucket(30)} AS window_start, link, {sql.MEASURES} F
 
 def _store_with_step_stats(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
     store = Output(spark, output_dir).store()
-    store.stats.replace(step_stats(decode_positions(Dataset(spark, data_dir).messages(), SPEED_FIELDS)))
+    store.stats.replace(step_stats(Dataset(spark, data_dir).records(SPEED_FIELDS)))
     return store
 
 
 def serve_step_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """The first stored per-timestep statistics."""
+    """Look up the first stored per-timestep statistics.
+
+    Returns up to `limit` groups by time and then link, numbered by `position`. A limit outside 1 to 500 is
+    refused.
+    """
     return lookups.query_stats(_store_with_step_stats(spark, data_dir, output_dir), limit)
 
 
@@ -42,7 +45,11 @@ SELECT *, CAST(row_number() OVER (ORDER BY t, link) AS INT) AS position FROM sta
 def serve_link_step_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, link: str = BRIDGE, limit: int = MAX_LIMIT
 ) -> DataFrame:
-    """The first stored per-timestep statistics of one link. An unknown link is an error."""
+    """Look up the first stored per-timestep statistics of one link.
+
+    Returns up to `limit` groups by time, numbered by `position`. The link must match exactly, and one without
+    statistics is an error.
+    """
     return lookups.query_link_stats(_store_with_step_stats(spark, data_dir, output_dir), link, limit)
 
 
@@ -54,9 +61,13 @@ FROM stats WHERE link = '{BRIDGE}' QUALIFY position <= 500"""
 def serve_window_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, link: str = BRIDGE
 ) -> DataFrame:
-    """Three lookups of stored window statistics: for 'all' links, for 'one', and for the 'empty' name."""
+    """Look up stored window statistics for all links and for one.
+
+    Makes three lookups, labelled by `request`: 'all' names no link, 'one' names `link`, and 'empty' names the
+    empty string, which matches only itself. An unknown link gives no rows.
+    """
     store = Output(spark, output_dir).store()
-    store.window_stats.replace(window_stats(decode_positions(Dataset(spark, data_dir).messages(), SPEED_FIELDS)))
+    store.window_stats.replace(window_stats(Dataset(spark, data_dir).records(SPEED_FIELDS)))
     answers = {
         "all": lookups.query_window_stats(store),
         "one": lookups.query_window_stats(store, link, MAX_LIMIT),
@@ -77,9 +88,12 @@ FROM asked JOIN window_stats ON wanted IS NULL OR link = wanted QUALIFY position
 
 
 def serve_link_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every link's speeds over the whole raw store, fastest first."""
+    """Summarise every link's speeds over the whole raw store, fastest first.
+
+    Returns one row per link, in the order of `position`. The mean is over records, not over timestep means.
+    """
     store = Output(spark, output_dir).store()
-    store.load_raw(decode_positions(Dataset(spark, data_dir).messages()))
+    store.load_raw(Dataset(spark, data_dir).records())
     return lookups.query_summary(store)
 
 
@@ -90,7 +104,10 @@ WITH {sql.RECORDS} SELECT *, {sql.FASTEST_FIRST} FROM (SELECT link, {sql.SUMMARY
 def step_stats_envelope(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """The response to the per-timestep lookup as one row: the count of returned groups, and the groups."""
+    """The response to the per-timestep lookup, in the shape that a service would send.
+
+    Returns one row: the `count` of groups after the limit, and the groups as `data`.
+    """
     return lookups.result_envelope(serve_step_stats(spark, data_dir, output_dir, limit))
 
 
@@ -99,11 +116,12 @@ SELECT count(*) AS count, list(page ORDER BY t, link) AS data
 FROM (SELECT * FROM stats ORDER BY t, link LIMIT 20) page"""
 
 
-def link_response_envelopes(
-    spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT
-) -> DataFrame:
-    """The response to the per-link lookup, prepared for every link."""
-    records = decode_positions(Dataset(spark, data_dir).messages(), SPEED_FIELDS)
+def link_response_envelopes(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Prepare the response to the per-link lookup for every link, to fill a cache.
+
+    Returns one row per link: its first `limit` timesteps in order as `data`, and their `count`.
+    """
+    records = Dataset(spark, data_dir).records(SPEED_FIELDS)
     return lookups.link_envelopes(step_stats(records), limit)
 
 
@@ -113,7 +131,11 @@ FROM stats WHERE link IS NOT NULL GROUP BY link"""
 
 
 def answer_lookup_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The status and size of the answer to every logged data request."""
+    """Answer a whole log of service requests at once, to check the service or size its responses.
+
+    Returns one row per data request: `status` (200, 404 for an unknown link, 422 for a bad limit) and, for 200,
+    the groups returned and the records behind them.
+    """
     store = _store_with_step_stats(spark, data_dir, output_dir)
     return answer_requests(Dataset(spark, data_dir).requests(), store.read_table(STATS))
 
@@ -146,3 +168,18 @@ answers AS (
     GROUP BY request_id, asked.endpoint, allowed)
 SELECT request_id, status, if(status = 200, found, NULL) AS row_count, if(status = 200, covered, NULL) AS records
 FROM answers"""
+
+
+def lookup_request_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show which endpoints are called wrongly or in vain, and which send the most data.
+
+    Returns one row per endpoint and status: its requests, how many got an empty answer, and the rows sent.
+    """
+    store = _store_with_step_stats(spark, data_dir, output_dir)
+    return request_outcomes(Dataset(spark, data_dir).requests(), store.read_table(STATS))
+
+
+LOOKUP_REQUEST_OUTCOMES_SQL = f"""
+SELECT endpoint, status, count(*) AS requests, count(*) FILTER (row_count = 0) AS empty_answers,
+       CAST(coalesce(sum(row_count), 0) AS BIGINT) AS rows_sent, coalesce(max(row_count), 0) AS largest_answer
+FROM ({ANSWER_LOOKUP_REQUESTS_SQL}) JOIN lookup_requests USING (request_id) GROUP BY endpoint, status"""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpace.functions.codec import decode_positions, payload_text, with_json_object
-from linkpace.functions.numeric import finite
+from linkpace.functions.numeric import bucket_start, finite
 from linkpace.operators.sequences import Sequences
-from linkpace.schemas import ARRIVAL_ORDER, POSITION_FIELDS
+from linkpace.schemas import POSITION_FIELDS
 
 LATENESS_BOUNDS = (0, 10, 30, 60, 300, 900)
 
@@ -28,59 +28,78 @@ _JSON_TYPE = """
 
 def audit_partitions(messages: DataFrame) -> DataFrame:
     """Volume, offset gaps and resent bodies per topic partition. Nothing is decoded."""
-    volume = messages.groupBy("msg_partition").agg(
-        F.expr("count(*) AS messages"),
-        F.expr("count_if(octet_length(value) > 0) AS bodies"),
-        F.expr("coalesce(sum(octet_length(value)), 0) AS total_bytes"),
-        F.expr("min(msg_offset) AS first_offset"),
-        F.expr("max(msg_offset) AS last_offset"),
-    )
-    return (
-        volume.join(_offset_runs(messages), "msg_partition")
-        .join(_original_bodies(messages), "msg_partition", "left")
-        .selectExpr(
-            "msg_partition",
-            "messages",
-            "total_bytes",
-            "first_offset",
-            "last_offset",
-            "last_offset - first_offset - (messages - 1) AS missing_offsets",
-            "offset_runs - 1 AS gap_count",
-            "bodies - coalesce(originals, 0) AS resent",
-        )
+    audited = _volume_and_offsets(messages).join(_original_bodies(messages), "msg_partition", "left")
+    return audited.selectExpr(
+        "msg_partition",
+        "messages",
+        "total_bytes",
+        "first_offset",
+        "last_offset",
+        "last_offset - first_offset - (messages - 1) AS missing_offsets",
+        "offset_runs - 1 AS gap_count",
+        "bodies - coalesce(originals, 0) AS resent",
     )
 
 
-def _offset_runs(messages: DataFrame) -> DataFrame:
-    """Count each partition's unbroken runs of offsets, without sorting.
+def _volume_and_offsets(messages: DataFrame) -> DataFrame:
+    """Each partition's size and its number of unbroken runs of offsets, found without sorting.
 
     Offsets are packed 32 to a word, in bits 1 to 32, and bit 0 repeats the last offset of the word before.
     A run starts at every set bit whose lower neighbour is clear.
     """
-    own = "struct(shiftright(msg_offset, 5) AS word, int(msg_offset & 31) + 1 AS bit)"
-    repeated = "struct(shiftright(msg_offset, 5) + 1 AS word, 0 AS bit)"
+    own = "struct(shiftright(msg_offset, 5) AS word, int(msg_offset & 31) + 1 AS bit, octet_length(value) AS bytes)"
+    repeated = "struct(shiftright(msg_offset, 5) + 1 AS word, 0 AS bit, 0 AS bytes)"
     places = f"inline(if((msg_offset & 31) = 31, array({own}, {repeated}), array({own})))"
-    return (
-        messages.selectExpr("msg_partition", places)
+    words = (
+        messages.selectExpr("msg_partition", "msg_offset", places)
         .groupBy("msg_partition", "word")
-        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
-        .groupBy("msg_partition")
-        .agg(F.expr("sum(bit_count(shiftright(bits, 1) & ~bits)) AS offset_runs"))
+        .agg(
+            F.expr("bit_or(shiftleft(1L, bit)) AS bits"),
+            F.expr("count_if(bytes > 0) AS bodies"),
+            F.expr("sum(bytes) AS word_bytes"),
+            F.expr("min(msg_offset) AS first_offset"),
+            F.expr("max(msg_offset) AS last_offset"),
+        )
+    )
+    return words.groupBy("msg_partition").agg(
+        F.expr("sum(bit_count(shiftright(bits, 1))) AS messages"),
+        F.expr("sum(bit_count(shiftright(bits, 1) & ~bits)) AS offset_runs"),
+        F.expr("sum(bodies) AS bodies"),
+        F.expr("coalesce(sum(word_bytes), 0) AS total_bytes"),
+        F.expr("min(first_offset) AS first_offset"),
+        F.expr("max(last_offset) AS last_offset"),
     )
 
 
 def _original_bodies(messages: DataFrame) -> DataFrame:
-    """Count the distinct bodies that each partition was the first to carry."""
-    # Bodies begin alike. Leading with a hash lets the aggregate's sort decide on the first key.
+    """Count the distinct bodies that each partition was the first to carry.
+
+    A body is represented by its SHA-256 digest, so 32 bytes are shuffled however long it is.
+    """
     return (
         messages.where("octet_length(value) > 0")
-        .groupBy(F.xxhash64("value"), "value")
-        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+        .groupBy(F.unhex(F.sha2("value", 256)))
+        .agg(F.min(F.struct("arrived_at", "msg_partition")).alias("first"))
         .groupBy("first.msg_partition")
         .agg(F.expr("count(*) AS originals"))
     )
 
 
+def throughput(messages: DataFrame, width: int = 60) -> DataFrame:
+    """The topic's load per `width` seconds of broker time, and how evenly its partitions share it."""
+    return (
+        messages.groupBy(bucket_start("unix_seconds(arrived_at)", width).alias("epoch_start"), "msg_partition")
+        .agg(F.expr("count(*) AS received"), F.expr("sum(octet_length(value)) AS bytes"))
+        .groupBy("epoch_start")
+        .agg(
+            F.expr("sum(received) AS messages"),
+            F.expr("coalesce(sum(bytes), 0) AS total_bytes"),
+            F.expr("count(*) AS active_partitions"),
+            F.expr("max(received) / sum(received) AS busiest_share"),
+        )
+    )
+
+
 def lateness_profile(messages: DataFrame, bounds: Sequence[int] = LATENESS_BOUNDS) -> DataFrame:
     """Per partition and bound, the records that lag the newest `t` before them by more than the bound."""
     records = decode_positions(messages, ("t",), keep=("msg_partition", "msg_offset")).where(finite("t"))

@@ -1,13 +1,13 @@
-"""Answering a whole log of service requests with one join.
+"""Answering a whole log of service requests at once.
 
-No answer is longer than `MAX_LIMIT` groups, so everything a request can ask is prepared as a page: the
-running record totals of the first groups of one table, for one link or for all. A request then only picks
-the entry at its limit.
+No answer is longer than `MAX_LIMIT` groups, so everything that can be asked fits on a page: the record counts
+of the first groups of one table, for one link or for all. Each distinct question is answered once from its
+page, however many requests repeat it.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpace.functions.numeric import time_bucket
@@ -21,6 +21,8 @@ OK = 200
 NOT_FOUND = 404
 BAD_LIMIT = 422
 
+_QUESTION = ("page", "link", "row_limit")
+
 _PAGE_OF_REQUEST = """
     CASE endpoint
         WHEN '/stats' THEN 'all steps'
@@ -30,57 +32,77 @@ _PAGE_OF_REQUEST = """
     END"""
 
 
-def answer_requests(requests: DataFrame, stats: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, stats: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """The `status` of every data request, with the groups (`row_count`) and `records` that it returns.
 
-    `stats` are the per-timestep statistics; they are read several times, so pass a stored table.
+    The request's own columns in `keep` come first. `stats` are the per-timestep statistics; they are read
+    several times, so pass a stored table.
     """
+    questions = _as_questions(requests, keep)
+    answers = materialize(_answers(questions.select(*_QUESTION).distinct(), stats))
+    status = f"""CASE WHEN row_limit IS NULL THEN {BAD_LIMIT}
+                      WHEN page = 'link steps' AND row_count IS NULL THEN {NOT_FOUND}
+                      ELSE {OK} END"""
+    return (
+        lookup_join(questions, answers, _QUESTION, "left")
+        .withColumn("status", F.expr(status))
+        .selectExpr(
+            *keep,
+            "status",
+            f"if(status = {OK}, coalesce(row_count, 0), NULL) AS row_count",
+            f"if(status = {OK}, coalesce(records, 0), NULL) AS records",
+        )
+    )
+
+
+def request_outcomes(requests: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per endpoint and status: how many requests ended that way, and how many rows they were sent."""
+    return (
+        answer_requests(requests, stats, keep=("endpoint",))
+        .groupBy("endpoint", "status")
+        .agg(
+            F.expr("count(*) AS requests"),
+            F.expr("count_if(row_count = 0) AS empty_answers"),
+            F.expr("coalesce(sum(row_count), 0) AS rows_sent"),
+            F.expr("coalesce(max(row_count), 0) AS largest_answer"),
+        )
+    )
+
+
+def _as_questions(requests: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Each data request's `page`, its `link` (empty for all links) and its `row_limit`, null if refused."""
     asked = requests.selectExpr("*", f"{_PAGE_OF_REQUEST} AS page").where("page IS NOT NULL")
     digits = F.regexp_extract("row_limit", r"\A0*([0-9]{1,9})\z", 1).try_cast("int")
-    questions = asked.select(
-        "request_id",
+    return asked.select(
+        *keep,
         "page",
         F.expr("if(startswith(page, 'link'), link, '') AS link"),
         F.when(F.expr("row_limit IS NULL OR page = 'summary'"), DEFAULT_LIMIT)
         .when(digits.between(1, MAX_LIMIT), digits)
         .alias("row_limit"),
     )
-    answered = lookup_join(questions, materialize(_pages(stats)), ["page", "link"], "left").selectExpr(
-        "*",
-        f"""CASE WHEN row_limit IS NULL THEN {BAD_LIMIT}
-                 WHEN page = 'link steps' AND totals IS NULL THEN {NOT_FOUND}
-                 ELSE {OK} END AS status""",
-        "get(totals, least(row_limit, array_size(totals)) - 1) AS total",
-    )
-    return answered.selectExpr(
-        "request_id",
-        "status",
-        f"if(status = {OK}, coalesce(total.row_count, 0), NULL) AS row_count",
-        f"if(status = {OK}, coalesce(total.records, 0), NULL) AS records",
+
+
+def _answers(questions: DataFrame, stats: DataFrame) -> DataFrame:
+    """`row_count` and `records` for those of the distinct `questions` that find any groups."""
+    limited = questions.dropna().join(_pages(stats), ["page", "link"]).selectExpr(
+        *_QUESTION,
+        "bigint(least(row_limit, size(counts))) AS row_count",
+        "aggregate(slice(counts, 1, row_limit), 0L, (total, vcount) -> total + vcount) AS records",
     )
+    per_link = stats.groupBy("link").agg(F.expr("sum(vcount) AS vcount"))
+    return limited.union(per_link.selectExpr("'summary'", "''", str(DEFAULT_LIMIT), "count(*)", "sum(vcount)"))
 
 
 def _pages(stats: DataFrame) -> DataFrame:
-    """One row per `page` and `link` (empty for all links); `totals[n]` describes its first n + 1 groups."""
+    """One row per `page` and `link`, with the record `counts` of its first `MAX_LIMIT` groups in order."""
     steps = stats.selectExpr("t AS time", "link", "vcount")
     windows = stats.groupBy(time_bucket(WINDOW_SECONDS).alias("time"), "link").agg(F.expr("sum(vcount) AS vcount"))
-    entries = []
+    counts = F.expr("sort_array(collect_list(struct(position, vcount))).vcount AS counts")
+    pages = []
     for table, groups in (("steps", steps), ("windows", windows)):
-        of_all = first_rows(groups, ["time", "link"], MAX_LIMIT)
-        of_link = first_rows_per(groups.where("link IS NOT NULL"), ["link"], ["time"], MAX_LIMIT)
-        entries.append(of_all.selectExpr(f"'all {table}' AS page", "'' AS link", "position", "vcount"))
-        entries.append(of_link.selectExpr(f"'link {table}' AS page", "link", "position", "vcount"))
-    limited = (
-        reduce(DataFrame.unionByName, entries)
-        .withColumn("records", F.sum("vcount").over(Window.partitionBy("page", "link").orderBy("position")))
-        .groupBy("page", "link")
-        .agg(F.expr("sort_array(collect_list(struct(bigint(position) AS row_count, records))) AS totals"))
-    )
-    summary = (
-        stats.groupBy("link")
-        .agg(F.expr("sum(vcount) AS vcount"))
-        .selectExpr(
-            "'summary' AS page", "'' AS link", "array(struct(count(*) AS row_count, sum(vcount) AS records)) AS totals"
-        )
-    )
-    return limited.unionByName(summary)
+        of_all = first_rows(groups, ["time", "link"], MAX_LIMIT).withColumn("link", F.lit(""))
+        of_link = first_rows_per(groups, ["link"], ["time"], MAX_LIMIT)
+        for scope, first in (("all", of_all), ("link", of_link)):
+            pages.append(first.groupBy("link").agg(counts).withColumn("page", F.lit(f"{scope} {table}")))
+    return reduce(DataFrame.union, pages)

@@ -3,7 +3,9 @@
 Nothing in the library depends on them for its results, so any other session works too.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,30 +23,45 @@ COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Statistics accept records of any lateness, so their state outgrows the heap on a long stream.
-CLUSTER_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
-def _local_settings(cores: int) -> dict[str, str]:
-    return {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
+def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on `local_cores` cores of this machine, or on the cluster given to spark-submit."""
+    local = {
+        "spark.master": f"local[{local_cores}]",
+        "spark.sql.shuffle.partitions": str(local_cores),
         "spark.ui.showConsoleProgress": "false",
-        # On a local disk Hadoop starts a process for each file that it creates or renames.
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
     }
+    chosen = {**COMMON_SETTINGS, **(local if local_cores else {}), **(settings or {})}
+    return SparkSession.builder.appName("linkpace").config(map=chosen).getOrCreate()
 
 
-def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on `local_cores` cores of this machine, or on the cluster given to spark-submit."""
-    placement = _local_settings(local_cores) if local_cores else CLUSTER_SETTINGS
-    chosen = {**COMMON_SETTINGS, **placement, **(settings or {})}
-    return SparkSession.builder.appName("linkpace").config(map=chosen).getOrCreate()
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process instead of on executors."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def core_count(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle is spread over."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

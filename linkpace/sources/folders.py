@@ -10,6 +10,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linkpace.session import core_count
+
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
+
+def bounded_batches(spark: SparkSession) -> dict[str, str]:
+    """Options that make a file stream work off a backlog in micro-batches sized to the cluster."""
+    return {"maxBytesPerTrigger": str(core_count(spark) * _BATCH_BYTES_PER_CORE)}
+
 
 class Folder:
     """A path on HDFS, a cloud store or local disk, with the few operations that Spark's writers lack."""
@@ -33,6 +42,10 @@ class Folder:
         """Whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_mounted(self) -> bool:
+        """Whether this is an ordinary path of the operating system rather than HDFS or a cloud store."""
+        return self._file_system.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make this folder and its parents, unless they exist."""
         if not self._file_system.mkdirs(self._hadoop_path):
@@ -50,6 +63,10 @@ class Folder:
         """The Parquet table in this folder; empty if nothing has been written yet."""
         return self.spark.read.schema(schema).parquet(*([self.path] if self.exists() else []))
 
+    def stream_parquet(self, schema: StructType | str) -> DataFrame:
+        """The Parquet files that are in this folder or will be added to it, as a stream."""
+        return self.spark.readStream.schema(schema).options(**bounded_batches(self.spark)).parquet(self.path)
+
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
         stream = self._file_system.open((self / name)._hadoop_path)

@@ -42,7 +42,7 @@ class Store:
 
     def raw_stream(self) -> DataFrame:
         """The records of `raw_data` as a stream, following the query that appends them."""
-        return self.spark.readStream.schema(schemas.POSITION).parquet(self.raw_data.path)
+        return self.raw_data.stream_parquet(schemas.POSITION)
 
     def load_raw(self, records: DataFrame) -> None:
         """Fill `raw_data` of a new store in one go, without a stream."""

@@ -104,17 +104,21 @@ class Changelog:
 
     def last_batch_id(self) -> int:
         """The id of the newest appended batch, or -1."""
-        return max([*self.folder.numbered(BATCH_ID), self.base.notes().get("through", -1)])
+        through, appended = self._extent()
+        return max(appended, default=-1 if through is None else through)
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether this batch has been appended."""
+        return self._batch(batch_id).exists()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch, unless it is already there. The signature suits `foreachBatch`."""
-        target = self.folder / f"{BATCH_ID}={batch_id}"
-        if target.exists():
+        """Add a micro-batch, which holds each key once, unless it is already there. Suits `foreachBatch`."""
+        if self.holds(batch_id):
             discard_retry(rows)
             return
         with self.folder.staging() as staged:
             rows.write.mode("append").parquet(staged.path)
-            staged.publish_as(target)
+            staged.publish_as(self._batch(batch_id))
 
     def history(self) -> DataFrame:
         """Every appended row, stale ones too, with its `batch_id`."""
@@ -123,12 +127,18 @@ class Changelog:
     def history_stream(self) -> DataFrame:
         """The appended rows as a stream."""
         self.folder.create()
-        return self.folder.spark.readStream.schema(with_batch_id(self.schema)).parquet(self.folder.path)
+        return self.folder.stream_parquet(with_batch_id(self.schema))
 
-    def latest(self) -> DataFrame:
-        """Each key's current row."""
-        rows = self.base.read() if self._is_compact() else newest_rows(self._live_rows(), self.keys)
-        return rows.select(*self.schema.names)
+    def latest(self, among: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Each key's current row.
+
+        `among` filters the stored rows before they are shuffled. Whenever it keeps a row, it must keep the
+        newer rows of that key too.
+        """
+        through, appended = self._extent()
+        rows = among(self._rows(through, appended))
+        parts = len(appended) + (through is not None)
+        return (newest_rows(rows, self.keys) if parts > 1 else rows).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which hold each key once, the current content."""
@@ -141,21 +151,28 @@ class Changelog:
 
         Each row keeps its `batch_id`, and `rows_dropped` counts the older rows that it has outlived.
         """
-        if self._is_compact():
-            return self.base.read()
-        through = self.last_batch_id()
-        dropped = F.expr(f"sum({ROWS_DROPPED} + 1) - 1")
-        folded = newest_rows(self._live_rows().where(F.col(BATCH_ID) <= through), self.keys, rows_dropped=dropped)
-        return self.base.replace(folded, through=through)
-
-    def _is_compact(self) -> bool:
-        through = self.base.notes().get("through")
-        return through is not None and all(batch_id <= through for batch_id in self.folder.numbered(BATCH_ID))
-
-    def _live_rows(self) -> DataFrame:
-        """The base table and the batches after it."""
-        appended = self.history().withColumn(ROWS_DROPPED, F.expr("0L"))
+        through, appended = self._extent()
+        rows = self._rows(through, appended)
+        if not appended:
+            return rows
+        folded = newest_rows(rows, self.keys, rows_dropped=F.expr(f"sum({ROWS_DROPPED} + 1) - 1"))
+        return self.base.replace(folded, through=appended[-1])
+
+    def _batch(self, batch_id: int) -> Folder:
+        return self.folder / f"{BATCH_ID}={batch_id}"
+
+    def _extent(self) -> tuple[int | None, list[int]]:
+        """The last batch that the base table stands in for, None without one, and the batches after that."""
         through = self.base.notes().get("through")
+        return through, [number for number in self.folder.numbered(BATCH_ID) if through is None or number > through]
+
+    def _rows(self, through: int | None, appended: Sequence[int]) -> DataFrame:
+        """The rows of an `_extent`. The files of batches that were compacted are not even listed."""
+        reader = self.folder.spark.read.schema(with_batch_id(self.schema))
+        if appended:
+            reader = reader.option("basePath", self.folder.path)
+        batches = reader.parquet(*[self._batch(number).path for number in appended])
+        batches = batches.withColumn(ROWS_DROPPED, F.expr("0L"))
         if through is None:
-            return appended
-        return self.base.read().unionByName(appended.where(F.col(BATCH_ID) > through))
+            return batches
+        return self.base.read().unionByName(batches) if appended else self.base.read()

@@ -12,7 +12,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpace import schemas
-from linkpace.sources.folders import Folder
+from linkpace.session import core_count
+from linkpace.sources.folders import Folder, bounded_batches
 from linkpace.workspace import shared_folder
 
 LATEST = "latest"
@@ -23,6 +24,8 @@ RELEASE = "release"
 
 _SEGMENT = "segment"
 
+_BATCH_MESSAGES_PER_CORE = 2_000_000
+
 
 class TopicUnavailableError(RuntimeError):
     """The topic cannot be written; nothing was sent."""
@@ -35,7 +38,14 @@ class Release(NamedTuple):
     send: Callable[[], None]
 
 
-class Topic(Protocol):
+class MessageSource(Protocol):
+    """Anything that a consumer can subscribe to."""
+
+    def read_stream(self, checkpoint: str, start: str = LATEST) -> DataFrame:
+        """The messages as a stream. `start` applies only while `checkpoint` holds no progress."""
+
+
+class Topic(MessageSource, Protocol):
     """An append-only sequence of unkeyed messages, each with a `value`."""
 
     def check_writable(self) -> None:
@@ -50,8 +60,17 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
 
+
+@dataclass(frozen=True)
+class FinishedCapture:
+    """A stream of captured messages to which nothing more will be added, read in place."""
+
+    stream: DataFrame
+
     def read_stream(self, checkpoint: str, start: str = LATEST) -> DataFrame:
-        """The messages as a stream. `start` applies only while `checkpoint` holds no progress."""
+        if start != EARLIEST:
+            raise ValueError(f"a finished capture has nothing after its end; start at {EARLIEST!r}")
+        return self.stream
 
 
 def _checked_start(start: str) -> str:
@@ -111,7 +130,14 @@ class FolderTopic:
         first = self._first_segment(Folder(self.spark, checkpoint), _checked_start(start))
         reader = self.spark.readStream.format(self.file_format).options(**self.options)
         stream = reader.schema(f"{self.schema}, {_SEGMENT} bigint").load(self.folder.path)
-        return stream.where(f"{_SEGMENT} >= {first}").drop(_SEGMENT)
+        return self._as_messages(stream.where(f"{_SEGMENT} >= {first}"))
+
+    @staticmethod
+    def _as_messages(rows: DataFrame) -> DataFrame:
+        """Lines of text have no place of their own on the topic, so they take that of their segment."""
+        return rows.selectExpr(
+            f"{_SEGMENT} AS msg_offset", "0L AS msg_partition", "current_timestamp() AS arrived_at", "value"
+        )
 
     def _first_segment(self, checkpoint: Folder, start: str) -> int:
         """Where a consumer begins. It is saved with the consumer's progress, so a restart skips no more."""
@@ -133,6 +159,10 @@ class CaptureTopic(FolderTopic):
     file_format = "parquet"
     schema = schemas.MESSAGE
 
+    @staticmethod
+    def _as_messages(rows: DataFrame) -> DataFrame:
+        return rows.drop(_SEGMENT)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -183,10 +213,15 @@ class KafkaTopic:
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at `kafka://<servers>/<name>`, or else the folder topic at that path."""
+    """The topic at `kafka://<servers>/<name>`, or else the folder topic at that path.
+
+    Its micro-batches are bounded in size, and a busy Kafka partition is read by several tasks.
+    """
     if not location.startswith("kafka://"):
-        return FolderTopic(spark, location)
+        return FolderTopic(spark, location, bounded_batches(spark))
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://<servers>/<name>, not {location!r}")
-    return KafkaTopic(spark, servers, name)
+    cores = core_count(spark)
+    options = {"minPartitions": str(cores), "maxOffsetsPerTrigger": str(cores * _BATCH_MESSAGES_PER_CORE)}
+    return KafkaTopic(spark, servers, name, options)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkpace.functions.numeric import finite, finite_positive, time_bucket
 from linkpace.schemas import WINDOW_KEY, WINDOW_SECONDS
 from linkpace.sources.tables import Changelog
-from linkpace.streaming.control import LiveTable, Schedule, start_updating
+from linkpace.streaming.control import COMPACT_EVERY, LiveTable, Schedule, start_updating
 from linkpace.workspace import materialize
 
 
@@ -28,7 +28,7 @@ def keep_alerts(
         judged = judge(batch).join(standing, list(WINDOW_KEY), "left")
         return judged.where("raised OR was_raised").select(*table.schema.names)
 
-    live = start_updating(windows, table, schedule, raise_and_withdraw)
+    live = start_updating(windows, table, schedule, raise_and_withdraw, COMPACT_EVERY)
     return live.viewed_as(lambda alerts: alerts.where("raised").drop("raised"))
 
 

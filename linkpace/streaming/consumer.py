@@ -20,7 +20,7 @@ from linkpace.schemas import STEP_KEY, WINDOW_SECONDS
 from linkpace.sources.mongo import MongoStore, with_document_id
 from linkpace.sources.store import RAW_DATA, STATS, WINDOW_STATS, Store
 from linkpace.sources.tables import Changelog
-from linkpace.sources.topics import LATEST, Topic
+from linkpace.sources.topics import LATEST, MessageSource
 from linkpace.streaming.control import LiveTable, Schedule, start_appending, start_updating, supervise
 
 CONSOLE_ROWS = 20
@@ -68,8 +68,7 @@ def sink_console(records: DataFrame, schedule: Schedule, log: Changelog | None =
             table.unpersist()
 
     logged_before = log is not None and log.last_batch_id() >= 0
-    writer = schedule.for_output("console").writer(step_stats(records), "complete", logged_before)
-    return writer.foreachBatch(emit).start()
+    return schedule.for_output("console").start(step_stats(records), "complete", emit, output_exists=logged_before)
 
 
 def _table_size(stats: DataFrame) -> DataFrame:
@@ -83,15 +82,15 @@ def _table_size(stats: DataFrame) -> DataFrame:
 
 def sink_mongo(stored: DataFrame, name: str, mongo: MongoStore, schedule: Schedule) -> StreamingQuery:
     """Copy the stream of one stored table to the collection `name`."""
-    writer = schedule.for_output(f"mongo_{name}").writer(with_document_id(stored), "append")
-    return writer.foreachBatch(lambda documents, _: mongo.write(name, documents)).start()
+    documents = with_document_id(stored)
+    return schedule.for_output(f"mongo_{name}").start(documents, "append", lambda batch, _: mongo.write(name, batch))
 
 
 @dataclass(frozen=True)
 class Consumer:
     """Keeps a store up to date from a topic. Running it again carries on from the saved progress."""
 
-    topic: Topic
+    topic: MessageSource
     store: Store
     schedule: Schedule
     start: str = LATEST

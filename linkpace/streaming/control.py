@@ -7,14 +7,36 @@ from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from linkpace.session import core_count, on_one_machine, overridden, shuffle_tasks
 from linkpace.sources.folders import Folder
 from linkpace.sources.tables import Changelog, VersionedTable, discard_retry
 
+# Batches between compactions of a table that its own query reads in every batch.
+COMPACT_EVERY = 100
+
 _POLL_SECONDS = 0.1
 
+# Statistics accept records of any lateness, so their state outgrows the heap on a long stream.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a mounted disk Hadoop keeps checksums of its own, and starts a process for each file it creates or renames.
+_CHECKPOINT_ON_MOUNTED_DISK = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -22,27 +44,48 @@ class Schedule:
 
     Without `every_seconds` it takes the input that is there and ends. With it, it keeps running and starts
     a micro-batch that often; 0 means as soon as there is input.
+
+    `state_partitions` is the number of tasks that share the state, by default that of any shuffle. The first
+    start fixes it for the life of the checkpoint.
     """
 
     checkpoint: str
     every_seconds: float | None = None
+    state_partitions: int | None = None
 
     def for_output(self, name: str) -> Schedule:
         """The schedule of one of several queries, each with a checkpoint of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def writer(self, stream: DataFrame, output_mode: str, output_exists: bool = False) -> DataStreamWriter:
-        """A writer for `stream` on this schedule.
+    def start(
+        self, stream: DataFrame, output_mode: str, sink: str | BatchWriter, output_exists: bool = False
+    ) -> StreamingQuery:
+        """Start writing `stream` to `sink`: the path of a Parquet table, or a function of each batch and its id.
 
         Batch numbers start again with every new checkpoint, so an output that already holds batches would
         take the new ones for retries and skip them. That is refused.
         """
-        if output_exists and not (Folder(stream.sparkSession, self.checkpoint) / "offsets").exists():
+        spark = stream.sparkSession
+        if output_exists and not (Folder(spark, self.checkpoint) / "offsets").exists():
             raise ValueError(f"the output already holds rows, but {self.checkpoint} has no progress for them")
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
         if self.every_seconds is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{int(self.every_seconds * 1000)} milliseconds")
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{int(self.every_seconds * 1000)} milliseconds")
+        # A query copies the session's settings when it starts, so these reach no other job.
+        with overridden(spark, self._settings(spark)):
+            return writer.foreachBatch(sink).start() if callable(sink) else writer.start(sink, format="parquet")
+
+    def _settings(self, spark: SparkSession) -> dict[str, object]:
+        """The settings that suit where the query runs. One that the session states itself is left alone."""
+        alone = on_one_machine(spark)
+        suited = {} if alone else dict(STATE_ON_DISK)
+        if Folder(spark, self.checkpoint).is_mounted():
+            suited |= _CHECKPOINT_ON_MOUNTED_DISK
+        settings = {key: value for key, value in suited.items() if spark.conf.get(key, None) is None}
+        usual = min(shuffle_tasks(spark), core_count(spark)) if alone else shuffle_tasks(spark)
+        return settings | {"spark.sql.shuffle.partitions": self.state_partitions or usual}
 
 
 @dataclass(frozen=True)
@@ -52,9 +95,9 @@ class LiveTable:
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
-    def final(self) -> DataFrame:
-        """Wait for the query to end and return the table."""
-        supervise([self.query])
+    def final(self, stop: threading.Event | None = None) -> DataFrame:
+        """Wait until the query ends or `stop` is set, and return the table."""
+        supervise([self.query], stop)
         return self.read()
 
     def viewed_as(self, view: Callable[[DataFrame], DataFrame]) -> LiveTable:
@@ -64,7 +107,7 @@ class LiveTable:
 
 def start_appending(stream: DataFrame, table: Folder, schedule: Schedule) -> LiveTable:
     """Append every row of `stream` exactly once to a Parquet table."""
-    query = schedule.writer(stream, "append", table.exists()).format("parquet").start(table.path)
+    query = schedule.start(stream, "append", table.path, output_exists=table.exists())
     return LiveTable(query, lambda: table.read_parquet(stream.schema))
 
 
@@ -73,11 +116,22 @@ def start_updating(
     table: Changelog,
     schedule: Schedule,
     changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    compact_every: int | None = None,
 ) -> LiveTable:
-    """Append the rows that each micro-batch changed to a changelog, after passing them through `changes`."""
-    writer = schedule.writer(stream, "update", table.last_batch_id() >= 0)
-    query = writer.foreachBatch(lambda batch, batch_id: table.append(changes(batch), batch_id)).start()
-    return LiveTable(query, table.latest)
+    """Append the rows that each micro-batch changed to a changelog, after passing them through `changes`.
+
+    If `changes` reads the table, `compact_every` so many batches keeps that read from growing with the stream.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if table.holds(batch_id):
+            discard_retry(batch)
+            return
+        table.append(changes(batch), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
+
+    return LiveTable(schedule.start(stream, "update", append, output_exists=table.last_batch_id() >= 0), table.latest)
 
 
 def start_folding(
@@ -103,7 +157,7 @@ def start_folding(
     def read() -> DataFrame:
         return table.read() if table.notes() else summarize(stream.sparkSession.createDataFrame([], stream.schema))
 
-    return LiveTable(schedule.writer(stream, "update", bool(table.notes())).foreachBatch(fold).start(), read)
+    return LiveTable(schedule.start(stream, "update", fold, output_exists=bool(table.notes())), read)
 
 
 def supervise(queries: Iterable[StreamingQuery], stop: threading.Event | None = None) -> None:

@@ -8,11 +8,12 @@ from linkpace.operators.positions import platoon_rows
 from linkpace.operators.sequences import Sequences
 from linkpace.schemas import ARRIVAL_ORDER, POSITION_FIELDS, STEP_SECONDS
 from linkpace.sources.tables import BATCH_ID, Changelog
-from linkpace.streaming.control import LiveTable, Schedule, start_updating
+from linkpace.streaming.control import COMPACT_EVERY, LiveTable, Schedule, start_updating
 from linkpace.streaming.deduplication import first_arrivals
 from linkpace.workspace import checkpoint
 
 _SESSION = "name string, start_t double, end_t double, records bigint, speed_sum double"
+_STANDING = "records IS NOT NULL"
 _HANDOVER = "name string, t double, from_link string, to_link string"
 
 
@@ -41,22 +42,25 @@ def keep_latest_positions(records: DataFrame, path: str, schedule: Schedule) ->
     return start_updating(latest, Changelog(records.sparkSession, path, latest.schema, ["name"]), schedule)
 
 
-def session_changes(stored: DataFrame, records: DataFrame, gap: int) -> DataFrame:
-    """The rows that bring the `stored` sessions up to date with new `records`.
-
-    Sessions are keyed by name and `start_t`. One that was absorbed by an earlier session comes back with
-    null measures, which retires its key. Sessions that no new record touches are left out.
-    """
-    # Records within one slice of `gap` seconds always share a session, so they are merged before the shuffle.
-    fresh = checkpoint(
+def session_pieces(records: DataFrame, gap: int) -> DataFrame:
+    """Moving records merged per platoon and slice of `gap` seconds. Such records always share a session."""
+    measures = ["min(t) AS start_t", "max(t) AS end_t", "count(*) AS records", "sum(v) AS speed_sum"]
+    return (
         platoon_rows(records)
         .where(finite_positive("v"))
         .groupBy("name", F.coalesce(bucket_start("t", gap), F.col("t")).alias("slice"))
-        .agg(*map(F.expr, ["min(t) AS start_t", "max(t) AS end_t", "count(*) AS records", "sum(v) AS speed_sum"]))
+        .agg(*map(F.expr, measures))
         .drop("slice")
     )
-    touched = stored.join(fresh.select("name").distinct(), "name", "left_semi")
-    pieces = fresh.withColumn("stored", F.lit(False)).unionByName(touched.withColumn("stored", F.lit(True)))
+
+
+def session_changes(stored: DataFrame, fresh: DataFrame, gap: int) -> DataFrame:
+    """The rows that bring the `stored` sessions up to date with the `fresh` pieces of a batch.
+
+    Sessions are keyed by name and `start_t`. One that was absorbed by an earlier session comes back without
+    `records`, which retires its key. Sessions that no fresh piece touches are left out.
+    """
+    pieces = fresh.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
     placed = (
         Sequences.of(pieces, ["name"], ["start_t", "stored"])
         .running("reach", "max", "end_t")
@@ -64,13 +68,11 @@ def session_changes(stored: DataFrame, records: DataFrame, gap: int) -> DataFram
         .running("session_start", "max", f"if(start_t - reach_before <= {gap}, NULL, start_t)")
         .rows
     )
-    roles = (
-        "stack(2, session_start, end_t, records, speed_sum, NOT stored,"
-        " if(stored AND start_t > session_start, start_t, NULL), NULL, NULL, NULL, true)"
-        " AS (start_t, end_t, records, speed_sum, changed)"
-    )
+    as_member = "session_start, records, speed_sum, NOT stored"
+    as_retired_key = "if(stored AND start_t > session_start, start_t, NULL), NULL, NULL, true"
+    roles = f"stack(2, {as_member}, {as_retired_key}) AS (start_t, records, speed_sum, changed)"
     return (
-        placed.selectExpr("name", roles)
+        placed.selectExpr("name", "end_t", roles)
         .where("start_t IS NOT NULL")
         .groupBy("name", "start_t")
         .agg(
@@ -84,7 +86,9 @@ def session_changes(stored: DataFrame, records: DataFrame, gap: int) -> DataFram
     )
 
 
-def keep_movement_sessions(records: DataFrame, path: str, schedule: Schedule, gap: int = 15) -> LiveTable:
+def keep_movement_sessions(
+    records: DataFrame, path: str, schedule: Schedule, gap: int = 15, compact_every: int = COMPACT_EVERY
+) -> LiveTable:
     """Keep each platoon's spells of movement: runs of records no more than `gap` seconds apart.
 
     Spark's session windows need a watermark to emit changes, and would then drop the late record that joins
@@ -92,12 +96,19 @@ def keep_movement_sessions(records: DataFrame, path: str, schedule: Schedule, ga
     """
     table = Changelog(records.sparkSession, path, _SESSION, ["name", "start_t"])
 
-    def standing(sessions: DataFrame) -> DataFrame:
-        return sessions.where("records IS NOT NULL")
+    def merge(batch: DataFrame) -> DataFrame:
+        fresh = checkpoint(session_pieces(batch, gap))
+        earliest = fresh.agg(F.min("start_t") - 2 * gap).first()[0]
+
+        # The `end_t` of a key never falls, so Parquet statistics can skip the files of sessions long over.
+        def within_reach(sessions: DataFrame) -> DataFrame:
+            recent = sessions.where(F.col("end_t") >= F.lit(earliest))
+            return recent.join(fresh.select("name").distinct(), "name", "left_semi")
+
+        return session_changes(table.latest(within_reach).where(_STANDING), fresh, gap)
 
-    live = start_updating(records, table, schedule, lambda batch: session_changes(standing(table.latest()), batch, gap))
-    return live.viewed_as(
-        lambda sessions: standing(sessions).selectExpr(
+    return start_updating(records, table, schedule, merge, compact_every).viewed_as(
+        lambda sessions: sessions.where(_STANDING).selectExpr(
             "name", "start_t", "end_t", "records", "speed_sum / records AS mean_speed"
         )
     )
@@ -130,5 +141,5 @@ def keep_link_handovers(records: DataFrame, path: str, schedule: Schedule) -> Li
         old = near.where(F.col(BATCH_ID) < batch_id)
         handovers.append(link_handovers(new, near).unionByName(link_handovers(old, new)), batch_id)
 
-    writer = schedule.writer(new_sightings, "update", sightings.last_batch_id() >= 0)
-    return LiveTable(writer.foreachBatch(pair_up).start(), lambda: handovers.history().drop(BATCH_ID))
+    query = schedule.start(new_sightings, "update", pair_up, output_exists=sightings.last_batch_id() >= 0)
+    return LiveTable(query, lambda: handovers.history().drop(BATCH_ID))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkpace.functions.codec import decode_positions, encode_positions
-from linkpace.operators.positions import moving_only, replayed_rows, timesteps
-from linkpace.operators.skew import lookup_join
+from linkpace.operators.positions import moving_counts, moving_only, replayed_rows
+from linkpace.operators.ranking import in_equal_ranges, with_positions
 from linkpace.sources.topics import RELEASE, Release, Topic
 from linkpace.workspace import materialize
 
@@ -49,11 +49,14 @@ def replay_log(
     if pause_seconds < 0 or steps_per_release < 1:
         raise ValueError("pause_seconds must be 0 or more and steps_per_release 1 or more")
     topic.check_writable()
-    steps = materialize(timesteps(log))
-    schedule = steps.selectExpr("t", f"(step_no - 1) div {steps_per_release} AS {RELEASE}")
-    # Rebalancing gives each release as many tasks as its size needs, however many rows share one t.
-    ordered = lookup_join(replayed_rows(log), schedule, ["t"]).hint("rebalance", RELEASE)
-    messages = encode_positions(ordered.sortWithinPartitions(RELEASE, "t"), keep=(RELEASE,))
+    counts = moving_counts(log).withColumnRenamed("moving_count", "copies")
+    steps = materialize(with_positions(counts, ["t"], step_no="1", rank="copies"))
+    ordered = (
+        in_equal_ranges(replayed_rows(log), "t", steps)
+        .withColumn(RELEASE, F.expr(f"(step_no - 1) div {steps_per_release}"))
+        .sortWithinPartitions(RELEASE, "t")
+    )
+    messages = encode_positions(ordered, keep=(RELEASE,))
     with topic.staged(messages) as releases:
         stopped = (stop or threading.Event()).wait
         completed = _send_paced(releases, pause_seconds * steps_per_release, stopped)

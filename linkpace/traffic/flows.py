@@ -58,14 +58,14 @@ def flows_through(log: DataFrame, links: DataFrame, selected: str) -> DataFrame:
     """For every other road, how many of its platoons also use the `selected` one, before it and after it."""
     is_selected = F.col("link") == selected
     rows = platoon_rows(log)
-    entries = (
-        lookup_join(rows.where(is_selected), links.where(is_selected).select("link").limit(1), ["link"], "left_semi")
-        .groupBy("name")
-        .agg(F.expr("min(t) AS entry_t"))
-    )
-    stays = rows.where(~is_selected).groupBy("name", "link").agg(F.expr("min(t) AS first_t"), F.expr("max(t) AS last_t"))
+    # Link names are unique, so this is one row at most.
+    road = F.broadcast(links.where(is_selected))
+    entries = rows.where(is_selected).join(road, "link", "left_semi").groupBy("name").agg(F.expr("min(t) AS entry_t"))
     return (
-        stays.join(entries, "name", "left")
+        rows.where(~is_selected)
+        .groupBy("name", "link")
+        .agg(F.expr("min(t) AS first_t"), F.expr("max(t) AS last_t"))
+        .join(entries, "name", "left")
         .groupBy("link")
         .agg(
             F.expr("count(*) AS platoons"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkpace.functions.numeric import bucket_start, finite, time_bucket
 from linkpace.operators.ranking import median, value_places
+from linkpace.operators.skew import lookup_join
 from linkpace.traffic.readings import placed_readings
 from linkpace.workspace import materialize
 
@@ -31,7 +32,7 @@ def road_geometry(links: DataFrame, nodes: DataFrame) -> DataFrame:
     drawn = links.where("length > 0")
     for end in ("start", "end"):
         places = nodes.where(finite("x", "y")).selectExpr(f"node AS {end}_node", f"x AS {end}_x", f"y AS {end}_y")
-        drawn = drawn.join(places, f"{end}_node")
+        drawn = lookup_join(drawn, places, [f"{end}_node"])
     return drawn.select("link", "length", "start_x", "start_y", "end_x", "end_y")
 
 

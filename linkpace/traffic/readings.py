@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from linkpace.functions.numeric import finite, finite_non_negative, time_bucket
 from linkpace.operators.skew import lookup_join
+from linkpace.schemas import STEP_SECONDS
 
 # A road is congested while its mean speed is below this share of its free-flow speed.
 CONGESTED_SHARE = 0.5
 
+# A reading stands for its platoon's vehicles during one step.
+VEHICLE_SECONDS = f"{STEP_SECONDS}L * dn"
+
+# The part of that time which free flow would have saved. Needs a positive `free_flow_speed`.
+LOST_SECONDS = f"{VEHICLE_SECONDS} * greatest(1 - v / free_flow_speed, 0)"
+
 # What models divide a road's speeds by, so that roads of all kinds can share one model.
 SPEED_SCALE = "if(free_flow_speed > 0 AND free_flow_speed < double('inf'), free_flow_speed, 1)"
 
@@ -29,7 +36,8 @@ def on_roads(rows: DataFrame, links: DataFrame, *road_fields: str) -> DataFrame:
 
 def placed_readings(log: DataFrame, links: DataFrame, *road_fields: str) -> DataFrame:
     """The speed readings that lie within the length of a road, with its `length` and `road_fields`."""
-    return on_roads(speed_readings(log).where(finite("x")), links, "length", *road_fields).where("x BETWEEN 0 AND length")
+    readings = on_roads(speed_readings(log).where(finite("x")), links, "length", *road_fields)
+    return readings.where("x BETWEEN 0 AND length")
 
 
 def road_windows(log: DataFrame, links: DataFrame, width: int, *aggregates: str) -> DataFrame:

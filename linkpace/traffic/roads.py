@@ -7,13 +7,10 @@ from linkpace.functions.numeric import all_windows, finite, finite_non_negative,
 from linkpace.operators.limits import first_rows_per
 from linkpace.operators.ranking import value_ranks
 from linkpace.operators.skew import lookup_join
-from linkpace.schemas import RUN_SECONDS, STEP_SECONDS, WINDOW_SECONDS
-from linkpace.traffic.readings import on_roads, road_windows, speed_readings
+from linkpace.schemas import RUN_SECONDS, WINDOW_SECONDS
+from linkpace.traffic.readings import VEHICLE_SECONDS, on_roads, road_windows, speed_readings
 from linkpace.workspace import materialize
 
-# A reading stands for its platoon's vehicles during one step.
-_VEHICLE_SECONDS = f"{STEP_SECONDS}L * dn"
-
 
 def delay_ranking(log: DataFrame, links: DataFrame) -> DataFrame:
     """Every road's vehicle time, vehicle distance and time lost against free flow, ranked by that loss."""
@@ -22,9 +19,9 @@ def delay_ranking(log: DataFrame, links: DataFrame) -> DataFrame:
         on_roads(log.where(finite_non_negative("v")).where("dn > 0"), roads, "free_flow_speed")
         .groupBy("link")
         .agg(
-            F.expr(f"sum({_VEHICLE_SECONDS}) AS seconds"),
-            F.expr(f"sum({_VEHICLE_SECONDS} * v) AS metres"),
-            F.expr(f"sum({_VEHICLE_SECONDS} * greatest(free_flow_speed - v, 0)) AS lost_metres"),
+            F.expr(f"sum({VEHICLE_SECONDS}) AS seconds"),
+            F.expr(f"sum({VEHICLE_SECONDS} * v) AS metres"),
+            F.expr(f"sum({VEHICLE_SECONDS} * greatest(free_flow_speed - v, 0)) AS lost_metres"),
         )
     )
     delays = materialize(
@@ -35,8 +32,8 @@ def delay_ranking(log: DataFrame, links: DataFrame) -> DataFrame:
             "coalesce(lost_metres, 0) / free_flow_speed AS delay_seconds",
         )
     )
-    ranks = value_ranks(delays, "delay_seconds", "delay_rank", descending=True)
-    return lookup_join(delays, ranks, ["delay_seconds"]).select(*delays.columns, "delay_rank")
+    ranks = value_ranks(delays, "delay_seconds", descending=True)
+    return lookup_join(delays, ranks, ["delay_seconds"]).selectExpr(*delays.columns, "rank AS delay_rank")
 
 
 def slowest_links(log: DataFrame, links: DataFrame, top: int = 10, width: int = 300, min_records: int = 5) -> DataFrame:
@@ -55,7 +52,7 @@ def flow_density(log: DataFrame, links: DataFrame, width: int = WINDOW_SECONDS)
 
     Density is vehicle time, and flow vehicle distance, divided by the window's area in time and space.
     """
-    totals = (f"sum({_VEHICLE_SECONDS}) AS seconds", f"sum({_VEHICLE_SECONDS} * v) AS metres")
+    totals = (f"sum({VEHICLE_SECONDS}) AS seconds", f"sum({VEHICLE_SECONDS} * v) AS metres")
     return (
         road_windows(log.where("dn > 0"), links.where("length > 0"), width, *totals)
         .selectExpr("*", f"{width} * length AS area", "jam_density * coalesce(number_of_lanes, 1) AS full_density")

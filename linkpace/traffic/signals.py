@@ -3,11 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkpace.functions.numeric import finite
-from linkpace.traffic.readings import on_roads, speed_readings
+from linkpace.functions.numeric import finite, finite_positive, time_bucket
+from linkpace.operators.skew import lookup_join
+from linkpace.schemas import STEP_SECONDS
+from linkpace.session import shuffle_tasks
+from linkpace.traffic.readings import LOST_SECONDS, on_roads, speed_readings
+from linkpace.workspace import materialize
 
 TIMING_FIELDS = ("cycle", "green_start", "green_seconds")
 
+# The customary grades of a signalled junction, each with its greatest delay per vehicle in seconds. Beyond is F.
+SERVICE_LEVELS = {"A": 10, "B": 20, "C": 35, "D": 55, "E": 80}
+
+# Whole seconds since an approach last turned green. Plans repeat from t = 0, forwards and backwards.
+_SINCE_GREEN = "pmod(pmod(floor(t), cycle) - green_start, cycle)"
+
 
 def _seconds(plan: str) -> str:
     return f"aggregate({plan}, 0L, (total, seconds) -> total + coalesce(seconds, 0))"
@@ -19,9 +29,9 @@ def signalled_approaches(links: DataFrame, nodes: DataFrame) -> DataFrame:
     A signal group outside the plan gets no green time.
     """
     signals = nodes.where("size(signal_plan) > 0 AND forall(signal_plan, seconds -> seconds > 0)")
-    return links.join(signals, F.col("end_node") == F.col("node")).selectExpr(
+    return lookup_join(links, signals.selectExpr("node AS end_node", "signal_plan"), ["end_node"]).selectExpr(
         *links.columns,
-        "node",
+        "end_node AS node",
         f"{_seconds('signal_plan')} AS cycle",
         f"{_seconds('slice(signal_plan, 1, greatest(signal_group, 0))')} AS green_start",
         "coalesce(get(signal_plan, signal_group), 0) AS green_seconds",
@@ -29,15 +39,15 @@ def signalled_approaches(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def is_green() -> Column:
-    """Whether an approach has green at `t`. Plans repeat from t = 0, forwards and backwards."""
-    return F.expr("pmod(pmod(floor(t), cycle) - green_start, cycle) < green_seconds")
+    """Whether an approach has green at `t`."""
+    return F.expr(f"{_SINCE_GREEN} < green_seconds")
 
 
 def phase_stats(log: DataFrame, links: DataFrame, nodes: DataFrame, zone_metres: float = 100) -> DataFrame:
     """Traffic within `zone_metres` of the stop line, per signalled approach and light."""
-    near_line = on_roads(
-        speed_readings(log).where(finite("x")), signalled_approaches(links, nodes), "length", "node", *TIMING_FIELDS
-    ).where(f"x BETWEEN length - {zone_metres} AND length")
+    approaches = materialize(signalled_approaches(links, nodes))
+    readings = on_roads(speed_readings(log).where(finite("x")), approaches, "length", "node", *TIMING_FIELDS)
+    near_line = readings.where(f"x BETWEEN length - {zone_metres} AND length")
     light = F.when(is_green(), "green").otherwise("red").alias("light")
     return near_line.groupBy("link", light, "node").agg(
         F.expr("count(*) AS records"),
@@ -46,6 +56,34 @@ def phase_stats(log: DataFrame, links: DataFrame, nodes: DataFrame, zone_metres:
     )
 
 
+def overloaded_greens(log: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per signalled approach: the cycles with traffic, and those whose green ended with a platoon still standing."""
+    approaches = materialize(signalled_approaches(links, nodes).where("green_seconds > 0"))
+    in_last_step = f"green_seconds - {_SINCE_GREEN} BETWEEN 1 AND {STEP_SECONDS}"
+    return (
+        on_roads(speed_readings(log), approaches, "node", *TIMING_FIELDS)
+        .groupBy("link", "node", F.expr("floor((t - green_start) / cycle)"))
+        .agg(F.expr(f"any(v = 0 AND {in_last_step}) AS failed"))
+        .groupBy("link", "node")
+        .agg(F.expr("count(*) AS cycles"), F.expr("count_if(failed) AS failed_cycles"))
+        .withColumn("failure_share", F.expr("failed_cycles / cycles"))
+    )
+
+
+def service_levels(log: DataFrame, links: DataFrame, nodes: DataFrame, width: int = 900) -> DataFrame:
+    """Per signalled junction and window: the delay per vehicle on its approaches, graded by `SERVICE_LEVELS`."""
+    approaches = materialize(signalled_approaches(links.where(finite_positive("free_flow_speed")), nodes))
+    grades = " ".join(f"WHEN delay_per_vehicle <= {limit} THEN '{grade}'" for grade, limit in SERVICE_LEVELS.items())
+    return (
+        on_roads(speed_readings(log).where("name IS NOT NULL AND dn > 0"), approaches, "node", "free_flow_speed")
+        .groupBy("node", time_bucket(width), "name")
+        .agg(F.expr("max(dn) AS dn"), F.expr(f"sum({LOST_SECONDS}) AS lost"))
+        .groupBy("node", "window_start")
+        .agg(F.expr("sum(dn) AS vehicles"), F.expr("round(sum(lost) / sum(dn), 9) AS delay_per_vehicle"))
+        .withColumn("service_level", F.expr(f"CASE {grades} ELSE 'F' END"))
+    )
+
+
 def estimate_cycles(log: DataFrame, links: DataFrame, shortest: int = 20, longest: int = 150) -> DataFrame:
     """Each node's `stopped_records` and the cycle length that best explains the rhythm of those stops.
 
@@ -53,14 +91,22 @@ def estimate_cycles(log: DataFrame, links: DataFrame, shortest: int = 20, longes
     of that length. At the true cycle they gather on one side (the Rayleigh test). Approaches have red at
     different times, so they are scored apart and their scores added.
     """
-    queued = log.where(finite("t") & F.expr("v = 0")).groupBy("link", "t").agg(F.expr("count(*) AS stopped"))
+    # An hour has 3,600 seconds, which bounds the set however many platoons stand on the link.
+    queued = (
+        log.where(finite("t") & F.expr("v = 0"))
+        .groupBy("link", F.floor(F.col("t") / 3600))
+        .agg(F.expr("count(*) AS stopped"), F.expr("collect_set(floor(t)) AS seconds"))
+        .join(links.selectExpr("link", "end_node AS node"), "link")
+    )
+    # These few rows are about to multiply, so they must not be gathered into few tasks.
     approaches = (
-        queued.join(links.selectExpr("link", "end_node AS node"), "link")
+        queued.repartition(shuffle_tasks(log.sparkSession), "link")
         .selectExpr("*", f"explode(sequence({shortest}, {longest})) AS cycle")
-        .selectExpr("*", "2 * pi() * (t / cycle - rint(t / cycle)) AS angle")
+        .selectExpr("node", "link", "cycle", "stopped", "posexplode(seconds) AS (place, second)")
+        .withColumn("angle", F.expr("2 * pi() * pmod(second, cycle) / cycle"))
         .groupBy("node", "link", "cycle")
         .agg(
-            F.expr("sum(stopped) AS stopped"),
+            F.expr("sum(stopped) FILTER (WHERE place = 0) AS stopped"),
             F.expr("(pow(sum(cos(angle)), 2) + pow(sum(sin(angle)), 2)) / count(*) AS score"),
         )
     )
@@ -75,6 +121,6 @@ def estimate_cycles(log: DataFrame, links: DataFrame, shortest: int = 20, longes
 def audit_cycles(log: DataFrame, links: DataFrame, nodes: DataFrame, min_stops: int = 100) -> DataFrame:
     """The planned cycle beside the estimated one, for every signal with enough stops before it."""
     plans = nodes.where("size(signal_plan) > 0").selectExpr("node", f"{_seconds('signal_plan')} AS planned_cycle")
-    approaches = links.join(plans, F.col("end_node") == F.col("node"), "left_semi")
+    approaches = lookup_join(links, plans.selectExpr("node AS end_node"), ["end_node"], "left_semi")
     estimates = estimate_cycles(log, approaches).where(F.col("stopped_records") >= min_stops)
     return estimates.join(plans, "node").select("node", "stopped_records", "planned_cycle", "estimated_cycle")

@@ -11,6 +11,11 @@ from linkpace.operators.skew import lookup_join
 from linkpace.schemas import RUN_SECONDS
 from linkpace.workspace import materialize
 
+# An aggregate over a trip's rows.
+OUTCOME = """CASE WHEN any(link = 'arrived') THEN 'arrived'
+                  WHEN any(link = 'abandoned') THEN 'abandoned'
+                  ELSE 'unfinished' END AS outcome"""
+
 _TRIP_FIELDS = ("min(orig) AS orig", "min(dest) AS dest", "max(dn) AS dn", "min(first_t) AS first_t")
 
 
@@ -46,11 +51,7 @@ def summarize_trips(log: DataFrame, links: DataFrame) -> DataFrame:
     return stays.groupBy("name").agg(
         *map(F.expr, _TRIP_FIELDS),
         F.expr(f"{departed} - min(first_t) AS wait_seconds"),
-        F.expr(
-            """CASE WHEN any(link = 'arrived') THEN 'arrived'
-                    WHEN any(link = 'abandoned') THEN 'abandoned'
-                    ELSE 'unfinished' END AS outcome"""
-        ),
+        F.expr(OUTCOME),
         F.expr(f"min(first_t) FILTER (WHERE link = 'arrived') - {departed} AS travel_seconds"),
         F.expr("count(DISTINCT if(on_road, link, NULL)) AS link_count"),
         F.expr("try_divide(sum(if(on_road, speed_sum, 0)), sum(if(on_road, speed_count, 0))) AS mean_speed"),
@@ -88,11 +89,12 @@ def planned_and_departed(
     demand: DataFrame, log: DataFrame, width: int = 300, run_seconds: int = RUN_SECONDS
 ) -> DataFrame:
     """Planned vehicles beside the trips and vehicles that set out, per origin, destination and period."""
+    periods = F.sequence(bucket_start("t_start", width), F.floor("t_end"), F.lit(width))
     planned = (
         usable_slots(demand)
         .withColumns({"t_start": F.expr("greatest(t_start, 0)"), "t_end": F.expr(f"least(t_end, {run_seconds})")})
         .where("t_start < t_end")
-        .withColumn("period_start", F.explode(F.sequence(bucket_start("t_start", width), F.floor("t_end"), F.lit(width))))
+        .withColumn("period_start", F.explode(periods))
         .withColumn("overlap", F.expr(f"least(t_end, period_start + {width}) - greatest(t_start, period_start)"))
         .where("overlap > 0")
         .selectExpr("orig", "dest", "period_start", "demand * overlap AS planned", "0 AS trips", "0 AS dn")

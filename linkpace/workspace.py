@@ -1,11 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkpace.session import on_one_machine
 from linkpace.sources.folders import Folder
 
 
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="linkpace-"))
     return context.getCheckpointDir()

@@ -7,14 +7,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from linkpace.operators.skew import MIN_HOT_ROWS
-from linkpace.session import build_session
+from linkpace.session import build_session, overridden
 from tests.awkward_data import write_awkward_dataset
-from tests.support import settings
 
 # The inputs are tiny, so start-up and planning are all that takes time.
 _QUICK_START = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+    "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
     "spark.sql.shuffle.partitions": "2",
     "spark.default.parallelism": "2",
 }
@@ -49,5 +48,5 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 def as_if_huge(spark) -> Iterator[None]:
     """Take the paths meant for large data: nothing is broadcast by size, and hot keys are split."""
     large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 6, MIN_HOT_ROWS: 0}
-    with settings(spark, large):
+    with overridden(spark, large):
         yield

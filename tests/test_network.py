@@ -144,7 +144,6 @@ def test_ties_on_a_grid_go_to_the_least_list_of_links(spark, as_if_huge):
     result = shortest_paths(
         frame(spark, "source string, target string", pairs),
         links_of(spark, [road(*pair) for pair in ends]),
-        with_links=True,
         hub_count=3,
     )
     roads = [(start + end, start, end, 100.0) for start, end in ends]

@@ -69,7 +69,9 @@ def test_bulk_publishing_is_lossless(spark, awkward_dir):
 
 
 def test_topic_locations(spark):
-    assert open_topic(spark, "kafka://a:9092,b:9092/positions") == KafkaTopic(spark, "a:9092,b:9092", "positions")
+    sized_to_two_cores = {"minPartitions": "2", "maxOffsetsPerTrigger": "4000000"}
+    expected = KafkaTopic(spark, "a:9092,b:9092", "positions", sized_to_two_cores)
+    assert open_topic(spark, "kafka://a:9092,b:9092/positions") == expected
     assert isinstance(open_topic(spark, "hdfs:///topics/positions"), FolderTopic)
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://a:9092")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from linkpace.operators import ranking
 from linkpace.operators.sequences import Sequences
 from linkpace.operators.skew import hot_groups, lookup_join
-from tests.support import assert_rows, frame, plan_of, settings
+from linkpace.session import overridden
+from tests.support import assert_rows, frame, plan_of
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -38,7 +39,7 @@ def test_only_groups_beyond_a_tasks_share_are_hot(skewed, as_if_huge):
 def test_a_lookup_table_is_broadcast_only_within_the_threshold(spark, skewed):
     lookup = frame(spark, "key string, extra int", [("hot", 1)])
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, lookup, ["key"]))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
         assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, ["key"]))
 
 
@@ -52,13 +53,13 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_huge, how):
 @pytest.mark.parametrize("hot_key", ["'hot'", "string(NULL)"])
 def test_a_salted_join_spreads_identical_rows(spark, as_if_huge, hot_key):
     copies = spark.range(0, 1200, numPartitions=24).selectExpr(f"if(id = 0, 'other', {hot_key}) AS key")
-    with settings(spark, KEEP_PARTITIONS):
+    with overridden(spark, KEEP_PARTITIONS):
         joined = lookup_join(copies, frame(spark, "key string, extra int", [("hot", 1)]), ["key"], "left")
         assert largest_task(joined) <= 600
 
 
 def test_a_hot_sequence_is_spread_over_tasks(spark, skewed, as_if_huge):
-    with settings(spark, KEEP_PARTITIONS):
+    with overridden(spark, KEEP_PARTITIONS):
         assert largest_task(Sequences.of(skewed, ["key"], ["t"]).previous(before="value").rows) <= 400
 
 
@@ -90,11 +91,11 @@ def test_a_run_may_span_many_blocks(skewed, as_if_huge):
 
 
 def test_positions_and_ranks_continue_across_ranges(spark, skewed, as_if_huge):
-    with settings(spark, KEEP_PARTITIONS):
+    with overridden(spark, KEEP_PARTITIONS):
         numbered = ranking.with_position(skewed, [F.desc("t")]).select("t", "position")
         assert_rows(numbered, [(float(t), 800 - t) for t in range(800)])
         keys = sorted(row.key for row in skewed.collect())
-        assert_rows(ranking.value_ranks(skewed, "key", "rank"), {(key, keys.index(key) + 1) for key in keys})
+        assert_rows(ranking.value_ranks(skewed, "key"), {(key, keys.count(key), keys.index(key) + 1) for key in keys})
 
 
 def test_percentiles_of_a_hot_group_are_exact(skewed, as_if_huge):
