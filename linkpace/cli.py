@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from linkpace import schemas
 from linkpace.maintenance.backfill import rebuild_step_stats, rebuild_window_stats
 from linkpace.operators.limits import DEFAULT_LIMIT, MAX_LIMIT
-from linkpace.plans.catalog import all_jobs
+from linkpace.plans.catalog import LIVE_TABLES, all_jobs
 from linkpace.serving import lookups
 from linkpace.session import build_session
+from linkpace.sources.dataset import Dataset
 from linkpace.sources.mongo import MongoStore
 from linkpace.sources.store import Store, TableReader
 from linkpace.sources.topics import EARLIEST, LATEST, TopicUnavailableError, open_topic
 from linkpace.streaming.consumer import Consumer
 from linkpace.streaming.control import Schedule
+from linkpace.streaming.recovery import table_status
 from linkpace.streaming.replay import publish_positions, replay_log
 
 # How `--set` reads a value, by the type of the job's parameter.
@@ -36,6 +38,9 @@ _PARSERS = {
     Sequence[datetime]: lambda text: [datetime.fromisoformat(part) for part in text.split(",")],
 }
 
+# Failures that a line of text explains better than a stack trace.
+_USER_ERRORS = (ValueError, FileExistsError, FileNotFoundError, lookups.LinkNotFoundError, TopicUnavailableError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -44,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("linkpace").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (ValueError, FileExistsError, lookups.LinkNotFoundError, TopicUnavailableError) as error:
+    except _USER_ERRORS as error:
         print(f"linkpace: {error}", file=sys.stderr)
         return 1
     return 0
@@ -69,7 +74,7 @@ def _consume(args: argparse.Namespace) -> None:
     consumer = Consumer(
         open_topic(spark, args.topic),
         Store(spark, args.store),
-        Schedule(args.checkpoint, None if args.once else args.every),
+        _schedule(args),
         start=args.start,
         window_seconds=args.window,
         console=args.console,
@@ -79,6 +84,21 @@ def _consume(args: argparse.Namespace) -> None:
         consumer.run(stop)
 
 
+def _live(args: argparse.Namespace) -> None:
+    """Keep one of the live tables up to date from a topic, and show it at the end."""
+    spark, schedule = _session(args), _schedule(args)
+    messages = open_topic(spark, args.topic).read_stream(schedule.checkpoint, args.start)
+    recorded = Dataset(spark, args.recorded) if args.recorded else None
+    with _stop_on_signal() as stop:
+        table = LIVE_TABLES[args.table].start(messages, args.path, schedule, recorded).final(stop)
+    _deliver(table, args)
+
+
+def _status(args: argparse.Namespace) -> None:
+    """Check that a store can be read, and show how far each of its tables has come."""
+    table_status(_reader(args)).show(truncate=False)
+
+
 def _stats(args: argparse.Namespace) -> None:
     """Look up per-timestep statistics."""
     if args.link is None:
@@ -120,6 +140,14 @@ def _jobs(args: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    """Explain a ready-made job and list its settings."""
+    job = all_jobs()[args.job]
+    print(inspect.getdoc(job))
+    for name, parameter in _settings_of(job).items():
+        print(f"  --set {name}=...  (default: {parameter.default})")
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a ready-made job over a data set."""
     job = all_jobs()[args.job]
@@ -131,18 +159,21 @@ def _run(args: argparse.Namespace) -> None:
     _deliver(job(_session(args), args.data, **options), args)
 
 
-def _job_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
-    settable = {
-        name: _PARSERS[parameter.annotation]
+def _settings_of(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    return {
+        name: parameter
         for name, parameter in inspect.signature(job).parameters.items()
         if parameter.default is not parameter.empty and parameter.annotation in _PARSERS
     }
-    options = {}
+
+
+def _job_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    settable, options = _settings_of(job), {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in settable:
             raise ValueError(f"{job.__name__} has no setting {name!r}; it has: {', '.join(settable) or 'none'}")
-        options[name] = settable[name](text)
+        options[name] = _PARSERS[settable[name].annotation](text)
     return options
 
 
@@ -150,13 +181,21 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.local_cores)
 
 
+def _schedule(args: argparse.Namespace) -> Schedule:
+    return Schedule(args.checkpoint, None if args.once else args.every, args.state_partitions)
+
+
 def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(schemas.POSITION).parquet(args.log)
 
 
 def _reader(args: argparse.Namespace) -> TableReader:
-    in_mongo = args.store.startswith(("mongodb://", "mongodb+srv://"))
-    return (MongoStore if in_mongo else Store)(_session(args), args.store)
+    if args.store.startswith(("mongodb://", "mongodb+srv://")):
+        return MongoStore(_session(args), args.store)
+    store = Store(_session(args), args.store)
+    if not store.folder.exists():
+        raise FileNotFoundError(f"there is no store at {args.store}")
+    return store
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -184,9 +223,12 @@ def _stop_on_signal() -> Iterator[threading.Event]:
 
 _OPTIONS = {
     "job": {"metavar": "JOB", "choices": all_jobs(), "help": "a name from `linkpace jobs`"},
+    "table": {"choices": LIVE_TABLES, "help": "the live table to keep"},
     "--data": {"required": True, "help": "folder with the input tables"},
     "--output": {"help": "folder for the tables that the job stores"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the job"},
+    "--path": {"required": True, "help": "folder of the live table"},
+    "--recorded": {"metavar": "DATA", "help": "folder with the input tables, for alerts and incidents"},
     "--log": {"required": True, "help": "Parquet file or folder of position records"},
     "--topic": {"required": True, "help": "kafka://<servers>/<name>, or a folder"},
     "--store": {"required": True, "help": "folder of the store; lookups also take a mongodb:// address"},
@@ -196,6 +238,7 @@ _OPTIONS = {
     "--start": {"choices": (LATEST, EARLIEST), "default": LATEST, "help": "where a new consumer begins"},
     "--every": {"type": float, "default": 0.0, "help": "seconds between micro-batches"},
     "--once": {"action": "store_true", "help": "consume what is there, then end"},
+    "--state-partitions": {"type": int, "help": "tasks that share the state; fixed by the first start"},
     "--window": {"type": int, "default": schemas.WINDOW_SECONDS, "help": "seconds per window"},
     "--console": {"action": "store_true", "help": "print the step statistics after every batch"},
     "--mongo": {"metavar": "URI", "help": "also copy the tables to this MongoDB"},
@@ -206,16 +249,21 @@ _OPTIONS = {
     "--rows": {"type": int, "default": DEFAULT_LIMIT, "help": "rows to print when not saving"},
 }
 
+_FOLLOWING = "--topic --checkpoint --start --every --once --state-partitions"
+
 _COMMANDS = {
     "replay": (_replay, "--log --topic --pause --steps-per-release"),
     "publish": (_publish, "--log --topic"),
-    "consume": (_consume, "--topic --store --checkpoint --start --every --once --window --console --mongo"),
+    "consume": (_consume, f"{_FOLLOWING} --store --window --console --mongo"),
+    "live": (_live, f"table {_FOLLOWING} --path --recorded --save --rows"),
+    "status": (_status, "--store"),
     "stats": (_stats, "--store --link --limit --history"),
     "window-stats": (_window_stats, "--store --link --limit --history"),
     "summary": (_summary, "--store --save --rows"),
     "backfill": (_backfill, "--log --store --window"),
     "compact": (_compact, "--store"),
     "jobs": (_jobs, ""),
+    "describe": (_describe, "job"),
     "run": (_run, "job --data --output --set --save --rows"),
 }
 

@@ -71,5 +71,5 @@ def _fit(
         return fallback
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     fitted = estimator.fit(vectors.selectExpr("features", f"double({label}) AS label"))
-    intercept, *weights = (round(float(value), _DECIMALS) for value in [fitted.intercept, *fitted.coefficients.toArray()])
-    return LinearModel(intercept, dict(zip(features, weights)))
+    weights = fitted.coefficients.toArray().round(_DECIMALS).tolist()
+    return LinearModel(round(fitted.intercept, _DECIMALS), dict(zip(features, weights, strict=True)))

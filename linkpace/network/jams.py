@@ -63,9 +63,8 @@ def jam_fronts(
     )
     in_time = Window.partitionBy("bottleneck_link", "jam_start_t").orderBy("window_start")
     grown, elapsed = (F.col(name) - F.lag(name).over(in_time) for name in ("front.extent_metres", "window_start"))
-    return fronts.select(
-        *fronts.columns[:-1], "front.tail_link", "front.tail_x", "front.extent_metres", (grown / elapsed).alias("spread_speed")
-    )
+    tail = ("front.tail_link", "front.tail_x", "front.extent_metres")
+    return fronts.select("*", *tail, (grown / elapsed).alias("spread_speed")).drop("front")
 
 
 def _queues(log: DataFrame, links: DataFrame, width: int) -> DataFrame:
@@ -95,11 +94,10 @@ def _spells_with_cause(queues: DataFrame, width: int, spill_metres: float) -> Da
         .groupBy(F.expr("start_node AS end_node"), "window_start")
         .agg(F.expr("min(struct(onset_t, spell, length, end_node AS leads_to)) AS blocker"))
     )
+    to_blame = "blocker.onset_t < onset_t AND blocker.leads_to != start_node"
     return (
         queues.groupBy("spell", "onset_t", "start_node", "end_node")
         .agg(F.expr("min(window_start) AS window_start"), F.expr(f"count(*) * {width} AS seconds"))
         .join(blockers, ["end_node", "window_start"], "left")
-        .selectExpr(
-            "spell", "seconds", "if(blocker.onset_t < onset_t AND blocker.leads_to != start_node, blocker, NULL) AS cause"
-        )
+        .selectExpr("spell", "seconds", f"if({to_blame}, blocker, NULL) AS cause")
     )

@@ -1,14 +1,16 @@
 """Window calculations over ordered groups of any size.
 
-A plain window sends each group to one task. Here a group that is too long for that is cut into consecutive
-blocks. Each block gets its own window, and a small table with one row per block carries the result of the
-earlier blocks into the later ones. When no group is too long, the plan is just the plain window.
+A plain window sends each group to one task, and ordinary groups get just that. A group that is too long for
+one task is cut into consecutive blocks. Each block gets its own window, and a small table with one row per
+block carries the result of the earlier blocks into the later ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,17 +30,13 @@ _COMBINE = {
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by `keys` and sorted by `order` within each group.
+    """Rows grouped by keys and sorted by order columns within each group.
 
     Keys and order columns must not be null. Apart from `keep_least` and `combine`, which establish it,
     every method expects at most one row per key and order value. Expressions are given as SQL text.
     """
 
-    frame: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    blocked: bool = False
-    descending: bool = False
+    _parts: tuple[_WholeGroups, ...]
 
     @classmethod
     def of(
@@ -48,75 +46,52 @@ class Sequences:
 
         `sized_like` is a table with about the same groups that is cheaper to measure.
         """
-        measured = rows if sized_like is None else sized_like
+        keys, order, measured = tuple(keys), tuple(order), rows if sized_like is None else sized_like
         hot = hot_groups(measured, keys)
         if hot is None:
-            return cls(rows, tuple(keys), tuple(order))
+            return cls((_WholeGroups(rows, keys, order),))
         cuts = _cut_points(measured, hot, keys, order)
-        return cls(_with_blocks(rows, cuts, keys, order), tuple(keys), tuple(order), blocked=True)
+        ordinary = _WholeGroups(rows.join(F.broadcast(cuts), list(keys), "left_anti"), keys, order)
+        return cls((ordinary, _BlockedGroups(_with_blocks(rows, cuts, keys, order), keys, order)))
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str) -> Sequences:
         """Cut every group at known points: `block` is an expression that never falls along `order`."""
-        return cls(rows.withColumn(_BLOCK, F.expr(block)), tuple(keys), tuple(order), blocked=True)
+        return cls((_BlockedGroups(rows.withColumn(_BLOCK, F.expr(block)), tuple(keys), tuple(order)),))
+
+    @property
+    def blocked(self) -> bool:
+        """Whether any group was cut into blocks."""
+        return any(isinstance(part, _BlockedGroups) for part in self._parts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with every column added so far."""
-        return self.frame.drop(_BLOCK) if self.blocked else self.frame
+        return reduce(DataFrame.unionByName, (part.frame.drop(_BLOCK) for part in self._parts))
 
     def reversed(self) -> Sequences:
         """The same groups, walked from the other end."""
-        return replace(self, descending=not self.descending)
+        return self._each(lambda part: replace(part, descending=not part.descending))
 
     def combine(self, *aggregates: str) -> Sequences:
         """Reduce the rows that share a key and an order value to one row of `aggregates`."""
-        # Without hot groups, one shuffle by key serves this aggregate and every window after it.
-        frame = self.frame if self.blocked else self.frame.repartition(*self.keys)
-        return self._with(frame.groupBy(*self._partition, *self.order).agg(*map(F.expr, aggregates)))
+        return self._each(lambda part: part.combine(aggregates))
 
     def keep_least(self, *columns: str) -> Sequences:
         """Of the rows that share a key and an order value, keep the least by `columns`."""
-        place = (*self._partition, *self.order)
-        if self.blocked:
-            least = self.combine(f"min(struct({', '.join(columns)})) AS _least")
-            return self._with(least.frame.select(*place, "_least.*"))
-        position = F.struct(*self.order)
-        previous = F.lag(position).over(Window.partitionBy(*self.keys).orderBy(*self.order, *columns))
-        marked = self.frame.select(*place, *columns, previous.eqNullSafe(position).alias("_repeat"))
-        return self._with(marked.where("NOT _repeat").drop("_repeat"))
+        return self._each(lambda part: part.keep_least(columns))
 
     def previous(self, **columns: str) -> Sequences:
         """Add each column's value in the row before, as `name="column"`; null in a group's first row."""
-        window = self._window
-        lagged = {name: F.lag(column).over(window) for name, column in columns.items()}
-        if not self.blocked:
-            return self._with(self.frame.withColumns(lagged))
-        last = F.min_by if self.descending else F.max_by
-        values = F.struct(*[F.col(column).alias(name) for name, column in columns.items()])
-        frame = self._with_carry(last(values, F.struct(*self.order)), lambda c: F.lag(c).over(self._blocks))
-        opens_block = F.row_number().over(window) == 1
-        stitched = {name: F.when(opens_block, F.col(f"_carry.{name}")).otherwise(lagged[name]) for name in lagged}
-        return self._with(frame.withColumns(stitched).drop("_carry"))
+        return self._each(lambda part: part.previous(columns))
 
     def running(self, name: str, aggregate: str, expression: str) -> Sequences:
         """Add the sum, min or max of `expression` over the group's rows up to and including this one."""
-        value = F.expr(f"{aggregate}({expression})")
-        own = value.over(self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        if not self.blocked:
-            return self._with(self.frame.withColumn(name, own))
-        earlier = self._blocks.rowsBetween(Window.unboundedPreceding, -1)
-        frame = self._with_carry(value, lambda c: F.expr(f"{aggregate}({c})").over(earlier))
-        combined = F.expr(_COMBINE[aggregate].format(own=name, carried="_carry"))
-        return self._with(frame.withColumn(name, own).withColumn(name, combined).drop("_carry"))
+        return self._each(lambda part: part.running(name, aggregate, expression))
 
     def overall(self, name: str, aggregate: str, expression: str) -> Sequences:
         """Add the sum, min or max of `expression` over the whole group."""
-        value, group = F.expr(f"{aggregate}({expression})"), Window.partitionBy(*self.keys)
-        if not self.blocked:
-            return self._with(self.frame.withColumn(name, value.over(group)))
-        frame = self._with_carry(value, lambda c: F.expr(f"{aggregate}({c})").over(group))
-        return self._with(frame.withColumnRenamed("_carry", name))
+        return self._each(lambda part: part.overall(name, aggregate, expression))
 
     def runs(self, number: str, starts: str, constant: Sequence[str], *aggregates: str) -> Sequences:
         """Cut each group before every row where `starts` holds, and reduce each run to one row.
@@ -124,56 +99,124 @@ class Sequences:
         That row has the `constant` columns, which must not vary within a run, and the `aggregates`. Runs
         are ordered by `number`, which counts the starts so far.
         """
-        numbered = self.running(number, "sum", f"if({starts}, 1, 0)").frame
-        block = [f"min({_BLOCK}) AS {_BLOCK}"] if self.blocked else []
-        runs = numbered.groupBy(*self.keys, number, *constant).agg(*map(F.expr, [*aggregates, *block]))
-        if self.blocked and self.descending:
-            runs = runs.withColumn(_BLOCK, -F.col(_BLOCK))
-        return Sequences(runs, self.keys, (number,), self.blocked)
+        numbered = self.running(number, "sum", f"if({starts}, 1, 0)")
+        return numbered._each(lambda part: part.regroup(number, constant, aggregates))
 
-    @property
-    def _partition(self) -> tuple[str, ...]:
-        return (*self.keys, _BLOCK) if self.blocked else self.keys
+    def _each(self, step: Callable[[_WholeGroups], _WholeGroups]) -> Sequences:
+        return Sequences(tuple(map(step, self._parts)))
 
-    @property
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._partition).orderBy(*self._directed(*self.order))
 
-    @property
-    def _blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*self._directed(_BLOCK))
+@dataclass(frozen=True)
+class _WholeGroups:
+    """Groups that each fit one task. A single shuffle by key serves any number of steps."""
+
+    frame: DataFrame
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    descending: bool = False
 
-    def _directed(self, *columns: str) -> list[Column]:
-        return [F.desc(column) if self.descending else F.asc(column) for column in columns]
+    def combine(self, aggregates: Sequence[str]) -> Self:
+        grouped = self.frame.repartition(*self.keys).groupBy(*self.keys, *self.order)
+        return self._with(grouped.agg(*map(F.expr, aggregates)))
 
-    def _with(self, frame: DataFrame) -> Sequences:
+    def keep_least(self, columns: Sequence[str]) -> Self:
+        position = F.struct(*self.order)
+        previous = F.lag(position).over(Window.partitionBy(*self.keys).orderBy(*self.order, *columns))
+        marked = self.frame.select(*self.keys, *self.order, *columns, previous.eqNullSafe(position).alias("_repeat"))
+        return self._with(marked.where("NOT _repeat").drop("_repeat"))
+
+    def previous(self, columns: dict[str, str]) -> Self:
+        window = self._ordered(self.keys, self.order)
+        return self._with(self.frame.withColumns({name: F.lag(value).over(window) for name, value in columns.items()}))
+
+    def running(self, name: str, aggregate: str, expression: str) -> Self:
+        so_far = self._ordered(self.keys, self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._with(self.frame.withColumn(name, F.expr(f"{aggregate}({expression})").over(so_far)))
+
+    def overall(self, name: str, aggregate: str, expression: str) -> Self:
+        group = Window.partitionBy(*self.keys)
+        return self._with(self.frame.withColumn(name, F.expr(f"{aggregate}({expression})").over(group)))
+
+    def regroup(self, number: str, constant: Sequence[str], aggregates: Sequence[str]) -> Self:
+        runs = self.frame.groupBy(*self.keys, number, *constant).agg(*map(F.expr, aggregates))
+        return replace(self, frame=runs, order=(number,), descending=False)
+
+    def _ordered(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(*map(F.desc if self.descending else F.asc, order))
+
+    def _with(self, frame: DataFrame) -> Self:
         return replace(self, frame=frame)
 
-    def _with_carry(self, summary: Column, across_blocks: Callable[[str], Column]) -> DataFrame:
-        """Add `_carry`: a window function over the `summary` of each block of the group."""
+
+class _BlockedGroups(_WholeGroups):
+    """Groups whose rows carry a block number. No step brings more than a block of a group to one task."""
+
+    def combine(self, aggregates: Sequence[str]) -> Self:
+        return self._with(self.frame.groupBy(*self._block, *self.order).agg(*map(F.expr, aggregates)))
+
+    def keep_least(self, columns: Sequence[str]) -> Self:
+        least = self.combine([f"min(struct({', '.join(columns)})) AS _least"])
+        return self._with(least.frame.select(*self._block, *self.order, "_least.*"))
+
+    def previous(self, columns: dict[str, str]) -> Self:
+        last = F.min_by if self.descending else F.max_by
+        values = F.struct(*[F.col(column).alias(name) for name, column in columns.items()])
+        frame = self._with_carry(last(values, F.struct(*self.order)), F.lag("_summary").over(self._across_blocks))
+        window = self._ordered(self._block, self.order)
+        opens_block = F.row_number().over(window) == 1
+        stitched = {
+            name: F.when(opens_block, F.col(f"_carry.{name}")).otherwise(F.lag(column).over(window))
+            for name, column in columns.items()
+        }
+        return self._with(frame.withColumns(stitched).drop("_carry"))
+
+    def running(self, name: str, aggregate: str, expression: str) -> Self:
+        value = F.expr(f"{aggregate}({expression})")
+        earlier = self._across_blocks.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = self._ordered(self._block, self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        frame = self._with_carry(value, F.expr(f"{aggregate}(_summary)").over(earlier))
+        combined = F.expr(_COMBINE[aggregate].format(own=name, carried="_carry"))
+        return self._with(frame.withColumn(name, value.over(so_far)).withColumn(name, combined).drop("_carry"))
+
+    def overall(self, name: str, aggregate: str, expression: str) -> Self:
+        of_group = F.expr(f"{aggregate}(_summary)").over(Window.partitionBy(*self.keys))
+        frame = self._with_carry(F.expr(f"{aggregate}({expression})"), of_group)
+        return self._with(frame.withColumnRenamed("_carry", name))
+
+    def regroup(self, number: str, constant: Sequence[str], aggregates: Sequence[str]) -> Self:
+        first_block = f"-max({_BLOCK})" if self.descending else f"min({_BLOCK})"
+        return super().regroup(number, constant, [*aggregates, f"{first_block} AS {_BLOCK}"])
+
+    @property
+    def _block(self) -> tuple[str, ...]:
+        return (*self.keys, _BLOCK)
+
+    @property
+    def _across_blocks(self) -> WindowSpec:
+        return self._ordered(self.keys, [_BLOCK])
+
+    def _with_carry(self, summary: Column, carry: Column) -> DataFrame:
+        """Add `_carry`: a window function over `_summary`, the `summary` aggregate of each block of the group."""
         frame = materialize(self.frame)
-        blocks = frame.groupBy(*self._partition).agg(summary.alias("_summary"))
-        carries = blocks.select(*self._partition, across_blocks("_summary").alias("_carry"))
-        return frame.join(carries, list(self._partition))
+        blocks = frame.groupBy(*self._block).agg(summary.alias("_summary"))
+        return frame.join(blocks.select(*self._block, carry.alias("_carry")), list(self._block))
 
 
 def _cut_points(rows: DataFrame, hot: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each hot group, the sorted `_cuts`: about `pieces` order values drawn at random from its rows.
 
     The draw decides only how evenly the work is spread. It is stored, so retried tasks see the same cuts.
+    They can be broadcast: there are at most two per piece, and `hot_groups` bounds the pieces.
     """
-    drawn = rows.join(F.broadcast(hot), list(keys)).where("rand(0) * group_rows < pieces")
+    drawn = rows.select(*keys, *order).join(F.broadcast(hot), list(keys)).where("rand(0) * group_rows < pieces")
     cuts = F.slice(F.sort_array(F.collect_set(F.struct(*order))), 1, 2 * F.col("pieces"))
     return materialize(drawn.groupBy(*keys, "pieces").agg(cuts.alias("_cuts")).drop("pieces"))
 
 
 def _with_blocks(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each row's block by a binary search among its group's cuts; other groups are one block.
-
-    The cuts are broadcast: there are at most two per piece, and `hot_groups` bounds the pieces.
-    """
+    """The rows of the groups that have `cuts`, each with its block, found by a binary search among them."""
     longest = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-    blocked = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(_BLOCK, F.lit(0))
+    blocked = rows.join(F.broadcast(cuts), list(keys)).withColumn(_BLOCK, F.lit(0))
     for bit in reversed(range(longest.bit_length())):
         further = f"{_BLOCK} + {1 << bit}"
         reached = f"try_element_at(_cuts, {further}) <= struct({', '.join(order)})"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from linkpace.functions.codec import decode_positions
 from linkpace.operators.speed_stats import link_summary
-from linkpace.plans import _sql as sql
-from linkpace.plans._common import BATCH_CUTS, LIVE_START, Output, batch_period
+from linkpace.plans import shared_sql as sql
+from linkpace.plans.common import BATCH_CUTS, LIVE_START, Output, batch_period
 from linkpace.schemas import SPEED_FIELDS, WINDOW_SECONDS
 from linkpace.sources.dataset import Dataset
 from linkpace.sources.tables import ROWS_DROPPED, Changelog

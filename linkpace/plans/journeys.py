@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkpace.plans import _sql as sql
-from linkpace.plans._common import BRIDGE
+from linkpace.plans import shared_sql as sql
+from linkpace.plans.common import BRIDGE
 from linkpace.sources.dataset import Dataset
 from linkpace.traffic import driving, flows, overview, passages, tracks, trips
 

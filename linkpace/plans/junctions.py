@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkpace.plans import _sql as sql
+from linkpace.plans import shared_sql as sql
 from linkpace.sources.dataset import Dataset
 from linkpace.traffic import signals
 

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpace.functions.codec import decode_positions
-from linkpace.plans import _sql as sql
-from linkpace.plans._common import BATCH_CUTS, Output
+from linkpace.plans import shared_sql as sql
+from linkpace.plans.common import BATCH_CUTS, Output
 from linkpace.schemas import ARRIVAL_ORDER, SPEED_FIELDS
 from linkpace.sources.dataset import Dataset
 from linkpace.streaming import alerts, busiest, deduplication, platoons, windows

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from linkpace.maintenance import backfill, merging, probes
 from linkpace.maintenance.archive import LogArchive
 from linkpace.operators.positions import replayed_rows
-from linkpace.plans import _sql as sql
-from linkpace.plans._common import LIVE_START, Output
+from linkpace.plans import shared_sql as sql
+from linkpace.plans.common import LIVE_START, Output
 from linkpace.schemas import SPEED_FIELDS
 from linkpace.sources.dataset import Dataset
 

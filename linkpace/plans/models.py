@@ -7,7 +7,7 @@ from linkpace.models import imputation, link_types, next_minute
 from linkpace.models.incidents import IncidentDetector
 from linkpace.models.linear import LinearModel
 from linkpace.models.trip_duration import train_duration_model
-from linkpace.plans._common import Output
+from linkpace.plans.common import Output
 from linkpace.schemas import SPEED_FIELDS
 from linkpace.sources.dataset import Dataset
 from linkpace.traffic.trips import trips

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpace.functions.codec import decode_positions
-from linkpace.plans import _sql as sql
-from linkpace.plans._common import Output
+from linkpace.plans import shared_sql as sql
+from linkpace.plans.common import Output
 from linkpace.schemas import POSITION_FIELDS
 from linkpace.serving.lookups import query_summary
 from linkpace.sources.dataset import Dataset

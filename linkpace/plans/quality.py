@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkpace.plans import _sql as sql
-from linkpace.plans._common import Output
+from linkpace.plans import shared_sql as sql
+from linkpace.plans.common import Output
 from linkpace.quality import feed_bias, log_audit, topic_audit
 from linkpace.quality.quarantine import ScreenedMessages
 from linkpace.schemas import SPEED_FIELDS

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkpace.functions.codec import encode_positions, payload_text
 from linkpace.functions.numeric import time_bucket
 from linkpace.operators import positions, speed_stats
-from linkpace.plans import _sql as sql
-from linkpace.plans._common import BRIDGE
+from linkpace.plans import shared_sql as sql
+from linkpace.plans.common import BRIDGE
 from linkpace.schemas import WINDOW_SECONDS
 from linkpace.serving.lookups import for_link
 from linkpace.sources.dataset import Dataset

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from linkpace.operators.limits import DEFAULT_LIMIT, MAX_LIMIT
 from linkpace.operators.speed_stats import step_stats, window_stats
-from linkpace.plans import _sql as sql
-from linkpace.plans._common import BRIDGE, Output
+from linkpace.plans import shared_sql as sql
+from linkpace.plans.common import BRIDGE, Output
 from linkpace.schemas import SPEED_FIELDS
 from linkpace.serving import lookups
 from linkpace.serving.requests import answer_requests, request_outcomes

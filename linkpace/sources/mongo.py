@@ -1,6 +1,7 @@
 """A copy of the store in MongoDB, for services that read single documents. Needs the MongoDB connector."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +20,20 @@ def with_document_id(stored: DataFrame) -> DataFrame:
 class MongoStore:
     """A database with one collection per table of the store."""
 
+    connector: ClassVar[str] = "mongodb"
+
     spark: SparkSession
     uri: str
     database: str = "traffic"
 
     def write(self, name: str, documents: DataFrame) -> None:
         """Insert or replace `documents` by `_id`, so that writing them again adds nothing."""
-        documents.write.format("mongodb").options(**self._options(name), operationType="replace").save(mode="append")
+        writer = documents.write.format(self.connector)
+        writer.options(**self._options(name), operationType="replace").save(mode="append")
 
     def read_table(self, name: str, history: bool = False) -> DataFrame:
         """A collection. Statistics have each group's newest document, or with `history` all of them."""
-        reader = self.spark.read.format("mongodb").options(**self._options(name))
+        reader = self.spark.read.format(self.connector).options(**self._options(name))
         schema = StructType.fromDDL(TABLE_SCHEMAS[name])
         if name not in TABLE_KEYS:
             return reader.schema(schema).load()

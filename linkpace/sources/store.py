@@ -49,4 +49,4 @@ class Store:
         records.select(*schemas.POSITION_FIELDS).write.parquet(self.raw_data.path)
 
     def _changelog(self, name: str) -> Changelog:
-        return Changelog(self.spark, (self.folder / name).path, TABLE_SCHEMAS[name], TABLE_KEYS[name])
+        return Changelog(self.spark, (self.folder / name).path, TABLE_SCHEMAS[name], TABLE_KEYS[name], sort_by=["link"])

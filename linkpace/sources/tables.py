@@ -93,13 +93,17 @@ class Changelog:
     """A keyed table to which each micro-batch appends the rows it changed, as `batch_id=<n>`.
 
     The row with the highest batch id is a key's current one. Compaction and backfills write a base table
-    under `_base`, which stands in for all the batches up to that moment.
+    under `_base`, which stands in for all the batches up to that moment. Each file is sorted by `sort_by`,
+    so that Parquet's statistics let a filter on those columns skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], sort_by: Sequence[str] = ()
+    ):
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = tuple(keys)
+        self.sort_by = tuple(sort_by)
         self.base = VersionedTable(spark, f"{self.folder.path}/_base")
 
     def last_batch_id(self) -> int:
@@ -117,7 +121,7 @@ class Changelog:
             discard_retry(rows)
             return
         with self.folder.staging() as staged:
-            rows.write.mode("append").parquet(staged.path)
+            self._sorted(rows).write.mode("append").parquet(staged.path)
             staged.publish_as(self._batch(batch_id))
 
     def history(self) -> DataFrame:
@@ -144,7 +148,7 @@ class Changelog:
         """Make `rows`, which hold each key once, the current content."""
         through = self.last_batch_id()
         storage = [f"{through}L AS {BATCH_ID}", f"0L AS {ROWS_DROPPED}"]
-        self.base.replace(rows.selectExpr(*self.schema.names, *storage), through=through)
+        self.base.replace(self._sorted(rows).selectExpr(*self.schema.names, *storage), through=through)
 
     def compact(self) -> DataFrame:
         """Fold all batches into the base table, so that readers scan one row per key, and return it.
@@ -156,7 +160,10 @@ class Changelog:
         if not appended:
             return rows
         folded = newest_rows(rows, self.keys, rows_dropped=F.expr(f"sum({ROWS_DROPPED} + 1) - 1"))
-        return self.base.replace(folded, through=appended[-1])
+        return self.base.replace(self._sorted(folded), through=appended[-1])
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
 
     def _batch(self, batch_id: int) -> Folder:
         return self.folder / f"{BATCH_ID}={batch_id}"

@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import count
-from typing import NamedTuple, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -171,6 +171,8 @@ class KafkaTopic:
     Spark writes to Kafka at least once, so a retried task may send some messages twice.
     """
 
+    connector: ClassVar[str] = "kafka"
+
     spark: SparkSession
     bootstrap_servers: str
     name: str
@@ -181,7 +183,8 @@ class KafkaTopic:
             self.read().isEmpty()
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select("value").write.format("kafka").options(**self._options(topic=self.name)).save(mode="append")
+        writer = messages.select("value").write.format(self.connector)
+        writer.options(**self._options(topic=self.name)).save(mode="append")
 
     @contextmanager
     def staged(self, messages: DataFrame) -> Iterator[list[Release]]:
@@ -195,12 +198,12 @@ class KafkaTopic:
             yield [Release(number, partial(send, number)) for number in staged.numbered(RELEASE)]
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka")
+        reader = self.spark.read.format(self.connector)
         return self._as_messages(reader.options(**self._options(subscribe=self.name)).load())
 
     def read_stream(self, checkpoint: str, start: str = LATEST) -> DataFrame:
         options = self._options(subscribe=self.name, startingOffsets=_checked_start(start))
-        return self._as_messages(self.spark.readStream.format("kafka").options(**options).load())
+        return self._as_messages(self.spark.readStream.format(self.connector).options(**options).load())
 
     def _options(self, **options: str) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.bootstrap_servers, **options}

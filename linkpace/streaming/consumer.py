@@ -100,27 +100,32 @@ class Consumer:
 
     def run(self, stop: threading.Event | None = None) -> None:
         """Consume until the schedule ends or `stop` is set. If any output fails, the whole job fails."""
-        ingest = [self.start_ingest().query]
+        stages = (self._ingesting(), self._aggregating(), self._copying())
         if self.schedule.every_seconds is None:
             # A query that ends takes only the input present at its start, so the stages run in turn.
-            supervise(ingest, stop)
-            supervise(self._start_followers(), stop)
+            for stage in stages:
+                supervise(stage, stop)
         else:
-            supervise(chain(ingest, self._start_followers()), stop)
+            supervise(chain(*stages), stop)
 
     def start_ingest(self) -> LiveTable:
         """Start only the first stage, from the topic to `raw_data`."""
         messages = self.topic.read_stream(self.schedule.checkpoint, self.start)
         return sink_raw(decode_positions(messages), self.store, self.schedule)
 
-    def _start_followers(self) -> Iterator[StreamingQuery]:
-        store, schedule = self.store, self.schedule
-        records = store.raw_stream()
-        yield sink_step_stats(records, store, schedule).query
-        yield sink_window_stats(records, store, schedule, self.window_seconds).query
+    def _ingesting(self) -> Iterator[StreamingQuery]:
+        yield self.start_ingest().query
+
+    def _aggregating(self) -> Iterator[StreamingQuery]:
+        records = self.store.raw_stream()
+        yield sink_step_stats(records, self.store, self.schedule).query
+        yield sink_window_stats(records, self.store, self.schedule, self.window_seconds).query
         if self.console:
-            yield sink_console(records, schedule)
-        if self.mongo:
-            yield sink_mongo(records, RAW_DATA, self.mongo, schedule)
-            for name, table in ((STATS, store.stats), (WINDOW_STATS, store.window_stats)):
-                yield sink_mongo(table.history_stream(), name, self.mongo, schedule)
+            yield sink_console(records, self.schedule)
+
+    def _copying(self) -> Iterator[StreamingQuery]:
+        if self.mongo is None:
+            return
+        yield sink_mongo(self.store.raw_stream(), RAW_DATA, self.mongo, self.schedule)
+        for name, table in ((STATS, self.store.stats), (WINDOW_STATS, self.store.window_stats)):
+            yield sink_mongo(table.history_stream(), name, self.mongo, self.schedule)

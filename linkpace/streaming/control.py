@@ -35,6 +35,8 @@ _CHECKPOINT_ON_MOUNTED_DISK = {
     ),
 }
 
+_STARTING = threading.Lock()
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -73,8 +75,8 @@ class Schedule:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.every_seconds * 1000)} milliseconds")
-        # A query copies the session's settings when it starts, so these reach no other job.
-        with overridden(spark, self._settings(spark)):
+        # A query copies the session's settings when it starts, so they are put back right after.
+        with _STARTING, overridden(spark, self._settings(spark)):
             return writer.foreachBatch(sink).start() if callable(sink) else writer.start(sink, format="parquet")
 
     def _settings(self, spark: SparkSession) -> dict[str, object]:

@@ -94,7 +94,7 @@ def keep_movement_sessions(
     Spark's session windows need a watermark to emit changes, and would then drop the late record that joins
     two old sessions. The stored sessions are therefore the state, and each batch is merged into them.
     """
-    table = Changelog(records.sparkSession, path, _SESSION, ["name", "start_t"])
+    table = Changelog(records.sparkSession, path, _SESSION, ["name", "start_t"], sort_by=["end_t"])
 
     def merge(batch: DataFrame) -> DataFrame:
         fresh = checkpoint(session_pieces(batch, gap))

@@ -1,13 +1,14 @@
-"""A recovery drill: proof, on a given topic and file system, that a crash loses and doubles nothing."""
+"""Checking that a store's tables agree, and a drill which shows that they still do after a crash."""
 
 from copy import copy
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkpace.functions.numeric import time_bucket
+from linkpace.functions.numeric import finite, time_bucket
 from linkpace.schemas import WINDOW_KEY, WINDOW_SECONDS
 from linkpace.sources.store import RAW_DATA, STATS, WINDOW_STATS, TableReader
 from linkpace.sources.tables import Changelog
@@ -15,9 +16,11 @@ from linkpace.streaming.consumer import Consumer
 
 
 class _CrashingChangelog(Changelog):
-    """Writes a batch and then fails, before Spark can record that the batch is done."""
+    """Writes a batch to `table` and then fails, before Spark can record that the batch is done."""
 
-    crashed = False
+    def __init__(self, table: Changelog):
+        super().__init__(table.folder.spark, table.folder.path, table.schema, table.keys, table.sort_by)
+        self.crashed = False
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         super().append(rows, batch_id)
@@ -27,8 +30,8 @@ class _CrashingChangelog(Changelog):
 
 def crash_after_write(consumer: Consumer) -> None:
     """Run `consumer` and bring it down at the worst moment: `window_stats` written, progress not yet saved."""
-    store, table = copy(consumer.store), consumer.store.window_stats
-    store.window_stats = crashing = _CrashingChangelog(store.spark, table.folder.path, table.schema, table.keys)
+    store = copy(consumer.store)
+    store.window_stats = crashing = _CrashingChangelog(store.window_stats)
     try:
         replace(consumer, store=store).run()
     except StreamingQueryException:
@@ -52,13 +55,23 @@ def reconcile_windows(store: TableReader, width: int = WINDOW_SECONDS) -> DataFr
 
 def reconcile_links(store: TableReader) -> DataFrame:
     """What each table holds per link. In a sound store the records and extreme speeds agree across tables."""
-    columns = ("link", "vcount", "min_speed", "max_speed")
-    tables = store.read_table(RAW_DATA).selectExpr(f"'{RAW_DATA}'", "link", "1L", "v", "v").toDF("store", *columns)
-    for name in (STATS, WINDOW_STATS):
-        tables = tables.unionByName(store.read_table(name).select(F.lit(name).alias("store"), *columns))
-    return tables.groupBy("store", "link").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("sum(vcount) AS records"),
-        F.expr("min(min_speed) AS min_speed"),
-        F.expr("max(max_speed) AS max_speed"),
-    )
+    speeds = [F.expr("min(min_speed) AS min_speed"), F.expr("max(max_speed) AS max_speed")]
+    return _all_rows(store).groupBy("store", "link").agg(*_sizes(), *speeds)
+
+
+def table_status(store: TableReader) -> DataFrame:
+    """Each table's size and newest run time. While a consumer runs, this shows how far the statistics lag."""
+    newest = F.max(F.when(finite("t"), F.col("t"))).alias("newest_t")
+    return _all_rows(store).groupBy("store").agg(*_sizes(), newest).orderBy("store")
+
+
+def _sizes() -> list[Column]:
+    return [F.expr("count(*) AS row_count"), F.expr("sum(vcount) AS records")]
+
+
+def _all_rows(store: TableReader) -> DataFrame:
+    """The current rows of all three tables in one layout; a raw record is a group of one."""
+    measures = ("vcount", "min_speed", "max_speed")
+    layouts = {RAW_DATA: ("t", "1L", "v", "v"), STATS: ("t", *measures), WINDOW_STATS: ("window_start", *measures)}
+    tables = [store.read_table(name).selectExpr(f"'{name}'", "link", *layout) for name, layout in layouts.items()]
+    return reduce(DataFrame.union, [table.toDF("store", "link", "t", *measures) for table in tables])

@@ -1,10 +1,12 @@
 """The command line, from replay to lookup."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from linkpace.cli import main
+from linkpace.plans.catalog import LIVE_TABLES
 from tests.support import assert_rows, log_of, reading
 
 
@@ -49,3 +51,39 @@ def test_a_job_takes_settings(spark, tiny_dir, tmp_path, capsys):
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "Following gaps and near-collisions per road." in capsys.readouterr().out
+
+
+def test_a_job_is_described_with_its_settings(capsys):
+    assert main(["describe", "sample_probe_platoons"]) == 0
+    assert "--set share=...  (default: 0.1)" in capsys.readouterr().out
+
+
+def test_the_status_shows_every_table_and_a_missing_store_is_an_error(store, capsys):
+    assert main(["status", "--store", store]) == 0
+    rows = capsys.readouterr().out.replace(" ", "").splitlines()[3:6]
+    assert rows == ["|raw_data|3|3|40.0|", "|stats|2|3|40.0|", "|window_stats|2|3|30.0|"]
+    assert main(["status", "--store", f"{store}-elsewhere"]) == 1
+
+
+def follow(table: str, store: str, folder: Path, *options: str) -> int:
+    topic = f"--topic={Path(store).with_name('topic')}"
+    outputs = [f"--{name}={folder / name}" for name in ("path", "checkpoint", "save")]
+    return main(["live", table, topic, "--start=earliest", "--once", *outputs, *options])
+
+
+@pytest.mark.parametrize("table", LIVE_TABLES)
+def test_every_live_table_can_follow_a_topic(spark, store, tiny_dir, tmp_path, table):
+    rows = {
+        "sliding-speeds": 8,
+        "distinct-summary": 2,
+        "busiest-links": 2,
+        "latest-positions": 1,
+        "movement-sessions": 2,
+    }
+    assert follow(table, store, tmp_path, "--recorded", tiny_dir) == 0
+    assert spark.read.parquet(str(tmp_path / "save")).count() == rows.get(table, 0)
+
+
+def test_alerts_need_a_recorded_run(store, tmp_path, capsys):
+    assert follow("slowdown-alerts", store, tmp_path) == 1
+    assert "recorded run" in capsys.readouterr().err

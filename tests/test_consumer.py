@@ -8,8 +8,9 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkpace.sources.dataset import Dataset
 from linkpace.sources.store import RAW_DATA, STATS, WINDOW_STATS, Store
-from linkpace.sources.topics import EARLIEST, LATEST, CaptureTopic
+from linkpace.sources.topics import EARLIEST, LATEST, CaptureTopic, FinishedCapture
 from linkpace.streaming import recovery
 from linkpace.streaming.consumer import Consumer
 from linkpace.streaming.control import Schedule
@@ -85,12 +86,13 @@ def test_one_failed_output_stops_the_whole_job(spark, consumer, monkeypatch):
 
 
 def test_a_running_consumer_follows_the_topic_until_stopped(spark, consumer, capsys):
-    consumer = replace(consumer, schedule=replace(consumer.schedule, every_seconds=0.2), window_seconds=60, console=True)
+    schedule, windows = replace(consumer.schedule, every_seconds=0.2), consumer.store.window_stats
+    consumer = replace(consumer, schedule=schedule, window_seconds=60, console=True)
     stop, printed, deadline = threading.Event(), "", time.monotonic() + 120
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(consumer.run, stop)
         consumer.topic.publish(messages_of(spark, [reading(t=95, link="a link name too long for a default cell")]))
-        while time.monotonic() < deadline and not ("vcount" in printed and consumer.store.window_stats.last_batch_id() == 0):
+        while time.monotonic() < deadline and not ("vcount" in printed and windows.last_batch_id() == 0):
             time.sleep(0.2)
             printed += capsys.readouterr().out
         stop.set()
@@ -105,3 +107,15 @@ def test_a_new_checkpoint_over_a_filled_store_is_refused(consumer, tmp_path):
     consumer.start_ingest().final()
     with pytest.raises(ValueError, match="no progress"):
         replace(consumer, schedule=Schedule(str(tmp_path / "other"))).run()
+
+
+def test_both_spellings_of_zero_are_one_timestep(consumer):
+    send(consumer, (0.0, 10), (-0.0, 30))
+    consumer.run()
+    assert_rows(consumer.store.read_table(STATS), [(0.0, "AB", 2, 20.0, 10.0, 30.0)])
+
+
+def test_a_finished_capture_has_no_latest_position(spark, tiny_dir, consumer):
+    capture = FinishedCapture(Dataset(spark, tiny_dir).message_stream())
+    with pytest.raises(ValueError, match="earliest"):
+        replace(consumer, topic=capture, start=LATEST).run()

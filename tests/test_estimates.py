@@ -8,8 +8,8 @@ from linkpace.functions.codec import decode_positions
 from linkpace.models import imputation, next_minute
 from linkpace.models.incidents import IncidentDetector
 from linkpace.models.linear import LinearModel
-from linkpace.plans import _sql as sql
-from linkpace.plans import models, roads
+from linkpace.plans import junctions, models, roads
+from linkpace.plans import shared_sql as sql
 from linkpace.sources.dataset import Dataset
 from linkpace.sources.topics import EARLIEST, CaptureTopic
 from linkpace.streaming.control import Schedule
@@ -26,7 +26,8 @@ def test_distinct_platoons_are_close_at_every_level(spark, awkward_dir):
         f"""SELECT link, {sql.bucket(300)} AS start, count(*), count(DISTINCT name) FROM trajectory_log
             WHERE isfinite(t) AND name IS NOT NULL AND link IS NOT NULL GROUP BY ROLLUP (link, start)"""
     )
-    estimates = {(row.link, row.window_start): row for row in roads.approx_distinct_platoons(spark, awkward_dir).collect()}
+    rows = roads.approx_distinct_platoons(spark, awkward_dir).collect()
+    estimates = {(row.link, row.window_start): row for row in rows}
     for link, start, records, platoons in exact.fetchall():
         row = estimates.pop((link, start))
         assert row.level == ("all" if link is None else "link" if start is None else "link_window")
@@ -38,7 +39,8 @@ def test_a_sketch_of_very_many_platoons_stays_small_and_close(spark):
     log = spark.range(200_000).selectExpr("string(id % 150000) AS name", "double(id % 600) AS t", "'AB' AS link")
     stored = sketches.platoon_sketches(log)
     assert stored.agg(F.max(F.length("sketch"))).first()[0] < 20_000
-    assert sketches.distinct_platoons(stored).where("level = 'all'").first().platoons == pytest.approx(150_000, rel=0.03)
+    overall = sketches.distinct_platoons(stored).where("level = 'all'").first()
+    assert overall.platoons == pytest.approx(150_000, rel=0.03)
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
@@ -57,7 +59,7 @@ def test_speed_percentiles_are_close_in_rank(spark, request, folder):
 
 
 def test_signal_cycles_are_recovered(spark, small_dir):
-    audit = roads.infer_signal_cycles(spark, small_dir).toPandas()
+    audit = junctions.infer_signal_cycles(spark, small_dir).toPandas()
     expected = duckdb_over(small_dir).sql(
         """SELECT node, count(*) AS stops, list_sum(signal_plan) AS cycle
            FROM trajectory_log JOIN road_links USING (link) JOIN road_nodes ON node = end_node
@@ -170,7 +172,8 @@ def test_an_incident_is_told_from_a_rush_hour_a_red_light_and_a_blip(spark, tmp_
         return [reading(link=link, t=t, v=3 if t in slow[link] else 18) for link in links for t in range(0, 1200, 5)]
 
     rush_hour = {"BC": range(300, 900)}
-    live = run(rush_hour | {"AB": range(600, 900), "CD": [t for t in range(1200) if t % 60 >= 15], "DE": range(60, 120)})
+    red_light = {"CD": [t for t in range(1200) if t % 60 >= 15]}
+    live = run(rush_hour | red_light | {"AB": range(600, 900), "DE": range(60, 120)})
     topic, schedule = CaptureTopic(spark, tmp_path / "topic"), Schedule(str(tmp_path / "checkpoint"))
     topic.publish(messages_of(spark, [*live, reading(t=610, v=900), reading(t=NAN), None]))
     incidents = IncidentDetector().watch(

@@ -1,11 +1,15 @@
-"""Every job that has a SQL statement returns the same rows as DuckDB does for it."""
+"""Every job that has a SQL statement returns the same rows as DuckDB does for it.
+
+None of them may get there by a cross join or by sending rows through Python.
+"""
 
 import inspect
+import re
 
 import pytest
 
 from linkpace.plans.catalog import all_jobs
-from tests.support import assert_rows, duckdb_over
+from tests.support import assert_rows, duckdb_over, plan_of
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -25,6 +29,7 @@ SIZE_DEPENDENT = (
     "route_shares",
     "stop_episodes",
     "trajectory_breaks",
+    "travel_time_reliability",
     "trip_summaries",
     "validate_log_against_network",
 )
@@ -34,6 +39,7 @@ def check(spark, name: str, data_dir: str) -> None:
     result, expected = JOBS[name](spark, data_dir), duckdb_over(data_dir).sql(STATEMENTS[name])
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

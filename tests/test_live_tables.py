@@ -8,8 +8,8 @@ import pytest
 
 from linkpace.functions.codec import decode_positions
 from linkpace.plans import live
-from linkpace.plans._common import BATCH_CUTS
-from linkpace.plans._sql import RECORDS, bucket
+from linkpace.plans.common import BATCH_CUTS
+from linkpace.plans.shared_sql import RECORDS, bucket
 from linkpace.schemas import ARRIVAL_ORDER
 from linkpace.sources.dataset import Dataset
 from linkpace.sources.tables import VersionedTable
@@ -114,6 +114,15 @@ def test_a_late_record_joins_two_sessions(feed):
     assert_rows(table.send(reading(t=15, v=40)), [("a", 0.0, 30.0, 3, 20.0), ("a", 45.25, 45.25, 1, 10.0)])
 
 
+def test_sessions_are_merged_correctly_across_a_compaction(feed, tmp_path):
+    table = feed(partial(platoons.keep_movement_sessions, compact_every=2))
+    table.send(reading(t=0), reading(t=30), reading(name="b", t=900))
+    table.send(reading(t=15))
+    assert (tmp_path / "table/_base/version=1").exists()
+    sessions = table.send(reading(t=45), reading(name="b", t=915))
+    assert_rows(sessions, [("a", 0.0, 45.0, 4, 10.0), ("b", 900.0, 915.0, 2, 10.0)])
+
+
 def test_a_handover_appears_once_when_its_second_half_arrives(feed):
     table = feed(platoons.keep_link_handovers)
     assert table.send(reading(t=10, link="BC")).isEmpty()

@@ -8,8 +8,8 @@ import pytest
 
 from linkpace.network import components, jams
 from linkpace.network.shortest_paths import shortest_paths
-from linkpace.plans import _sql as sql
 from linkpace.plans import network
+from linkpace.plans import shared_sql as sql
 from tests.support import assert_rows, duckdb_over, frame, links_of, log_of, nodes_of, reading, road
 
 ROADS = "SELECT link, start_node, end_node, length FROM road_links WHERE length > 0"

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from linkpace.network.propagation import Edges
 from linkpace.operators import ranking
 from linkpace.operators.sequences import Sequences
 from linkpace.operators.skew import hot_groups, lookup_join
 from linkpace.session import overridden
+from linkpace.workspace import materialize
 from tests.support import assert_rows, frame, plan_of
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -86,7 +88,8 @@ def test_blocked_sequences_equal_plain_windows(skewed, as_if_huge, descending):
 
 
 def test_a_run_may_span_many_blocks(skewed, as_if_huge):
-    runs = Sequences.of(skewed.where("key = 'hot'"), ["key"], ["t"]).runs("run", "t IN (0, 7, 590)", [], "count(*) AS n")
+    hot = Sequences.of(skewed.where("key = 'hot'"), ["key"], ["t"])
+    runs = hot.runs("run", "t IN (0, 7, 590)", [], "count(*) AS n")
     assert_rows(runs.previous(before="n").rows, [("hot", 1, 7, None), ("hot", 2, 583, 7), ("hot", 3, 10, 583)])
 
 
@@ -108,3 +111,28 @@ def test_percentiles_of_a_hot_group_are_exact(skewed, as_if_huge):
         result.agg(ranking.median("value"), ranking.percentile("value", 90)),
         [(key, statistics.median(values), values[len(values) * 9 // 10 - 1]) for key, values in groups.items()],
     )
+
+
+def test_a_draw_finds_the_key_with_a_third_of_many_rows(spark):
+    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    with overridden(spark, {"spark.sql.shuffle.partitions": 8}):
+        (hot,) = hot_groups(rows, ["key"]).collect()
+    assert hot.key == -1 and hot.group_rows == pytest.approx(200_000, rel=0.1)
+
+
+def test_equal_ranges_split_a_hot_value_and_stay_in_order(spark, as_if_huge):
+    rows = spark.range(0, 150_000, numPartitions=6).selectExpr("id", "if(id % 2 = 0, 40, id % 100) AS t")
+    ranged = ranking.in_equal_ranges(rows, "t", materialize(ranking.value_ranks(rows, "t")))
+    spans = sorted(ranged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("t"), F.max("t")).collect())
+    assert [size for _, size, _, _ in spans] == pytest.approx([25_000] * 6, rel=0.05)
+    ends = [t for _, _, first, last in spans for t in (first, last)]
+    assert ends == sorted(ends)
+
+
+def test_the_edges_of_a_hub_are_followed_by_several_tasks(spark, as_if_huge):
+    pairs = [("hub", n) for n in range(600)] + [("side", 0), ("unvisited", 1)]
+    with overridden(spark, KEEP_PARTITIONS):
+        edges = Edges(frame(spark, "tail string, head int", pairs))
+        followed = edges.leaving(frame(spark, "node string", [("hub",), ("side",), ("dead end",)]))
+        assert_rows(followed.select("node", "head"), pairs[:-1])
+        assert largest_task(followed) <= 300
