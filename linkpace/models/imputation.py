@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkpace.functions.numeric import all_windows, time_bucket
 from linkpace.models.linear import LinearModel, fit_linear
+from linkpace.operators.skew import lookup_join
 from linkpace.schemas import RUN_SECONDS
 from linkpace.traffic.readings import SPEED_SCALE, speed_readings, speed_share
 from linkpace.workspace import materialize
@@ -74,13 +75,8 @@ def _with_neighbours(cells: DataFrame) -> DataFrame:
             F.expr("avg(leaving) AS downstream"),
         )
     )
-    at_start = junctions.selectExpr(
-        "node AS start_node", "window_start", "try_divide(entering_total, entering_roads) AS upstream"
-    )
+    at_start = junctions.selectExpr("node", "window_start", "try_divide(entering_total, entering_roads) AS upstream")
     others = "try_divide(entering_total - coalesce(deviation, 0), entering_roads - int(deviation IS NOT NULL))"
-    return (
-        cells.join(at_start, ["start_node", "window_start"], "left")
-        .join(junctions.withColumnRenamed("node", "end_node"), ["end_node", "window_start"], "left")
-        .withColumn("merging", F.expr(others))
-        .fillna(0.0, ["upstream", "downstream", "merging"])
-    )
+    for end, totals in (("start_node", at_start), ("end_node", junctions)):
+        cells = lookup_join(cells, totals.withColumnRenamed("node", end), [end, "window_start"], "left")
+    return cells.withColumn("merging", F.expr(others)).fillna(0.0, ["upstream", "downstream", "merging"])

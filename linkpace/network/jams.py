@@ -94,10 +94,9 @@ def _spells_with_cause(queues: DataFrame, width: int, spill_metres: float) -> Da
         .groupBy(F.expr("start_node AS end_node"), "window_start")
         .agg(F.expr("min(struct(onset_t, spell, length, end_node AS leads_to)) AS blocker"))
     )
-    to_blame = "blocker.onset_t < onset_t AND blocker.leads_to != start_node"
-    return (
-        queues.groupBy("spell", "onset_t", "start_node", "end_node")
-        .agg(F.expr("min(window_start) AS window_start"), F.expr(f"count(*) * {width} AS seconds"))
-        .join(blockers, ["end_node", "window_start"], "left")
-        .selectExpr("spell", "seconds", f"if({to_blame}, blocker, NULL) AS cause")
+    spells = queues.groupBy("spell", "onset_t", "start_node", "end_node").agg(
+        F.expr("min(window_start) AS window_start"), F.expr(f"count(*) * {width} AS seconds")
     )
+    to_blame = "blocker.onset_t < onset_t AND blocker.leads_to != start_node"
+    blocked = lookup_join(spells, blockers, ["end_node", "window_start"], "left")
+    return blocked.selectExpr("spell", "seconds", f"if({to_blame}, blocker, NULL) AS cause")

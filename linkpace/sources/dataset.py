@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkpace import schemas
 from linkpace.functions.codec import decode_positions
@@ -13,6 +14,8 @@ from linkpace.sources.folders import bounded_batches
 # Parquet's usual row group, the least that one task can be given to read.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+_RUN_ROWS = 4096
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -77,4 +80,5 @@ class Dataset:
         capture, cores = self._capture(), core_count(self.spark)
         if 4 * estimated_bytes(capture) > cores * _ROW_GROUP_BYTES or 4 * len(capture.inputFiles()) > cores:
             return messages
-        return messages.repartition(cores, "msg_offset")
+        # Runs of neighbouring rows stay together: they are close in time, so they pre-aggregate well.
+        return messages.repartitionById(cores, F.expr(f"int(_metadata.row_index div {_RUN_ROWS} % {cores})"))

@@ -1,10 +1,13 @@
 """Where traffic goes: routes, turns, and the reach of a single road."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpace.functions.numeric import time_bucket
 from linkpace.operators.positions import platoon_rows
+from linkpace.operators.sequences import Sequences
 from linkpace.operators.skew import lookup_join
 from linkpace.traffic.tracks import moves, visits
 from linkpace.workspace import materialize
@@ -27,33 +30,31 @@ def completed_routes(log: DataFrame, links: DataFrame) -> DataFrame:
         )
         .selectExpr("array_join(path, '>') AS route", "path[0] AS first", "element_at(path, -1) AS last", "seconds")
     )
-    routes = materialize(
-        driven.groupBy("route", "first", "last")
-        .agg(F.expr("count(*) AS trips"), F.expr("avg(seconds) AS mean_seconds"))
-        .join(links.selectExpr("link AS first", "start_node AS from_node"), "first")
-        .join(links.selectExpr("link AS last", "end_node AS to_node"), "last")
-    )
-    pairs = routes.groupBy("from_node", "to_node").agg(F.expr("sum(trips) AS pair_trips"))
-    return lookup_join(routes, pairs, ["from_node", "to_node"]).selectExpr(
-        "route", "from_node", "to_node", "trips", "trips / pair_trips AS share", "mean_seconds"
+    measures = [F.expr("count(*) AS trips"), F.expr("avg(seconds) AS mean_seconds")]
+    routes = materialize(driven.groupBy("route", "first", "last").agg(*measures))
+    routes = lookup_join(routes, links.selectExpr("link AS first", "start_node AS from_node"), ["first"])
+    routes = lookup_join(routes, links.selectExpr("link AS last", "end_node AS to_node"), ["last"])
+    return _with_share(routes, ["from_node", "to_node"], "route", "trips").select(
+        "route", "from_node", "to_node", "trips", "share", "mean_seconds"
     )
 
 
 def turn_counts(log: DataFrame, links: DataFrame, width: int = 900) -> DataFrame:
     """The turns between roads that meet, per window, each with its share of the turns out of its approach."""
-    # After counting, an approach has one row per road that leaves its junction.
-    approach = Window.partitionBy("window_start", "from_link")
-    return (
-        moves(log, links)
-        .groupBy(time_bucket(width), "from_link", "to_link")
-        .agg(F.expr("count(*) AS turns"))
-        .join(links.selectExpr("link AS from_link", "end_node AS node"), "from_link")
-        .join(links.selectExpr("link AS to_link", "start_node AS node"), ["to_link", "node"], "left_semi")
-        .withColumn("share", F.col("turns") / F.sum("turns").over(approach))
-        .select("window_start", "from_link", "to_link", "node", "turns", "share")
+    counts = moves(log, links).groupBy(time_bucket(width), "from_link", "to_link").agg(F.expr("count(*) AS turns"))
+    turns = lookup_join(materialize(counts), links.selectExpr("link AS from_link", "end_node AS node"), ["from_link"])
+    turns = lookup_join(turns, links.selectExpr("link AS to_link", "start_node AS node"), ["to_link", "node"])
+    return _with_share(turns, ["window_start", "from_link"], "to_link", "turns").select(
+        "window_start", "from_link", "to_link", "node", "turns", "share"
     )
 
 
+def _with_share(counts: DataFrame, group: Sequence[str], member: str, count: str) -> DataFrame:
+    """Add each `member`'s `share` of its group's `count`. A group at a hub grows with the whole network."""
+    totals = Sequences.of(counts, group, [member]).overall("_total", "sum", count).rows
+    return totals.withColumn("share", F.col(count) / F.col("_total")).drop("_total")
+
+
 def flows_through(log: DataFrame, links: DataFrame, selected: str) -> DataFrame:
     """For every other road, how many of its platoons also use the `selected` one, before it and after it."""
     is_selected = F.col("link") == selected

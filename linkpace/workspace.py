@@ -12,7 +12,7 @@ from linkpace.sources.folders import Folder
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder that lasts until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -20,7 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkpace-"))
+    temporary = f"file://{tempfile.mkdtemp(prefix='linkpace-')}"
+    Folder(spark, temporary).remove_on_exit()
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

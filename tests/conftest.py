@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from linkpace.operators.skew import MIN_HOT_ROWS
 from linkpace.session import build_session, overridden
 from tests.awkward_data import write_awkward_dataset
+from tests.support import AS_IF_HUGE
 
 # The inputs are tiny, so start-up and planning are all that takes time.
 _QUICK_START = {
@@ -22,7 +22,7 @@ _QUICK_START = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     shared = str(tmp_path_factory.mktemp("shared"))
-    session = build_session(local_cores=4, settings={**_QUICK_START, "spark.checkpoint.dir": shared})
+    session = build_session(local_cores=8, settings={**_QUICK_START, "spark.checkpoint.dir": shared})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -46,7 +46,5 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Take the paths meant for large data: nothing is broadcast by size, and hot keys are split."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 6, MIN_HOT_ROWS: 0}
-    with overridden(spark, large):
+    with overridden(spark, AS_IF_HUGE):
         yield

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
@@ -15,12 +16,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkpace import schemas
+from linkpace.operators.skew import MIN_HOT_ROWS
 
 NAN = float("nan")
 INF = float("inf")
 
 TABLES = ("trajectory_log", "position_messages", "road_nodes", "road_links", "demand_slots", "lookup_requests")
 
+# Takes the paths meant for large data: nothing is broadcast by size, and hot keys are split.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 6, MIN_HOT_ROWS: 0}
+
 _READING = {"name": "a", "dn": 5, "orig": "A", "dest": "B", "t": 0, "link": "AB", "x": 0, "s": -1, "v": 10}
 _ROAD = {"length": 100, "free_flow_speed": 20, "jam_density": 0.2, "number_of_lanes": 1, "signal_group": 0}
 
@@ -76,6 +81,18 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_side_by_side(spark: SparkSession, jobs: Iterable[Callable], data_dir: str) -> dict[str, Future]:
+    """Each job's computed result, by name. On small inputs a job is mostly planning, which uses one core."""
+
+    def compute(job: Callable) -> DataFrame:
+        result = job(spark, data_dir)
+        result.collect()
+        return result
+
+    with ThreadPoolExecutor(5) as pool:
+        return {job.__name__: pool.submit(compute, job) for job in jobs}
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as text:

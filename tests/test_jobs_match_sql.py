@@ -5,11 +5,13 @@ None of them may get there by a cross join or by sending rows through Python.
 
 import inspect
 import re
+from concurrent.futures import Future
 
 import pytest
 
 from linkpace.plans.catalog import all_jobs
-from tests.support import assert_rows, duckdb_over, plan_of
+from linkpace.session import overridden
+from tests.support import AS_IF_HUGE, assert_rows, duckdb_over, plan_of, run_side_by_side
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -25,33 +27,60 @@ SIZE_DEPENDENT = (
     "leader_gaps",
     "link_delay_ranking",
     "link_traversals",
+    "map_speed_grid",
     "od_travel_time_matrix",
     "route_shares",
+    "signal_phase_stats",
     "stop_episodes",
+    "time_space_speed_grid",
     "trajectory_breaks",
     "travel_time_reliability",
     "trip_summaries",
+    "turning_movements",
     "validate_log_against_network",
+    "virtual_detector_counts",
 )
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    result, expected = JOBS[name](spark, data_dir), duckdb_over(data_dir).sql(STATEMENTS[name])
+def run_selected(spark, request, data_dir: str) -> dict[str, Future]:
+    """Run the jobs of those selected tests that use the requesting fixture."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return run_side_by_side(spark, [JOBS[test.callspec.params["name"]] for test in tests], data_dir)
+
+
+@pytest.fixture(scope="module")
+def recorded_runs(spark, request, tiny_dir):
+    return run_selected(spark, request, tiny_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_runs(spark, request, awkward_dir):
+    return run_selected(spark, request, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def split_runs(spark, request, awkward_dir):
+    with overridden(spark, AS_IF_HUGE):
+        return run_selected(spark, request, awkward_dir)
+
+
+def check(runs: dict[str, Future], name: str, data_dir: str) -> None:
+    result, expected = runs[name].result(), duckdb_over(data_dir).sql(STATEMENTS[name])
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_a_recorded_data_set(spark, tiny_dir, name):
-    check(spark, name, tiny_dir)
+def test_on_a_recorded_data_set(recorded_runs, tiny_dir, name):
+    check(recorded_runs, name, tiny_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_odd_rows(odd_runs, awkward_dir, name):
+    check(odd_runs, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_hot_keys_split_and_no_broadcast(spark, awkward_dir, as_if_huge, name):
-    check(spark, name, awkward_dir)
+def test_with_hot_keys_split_and_no_broadcast(split_runs, awkward_dir, name):
+    check(split_runs, name, awkward_dir)

@@ -10,7 +10,8 @@ from linkpace.network import components, jams
 from linkpace.network.shortest_paths import shortest_paths
 from linkpace.plans import network
 from linkpace.plans import shared_sql as sql
-from tests.support import assert_rows, duckdb_over, frame, links_of, log_of, nodes_of, reading, road
+from linkpace.plans.catalog import all_jobs
+from tests.support import assert_rows, duckdb_over, frame, links_of, log_of, nodes_of, reading, road, run_side_by_side
 
 ROADS = "SELECT link, start_node, end_node, length FROM road_links WHERE length > 0"
 
@@ -39,18 +40,23 @@ def areas_by_reachability(nodes, edges) -> list[tuple]:
     return rows
 
 
-@pytest.fixture(params=["awkward_dir", "small_dir"])
+@pytest.fixture(scope="module", params=["awkward_dir", "small_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def runs(spark, data_dir):
+    return run_side_by_side(spark, [job for job in all_jobs().values() if job.__module__ == network.__name__], data_dir)
+
+
 @pytest.fixture
 def fetch(data_dir):
     connection = duckdb_over(data_dir)
     return lambda statement: connection.sql(statement).fetchall()
 
 
-def test_fastest_times(spark, data_dir, fetch):
+def test_fastest_times(runs, fetch):
     speeds = "(SELECT link, avg(v) AS observed FROM trajectory_log WHERE isfinite(v) AND v > 0 GROUP BY link)"
     observed, free = (
         best_paths(
@@ -63,10 +69,10 @@ def test_fastest_times(spark, data_dir, fetch):
         for speed in ("coalesce(observed, free_flow_speed)", "free_flow_speed")
     )
     expected = [(node, observed[node][0], free[node][0]) for (node,) in fetch("SELECT node FROM road_nodes")]
-    assert_rows(network.fastest_times_from_node(spark, data_dir), expected)
+    assert_rows(runs["fastest_times_from_node"].result(), expected)
 
 
-def test_trip_detours(spark, data_dir, fetch):
+def test_trip_detours(runs, fetch):
     roads, expected = fetch(ROADS), []
     trips = fetch(
         f"""WITH {sql.visits("length > 0")}
@@ -77,10 +83,10 @@ def test_trip_detours(spark, data_dir, fetch):
     for name, source, target, driven in trips:
         shortest = paths[source][target][0]
         expected.append((name, source, target, driven, shortest, driven / shortest if shortest else None))
-    assert_rows(network.trip_detours(spark, data_dir), expected)
+    assert_rows(runs["trip_detours"].result(), expected)
 
 
-def test_demand_assignment(spark, data_dir, fetch):
+def test_demand_assignment(runs, fetch):
     roads, vehicles, pairs = fetch(ROADS), defaultdict(float), Counter()
     for source, target, sent in fetch(
         """SELECT orig, dest, sum(demand * (times.t_end - times.t_start)) FROM demand_slots
@@ -96,10 +102,10 @@ def test_demand_assignment(spark, data_dir, fetch):
            ) USING (link) GROUP BY link"""
     )
     expected = [(link, vehicles[link], pairs[link], seen) for link, seen in observed]
-    assert_rows(network.assign_demand_to_routes(spark, data_dir), expected)
+    assert_rows(runs["assign_demand_to_routes"].result(), expected)
 
 
-def test_link_importance(spark, data_dir, fetch):
+def test_link_importance(runs, fetch):
     links = [link for (link,) in fetch("SELECT link FROM road_links")]
     moves = Counter(fetch(f"WITH {sql.track()} SELECT previous.link, link FROM track WHERE link != previous.link"))
     leaving, entering = (Counter(move[side] for move in moves.elements()) for side in (0, 1))
@@ -111,16 +117,16 @@ def test_link_importance(spark, data_dir, fetch):
             received[end] += 0.85 * scores[start] * count / leaving[start]
         scores = received
     expected = [(link, scores[link], entering[link], leaving[link]) for link in links]
-    assert_rows(network.link_importance_rank(spark, data_dir), expected)
+    assert_rows(runs["link_importance_rank"].result(), expected)
 
 
-def test_strong_components(spark, data_dir, fetch):
+def test_strong_components(runs, fetch):
     nodes = {node for (node,) in fetch("SELECT node FROM road_nodes")}
     expected = areas_by_reachability(nodes, fetch("SELECT start_node, end_node FROM road_links"))
-    assert_rows(network.network_strong_components(spark, data_dir), expected)
+    assert_rows(runs["network_strong_components"].result(), expected)
 
 
-def test_congestion_clusters(spark, data_dir, fetch):
+def test_congestion_clusters(runs, fetch):
     slow = fetch(
         f"""WITH {sql.READINGS}
             SELECT {sql.bucket(300)} AS start, link, start_node, end_node, length FROM readings
@@ -132,7 +138,23 @@ def test_congestion_clusters(spark, data_dir, fetch):
         reached = set(best_paths(roads + [(name, end, start, metres) for name, start, end, metres in roads], node))
         cluster = [row for row in roads if row[1] in reached]
         expected.append((window, link, min(cluster)[0], len(cluster), sum(row[3] for row in cluster)))
-    assert_rows(network.congestion_clusters(spark, data_dir), expected)
+    assert_rows(runs["congestion_clusters"].result(), expected)
+
+
+def test_jam_tails_are_congested_and_lead_to_their_bottleneck(runs, fetch):
+    slow = fetch(
+        f"""WITH {sql.READINGS}
+            SELECT link, {sql.bucket(60)} FROM readings WHERE x BETWEEN 0 AND length
+            GROUP BY ALL HAVING avg(v) < any_value(free_flow_speed) / 2"""
+    )
+    roads = {row[0]: row for row in fetch("SELECT link, start_node, end_node, length FROM road_links")}
+    paths = {end: best_paths(roads.values(), end) for _, _, end, _ in roads.values()}
+    fronts = runs["trace_jam_fronts"].result().collect()
+    assert fronts and {(row.tail_link, row.window_start) for row in fronts} <= set(slow)
+    for row in fronts:
+        _, _, tail_end, tail_length = roads[row.tail_link]
+        onward, _ = paths[tail_end][roads[row.bottleneck_link][2]]
+        assert row.extent_metres >= tail_length - row.tail_x + onward and row.window_start >= row.jam_start_t
 
 
 def test_ties_on_a_grid_go_to_the_least_list_of_links(spark, as_if_huge):
