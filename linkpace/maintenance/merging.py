@@ -8,36 +8,38 @@ from linkpace.functions.measures import combined_totals, measures_from_totals
 from linkpace.operators.positions import platoon_rows
 from linkpace.operators.speed_stats import window_totals
 from linkpace.schemas import ARRIVAL_ORDER, POSITION_FIELDS, WINDOW_KEY
-from linkpace.sources.tables import VersionedTable
+from linkpace.sources.tables import SlicedTable
 
 
-def merge_run(table: VersionedTable, run_id: str, records: DataFrame) -> DataFrame:
-    """Add a run's records to stored window statistics, and return them as if built from all runs at once.
+def merge_run(records: DataFrame, run_id: str, path: str) -> DataFrame:
+    """Add a run's records to the window statistics at `path`, and return them as if built from all runs at once.
 
-    `action` tells what this run did to each group: 'inserted', 'updated' or 'kept'.
+    `action` tells what the merge of this run did to each group: 'inserted', 'updated' or 'kept'.
     """
     action = F.expr("CASE WHEN every(is_new) THEN 'inserted' WHEN any(is_new) THEN 'updated' ELSE 'kept' END")
 
     def combine(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*WINDOW_KEY).agg(*combined_totals(), action.alias("action"))
+        merged = totals.groupBy(*WINDOW_KEY).agg(*combined_totals(), action.alias("action"))
+        return merged.withColumn("written_by", F.lit(run_id))
 
-    merged = table.merge(run_id, window_totals(records), combine)
-    return merged.select(*WINDOW_KEY, *measures_from_totals(), "action")
+    stored = SlicedTable(records.sparkSession, path, "window_start").merge(run_id, window_totals(records), combine)
+    by_this_run = F.when(F.col("written_by") == run_id, F.col("action")).otherwise("kept")
+    return stored.select(*WINDOW_KEY, *measures_from_totals(), by_this_run.alias("action"))
 
 
-def upsert_messages(table: VersionedTable, load_id: str, messages: DataFrame) -> DataFrame:
-    """Upsert messages into a table with one row per platoon and timestep, and return that table.
+def upsert_messages(messages: DataFrame, load_id: str, path: str) -> DataFrame:
+    """Upsert messages into the table at `path`, which has one row per platoon and timestep, and return it.
 
     The last message to arrive supplies the whole row, and `versions` counts all the key's messages. Rows
     keep their message's arrival, so loads may be applied in any order.
     """
     values = [field for field in POSITION_FIELDS if field not in ("name", "t")]
-    records = platoon_rows(decode_positions(messages, keep=ARRIVAL_ORDER))
+    records = platoon_rows(decode_positions(messages, keep=ARRIVAL_ORDER)).withColumn("versions", F.expr("1L"))
 
     def last_wins(rows: DataFrame) -> DataFrame:
         winner = F.max(F.struct(*ARRIVAL_ORDER, *values)).alias("winner")
         merged = rows.groupBy("name", "t").agg(winner, F.expr("sum(versions) AS versions"))
         return merged.select("name", "t", "winner.*", "versions")
 
-    merged = table.merge(load_id, records.withColumn("versions", F.expr("1L")), last_wins)
-    return merged.select(*POSITION_FIELDS, "versions")
+    stored = SlicedTable(messages.sparkSession, path, "t").merge(load_id, records, last_wins)
+    return stored.select(*POSITION_FIELDS, "versions")

@@ -57,8 +57,8 @@ def in_equal_ranges(rows: DataFrame, column: str, ranks: DataFrame) -> DataFrame
     # The input partition tells identical rows apart in a way that a retried task repeats.
     drawn = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
     place = F.expr(f"int((rank - 1 + pmod(_lot, copies)) div {per_range})")
-    ranked = lookup_join(drawn, ranks, [column], sized_like=rows)
-    return ranked.repartitionById(math.ceil(total / per_range), place).drop("_lot")
+    placed = lookup_join(drawn, ranks, [column], sized_like=rows).withColumn("_range", place)
+    return placed.repartitionById(math.ceil(total / per_range), "_range").drop("_lot", "_range")
 
 
 def value_places(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

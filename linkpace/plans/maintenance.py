@@ -78,9 +78,9 @@ def merge_second_run(spark: SparkSession, data_dir: str, output_dir: str | None
     The merge does not reread the log, and merging the same run again changes nothing. Returns every stored group
     with its `action`: 'kept', 'updated' or 'inserted'.
     """
-    data, table = Dataset(spark, data_dir), Output(spark, output_dir).table("merged_window_stats")
-    merging.merge_run(table, "recorded", replayed_rows(data.log()))
-    return merging.merge_run(table, "live", data.records(SPEED_FIELDS))
+    data, path = Dataset(spark, data_dir), Output(spark, output_dir).path("merged_window_stats")
+    merging.merge_run(replayed_rows(data.log()), "recorded", path)
+    return merging.merge_run(data.records(SPEED_FIELDS), "live", path)
 
 
 MERGE_SECOND_RUN_SQL = f"""
@@ -99,9 +99,9 @@ def upsert_positions(
     The messages come as two loads split at `cut`; a load that comes again changes nothing. Returns the table,
     with `versions` counting each key's messages.
     """
-    messages, table = Dataset(spark, data_dir).messages(), Output(spark, output_dir).table("positions")
-    merging.upsert_messages(table, f"before {cut}", messages.where(F.col("arrived_at") < cut))
-    return merging.upsert_messages(table, f"from {cut}", messages.where(F.col("arrived_at") >= cut))
+    messages, path = Dataset(spark, data_dir).messages(), Output(spark, output_dir).path("positions")
+    merging.upsert_messages(messages.where(F.col("arrived_at") < cut), f"before {cut}", path)
+    return merging.upsert_messages(messages.where(F.col("arrived_at") >= cut), f"from {cut}", path)
 
 
 UPSERT_POSITIONS_SQL = f"""

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -28,7 +30,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Start a session on `local_cores` cores of this machine, or on the cluster given to spark-submit."""
     local = {
         "spark.master": f"local[{local_cores}]",
-        "spark.sql.shuffle.partitions": str(local_cores),
+        SHUFFLE_PARTITIONS: str(local_cores),
         "spark.ui.showConsoleProgress": "false",
     }
     chosen = {**COMMON_SETTINGS, **(local if local_cores else {}), **(settings or {})}
@@ -48,7 +50,7 @@ def core_count(spark: SparkSession) -> int:
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

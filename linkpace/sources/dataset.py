@@ -3,18 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkpace import schemas
 from linkpace.functions.codec import decode_positions
-from linkpace.operators.skew import estimated_bytes
-from linkpace.session import core_count
-from linkpace.sources.folders import bounded_batches
-
-# Parquet's usual row group, the least that one task can be given to read.
-_ROW_GROUP_BYTES = 128 * 2**20
-
-_RUN_ROWS = 4096
+from linkpace.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -33,14 +25,12 @@ class Dataset:
 
     def messages(self) -> DataFrame:
         """A capture of the position topic: message bodies with their partition, offset and arrival time."""
-        return self._on_all_cores(self._capture())
+        return self._read("position_messages", schemas.MESSAGE)
 
     def message_stream(self) -> DataFrame:
         """The captured messages as a stream."""
         # A file stream takes a folder or a pattern. As a pattern, the name may be a single file too.
-        pattern = f"{self.path}/{{position_messages.parquet}}"
-        reader = self.spark.readStream.schema(schemas.MESSAGE).options(**bounded_batches(self.spark))
-        return self._on_all_cores(reader.parquet(pattern))
+        return (Folder(self.spark, self.path) / "{position_messages.parquet}").stream_parquet(schemas.MESSAGE)
 
     def records(self, fields: tuple[str, ...] = schemas.POSITION_FIELDS, keep: tuple[str, ...] = ()) -> DataFrame:
         """The live run: `fields` of the decoded messages, followed by the message columns in `keep`."""
@@ -68,17 +58,3 @@ class Dataset:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
-
-    def _capture(self) -> DataFrame:
-        return self._read("position_messages", schemas.MESSAGE)
-
-    def _on_all_cores(self, messages: DataFrame) -> DataFrame:
-        """Deal out a capture whose files would keep at most a quarter of the cores busy.
-
-        Decoding a message costs many times more than shuffling it. A larger capture is left as it is read.
-        """
-        capture, cores = self._capture(), core_count(self.spark)
-        if 4 * estimated_bytes(capture) > cores * _ROW_GROUP_BYTES or 4 * len(capture.inputFiles()) > cores:
-            return messages
-        # Runs of neighbouring rows stay together: they are close in time, so they pre-aggregate well.
-        return messages.repartitionById(cores, F.expr(f"int(_metadata.row_index div {_RUN_ROWS} % {cores})"))

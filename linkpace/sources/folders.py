@@ -10,14 +10,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linkpace.session import core_count
+from linkpace.session import shuffle_tasks
 
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+_BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
 def bounded_batches(spark: SparkSession) -> dict[str, str]:
     """Options that make a file stream work off a backlog in micro-batches sized to the cluster."""
-    return {"maxBytesPerTrigger": str(core_count(spark) * _BATCH_BYTES_PER_CORE)}
+    return {"maxBytesPerTrigger": str(shuffle_tasks(spark) * _BATCH_BYTES_PER_TASK)}
 
 
 class Folder:

@@ -6,20 +6,27 @@ one writer per table.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from linkpace.functions.numeric import bucket_start
 from linkpace.sources.folders import Folder
+from linkpace.workspace import materialize
 
 BATCH_ID = "batch_id"
 ROWS_DROPPED = "rows_dropped"
 
 _NOTES_FILE = "_notes.json"
 
+# Slice numbers wrap around, so that wild times cannot multiply the folders of a table.
+_SLICE = "slice"
+_SLICE_SECONDS = 900
+_MAX_SLICES = 4096
+
 
 def with_batch_id(schema: StructType) -> StructType:
     """The schema of a changelog's rows as they are stored."""
@@ -47,46 +54,81 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
-    def notes(self) -> dict[str, Any]:
-        """What was noted with the current version; empty if there is none."""
-        current = self._current()
-        return json.loads(current.read_text(_NOTES_FILE)) if current else {}
+    def version(self) -> int:
+        """The number of the current version, from 1; 0 if there is none."""
+        return max(self.folder.numbered("version"), default=0)
+
+    def version_folder(self, number: int) -> Folder:
+        """Where a version is kept."""
+        return self.folder / f"version={number}"
+
+    def notes(self, number: int | None = None) -> dict[str, Any]:
+        """What was noted with a version, by default the current one; empty if there is none."""
+        number = self.version() if number is None else number
+        return json.loads(self.version_folder(number).read_text(_NOTES_FILE)) if number else {}
 
     def read(self) -> DataFrame:
         """The current content."""
-        current = self._current()
-        if current is None:
+        number = self.version()
+        if not number:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        schema = StructType.fromJson(json.loads(current.read_text(_NOTES_FILE))["schema"])
-        return current.read_parquet(schema).select(*schema.names)
+        schema = StructType.fromJson(self.notes(number)["schema"])
+        return self.version_folder(number).read_parquet(schema).select(*schema.names)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make `rows` the table's content and return them as stored."""
-        target = self.folder / f"version={max(self.folder.numbered('version'), default=0) + 1}"
+        target = self.version_folder(self.version() + 1)
         with self.folder.staging() as staged:
             rows.write.mode("append").partitionBy(*partition_by).parquet(staged.path)
             staged.write_text(_NOTES_FILE, json.dumps({**notes, "schema": rows.schema.jsonValue()}))
             staged.publish_as(target)
         return target.read_parquet(rows.schema).select(*rows.columns)
 
+
+class SlicedTable:
+    """A table into which loads are merged. A merge reads and rewrites only the time slices that its load touches.
+
+    Those slices are published together as the next version, whose notes list the loads merged so far and the
+    earlier versions that hold the other slices. `time_column` must be part of the key by which rows are merged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time_column: str):
+        self.versions = VersionedTable(spark, path)
+        number = F.pmod(F.floor(bucket_start(time_column, _SLICE_SECONDS) / _SLICE_SECONDS), F.lit(_MAX_SLICES))
+        self._slice = F.coalesce(number, F.lit(-1)).alias(_SLICE)
+
+    def read(self, slices: Collection[int] | None = None) -> DataFrame:
+        """The current content, or some of its `slices`."""
+        notes, homes = self._current()
+        if not notes:
+            raise FileNotFoundError(f"nothing has been merged into {self.versions.folder.path}")
+        wanted = [number for number in homes if slices is None or number in slices]
+        paths = [(self.versions.version_folder(homes[number]) / f"{_SLICE}={number}").path for number in wanted]
+        reader = self.versions.folder.spark.read.schema(StructType.fromJson(notes["schema"]))
+        return reader.parquet(*paths).drop(_SLICE)
+
     def merge(self, load_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the content by `combine` of the stored rows and `rows`, and return it as stored.
+        """Store `combine` of `rows` and the stored rows of their slices, and return the whole table as stored.
 
-        The rows given to `combine` carry `is_new`. The ids of the merged loads are published together
-        with the data, so a load that comes again changes nothing.
+        The rows given to `combine` carry `is_new`. A load whose id has been merged before changes nothing.
         """
-        notes = self.notes()
+        notes, homes = self._current()
         loads = notes.get("loads", [])
-        if load_id in loads:
-            return self.read()
-        both = rows.withColumn("is_new", F.lit(True))
-        if notes:
-            both = both.unionByName(self.read().select(*rows.columns, F.lit(False).alias("is_new")))
-        return self.replace(combine(both), loads=[*loads, load_id])
-
-    def _current(self) -> Folder | None:
-        versions = self.folder.numbered("version")
-        return self.folder / f"version={versions[-1]}" if versions else None
+        if load_id not in loads:
+            both = rows.withColumn("is_new", F.lit(True))
+            if homes:
+                both = materialize(both)
+                touched = {number for (number,) in both.select(self._slice).distinct().collect()}
+                both = both.unionByName(self.read(touched).select(*rows.columns, F.lit(False).alias("is_new")))
+            merged = combine(both).select("*", self._slice)
+            self.versions.replace(merged, [_SLICE], loads=[*loads, load_id], earlier=list(homes.items()))
+        return self.read()
+
+    def _current(self) -> tuple[dict[str, Any], dict[int, int]]:
+        """The newest notes, and for each slice the version that holds it."""
+        version = self.versions.version()
+        notes, own = self.versions.notes(version), self.versions.version_folder(version).numbered(_SLICE)
+        return notes, dict(notes.get("earlier", [])) | dict.fromkeys(own, version)
 
 
 class Changelog:

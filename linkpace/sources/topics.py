@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpace import schemas
-from linkpace.session import core_count
+from linkpace.session import core_count, shuffle_tasks
 from linkpace.sources.folders import Folder, bounded_batches
 from linkpace.workspace import shared_folder
 
@@ -24,7 +24,7 @@ RELEASE = "release"
 
 _SEGMENT = "segment"
 
-_BATCH_MESSAGES_PER_CORE = 2_000_000
+_BATCH_MESSAGES_PER_TASK = 2_000_000
 
 
 class TopicUnavailableError(RuntimeError):
@@ -225,6 +225,8 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://<servers>/<name>, not {location!r}")
-    cores = core_count(spark)
-    options = {"minPartitions": str(cores), "maxOffsetsPerTrigger": str(cores * _BATCH_MESSAGES_PER_CORE)}
+    options = {
+        "minPartitions": str(core_count(spark)),
+        "maxOffsetsPerTrigger": str(shuffle_tasks(spark) * _BATCH_MESSAGES_PER_TASK),
+    }
     return KafkaTopic(spark, servers, name, options)

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linkpace.session import core_count, on_one_machine, overridden, shuffle_tasks
+from linkpace.session import SHUFFLE_PARTITIONS, core_count, on_one_machine, overridden
 from linkpace.sources.folders import Folder
 from linkpace.sources.tables import Changelog, VersionedTable, discard_retry
 
@@ -20,7 +20,7 @@ COMPACT_EVERY = 100
 _POLL_SECONDS = 0.1
 
 # Statistics accept records of any lateness, so their state outgrows the heap on a long stream.
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -47,8 +47,8 @@ class Schedule:
     Without `every_seconds` it takes the input that is there and ends. With it, it keeps running and starts
     a micro-batch that often; 0 means as soon as there is input.
 
-    `state_partitions` is the number of tasks that share the state, by default that of any shuffle. The first
-    start fixes it for the life of the checkpoint.
+    `state_partitions` is the number of tasks that share the state, by default the session's shuffle partitions,
+    and on one machine at most its cores. The first start fixes it for the life of the checkpoint.
     """
 
     checkpoint: str
@@ -82,12 +82,13 @@ class Schedule:
     def _settings(self, spark: SparkSession) -> dict[str, object]:
         """The settings that suit where the query runs. One that the session states itself is left alone."""
         alone = on_one_machine(spark)
-        suited = {} if alone else dict(STATE_ON_DISK)
+        suited = {} if alone else dict(_STATE_ON_DISK)
         if Folder(spark, self.checkpoint).is_mounted():
             suited |= _CHECKPOINT_ON_MOUNTED_DISK
         settings = {key: value for key, value in suited.items() if spark.conf.get(key, None) is None}
-        usual = min(shuffle_tasks(spark), core_count(spark)) if alone else shuffle_tasks(spark)
-        return settings | {"spark.sql.shuffle.partitions": self.state_partitions or usual}
+        partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        usual = min(partitions, core_count(spark)) if alone else partitions
+        return settings | {SHUFFLE_PARTITIONS: self.state_partitions or usual}
 
 
 @dataclass(frozen=True)

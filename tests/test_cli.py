@@ -1,12 +1,13 @@
 """The command line, from replay to lookup."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 
 from linkpace.cli import main
-from linkpace.plans.catalog import LIVE_TABLES
+from linkpace.plans.catalog import LIVE_TABLES, all_jobs
 from tests.support import assert_rows, log_of, reading
 
 
@@ -53,6 +54,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert "Following gaps and near-collisions per road." in capsys.readouterr().out
 
 
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(all_jobs())
+
+
 def test_a_job_is_described_with_its_settings(capsys):
     assert main(["describe", "sample_probe_platoons"]) == 0
     assert "--set share=...  (default: 0.1)" in capsys.readouterr().out

@@ -5,8 +5,6 @@ import re
 import pytest
 
 from linkpace.plans import journeys, quality, records, roads
-from linkpace.sources import dataset
-from linkpace.sources.dataset import Dataset
 from tests.support import plan_of
 
 
@@ -36,7 +34,5 @@ def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, tiny_dir):
     assert plan_of(quality.compare_runs(spark, tiny_dir)).count("from_json") == 1
 
 
-@pytest.mark.parametrize(("cores", "expected"), [(2, 0), (8, 1)])
-def test_a_capture_is_dealt_out_only_if_most_cores_would_idle(spark, tiny_dir, monkeypatch, cores, expected):
-    monkeypatch.setattr(dataset, "core_count", lambda _: cores)
-    assert shuffles(Dataset(spark, tiny_dir).records()) == expected
+def test_decoding_shuffles_nothing(spark, tiny_dir):
+    assert shuffles(records.decoded_messages(spark, tiny_dir)) == 0

@@ -78,26 +78,35 @@ def test_a_backfill_replaces_streamed_rows_and_its_own(spark, tmp_path):
 
 
 def test_a_run_is_merged_once_and_null_speeds_carry_no_weight(spark, tmp_path):
-    table = VersionedTable(spark, tmp_path)
-    merging.merge_run(table, "first", log_of(spark, [reading(link=None, v=10), reading(link="old")]))
+    first = log_of(spark, [reading(link=None, v=10), reading(link="old"), reading(t=3000), reading(t=None)])
+    merging.merge_run(first, "first", tmp_path)
     second = log_of(spark, [reading(link=None, v=v) for v in (20, None, None)] + [reading(link="new", v=None)])
     expected = [
         (0, None, 4, 15.0, 10.0, 20.0, "updated"),
         (0, "old", 1, 10.0, 10.0, 10.0, "kept"),
+        (3000, "AB", 1, 10.0, 10.0, 10.0, "kept"),
+        (None, "AB", 1, 10.0, 10.0, 10.0, "kept"),
         (0, "new", 1, None, None, None, "inserted"),
     ]
     for _ in range(2):
-        assert_rows(merging.merge_run(table, "second", second), expected)
+        assert_rows(merging.merge_run(second, "second", tmp_path), expected)
 
 
 def test_upserts_may_come_in_any_order_and_more_than_once(spark, tmp_path):
-    table = VersionedTable(spark, tmp_path)
     early, late = messages_of(spark, [reading(v=1), reading(v=2)]), messages_of(spark, [reading(v=None)], 2)
     for load_id, load in (("late", late), ("early", early), ("late", late)):
-        result = merging.upsert_messages(table, load_id, load)
+        result = merging.upsert_messages(load, load_id, tmp_path)
     assert_rows(result.select("v", "versions"), [(None, 3)])
 
 
+def test_an_upsert_rewrites_only_the_time_slices_that_it_touches(spark, tmp_path):
+    for number, times in enumerate([(0, 1000, 2000), (1000,), (), (2000, 3000)]):
+        load = messages_of(spark, [reading(t=t, v=number) for t in times], first_offset=10 * number)
+        result = merging.upsert_messages(load, f"load {number}", tmp_path)
+    assert [len(list(tmp_path.glob(f"version={n}/slice=*"))) for n in range(1, 5)] == [3, 1, 0, 2]
+    assert_rows(result.select("t", "v", "versions"), [(0, 0, 1), (1000, 1, 2), (2000, 3, 2), (3000, 3, 1)])
+
+
 def test_the_archive_has_sorted_slices_that_a_snapshot_prunes(spark, awkward_dir, tmp_path):
     log, archive = Dataset(spark, awkward_dir).log(), LogArchive(spark, tmp_path)
     archive.write(log)
