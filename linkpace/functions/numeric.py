@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Beyond this a bucket's start no longer fits a bigint.
 _LARGEST_BUCKETED = 9e18
 
+SLICE = "slice"
+_MAX_SLICES = 4096
+
 
 def finite(*columns: str) -> Column:
     """True where every column is a number other than NaN and infinity.
@@ -40,6 +43,15 @@ def time_bucket(width: int) -> Column:
     return bucket_start("t", width).alias("window_start")
 
 
+def time_slice(column: str, seconds: int) -> Column:
+    """`slice`: the number under which stored tables file the `seconds` that hold `column`; -1 unless it is finite.
+
+    The numbers wrap around, so a list of distinct slices stays short however wild the times are.
+    """
+    number = F.pmod(F.floor(bucket_start(column, seconds) / seconds), F.lit(_MAX_SLICES))
+    return F.coalesce(number, F.lit(-1)).alias(SLICE)
+
+
 def all_windows(width: int, run_seconds: int) -> Column:
     """One row per `window_start` of a run that lasts `run_seconds`."""
     return F.explode(F.expr(f"sequence(0L, {run_seconds - 1}L, {width}L)")).alias("window_start")

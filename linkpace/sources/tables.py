@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from linkpace.functions.numeric import bucket_start
+from linkpace.functions.numeric import SLICE, time_slice
 from linkpace.sources.folders import Folder
 from linkpace.workspace import materialize
 
@@ -21,11 +21,7 @@ BATCH_ID = "batch_id"
 ROWS_DROPPED = "rows_dropped"
 
 _NOTES_FILE = "_notes.json"
-
-# Slice numbers wrap around, so that wild times cannot multiply the folders of a table.
-_SLICE = "slice"
 _SLICE_SECONDS = 900
-_MAX_SLICES = 4096
 
 
 def with_batch_id(schema: StructType) -> StructType:
@@ -94,8 +90,7 @@ class SlicedTable:
 
     def __init__(self, spark: SparkSession, path: str, time_column: str):
         self.versions = VersionedTable(spark, path)
-        number = F.pmod(F.floor(bucket_start(time_column, _SLICE_SECONDS) / _SLICE_SECONDS), F.lit(_MAX_SLICES))
-        self._slice = F.coalesce(number, F.lit(-1)).alias(_SLICE)
+        self._slice = time_slice(time_column, _SLICE_SECONDS)
 
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The current content, or some of its `slices`."""
@@ -103,9 +98,9 @@ class SlicedTable:
         if not notes:
             raise FileNotFoundError(f"nothing has been merged into {self.versions.folder.path}")
         wanted = [number for number in homes if slices is None or number in slices]
-        paths = [(self.versions.version_folder(homes[number]) / f"{_SLICE}={number}").path for number in wanted]
+        paths = [(self.versions.version_folder(homes[number]) / f"{SLICE}={number}").path for number in wanted]
         reader = self.versions.folder.spark.read.schema(StructType.fromJson(notes["schema"]))
-        return reader.parquet(*paths).drop(_SLICE)
+        return reader.parquet(*paths).drop(SLICE)
 
     def merge(self, load_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store `combine` of `rows` and the stored rows of their slices, and return the whole table as stored.
@@ -121,13 +116,13 @@ class SlicedTable:
                 touched = {number for (number,) in both.select(self._slice).distinct().collect()}
                 both = both.unionByName(self.read(touched).select(*rows.columns, F.lit(False).alias("is_new")))
             merged = combine(both).select("*", self._slice)
-            self.versions.replace(merged, [_SLICE], loads=[*loads, load_id], earlier=list(homes.items()))
+            self.versions.replace(merged, [SLICE], loads=[*loads, load_id], earlier=list(homes.items()))
         return self.read()
 
     def _current(self) -> tuple[dict[str, Any], dict[int, int]]:
         """The newest notes, and for each slice the version that holds it."""
         version = self.versions.version()
-        notes, own = self.versions.notes(version), self.versions.version_folder(version).numbered(_SLICE)
+        notes, own = self.versions.notes(version), self.versions.version_folder(version).numbered(SLICE)
         return notes, dict(notes.get("earlier", [])) | dict.fromkeys(own, version)
 
 

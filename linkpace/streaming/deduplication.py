@@ -15,10 +15,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     A streaming `dropDuplicates` shuffles all copies of a row to one task. An aggregate merges them before
     the shuffle instead; a row is new if its first and its latest batch are the same.
     """
-    # Adding zero turns -0.0 into 0.0, which the state store would otherwise keep apart.
-    zeroed = {name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double"}
     return (
-        stream.withColumns({**zeroed, "_batch_time": F.current_timestamp()})
+        stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
         .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
         .where("_is_new")

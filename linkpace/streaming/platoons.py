@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpace.functions.numeric import bucket_start, finite_positive
+from linkpace.functions.numeric import SLICE, bucket_start, finite_positive, time_slice
 from linkpace.operators.positions import platoon_rows
 from linkpace.operators.sequences import Sequences
 from linkpace.schemas import ARRIVAL_ORDER, POSITION_FIELDS, STEP_SECONDS
@@ -124,20 +124,22 @@ def link_handovers(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def keep_link_handovers(records: DataFrame, path: str, schedule: Schedule) -> LiveTable:
     """Append each handover once, in the batch that brings the second of its two sightings.
 
-    Distinct sightings are stored under `path` as well. A batch's new ones are joined to the stored ones
-    near them in run time; Parquet statistics let that join skip the files of other times.
+    Distinct sightings are stored under `path` as well. A batch's new ones are joined only to the stored ones
+    of the minutes that they touch, so a very late record costs one more minute and not the whole history.
     """
     spark, columns = records.sparkSession, ["name", "t", "link"]
-    new_sightings = first_arrivals(platoon_rows(records).where("link IS NOT NULL").select(*columns))
-    sightings = Changelog(spark, f"{path}/sightings", new_sightings.schema, columns)
+    seen = platoon_rows(records).where("link IS NOT NULL").select(*columns)
+    new_sightings = first_arrivals(seen).select("*", time_slice("t", 60))
+    sightings = Changelog(spark, f"{path}/sightings", new_sightings.schema, columns, sort_by=[SLICE])
     handovers = Changelog(spark, f"{path}/handovers", _HANDOVER, ["name", "t", "from_link", "to_link"])
+    either_side = F.array(*[time_slice(f"t + {steps * STEP_SECONDS}", 60) for steps in (-2, 2)])
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
         sightings.append(batch, batch_id)
         known = sightings.history()
         new = known.where(F.col(BATCH_ID) == batch_id)
-        low, high = new.selectExpr(f"min(t) - {2 * STEP_SECONDS}", f"max(t) + {2 * STEP_SECONDS}").first()
-        near = known.where(F.col("t").between(F.lit(low), F.lit(high)))
+        touched = [number for (number,) in new.select(F.explode(either_side)).distinct().collect()]
+        near = known.where(F.col(SLICE).isin(touched))
         old = near.where(F.col(BATCH_ID) < batch_id)
         handovers.append(link_handovers(new, near).unionByName(link_handovers(old, new)), batch_id)
 
