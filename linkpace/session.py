@@ -32,6 +32,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         "spark.master": f"local[{local_cores}]",
         SHUFFLE_PARTITIONS: str(local_cores),
         "spark.ui.showConsoleProgress": "false",
+        # Every sort and aggregate begins by clearing a page, which by default is far larger than a small input.
+        "spark.buffer.pageSize": "2m",
     }
     chosen = {**COMMON_SETTINGS, **(local if local_cores else {}), **(settings or {})}
     return SparkSession.builder.appName("linkpace").config(map=chosen).getOrCreate()

@@ -13,7 +13,12 @@ from tests.support import AS_IF_HUGE
 # The inputs are tiny, so start-up and planning are all that takes time.
 _QUICK_START = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xms1500m -Xmn512m -XX:MetaspaceSize=512m"
+        " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
     "spark.sql.shuffle.partitions": "2",
     "spark.default.parallelism": "2",
 }
