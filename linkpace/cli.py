@@ -59,7 +59,9 @@ def _replay(args: argparse.Namespace) -> None:
     """Replay a recorded log onto a topic in time order."""
     spark = _session(args)
     with _stop_on_signal() as stop:
-        replay_log(_log(spark, args), open_topic(spark, args.topic), args.pause, args.steps_per_release, stop)
+        replay = replay_log(_log(spark, args), open_topic(spark, args.topic), args.pause, args.steps_per_release, stop)
+    if args.report:
+        _deliver(replay.report().orderBy("t"), args)
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -235,6 +237,7 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "shared folder for the consumer's progress and state"},
     "--pause": {"type": float, "default": 1.0, "help": "seconds per timestep"},
     "--steps-per-release": {"type": int, "default": 1, "help": "timesteps that are sent together"},
+    "--report": {"action": "store_true", "help": "afterwards, count the topic's messages per timestep"},
     "--start": {"choices": (LATEST, EARLIEST), "default": LATEST, "help": "where a new consumer begins"},
     "--every": {"type": float, "default": 0.0, "help": "seconds between micro-batches"},
     "--once": {"action": "store_true", "help": "consume what is there, then end"},
@@ -252,7 +255,7 @@ _OPTIONS = {
 _FOLLOWING = "--topic --checkpoint --start --every --once --state-partitions"
 
 _COMMANDS = {
-    "replay": (_replay, "--log --topic --pause --steps-per-release"),
+    "replay": (_replay, "--log --topic --pause --steps-per-release --report --save --rows"),
     "publish": (_publish, "--log --topic"),
     "consume": (_consume, f"{_FOLLOWING} --store --window --console --mongo"),
     "live": (_live, f"table {_FOLLOWING} --path --recorded --save --rows"),

@@ -13,7 +13,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpace.sources.folders import Folder
+from linkpace.sources.tables import VersionedTable
+
+_MODEL_FILE = "model.json"
 
 _RIDGE = 0.001
 
@@ -38,19 +40,18 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model as the next `version=<n>` under `path`."""
-        folder = Folder(spark, path)
-        with folder.staging() as staged:
-            staged.write_text("model.json", json.dumps(asdict(self), indent=2))
-            staged.publish_as(folder / f"version={max(folder.numbered('version'), default=0) + 1}")
+        versions = VersionedTable(spark, path)
+        with versions.folder.staging() as staged:
+            staged.write_text(_MODEL_FILE, json.dumps(asdict(self), indent=2))
+            staged.publish_as(versions.version_folder(versions.version() + 1))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         """The newest model saved under `path`."""
-        folder = Folder(spark, path)
-        versions = folder.numbered("version")
-        if not versions:
+        versions = VersionedTable(spark, path)
+        if not versions.version():
             raise FileNotFoundError(f"no model has been saved to {path}")
-        return cls(**json.loads((folder / f"version={versions[-1]}").read_text("model.json")))
+        return cls(**json.loads(versions.version_folder(versions.version()).read_text(_MODEL_FILE)))
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str, fallback: LinearModel) -> LinearModel:

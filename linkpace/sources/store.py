@@ -46,6 +46,8 @@ class Store:
 
     def load_raw(self, records: DataFrame) -> None:
         """Fill `raw_data` of a new store in one go, without a stream."""
+        if self.raw_data.exists():
+            raise FileExistsError(f"{self.raw_data.path} already holds records; choose a new store")
         records.select(*schemas.POSITION_FIELDS).write.parquet(self.raw_data.path)
 
     def _changelog(self, name: str) -> Changelog:

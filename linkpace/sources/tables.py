@@ -44,7 +44,7 @@ def discard_retry(batch: DataFrame) -> None:
 class VersionedTable:
     """A table that is replaced as a whole. Its content is the highest `version=<n>` folder.
 
-    Lower versions are no longer read and may be expired.
+    `read` ignores the lower versions, so they may be expired unless a `SlicedTable` is built on them.
     """
 
     def __init__(self, spark: SparkSession, path: str):

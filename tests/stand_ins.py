@@ -4,7 +4,13 @@ import json
 import time
 from pathlib import Path
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 
 class _Files(DataSourceWriter):
@@ -30,6 +36,25 @@ class _Rows(DataSourceReader):
         return iter(self.rows)
 
 
+class _Subscription(SimpleDataSourceStreamReader):
+    def __init__(self, options):
+        self.options = options
+
+    def messages(self) -> list[tuple]:
+        sent = _Files(self.options["kafka.bootstrap.servers"], self.options["subscribe"]).rows()
+        return [(offset, 0, None, message["value"].encode()) for offset, message in enumerate(sent)]
+
+    def initialOffset(self):
+        return {"next": {"earliest": 0, "latest": len(self.messages())}[self.options["startingOffsets"]]}
+
+    def read(self, start):
+        messages = self.messages()
+        return iter(messages[start["next"] :]), {"next": len(messages)}
+
+    def readBetweenOffsets(self, start, end):
+        return iter(self.messages()[start["next"] : end["next"]])
+
+
 class FileBroker(DataSource):
     """A topic with one partition, in the folder given as the broker's address."""
 
@@ -41,8 +66,10 @@ class FileBroker(DataSource):
         return _Files(self.options["kafka.bootstrap.servers"], self.options["topic"])
 
     def reader(self, schema):
-        messages = _Files(self.options["kafka.bootstrap.servers"], self.options["subscribe"]).rows()
-        return _Rows([(offset, 0, None, message["value"].encode()) for offset, message in enumerate(messages)])
+        return _Rows(_Subscription(self.options).messages())
+
+    def simpleStreamReader(self, schema):
+        return _Subscription(self.options)
 
 
 class FileDocuments(DataSource):

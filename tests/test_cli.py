@@ -2,12 +2,14 @@
 
 import json
 import re
+import signal
 from pathlib import Path
 
 import pytest
 
 from linkpace.cli import main
 from linkpace.plans.catalog import LIVE_TABLES, all_jobs
+from linkpace.sources.folders import Folder
 from tests.support import assert_rows, log_of, reading
 
 
@@ -42,6 +44,17 @@ def test_the_summary_can_be_saved(spark, store, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out")).select("position", "link"), [(1, "AB"), (2, "BC")])
 
 
+def test_a_termination_request_ends_a_replay_after_a_whole_timestep(spark, store, tmp_path, monkeypatch):
+    def publish_and_terminate(staged, target, publish=Folder.publish_as):
+        publish(staged, target)
+        signal.raise_signal(signal.SIGTERM)
+
+    monkeypatch.setattr(Folder, "publish_as", publish_and_terminate)
+    places = [f"--log={Path(store).with_name('log')}", f"--topic={tmp_path / 'topic'}", f"--save={tmp_path / 'report'}"]
+    assert main(["replay", *places, "--pause=0.2", "--report"]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "report")), [(0.0, 1, 0), (5.0, 2, 2), (40.0, 3, 0)])
+
+
 def test_a_job_takes_settings(spark, tiny_dir, tmp_path, capsys):
     assert main(["run", "preview_log", "--data", tiny_dir, "--set", "rows=3", "--save", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3

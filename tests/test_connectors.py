@@ -3,10 +3,11 @@
 import pytest
 from pyspark import cloudpickle
 
+from linkpace.functions.codec import encode_positions
 from linkpace.serving import lookups
 from linkpace.sources.mongo import MongoStore
 from linkpace.sources.store import RAW_DATA, STATS, Store
-from linkpace.sources.topics import EARLIEST, CaptureTopic, KafkaTopic, TopicUnavailableError
+from linkpace.sources.topics import EARLIEST, LATEST, CaptureTopic, KafkaTopic, TopicUnavailableError
 from linkpace.streaming.consumer import Consumer, sink_mongo
 from linkpace.streaming.control import Schedule, supervise
 from linkpace.streaming.replay import replay_log
@@ -30,6 +31,14 @@ def test_a_replay_reaches_the_broker_in_time_order(spark, connectors, tmp_path):
     assert_rows(replay.report(), [(0.0, 1, 2), (5.0, 2, 1), (10.0, 3, 1)])
 
 
+def test_a_consumer_subscribes_where_it_is_told_to(spark, connectors, tmp_path):
+    topic = KafkaTopic(spark, str(tmp_path), "positions")
+    topic.publish(encode_positions(log_of(spark, [reading()])))
+    for start, expected in ((EARLIEST, [reading()]), (LATEST, [])):
+        store, schedule = Store(spark, tmp_path / start / "store"), Schedule(str(tmp_path / start / "checkpoint"))
+        assert_rows(Consumer(topic, store, schedule, start).start_ingest().final(), expected)
+
+
 def test_a_missing_connector_is_reported_as_an_unavailable_topic(spark, monkeypatch):
     monkeypatch.setattr(KafkaTopic, "connector", "not-installed")
     with pytest.raises(TopicUnavailableError, match="positions at broker:9092"):

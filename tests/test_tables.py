@@ -70,6 +70,13 @@ def test_replacing_a_table_leaves_other_files_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_raw_records_are_never_loaded_over_earlier_ones(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.load_raw(log_of(spark, [reading()]))
+    with pytest.raises(FileExistsError):
+        store.load_raw(log_of(spark, [reading()]))
+
+
 def test_a_backfill_replaces_streamed_rows_and_its_own(spark, tmp_path):
     store, log = Store(spark, tmp_path), log_of(spark, [reading(v=10), reading(v=20), reading(v=0)])
     store.stats.append(backfill.rebuild_step_stats(log_of(spark, [reading(link="old")]), store), 0)
