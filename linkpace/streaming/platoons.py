@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpace.functions.numeric import SLICE, bucket_start, finite_positive, time_slice
+from linkpace.functions.numeric import bucket_start, finite_positive
 from linkpace.operators.positions import platoon_rows
 from linkpace.operators.sequences import Sequences
+from linkpace.operators.time_spans import near_in_time
 from linkpace.schemas import ARRIVAL_ORDER, POSITION_FIELDS, STEP_SECONDS
 from linkpace.sources.tables import BATCH_ID, Changelog
 from linkpace.streaming.control import COMPACT_EVERY, LiveTable, Schedule, start_updating
@@ -98,12 +99,11 @@ def keep_movement_sessions(
 
     def merge(batch: DataFrame) -> DataFrame:
         fresh = checkpoint(session_pieces(batch, gap))
-        earliest = fresh.agg(F.min("start_t") - 2 * gap).first()[0]
+        near = near_in_time(fresh, "start_t", "end_t", margin=2 * gap)
 
-        # The `end_t` of a key never falls, so Parquet statistics can skip the files of sessions long over.
+        # The `end_t` of a key never falls, so if one of its rows is near, its newer ones are too.
         def within_reach(sessions: DataFrame) -> DataFrame:
-            recent = sessions.where(F.col("end_t") >= F.lit(earliest))
-            return recent.join(fresh.select("name").distinct(), "name", "left_semi")
+            return sessions.where(near).join(fresh.select("name").distinct(), "name", "left_semi")
 
         return session_changes(table.latest(within_reach).where(_STANDING), fresh, gap)
 
@@ -125,21 +125,18 @@ def keep_link_handovers(records: DataFrame, path: str, schedule: Schedule) -> Li
     """Append each handover once, in the batch that brings the second of its two sightings.
 
     Distinct sightings are stored under `path` as well. A batch's new ones are joined only to the stored ones
-    of the minutes that they touch, so a very late record costs one more minute and not the whole history.
+    near them in run time.
     """
     spark, columns = records.sparkSession, ["name", "t", "link"]
-    seen = platoon_rows(records).where("link IS NOT NULL").select(*columns)
-    new_sightings = first_arrivals(seen).select("*", time_slice("t", 60))
-    sightings = Changelog(spark, f"{path}/sightings", new_sightings.schema, columns, sort_by=[SLICE])
+    new_sightings = first_arrivals(platoon_rows(records).where("link IS NOT NULL").select(*columns))
+    sightings = Changelog(spark, f"{path}/sightings", new_sightings.schema, columns, sort_by=["t"])
     handovers = Changelog(spark, f"{path}/handovers", _HANDOVER, ["name", "t", "from_link", "to_link"])
-    either_side = F.array(*[time_slice(f"t + {steps * STEP_SECONDS}", 60) for steps in (-2, 2)])
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
         sightings.append(batch, batch_id)
         known = sightings.history()
         new = known.where(F.col(BATCH_ID) == batch_id)
-        touched = [number for (number,) in new.select(F.explode(either_side)).distinct().collect()]
-        near = known.where(F.col(SLICE).isin(touched))
+        near = known.where(near_in_time(new, "t", "t", margin=2 * STEP_SECONDS))
         old = near.where(F.col(BATCH_ID) < batch_id)
         handovers.append(link_handovers(new, near).unionByName(link_handovers(old, new)), batch_id)
 

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from linkpace.operators.time_spans import near_in_time
 from linkpace.plans import journeys, quality, records, roads
-from tests.support import plan_of
+from linkpace.workspace import materialize
+from tests.support import assert_rows, frame, plan_of
 
 
 def shuffles(result) -> int:
@@ -36,3 +38,19 @@ def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, tiny_dir):
 
 def test_decoding_shuffles_nothing(spark, tiny_dir):
     assert shuffles(records.decoded_messages(spark, tiny_dir)) == 0
+
+
+@pytest.fixture(scope="module")
+def history(spark):
+    return materialize(spark.range(-100, 10_000).selectExpr("double(id) AS t"))
+
+
+def test_a_very_late_row_adds_only_its_own_time_to_a_scan(spark, history):
+    near = history.where(near_in_time(frame(spark, "t double", [(-5,), (8999,), (9000,)]), "t", "t", margin=1))
+    assert_rows(near, [(t,) for t in (-6, -5, -4, 8998, 8999, 9000, 9001)])
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(t,-6.0)" in plan_of(near)
+
+
+def test_no_time_is_lost_when_a_batch_is_scattered_over_many(spark, history):
+    batch = history.where("t % 100 = 0")
+    assert batch.exceptAll(history.where(near_in_time(batch, "t", "t", margin=1))).isEmpty()
