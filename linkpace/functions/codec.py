@@ -1,5 +1,7 @@
 """The wire format: one UTF-8 JSON object per position record."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,16 @@ from linkpace.schemas import POSITION_FIELDS, POSITION_TYPES, position_schema
 
 _DOUBLE_FIELDS = [field for field, kind in POSITION_TYPES.items() if kind == "double"]
 
-# Cannot match inside a text value, where every quote is escaped.
-_QUOTED_NON_FINITE = rf'(,"(?:{"|".join(_DOUBLE_FIELDS)})":)"(NaN|-?Infinity)"'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Each match skips whole strings up to the next number, or the next string that is not a field's name.
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9NI-])*+)(-?[0-9][0-9.eE+-]*|NaN|-?Infinity)'
+_NEXT_STRING_VALUE = rf'\G((?:{_STRING}\s*+:|[^"])*+){_STRING}'
+
+# Spark's parser also takes INF, -INF, +INF and +Infinity for numbers.
+_WITHOUT_FOREIGN_INFINITY = rf'^(?:{_STRING}|(?!INF|\+I)[^"])*+\z'
+
+_PARSER_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def payload_text(column: str = "value") -> Column:
@@ -19,22 +29,62 @@ def payload_text(column: str = "value") -> Column:
 def with_json_object(rows: DataFrame, text: Column, data_type: str) -> DataFrame:
     """Add `record`: `text` parsed as `data_type`, or null unless it is exactly one JSON object.
 
-    `from_json` stops at the first closing brace and ignores what follows. Placing the text inside an outer
-    object, ahead of a marker field, exposes such leftovers without a second parse. `inline` keeps the
-    optimizer from repeating the parse in every filter on a parsed field.
+    `data_type` is a map of strings, or a struct with the text field `_seal`.
+
+    `from_json` stops at the first closing brace and ignores what follows. So the text becomes the first of exactly
+    two elements of an array, which exposes leftovers without a second parse. The second holds a hash of the text,
+    which the text cannot forge.
     """
-    enclosed = F.concat(F.lit('{"_body":'), text, F.lit(',"_whole":true}'))
-    parsed = F.from_json(enclosed, f"_body {data_type}, _whole boolean", {"allowSingleQuotes": "false"})
+    seal = F.xxhash64("_text").cast("string")
+    enclosed = F.concat(F.lit("["), "_text", F.lit(',{"_seal":'), seal, F.lit("}]"))
+    parsed = F.from_json(enclosed, f"array<{data_type}>", _PARSER_OPTIONS)
+    suspect = F.contains("_text", F.lit("INF")) | F.contains("_text", F.lit("+I"))
+    sealed = (F.size("_pair") == 2) & (F.get("_pair", 1)["_seal"] == seal)
+    whole = sealed & (~suspect | F.col("_text").rlike(_WITHOUT_FOREIGN_INFINITY))
     return (
-        rows.select("*", F.inline(F.array(parsed)))
-        .withColumn("record", F.expr("CASE WHEN _whole THEN _body END"))
-        .drop("_body", "_whole")
+        rows.withColumn("_text", text)
+        .withColumn("_pair", _once(parsed))
+        .withColumn("record", _once(F.when(whole, F.get("_pair", 0))))
+        .drop("_text", "_pair")
     )
 
 
+def _once(value: Column) -> Column:
+    """`value` in a form that the optimizer does not copy into every filter and column that uses it."""
+    return F.explode(F.array(value))
+
+
 def parse_positions(messages: DataFrame, fields: tuple[str, ...] = POSITION_FIELDS) -> DataFrame:
-    """Add `record`: the message's `value` as a struct of `fields`, null if the body is unreadable."""
-    return with_json_object(messages, payload_text(), f"struct<{position_schema(fields)}>")
+    """Add `record`: the message's `value` as a struct of `fields`, null if the body is unreadable.
+
+    Spark's parser reads "NaN" in quotes as a number, and spells a number in a text field its own way. The few
+    records that show a sign of either are parsed again with care.
+    """
+    parsed = with_json_object(messages, payload_text(), f"struct<{position_schema(fields)}, _seal string>")
+    signs = {
+        "double": "abs({0}) >= double('inf')",
+        "string": "contains({0}, '.') OR contains({0}, '\"') OR {0} = '0'",
+        "int": "false",
+    }
+    doubtful = F.expr(" OR ".join(signs[POSITION_TYPES[field]].format(f"record.{field}") for field in fields))
+    record = F.when(doubtful, _parsed_with_care(fields)).otherwise(F.col("record").dropFields("_seal"))
+    return parsed.withColumn("record", _once(record))
+
+
+def _parsed_with_care(fields: tuple[str, ...]) -> Column:
+    """Numbers from the body with its strings blanked out, and texts from the body with its numbers quoted."""
+    text, values = F.col("value").cast("string"), []
+    numbers, texts = (
+        F.from_json(F.regexp_replace(text, token, stand_in), position_schema(fields), _PARSER_OPTIONS)
+        for token, stand_in in ((_NEXT_STRING_VALUE, "$1null"), (_NEXT_NUMBER, '$1"$2"'))
+    )
+    for field in fields:
+        first = F.col("record")[field]
+        if POSITION_TYPES[field] == "string":
+            values.append(F.when(first.startswith("{") | first.startswith("["), first).otherwise(texts[field]))
+        else:
+            values.append(numbers[field])
+    return F.struct(*[value.alias(field) for value, field in zip(values, fields)])
 
 
 def flatten_record(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -53,12 +103,18 @@ def decode_positions(
     return flatten_record(parse_positions(messages, fields), keep)
 
 
-def encode_positions(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One single-line JSON `value` per record, with all nine fields; decoding restores the record.
+def json_line(fields: Sequence[str], doubles: Sequence[str]) -> Column:
+    """The columns `fields` as a single-line JSON object, nulls included. The first must not be among the `doubles`.
 
-    Spark puts NaN and infinity in quotes. They are sent bare, so that they stay numbers for every reader.
+    Spark puts NaN and infinity in quotes. They are written bare, so that they stay numbers for every reader.
     """
-    text = F.to_json(F.struct(*POSITION_FIELDS), {"ignoreNullFields": "false"})
-    non_finite = F.greatest(*map(F.abs, _DOUBLE_FIELDS)) >= float("inf")
-    value = F.when(non_finite, F.regexp_replace(text, _QUOTED_NON_FINITE, "$1$2")).otherwise(text)
-    return records.select(value.alias("value"), *keep)
+    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    # Cannot match inside a text value, where every quote is escaped.
+    quoted = rf'(,"(?:{"|".join(doubles)})":)"(NaN|-?Infinity)"'
+    non_finite = F.greatest(*map(F.abs, doubles)) >= float("inf")
+    return F.when(non_finite, F.regexp_replace(text, quoted, "$1$2")).otherwise(text)
+
+
+def encode_positions(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One single-line JSON `value` per record, with all nine fields; decoding restores the record."""
+    return records.select(json_line(POSITION_FIELDS, _DOUBLE_FIELDS).alias("value"), *keep)

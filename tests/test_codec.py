@@ -22,6 +22,20 @@ BODIES = [
     (b'{"T": 5, "lane": 2, "dn": 4}', {"dn": 4}),
     (b'{"t": 1, "t": 2}', {"t": 2.0}),
     ('{"name": "Ψ \\u00e9\\""}'.encode(), {"name": 'Ψ é"'}),
+    (b'{"v": "NaN", "t": "Infinity", "s": "+INF", "x": NaN, "link": "NaN"}', {"x": NAN, "link": "NaN"}),
+    (b'{"\\u0076" : "\\u004eaN", "t": 1e999, "dn": 2}', {"t": INF, "dn": 2}),
+    (b'{"name": 1.50, "link": 1e3, "orig": -0, "v": 2.5}', {"name": "1.50", "link": "1e3", "orig": "-0", "v": 2.5}),
+    (b'{"name": NaN, "link": false, "orig": [1.5], "dn": "5"}', {"name": "NaN", "link": "false", "orig": "[1.5]"}),
+    (b'{"name": "+INF 1.50 \\": 2", "x": 1}', {"name": '+INF 1.50 ": 2', "x": 1.0}),
+    (b'{"_seal": 1, "x": 1}', {"x": 1.0}),
+    (b'{"t": 5, "x": +INF}', {}),
+    (b'{"t": 5, "other": [-INF]}', {}),
+    (b'{"t": 5, "x": +Infinity}', {}),
+    (b'{"t":5,"link":"AB","v":3},"x":1', {}),
+    (b'{"t":5,"link":"AB","v":3},"_whole":true} junk', {}),
+    (b'{"t": 5},{"_seal": 0}]} junk', {}),
+    (b'{"t": 5},{"t": 6}', {}),
+    (b'{"t": 5}],"_pair":[{"t": 6}', {}),
     (b'{"name": "a", "t": ', {}),
     (b'{"dn": 5.0, "name": "a', {}),
     (b'{"t": 5} and more', {}),

@@ -33,7 +33,9 @@ def test_several_steps_over_the_same_groups_share_one_shuffle(spark, tiny_dir, j
 
 
 def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, tiny_dir):
-    assert plan_of(quality.compare_runs(spark, tiny_dir)).count("from_json") == 1
+    plan = plan_of(quality.compare_runs(spark, tiny_dir))
+    assert plan.count("from_json(ArrayType(") == 1
+    assert not any("from_json" in line for line in plan.splitlines() if line.startswith("Condition"))
 
 
 def test_decoding_shuffles_nothing(spark, tiny_dir):

@@ -35,6 +35,10 @@ def test_field_census_of_tricky_bodies(spark):
         json.dumps({"long": '\\"' * 20_000, "ünï": 1}, ensure_ascii=False).encode(),
         b'{"cut": "short',
         b'{"a": 1} tail',
+        b'{"t":5,"link":"AB","v":3},"x":1',
+        b'{"t":5,"link":"AB","v":3},"_whole":true} junk',
+        b'{"t": 5, "x": +INF}',
+        b'{"v": "+INF", "name": 1.50, "_seal": 1}',
         b'{"a": "\xff"}',
         b'[{"a": 1}]',
         b"{}",
@@ -55,6 +59,10 @@ def test_every_message_is_either_accepted_or_kept_byte_for_byte(spark, tmp_path)
         b"": "empty",
         b" ": "malformed",
         b'{"link": "\xff"}': "malformed",
+        b'{"t":5,"link":"AB","v":3},"x":1': "malformed",
+        b'{"t":5,"link":"AB","v":3},"_whole":true} junk': "malformed",
+        b'{"t":5,"link":"AB","v":3,"x":+INF}': "malformed",
+        b'{"t":5,"link":"AB","v":"NaN"}': "bad_speed",
         b"{}": "bad_time",
         b'{"t": "5", "link": "AB", "v": 1}': "bad_time",
         b'{"t": 5, "link": null}': "no_link",
