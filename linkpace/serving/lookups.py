@@ -5,11 +5,12 @@ group's newest row; with `history` they see every row that was ever stored for i
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkpace.operators.limits import DEFAULT_LIMIT, first_rows, first_rows_per
+from linkpace.operators.limits import DEFAULT_LIMIT, checked_limit, first_rows, first_rows_per
 from linkpace.operators.speed_stats import fastest_first, link_summary
 from linkpace.sources.store import RAW_DATA, STATS, TABLE_KEYS, WINDOW_STATS, TableReader
 from linkpace.sources.tables import BATCH_ID, ROWS_DROPPED
@@ -76,8 +77,10 @@ def link_envelopes(stats: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
 
 
 def _first_groups(store: TableReader, table: str, link: str | None, limit: int, history: bool) -> DataFrame:
-    order = [*TABLE_KEYS[table], BATCH_ID] if history else TABLE_KEYS[table]
-    return public_columns(first_rows(for_optional_link(store.read_table(table, history), link), order, limit))
+    among = partial(for_optional_link, link=link)
+    if history:
+        return public_columns(first_rows(among(store.read_table(table, True)), [*TABLE_KEYS[table], BATCH_ID], limit))
+    return public_columns(first_rows(store.first_groups(table, among, checked_limit(limit)), TABLE_KEYS[table], limit))
 
 
 def _count_and_data(columns: Sequence[str]) -> list[Column]:

@@ -51,21 +51,41 @@ class Folder:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"cannot create {self.path}")
 
-    def numbered(self, column: str) -> list[int]:
-        """The numbers of the subfolders named `column=<number>`, ascending."""
+    def names(self) -> list[str]:
+        """The names of what is in this folder, sorted. They cross from the JVM in one piece, not one by one."""
         if not self.exists():
             return []
+        jvm, statuses = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def numbered(self, column: str) -> list[int]:
+        """The numbers of the subfolders named `column=<number>`, ascending."""
         prefix = f"{column}="
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
+
+    def part_files(self) -> list[Folder]:
+        """The files that Spark wrote here, in the order of its tasks."""
+        parts = (name for name in self.names() if name.startswith("part-"))
+        return [self / name for name in sorted(parts, key=lambda name: len(name.split("-")[1]))]
+
+    def modified_at(self) -> int:
+        """When this file was last changed, in milliseconds since the epoch."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
+    def set_modified_at(self, milliseconds: int) -> None:
+        """Set the time by which file streams order this file."""
+        self._file_system.setTimes(self._hadoop_path, milliseconds, -1)
 
     def read_parquet(self, schema: StructType | str) -> DataFrame:
         """The Parquet table in this folder; empty if nothing has been written yet."""
         return self.spark.read.schema(schema).parquet(*([self.path] if self.exists() else []))
 
-    def stream_parquet(self, schema: StructType | str) -> DataFrame:
+    def stream_parquet(self, schema: StructType | str, **options: bool) -> DataFrame:
         """The Parquet files that are in this folder or will be added to it, as a stream."""
-        return self.spark.readStream.schema(schema).options(**bounded_batches(self.spark)).parquet(self.path)
+        reader = self.spark.readStream.schema(schema).options(**bounded_batches(self.spark), **options)
+        return reader.parquet(self.path)
 
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
@@ -91,13 +111,17 @@ class Folder:
         try:
             yield staged
         finally:
-            self._file_system.delete(staged._hadoop_path, True)
+            staged.remove()
 
     def publish_as(self, target: Folder) -> None:
         """Rename this folder to `target`, so that readers see all of its files or none."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(f"cannot publish {target.path}; is another job writing there?")
 
+    def remove(self) -> None:
+        """Remove a folder that this application made."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def remove_on_exit(self) -> None:
         """Have a scratch folder that this application made removed when the application ends."""
         self._file_system.deleteOnExit(self._hadoop_path)

@@ -1,5 +1,6 @@
 """The three tables that the consumer keeps and the lookups read."""
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ class TableReader(Protocol):
     def read_table(self, name: str, history: bool = False) -> DataFrame:
         """A stored table. Statistics have each group's newest row, or with `history` all its rows."""
 
+    def first_groups(self, name: str, among: Callable[[DataFrame], DataFrame], count: int) -> DataFrame:
+        """The newest rows of at least the first `count` groups, by key, that the filter `among` keeps."""
+
 
 class Store:
     """`raw_data`, `stats` and `window_stats` as Parquet tables under one folder."""
@@ -37,8 +41,16 @@ class Store:
         """A stored table. Statistics have each group's newest row, or with `history` all its rows."""
         if name == RAW_DATA:
             return self.raw_data.read_parquet(schemas.POSITION)
-        changelog = {STATS: self.stats, WINDOW_STATS: self.window_stats}[name]
-        return changelog.history() if history else changelog.latest()
+        return self.statistics[name].history() if history else self.statistics[name].latest()
+
+    def first_groups(self, name: str, among: Callable[[DataFrame], DataFrame], count: int) -> DataFrame:
+        """The newest rows of the first `count` groups, by key, that the filter `among` keeps."""
+        return self.statistics[name].latest(among, count)
+
+    @property
+    def statistics(self) -> dict[str, Changelog]:
+        """Both statistics tables, by name."""
+        return {STATS: self.stats, WINDOW_STATS: self.window_stats}
 
     def raw_stream(self) -> DataFrame:
         """The records of `raw_data` as a stream, following the query that appends them."""

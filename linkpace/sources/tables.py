@@ -1,8 +1,10 @@
 """Parquet tables that can be written again after a failure without losing or doubling rows.
 
-Every write goes to a hidden folder and is then renamed into place, and nothing that was published is ever
-changed or removed. Like Spark's streaming checkpoints, this needs a file system with atomic renames and
-one writer per table.
+Every write goes to a hidden folder and is then renamed into place, and no published file is ever changed. Like
+Spark's streaming checkpoints, this needs a file system with atomic renames and one writer per table.
+
+What a write supersedes leaves the table, so any Parquet reader can open its folder. It is removed only if this
+application wrote it. Data of an earlier run is kept under `_superseded`, which readers skip.
 """
 
 import json
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from linkpace.functions.numeric import SLICE, time_slice
+from linkpace.functions.numeric import SLICE, ascending, time_slice
 from linkpace.sources.folders import Folder
 from linkpace.workspace import materialize
 
@@ -21,8 +23,13 @@ BATCH_ID = "batch_id"
 ROWS_DROPPED = "rows_dropped"
 
 _NOTES_FILE = "_notes.json"
+_SUPERSEDED = "_superseded"
+_HISTORY = "_history"
 _SLICE_SECONDS = 900
 
+# A base row's own batch id. In its file it cannot have the name that the folder gives to all rows.
+_WRITTEN_IN = "written_in"
+
 
 def with_batch_id(schema: StructType) -> StructType:
     """The schema of a changelog's rows as they are stored."""
@@ -42,47 +49,77 @@ def discard_retry(batch: DataFrame) -> None:
 
 
 class VersionedTable:
-    """A table that is replaced as a whole. Its content is the highest `version=<n>` folder.
+    """A table that is replaced as a whole. Its content is the highest `version=<n>` folder."""
 
-    `read` ignores the lower versions, so they may be expired unless a `SlicedTable` is built on them.
-    """
+    _prefix = "version="
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
+    def versions(self) -> list[int]:
+        """The numbers of the versions in the table's folder, ascending."""
+        names = self.folder.names()
+        return sorted(int(name.removeprefix(self._prefix)) for name in names if name.startswith(self._prefix))
+
     def version(self) -> int:
         """The number of the current version, from 1; 0 if there is none."""
-        return max(self.folder.numbered("version"), default=0)
+        return max(self.versions(), default=0)
 
     def version_folder(self, number: int) -> Folder:
         """Where a version is kept."""
-        return self.folder / f"version={number}"
+        return self.folder / f"{self._prefix}{number}"
 
     def notes(self, number: int | None = None) -> dict[str, Any]:
         """What was noted with a version, by default the current one; empty if there is none."""
         number = self.version() if number is None else number
         return json.loads(self.version_folder(number).read_text(_NOTES_FILE)) if number else {}
 
-    def read(self) -> DataFrame:
-        """The current content."""
-        number = self.version()
+    def read(self, number: int | None = None) -> DataFrame:
+        """The content of a version, by default the current one."""
+        number = number or self.version()
         if not number:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         schema = StructType.fromJson(self.notes(number)["schema"])
         return self.version_folder(number).read_parquet(schema).select(*schema.names)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
-        """Make `rows` the table's content and return them as stored."""
-        target = self.version_folder(self.version() + 1)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), spare: int = 0, **notes: Any) -> DataFrame:
+        """Make `rows` the table's content and return them as stored. `spare` is as for `retire_earlier`."""
+        number = self.publish(rows, partition_by, **notes)
+        self.retire_earlier(spare)
+        return self.version_folder(number).read_parquet(rows.schema).select(*rows.columns)
+
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> int:
+        """Write `rows` as the next version, leave the earlier ones in place, and return its number."""
+        number = self.version() + 1
+        notes |= {"schema": rows.schema.jsonValue(), "application": self._application()}
         with self.folder.staging() as staged:
             rows.write.mode("append").partitionBy(*partition_by).parquet(staged.path)
-            staged.write_text(_NOTES_FILE, json.dumps({**notes, "schema": rows.schema.jsonValue()}))
-            staged.publish_as(target)
-        return target.read_parquet(rows.schema).select(*rows.columns)
+            staged.write_text(_NOTES_FILE, json.dumps(notes))
+            staged.publish_as(self.version_folder(number))
+        return number
+
+    def retire_earlier(self, spare: int = 0) -> None:
+        """Take the earlier versions out of the table, except `spare` of them for readers that are under way."""
+        for number in self.versions()[: -1 - spare]:
+            self.retire(number)
+
+    def retire(self, number: int, partition: str = "") -> None:
+        """Take a version, or one partition folder of it, out of the table. A folder without notes is not ours."""
+        version = self.version_folder(number)
+        if not (version / _NOTES_FILE).exists():
+            return
+        if self.notes(number).get("application") == self._application():
+            (version / partition).remove()
+        else:
+            (aside := self.folder / _SUPERSEDED).create()
+            (version / partition).publish_as(aside / f"{self._prefix}{number}.{partition}".rstrip("."))
+
+    def _application(self) -> str:
+        return self.folder.spark.sparkContext.applicationId
 
 
 class SlicedTable:
-    """A table into which loads are merged. A merge reads and rewrites only the time slices that its load touches.
+    """A table that is changed by time slice. A change reads and rewrites only the slices that it touches.
 
     Those slices are published together as the next version, whose notes list the loads merged so far and the
     earlier versions that hold the other slices. `time_column` must be part of the key by which rows are merged.
@@ -102,23 +139,43 @@ class SlicedTable:
         reader = self.versions.folder.spark.read.schema(StructType.fromJson(notes["schema"]))
         return reader.parquet(*paths).drop(SLICE)
 
+    def slices_of(self, rows: DataFrame) -> set[int]:
+        """The slices that `rows` belong in."""
+        return {number for (number,) in rows.select(self._slice).distinct().collect()}
+
     def merge(self, load_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store `combine` of `rows` and the stored rows of their slices, and return the whole table as stored.
 
         The rows given to `combine` carry `is_new`. A load whose id has been merged before changes nothing.
         """
         notes, homes = self._current()
-        loads = notes.get("loads", [])
+        loads, touched = notes.get("loads", []), set()
         if load_id not in loads:
             both = rows.withColumn("is_new", F.lit(True))
             if homes:
                 both = materialize(both)
-                touched = {number for (number,) in both.select(self._slice).distinct().collect()}
+                touched = self.slices_of(both)
                 both = both.unionByName(self.read(touched).select(*rows.columns, F.lit(False).alias("is_new")))
-            merged = combine(both).select("*", self._slice)
-            self.versions.replace(merged, [SLICE], loads=[*loads, load_id], earlier=list(homes.items()))
+            self.rewrite(touched, combine(both), loads=[*loads, load_id])
         return self.read()
 
+    def rewrite(self, slices: Collection[int], rows: DataFrame, **notes: Any) -> None:
+        """Put `rows` in the place of `slices`, and add `notes` to those of the table, in one step."""
+        before, homes = self._current()
+        earlier = [(number, version) for number, version in homes.items() if number not in slices]
+        self.versions.publish(rows.select("*", self._slice), [SLICE], **(before | notes | {"earlier": earlier}))
+        self.retire_unused()
+
+    def retire_unused(self) -> None:
+        """Take the slices that later versions have replaced or emptied out of the table."""
+        _, homes = self._current()
+        for version in self.versions.versions()[:-1]:
+            if version not in homes.values():
+                self.versions.retire(version)
+            for number in self.versions.version_folder(version).numbered(SLICE):
+                if homes.get(number) != version:
+                    self.versions.retire(version, f"{SLICE}={number}")
+
     def _current(self) -> tuple[dict[str, Any], dict[int, int]]:
         """The newest notes, and for each slice the version that holds it."""
         version = self.versions.version()
@@ -126,12 +183,18 @@ class SlicedTable:
         return notes, dict(notes.get("earlier", [])) | dict.fromkeys(own, version)
 
 
+class _Base(VersionedTable):
+    """The base of a changelog. To other readers its versions look like batches before the first."""
+
+    _prefix = f"{BATCH_ID}=-"
+
+
 class Changelog:
     """A keyed table to which each micro-batch appends the rows it changed, as `batch_id=<n>`.
 
-    The row with the highest batch id is a key's current one. Compaction and backfills write a base table
-    under `_base`, which stands in for all the batches up to that moment. Each file is sorted by `sort_by`,
-    so that Parquet's statistics let a filter on those columns skip most of it.
+    The row with the highest batch id is a key's current one. Compaction and backfills write a base with a negative
+    id, which stands in for all the batches up to that moment; those move to `_history`. Each file is sorted by
+    `sort_by`, so that Parquet's statistics let a filter on those columns skip most of it.
     """
 
     def __init__(
@@ -141,16 +204,21 @@ class Changelog:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = tuple(keys)
         self.sort_by = tuple(sort_by)
-        self.base = VersionedTable(spark, f"{self.folder.path}/_base")
+        self.base = _Base(spark, path)
 
     def last_batch_id(self) -> int:
         """The id of the newest appended batch, or -1."""
-        through, appended = self._extent()
-        return max(appended, default=-1 if through is None else through)
+        _, through, appended = self._extent()
+        return max(appended, default=through)
 
     def holds(self, batch_id: int) -> bool:
         """Whether this batch has been appended."""
-        return self._batch(batch_id).exists()
+        return any(_batch(place, batch_id).exists() for place in (self.folder, self.folder / _HISTORY))
+
+    def check_streamable(self) -> None:
+        """Raise ValueError if the content was replaced: a stream's running totals would silently overwrite it."""
+        if self.base.notes().get("replaced"):
+            raise ValueError(f"{self.folder.path} was backfilled, so no stream can add to it; choose a new store")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch, which holds each key once, unless it is already there. Suits `foreachBatch`."""
@@ -159,64 +227,96 @@ class Changelog:
             return
         with self.folder.staging() as staged:
             self._sorted(rows).write.mode("append").parquet(staged.path)
-            staged.publish_as(self._batch(batch_id))
+            staged.publish_as(_batch(self.folder, batch_id))
 
     def history(self) -> DataFrame:
         """Every appended row, stale ones too, with its `batch_id`."""
-        return self.folder.read_parquet(with_batch_id(self.schema))
+        schema = with_batch_id(self.schema)
+        recent = self.folder.read_parquet(schema).where(F.col(BATCH_ID) >= 0)
+        return recent.unionByName((self.folder / _HISTORY).read_parquet(schema))
 
     def history_stream(self) -> DataFrame:
-        """The appended rows as a stream."""
+        """The appended rows as a stream. A batch that moves to `_history` is never missed, but may come twice."""
         self.folder.create()
-        return self.folder.stream_parquet(with_batch_id(self.schema))
+        batches = self.folder / f"{{{BATCH_ID}=[0-9]*,{_HISTORY}/*}}"
+        rows = batches.stream_parquet(self.schema, recursiveFileLookup=True, ignoreMissingFiles=True)
+        batch_id = F.regexp_extract("_metadata.file_path", f"{BATCH_ID}=([0-9]+)/[^/]+$", 1)
+        return rows.withColumn(BATCH_ID, batch_id.cast("long"))
 
-    def latest(self, among: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Each key's current row.
+    def latest(
+        self, among: Callable[[DataFrame], DataFrame] = lambda rows: rows, first: int | None = None
+    ) -> DataFrame:
+        """Each key's current row, or only those of the `first` keys.
 
         `among` filters the stored rows before they are shuffled. Whenever it keeps a row, it must keep the
         newer rows of that key too.
         """
-        through, appended = self._extent()
-        rows = among(self._rows(through, appended))
-        parts = len(appended) + (through is not None)
-        return (newest_rows(rows, self.keys) if parts > 1 else rows).select(*self.schema.names)
+        base, _, appended = self._extent()
+        rows, parts = among(self._rows(base, appended)), len(appended) + bool(base)
+
+        def leading(table: DataFrame, rows_per_key: int) -> DataFrame:
+            return table if first is None else table.orderBy(*ascending(*self.keys)).limit(first * rows_per_key)
+
+        # A key has at most one row in each part, so the rows of the first keys can be found without a shuffle.
+        current = newest_rows(leading(rows, parts), self.keys) if parts > 1 else rows
+        return leading(current, 1).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which hold each key once, the current content."""
         through = self.last_batch_id()
         storage = [f"{through}L AS {BATCH_ID}", f"0L AS {ROWS_DROPPED}"]
-        self.base.replace(self._sorted(rows).selectExpr(*self.schema.names, *storage), through=through)
+        self._rebase(rows.selectExpr(*self.schema.names, *storage), through, replaced=True)
+        self._tidy(spare=0)
 
-    def compact(self) -> DataFrame:
-        """Fold all batches into the base table, so that readers scan one row per key, and return it.
+    def compact(self, while_read: bool = False) -> DataFrame:
+        """Fold all batches into the base, so that readers scan one row per key, and return it.
 
-        Each row keeps its `batch_id`, and `rows_dropped` counts the older rows that it has outlived.
+        Each row keeps its `batch_id`, and `rows_dropped` counts the older rows that it has outlived. With
+        `while_read`, what was folded stays in place until the next compaction, so that running reads can finish.
         """
-        through, appended = self._extent()
-        rows = self._rows(through, appended)
-        if not appended:
-            return rows
-        folded = newest_rows(rows, self.keys, rows_dropped=F.expr(f"sum({ROWS_DROPPED} + 1) - 1"))
-        return self.base.replace(self._sorted(folded), through=appended[-1])
+        base, _, appended = self._extent()
+        if appended:
+            outlived = F.expr(f"sum({ROWS_DROPPED} + 1) - 1")
+            folded = newest_rows(self._rows(base, appended), self.keys, rows_dropped=outlived)
+            base = self._rebase(folded, appended[-1], replaced=self.base.notes(base).get("replaced", False))
+        self._tidy(spare=int(while_read))
+        return self._rows(base, [])
+
+    def _rebase(self, rows: DataFrame, through: int, replaced: bool) -> int:
+        stored = self._sorted(rows).withColumnRenamed(BATCH_ID, _WRITTEN_IN)
+        return self.base.publish(stored, through=through, replaced=replaced)
+
+    def _tidy(self, spare: int) -> None:
+        """Retire all but `spare` earlier bases, and move the batches that all remaining ones cover to `_history`."""
+        self.base.retire_earlier(spare)
+        bases = self.base.versions()
+        through = self.base.notes(bases[0])["through"] if len(bases) > spare else -1
+        for number in self.folder.numbered(BATCH_ID):
+            if 0 <= number <= through:
+                (self.folder / _HISTORY).create()
+                _batch(self.folder, number).publish_as(_batch(self.folder / _HISTORY, number))
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
 
-    def _batch(self, batch_id: int) -> Folder:
-        return self.folder / f"{BATCH_ID}={batch_id}"
-
-    def _extent(self) -> tuple[int | None, list[int]]:
-        """The last batch that the base table stands in for, None without one, and the batches after that."""
-        through = self.base.notes().get("through")
-        return through, [number for number in self.folder.numbered(BATCH_ID) if through is None or number > through]
+    def _extent(self) -> tuple[int, int, list[int]]:
+        """The version of the base or 0, the last batch that it stands in for or -1, and the batches after that."""
+        base = self.base.version()
+        through = self.base.notes(base).get("through", -1)
+        return base, through, [number for number in self.folder.numbered(BATCH_ID) if number > through]
 
-    def _rows(self, through: int | None, appended: Sequence[int]) -> DataFrame:
-        """The rows of an `_extent`. The files of batches that were compacted are not even listed."""
+    def _rows(self, base: int, appended: Sequence[int]) -> DataFrame:
+        """The rows of a base and of some batches. No other folder is even listed."""
         reader = self.folder.spark.read.schema(with_batch_id(self.schema))
         if appended:
             reader = reader.option("basePath", self.folder.path)
-        batches = reader.parquet(*[self._batch(number).path for number in appended])
+        batches = reader.parquet(*[_batch(self.folder, number).path for number in appended])
         batches = batches.withColumn(ROWS_DROPPED, F.expr("0L"))
-        if through is None:
+        if not base:
             return batches
-        return self.base.read().unionByName(batches) if appended else self.base.read()
+        folded = self.base.read(base).withColumnRenamed(_WRITTEN_IN, BATCH_ID)
+        return folded.unionByName(batches) if appended else folded
+
+
+def _batch(place: Folder, batch_id: int) -> Folder:
+    return place / f"{BATCH_ID}={batch_id}"

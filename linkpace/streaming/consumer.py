@@ -21,7 +21,7 @@ from linkpace.sources.mongo import MongoStore, with_document_id
 from linkpace.sources.store import RAW_DATA, STATS, WINDOW_STATS, Store
 from linkpace.sources.tables import Changelog
 from linkpace.sources.topics import LATEST, MessageSource
-from linkpace.streaming.control import LiveTable, Schedule, start_appending, start_updating, supervise
+from linkpace.streaming.control import COMPACT_EVERY, LiveTable, Schedule, start_appending, start_updating, supervise
 
 CONSOLE_ROWS = 20
 
@@ -34,16 +34,23 @@ def sink_raw(records: DataFrame, store: Store, schedule: Schedule) -> LiveTable:
     return start_appending(records, store.raw_data, schedule.for_output(RAW_DATA))
 
 
-def sink_step_stats(records: DataFrame, store: Store, schedule: Schedule) -> LiveTable:
+def sink_step_stats(
+    records: DataFrame, store: Store, schedule: Schedule, compact_every: int = COMPACT_EVERY
+) -> LiveTable:
     """Append to `stats` the cumulative measures of each timestep and link that a batch touches."""
-    return start_updating(step_stats(records), store.stats, schedule.for_output(STATS))
+    return start_updating(step_stats(records), store.stats, schedule.for_output(STATS), compact_every=compact_every)
 
 
 def sink_window_stats(
-    records: DataFrame, store: Store, schedule: Schedule, width: int = WINDOW_SECONDS
+    records: DataFrame,
+    store: Store,
+    schedule: Schedule,
+    width: int = WINDOW_SECONDS,
+    compact_every: int = COMPACT_EVERY,
 ) -> LiveTable:
     """Append to `window_stats` the cumulative measures of each window and link that a batch touches."""
-    return start_updating(window_stats(records, width), store.window_stats, schedule.for_output(WINDOW_STATS))
+    windows = window_stats(records, width)
+    return start_updating(windows, store.window_stats, schedule.for_output(WINDOW_STATS), compact_every=compact_every)
 
 
 def sink_console(records: DataFrame, schedule: Schedule, log: Changelog | None = None) -> StreamingQuery:
@@ -97,9 +104,15 @@ class Consumer:
     window_seconds: int = WINDOW_SECONDS
     console: bool = False
     mongo: MongoStore | None = None
+    compact_every: int = COMPACT_EVERY
 
     def run(self, stop: threading.Event | None = None) -> None:
-        """Consume until the schedule ends or `stop` is set. If any output fails, the whole job fails."""
+        """Consume until the schedule ends or `stop` is set. If any output fails, the whole job fails.
+
+        A store whose statistics were backfilled is refused before anything is written.
+        """
+        for table in self.store.statistics.values():
+            table.check_streamable()
         stages = (self._ingesting(), self._aggregating(), self._copying())
         if self.schedule.every_seconds is None:
             # A query that ends takes only the input present at its start, so the stages run in turn.
@@ -118,8 +131,8 @@ class Consumer:
 
     def _aggregating(self) -> Iterator[StreamingQuery]:
         records = self.store.raw_stream()
-        yield sink_step_stats(records, self.store, self.schedule).query
-        yield sink_window_stats(records, self.store, self.schedule, self.window_seconds).query
+        yield sink_step_stats(records, self.store, self.schedule, self.compact_every).query
+        yield sink_window_stats(records, self.store, self.schedule, self.window_seconds, self.compact_every).query
         if self.console:
             yield sink_console(records, self.schedule)
 
@@ -127,5 +140,5 @@ class Consumer:
         if self.mongo is None:
             return
         yield sink_mongo(self.store.raw_stream(), RAW_DATA, self.mongo, self.schedule)
-        for name, table in ((STATS, self.store.stats), (WINDOW_STATS, self.store.window_stats)):
+        for name, table in self.store.statistics.items():
             yield sink_mongo(table.history_stream(), name, self.mongo, self.schedule)

@@ -14,7 +14,7 @@ from linkpace.session import SHUFFLE_PARTITIONS, core_count, on_one_machine, ove
 from linkpace.sources.folders import Folder
 from linkpace.sources.tables import Changelog, VersionedTable, discard_retry
 
-# Batches between compactions of a table that its own query reads in every batch.
+# Batches between compactions of a changelog. No read of its current rows opens more folders than this.
 COMPACT_EVERY = 100
 
 _POLL_SECONDS = 0.1
@@ -119,24 +119,28 @@ def start_updating(
     table: Changelog,
     schedule: Schedule,
     changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    compact_every: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> LiveTable:
-    """Append the rows that each micro-batch changed to a changelog, after passing them through `changes`.
-
-    If `changes` reads the table, `compact_every` so many batches keeps that read from growing with the stream.
-    """
+    """Append the rows that each micro-batch changed to a changelog, after passing them through `changes`."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if table.holds(batch_id):
             discard_retry(batch)
-            return
-        table.append(changes(batch), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            table.compact()
+        else:
+            append_and_compact(table, changes(batch), batch_id, compact_every)
 
+    table.check_streamable()
     return LiveTable(schedule.start(stream, "update", append, output_exists=table.last_batch_id() >= 0), table.latest)
 
 
+def append_and_compact(table: Changelog, rows: DataFrame, batch_id: int, every: int = COMPACT_EVERY) -> None:
+    """Append a micro-batch, and compact `every` so many batches, so that reads do not slow down as a stream ages."""
+    table.check_streamable()
+    table.append(rows, batch_id)
+    if (batch_id + 1) % every == 0:
+        table.compact(while_read=True)
+
+
 def start_folding(
     stream: DataFrame,
     table: VersionedTable,
@@ -147,7 +151,8 @@ def start_folding(
     """Keep a mergeable summary of the whole stream in `table`.
 
     `summarize` reduces a micro-batch to summary rows, and `combine` reduces those and the stored ones to the
-    next version. Each version notes its batch id, so a retried batch is not counted again.
+    next version. Each version notes its batch id, so a retried batch is not counted again. Only the version before
+    it is kept, for readers that are under way.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -155,7 +160,7 @@ def start_folding(
         if notes.get("batch_id") == batch_id:
             discard_retry(batch)
         else:
-            table.replace(combine(summary.unionByName(table.read()) if notes else summary), batch_id=batch_id)
+            table.replace(combine(summary.unionByName(table.read()) if notes else summary), spare=1, batch_id=batch_id)
 
     def read() -> DataFrame:
         return table.read() if table.notes() else summarize(stream.sparkSession.createDataFrame([], stream.schema))

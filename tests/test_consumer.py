@@ -8,13 +8,15 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkpace.maintenance.backfill import rebuild_step_stats
+from linkpace.serving.lookups import query_stats
 from linkpace.sources.dataset import Dataset
 from linkpace.sources.store import RAW_DATA, STATS, WINDOW_STATS, Store
 from linkpace.sources.topics import EARLIEST, LATEST, CaptureTopic, FinishedCapture
 from linkpace.streaming import recovery
 from linkpace.streaming.consumer import Consumer
 from linkpace.streaming.control import Schedule
-from tests.support import assert_rows, messages_of, reading
+from tests.support import assert_rows, log_of, messages_of, plan_of, reading
 
 
 @pytest.fixture
@@ -109,6 +111,32 @@ def test_a_new_checkpoint_over_a_filled_store_is_refused(consumer, tmp_path):
         replace(consumer, schedule=Schedule(str(tmp_path / "other"))).run()
 
 
+@pytest.mark.parametrize("consumed_before", [False, True])
+def test_a_backfilled_store_is_not_consumed_into(spark, consumer, consumed_before):
+    send(consumer, (0, 10))
+    if consumed_before:
+        consumer.run()
+    rebuild_step_stats(log_of(spark, [reading()] * 100), consumer.store)
+    consumer.store.stats.compact()
+    send(consumer, (0, 10))
+    with pytest.raises(ValueError, match="backfilled"):
+        consumer.run()
+    assert consumer.store.read_table(STATS).first().vcount == 100
+    assert consumer.store.read_table(RAW_DATA).count() == consumed_before
+
+
+def test_a_lookup_opens_few_folders_however_many_batches_there_were(consumer, tmp_path):
+    for speed in range(1, 8):
+        send(consumer, (5 * (speed % 2), speed))
+        replace(consumer, compact_every=2).run()
+    lookup = query_stats(consumer.store, limit=1)
+    assert_rows(lookup, [(0.0, "AB", 3, 4.0, 2.0, 6.0, 1)])
+    assert {file.split("/")[-2] for file in lookup.inputFiles()} == {"batch_id=-3", "batch_id=6"}
+    assert "hashpartitioning" not in plan_of(lookup)
+    assert len(list(tmp_path.glob("store/stats/batch_id=*"))) == 5
+    assert sorted(row.batch_id for row in consumer.store.read_table(STATS, history=True).collect()) == list(range(7))
+
+
 def test_both_spellings_of_zero_are_one_timestep(consumer):
     send(consumer, (0.0, 10), (-0.0, 30))
     consumer.run()

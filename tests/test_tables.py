@@ -13,6 +13,7 @@ from linkpace.sources.dataset import Dataset
 from linkpace.sources.folders import Folder
 from linkpace.sources.store import Store
 from linkpace.sources.tables import Changelog, VersionedTable
+from linkpace.streaming.control import Schedule, start_appending
 from tests.support import assert_rows, duckdb_over, frame, log_of, messages_of, plan_of, reading
 
 KEYED = "key string, value int"
@@ -50,6 +51,40 @@ def test_compaction_can_be_repeated_and_followed_by_more_batches(spark, changelo
     assert_rows(changelog.compact(), [("a", 3, 2, 2), *compacted[1:]])
 
 
+def test_after_a_compaction_any_reader_sees_one_row_per_key_and_history_is_kept(changelog, tmp_path):
+    changelog.compact()
+    assert_rows(pq.read_table(tmp_path / "table", columns=["key", "value"]).to_pylist(), changelog.latest())
+    assert_rows(changelog.history(), [("a", 1, 0), (None, 1, 0), ("a", None, 1), ("b", 2, 1)])
+    assert changelog.holds(1) and changelog.last_batch_id() == 1
+
+
+def test_a_read_that_is_under_way_survives_a_scheduled_compaction(spark, changelog):
+    for batch_id in (2, 3, 4):
+        changelog.append(frame(spark, KEYED, [("a", batch_id)]), batch_id)
+        planned = changelog.latest()
+        changelog.compact(while_read=True)
+        assert_rows(planned, [("a", batch_id), ("b", 2), (None, 1)])
+
+
+def test_the_history_stream_misses_no_batch_that_a_compaction_moved(spark, changelog, tmp_path):
+    changelog.compact()
+    changelog.append(frame(spark, KEYED, [("a", 3)]), 2)
+    copy = start_appending(changelog.history_stream(), Folder(spark, tmp_path / "copy"), Schedule(f"{tmp_path}/state"))
+    assert_rows(copy.final(), changelog.history())
+
+
+def test_what_an_earlier_run_wrote_is_set_aside_and_never_removed(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, tmp_path)
+    with monkeypatch.context() as earlier:
+        earlier.setattr(VersionedTable, "_application", lambda _: "an earlier run")
+        table.replace(frame(spark, KEYED, [("a", 1)]))
+    for value in (2, 3):
+        table.replace(frame(spark, KEYED, [("a", value)]))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_superseded", "version=3"]
+    assert_rows(spark.read.parquet(str(tmp_path)), [("a", 3, 3)])
+    assert_rows(spark.read.parquet(str(tmp_path / "_superseded/version=1")), [("a", 1)])
+
+
 def test_an_interrupted_compaction_loses_no_key(changelog, monkeypatch):
     def fail(*_):
         raise OSError("made-up failure between writing and publishing")
@@ -82,6 +117,7 @@ def test_a_backfill_replaces_streamed_rows_and_its_own(spark, tmp_path):
     store.stats.append(backfill.rebuild_step_stats(log_of(spark, [reading(link="old")]), store), 0)
     for _ in range(2):
         assert_rows(backfill.rebuild_step_stats(log, store), [(0.0, "AB", 2, 15.0, 10.0, 20.0)])
+        assert_rows(spark.read.parquet(str(tmp_path / "stats")).select("link", "vcount"), [("AB", 2)])
 
 
 def test_a_run_is_merged_once_and_null_speeds_carry_no_weight(spark, tmp_path):
@@ -110,14 +146,15 @@ def test_an_upsert_rewrites_only_the_time_slices_that_it_touches(spark, tmp_path
     for number, times in enumerate([(0, 1000, 2000), (1000,), (), (2000, 3000)]):
         load = messages_of(spark, [reading(t=t, v=number) for t in times], first_offset=10 * number)
         result = merging.upsert_messages(load, f"load {number}", tmp_path)
-    assert [len(list(tmp_path.glob(f"version={n}/slice=*"))) for n in range(1, 5)] == [3, 1, 0, 2]
+    assert [len(list(tmp_path.glob(f"version={n}/slice=*"))) for n in range(1, 5)] == [1, 1, 0, 2]
+    assert spark.read.parquet(str(tmp_path)).count() == 4
     assert_rows(result.select("t", "v", "versions"), [(0, 0, 1), (1000, 1, 2), (2000, 3, 2), (3000, 3, 1)])
 
 
 def test_the_archive_has_sorted_slices_that_a_snapshot_prunes(spark, awkward_dir, tmp_path):
     log, archive = Dataset(spark, awkward_dir).log(), LogArchive(spark, tmp_path)
     archive.write(log)
-    assert archive.write(log).count() == log.count()
+    assert archive.write(log).count() == log.count() == spark.read.parquet(str(tmp_path)).count()
     files = list(tmp_path.glob("version=2/slice_start=[-0-9]*/*.parquet"))
     assert files
     for file in files:
