@@ -50,13 +50,13 @@ def in_equal_ranges(rows: DataFrame, column: str, ranks: DataFrame) -> DataFrame
     """Join `rows` to the stored `value_ranks` of `column` and deal them into consecutive ranges of equal size.
 
     Unlike `repartitionByRange` this needs no pass to sample the rows, and a value with more copies than fit
-    one range runs on into the next ones.
+    one range runs on into the next ones. `ranks` may be a consecutive part of the values; other rows are left out.
     """
-    total = ranks.agg(F.sum("copies")).first()[0] or 1
+    total, first = (value or 1 for value in ranks.agg(F.sum("copies"), F.min("rank")).first())
     per_range = max(_MIN_ROWS_PER_RANGE, math.ceil(total / shuffle_tasks(rows.sparkSession)))
     # The input partition tells identical rows apart in a way that a retried task repeats.
     drawn = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns))
-    place = F.expr(f"int((rank - 1 + pmod(_lot, copies)) div {per_range})")
+    place = F.expr(f"int((rank - {first} + pmod(_lot, copies)) div {per_range})")
     placed = lookup_join(drawn, ranks, [column], sized_like=rows).withColumn("_range", place)
     return placed.repartitionById(math.ceil(total / per_range), "_range").drop("_lot", "_range")
 

@@ -8,9 +8,10 @@ from linkpace.plans.common import Output
 from linkpace.schemas import POSITION_FIELDS
 from linkpace.serving.lookups import query_summary
 from linkpace.sources.dataset import Dataset
+from linkpace.sources.folders import Folder
 from linkpace.sources.topics import EARLIEST
 from linkpace.streaming.consumer import Consumer
-from linkpace.streaming.replay import publish_positions, replay_log
+from linkpace.streaming.replay import ReplayProgress, publish_positions, replay_log
 
 # Without a pause nobody watches single steps, so they go out twenty minutes of run time at once.
 _STEPS_PER_RELEASE = 240
@@ -37,6 +38,22 @@ SELECT t, row_number() OVER (ORDER BY t) AS step_no, count(*) FILTER ({sql.MOVIN
 FROM trajectory_log WHERE NOT isnan(t) GROUP BY t"""
 
 
+def resume_replay_after_stop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_at_t: float = 1800.0
+) -> DataFrame:
+    """Stop a replay before `stop_at_t` and finish it in a second session, without sending any timestep twice.
+
+    The second session knows only the log, the topic and the saved progress. Returns every saved progress line with
+    its timestep, session and `moving_count`, beside the `topic_messages` that the topic holds for it in the end.
+    """
+    output, log = Output(spark, output_dir), Dataset(spark, data_dir).log()
+    topic, saved = output.json_topic(), Folder(spark, output.path("progress"))
+    replay_log(log, topic, 0, _STEPS_PER_RELEASE, progress=ReplayProgress(saved), stop_at_t=stop_at_t)
+    resumed = ReplayProgress(saved)
+    on_topic = replay_log(log, topic, 0, _STEPS_PER_RELEASE, progress=resumed).report()
+    return resumed.lines().join(on_topic.selectExpr("t", "moving_count AS topic_messages"), "t")
+
+
 def publish_log_in_bulk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refill a topic with all moving rows of the log in one write.
 

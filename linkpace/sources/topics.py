@@ -1,5 +1,6 @@
 """Topics that carry position messages: Kafka, or a folder that stands in for it."""
 
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
@@ -108,7 +109,7 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         with self.folder.staging() as staged:
             messages.write.format(self.file_format).mode("append").save(staged.path)
-            staged.publish_as(self._segment(self._next_segment()))
+            self._append(staged, self._next_segment())
 
     @contextmanager
     def staged(self, messages: DataFrame) -> Iterator[list[Release]]:
@@ -117,7 +118,7 @@ class FolderTopic:
             segments = count(self._next_segment())
 
             def send(number: int) -> None:
-                (staged / f"{RELEASE}={number}").publish_as(self._segment(next(segments)))
+                self._append(staged / f"{RELEASE}={number}", next(segments))
 
             yield [Release(number, partial(send, number)) for number in staged.numbered(RELEASE)]
 
@@ -139,6 +140,13 @@ class FolderTopic:
             f"{_SEGMENT} AS msg_offset", "0L AS msg_partition", "current_timestamp() AS arrived_at", "value"
         )
 
+    def _append(self, staged: Folder, number: int) -> None:
+        """Publish a segment. A stream takes a backlog in the order of file times, so those must rise strictly."""
+        newest = [file.modified_at() for file in self._segment(number - 1).part_files()[-1:]]
+        for moment, file in enumerate(staged.part_files(), max([time.time_ns() // 10**6, *newest]) + 1):
+            file.set_modified_at(moment)
+        staged.publish_as(self._segment(number))
+
     def _first_segment(self, checkpoint: Folder, start: str) -> int:
         """Where a consumer begins. It is saved with the consumer's progress, so a restart skips no more."""
         saved = checkpoint / "topic_start"

@@ -2,22 +2,26 @@
 
 import logging
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkpace.functions.codec import decode_positions, encode_positions
 from linkpace.operators.positions import moving_counts, moving_only, replayed_rows
 from linkpace.operators.ranking import in_equal_ranges, with_positions
+from linkpace.sources.folders import Folder
 from linkpace.sources.topics import RELEASE, Release, Topic
 from linkpace.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+_THROUGH = "through_step"
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -33,47 +37,89 @@ class Replay:
         return self.steps.join(found, "t", "left").selectExpr("t", "step_no", "coalesce(count, 0) AS moving_count")
 
 
+class ReplayProgress:
+    """One session's view of the progress lines that a replay has saved, one folder for each release."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self.steps_sent = max(folder.numbered(_THROUGH), default=0)
+        last = folder / f"{_THROUGH}={self.steps_sent}"
+        self.session_no = int(last.read_text("_session")) + 1 if self.steps_sent else 1
+
+    def save(self, steps: Sequence[Row]) -> None:
+        """Note that `steps` have been sent."""
+        rows = ((step.t, step.step_no, self.session_no, _progress_line(step), step.copies) for step in steps)
+        with self.folder.staging() as staged:
+            staged.write_text("lines.csv", "".join(",".join(map(str, row)) + "\n" for row in rows))
+            staged.write_text("_session", str(self.session_no))
+            staged.publish_as(self.folder / f"{_THROUGH}={steps[-1].step_no}")
+
+    def lines(self) -> DataFrame:
+        """The saved lines of all sessions."""
+        schema = "t double, line_no bigint, session_no int, line string, moving_count bigint"
+        paths = [self.folder.path] if self.folder.exists() else []
+        return self.folder.spark.read.csv(paths, schema, positiveInf="inf", negativeInf="-inf").drop(_THROUGH)
+
+
 def replay_log(
     log: DataFrame,
     topic: Topic,
     pause_seconds: float = 1.0,
     steps_per_release: int = 1,
     stop: threading.Event | None = None,
+    progress: ReplayProgress | None = None,
+    stop_at_t: float | None = None,
 ) -> Replay:
-    """Send the moving platoons of `log` to `topic`, one timestep after another.
+    """Send the moving platoons of `log` to `topic`, one timestep after another, and log a line for each.
 
     The log is encoded and split by release in one distributed pass; pacing then only hands finished releases
     to the topic. Every timestep takes `pause_seconds`, also one at which nothing moves. Setting `stop`, or
-    Ctrl-C, ends the replay between two releases.
+    Ctrl-C, ends the replay between two releases, and `stop_at_t` ends it before that run time.
+
+    With `progress`, the replay begins after the last timestep noted there. Progress is saved after each release, so
+    only a crash between the two can make a later session send that release again.
     """
     if pause_seconds < 0 or steps_per_release < 1:
         raise ValueError("pause_seconds must be 0 or more and steps_per_release 1 or more")
     topic.check_writable()
     counts = moving_counts(log).withColumnRenamed("moving_count", "copies")
     steps = materialize(with_positions(counts, ["t"], step_no="1", rank="copies"))
-    ordered = (
-        in_equal_ranges(replayed_rows(log), "t", steps)
-        .withColumn(RELEASE, F.expr(f"(step_no - 1) div {steps_per_release}"))
-        .sortWithinPartitions(RELEASE, "t")
-    )
-    messages = encode_positions(ordered, keep=(RELEASE,))
-    with topic.staged(messages) as releases:
+    sent = progress.steps_sent if progress else 0
+    due = steps.where(F.col("step_no") > sent).where(F.lit(True) if stop_at_t is None else F.col("t") < stop_at_t)
+    due = due.withColumn(RELEASE, F.expr(f"(step_no - {sent + 1}) div {steps_per_release}"))
+    ordered = in_equal_ranges(replayed_rows(log), "t", due).sortWithinPartitions(RELEASE, "t")
+    with topic.staged(encode_positions(ordered, keep=(RELEASE,))) as releases:
+        schedule = due.orderBy("step_no").toLocalIterator()
         stopped = (stop or threading.Event()).wait
-        completed = _send_paced(releases, pause_seconds * steps_per_release, stopped)
+        completed = _send_paced(schedule, releases, pause_seconds * steps_per_release, stopped, progress)
     return Replay(topic, steps, completed)
 
 
-def _send_paced(releases: Sequence[Release], seconds: float, stopped_within: Callable[[float], bool]) -> bool:
-    """Send release n after n pauses. Returns whether all were sent."""
-    reached = 0
+def _progress_line(step: Row) -> str:
+    return f"Simulation time {step.t}: {step.copies} moving vehicles"
+
+
+def _send_paced(
+    schedule: Iterable[Row],
+    releases: Sequence[Release],
+    seconds: float,
+    stopped_within: Callable[[float], bool],
+    progress: ReplayProgress | None,
+) -> bool:
+    """Send the releases of the timesteps in `schedule`, with a pause between them. Returns whether all were sent."""
+    senders = dict(releases)
     try:
-        for release in releases:
-            if stopped_within(seconds * (release.number - reached)):
-                logger.info("replay stopped before release %d", release.number)
+        for number, group in groupby(schedule, lambda step: step[RELEASE]):
+            steps = list(group)
+            if stopped_within(seconds if number else 0):
+                logger.info("replay stopped before time %s", steps[0].t)
                 return False
-            release.send()
-            reached = release.number
-            logger.info("sent release %d of %d", reached, releases[-1].number)
+            if number in senders:
+                senders[number]()
+            if progress:
+                progress.save(steps)
+            for step in steps:
+                logger.info(_progress_line(step))
     except KeyboardInterrupt:
         logger.info("replay interrupted")
         return False

@@ -1,43 +1,44 @@
 """Live speed windows other than the consumer's: final-only with bounded state, and sliding."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpace.functions.measures import speed_measures
+from linkpace.functions.measures import combined_totals, measures_from_totals, speed_totals
 from linkpace.functions.numeric import finite, time_bucket
-from linkpace.schemas import WINDOW_KEY, WINDOW_SECONDS
-from linkpace.sources.folders import Folder
-from linkpace.sources.tables import Changelog
-from linkpace.streaming.control import LiveTable, Schedule, start_appending, start_updating
-
-# Run time within this many seconds of zero (about 3,000 years) is mapped onto the watermark's clock.
-_CLOCK_RANGE = 10**11
-
-
-def closed_windows(records: DataFrame, width: int = WINDOW_SECONDS, max_lateness: int = 60) -> DataFrame:
-    """Window statistics that become final once the stream is `max_lateness` seconds past the window's end.
-
-    A watermark needs a timestamp and starts at the epoch, where it would already drop negative run times.
-    Run time is therefore shifted far ahead, by a whole number of windows.
-    """
-    origin = (_CLOCK_RANGE // width + 1) * width
-    clock = F.expr(f"timestamp_seconds({origin} + floor(greatest(least(t, {_CLOCK_RANGE}), -{_CLOCK_RANGE})))")
-    return (
-        records.where(finite("t", "v"))
-        .withColumn("clock", clock)
-        .withWatermark("clock", f"{max_lateness} seconds")
-        .groupBy(F.window("clock", f"{width} seconds"), time_bucket(width), "link")
-        .agg(*speed_measures())
-        .drop("window")
-    )
+from linkpace.schemas import WINDOW_KEY, WINDOW_SECONDS, WINDOW_STATS
+from linkpace.sources.tables import Changelog, VersionedTable
+from linkpace.streaming.control import LiveTable, Schedule, start_updating
+from linkpace.workspace import checkpoint
 
 
 def keep_closed_windows(
     records: DataFrame, path: str, schedule: Schedule, width: int = WINDOW_SECONDS, max_lateness: int = 60
 ) -> LiveTable:
-    """Append each window once, when it is final, and release its state."""
-    table = Folder(records.sparkSession, path)
-    return start_appending(closed_windows(records, width, max_lateness), table, schedule)
+    """Append each window once, when the stream is `max_lateness` seconds past its end, and release its state.
+
+    A record counts unless its window has already been appended. Spark's watermark needs a timestamp, which cannot
+    hold every run time, so the totals of the open windows are a small table of their own, under `_open`. A time
+    too large for a bigint has no window, but closes the earlier ones like any other.
+    """
+    closed = Changelog(records.sparkSession, path, WINDOW_STATS, WINDOW_KEY)
+    state = VersionedTable(records.sparkSession, f"{path}/_open")
+    closing_t = F.col("window_start") + width + max_lateness
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        notes = state.notes()
+        reached = notes.get("reached_t", -math.inf)
+        if notes.get("batch_id") != batch_id:
+            fresh = checkpoint(batch.groupBy(time_bucket(width), "link").agg(*speed_totals(), F.max("t").alias("t")))
+            both = fresh.drop("t").unionByName(state.read()) if notes else fresh
+            totals = both.where(closing_t > reached).groupBy(*WINDOW_KEY).agg(*combined_totals())
+            reached = fresh.agg(F.greatest(F.max("t"), F.lit(reached))).first()[0]
+            state.replace(totals, batch_id=batch_id, reached_t=reached)
+        closed.append(state.read().where(closing_t <= reached).select(*WINDOW_KEY, *measures_from_totals()), batch_id)
+
+    query = schedule.start(records.where(finite("t", "v")), "append", advance, output_exists=bool(state.notes()))
+    return LiveTable(query, lambda: closed.history().select(*closed.schema.names))
 
 
 def sliding_speeds(records: DataFrame, width: int = 120, slide: int = WINDOW_SECONDS) -> DataFrame:

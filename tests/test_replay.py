@@ -5,10 +5,15 @@ import threading
 
 import pytest
 
+from linkpace.functions.codec import decode_positions
+from linkpace.operators import ranking
 from linkpace.plans import producing
-from linkpace.sources.topics import FolderTopic, KafkaTopic, TopicUnavailableError, open_topic
-from linkpace.streaming.replay import replay_log
-from tests.support import NAN, assert_rows, duckdb_over, log_of, reading
+from linkpace.sources.folders import Folder
+from linkpace.sources.topics import EARLIEST, FolderTopic, KafkaTopic, TopicUnavailableError, open_topic
+from linkpace.streaming.control import Schedule
+from linkpace.streaming.replay import ReplayProgress, replay_log
+from linkpace.streaming.windows import keep_closed_windows
+from tests.support import INF, NAN, assert_rows, duckdb_over, log_of, reading
 
 
 class Pauses(threading.Event):
@@ -40,7 +45,7 @@ def test_timesteps_go_out_in_order_and_an_empty_one_still_takes_its_pause(spark,
     pauses = Pauses()
     assert replay_log(log, FolderTopic(spark, tmp_path), pause_seconds=2, stop=pauses).completed
     assert times_by_segment(tmp_path) == [[0, 0], [5], [15], [20]]
-    assert pauses.seconds == [0, 2, 4, 2]
+    assert pauses.seconds == [0, 2, 2, 2, 2]
 
 
 def test_steps_released_together_are_sorted_and_report_the_same(spark, log, tmp_path):
@@ -54,6 +59,35 @@ def test_a_stopped_replay_leaves_whole_timesteps_and_nothing_staged(spark, log,
     assert times_by_segment(tmp_path) == [[0, 0], [5]]
 
 
+def test_a_resumed_replay_sends_nothing_twice_and_reports_every_timestep(spark, log, tmp_path, caplog):
+    log, topic = log.union(log_of(spark, [reading(t=INF)])), FolderTopic(spark, tmp_path / "topic")
+    with caplog.at_level("INFO", "linkpace"):
+        for stop_at_t in (15, None, None):
+            progress = ReplayProgress(Folder(spark, tmp_path / "progress"))
+            replay_log(log, topic, 0, steps_per_release=2, progress=progress, stop_at_t=stop_at_t)
+    assert times_by_segment(tmp_path / "topic") == [[0, 0, 5], [15, 20], [INF]]
+    steps = [(0.0, 1, 2), (5.0, 1, 1), (10.0, 1, 0), (15.0, 2, 1), (20.0, 2, 1), (INF, 2, 1)]
+    lines = [f"Simulation time {t}: {count} moving vehicles" for t, _, count in steps]
+    assert [record.message for record in caplog.records if record.name.startswith("linkpace")] == lines
+    assert_rows(progress.lines(), [(t, n + 1, session, lines[n], count) for n, (t, session, count) in enumerate(steps)])
+
+
+def test_the_stop_and_resume_job_ends_like_an_unbroken_replay(spark, awkward_dir):
+    unbroken = duckdb_over(awkward_dir).sql(producing.REPLAY_LOG_TO_TOPIC_SQL).fetchall()
+    expected = [(t, step_no, 1 if t < 1800 else 2, count, count) for t, step_no, count in unbroken]
+    assert_rows(producing.resume_replay_after_stop(spark, awkward_dir).drop("line"), expected)
+
+
+def test_a_backlog_read_in_small_batches_loses_no_record(spark, tmp_path, as_if_huge, monkeypatch):
+    monkeypatch.setattr(ranking, "_MIN_ROWS_PER_RANGE", 1)
+    topic, schedule = FolderTopic(spark, tmp_path / "topic", {"maxBytesPerTrigger": "4000"}), Schedule(f"{tmp_path}/c")
+    replay_log(log_of(spark, [reading(t=t) for t in range(0, 1200, 5)]), topic, 0, steps_per_release=13)
+    records = decode_positions(topic.read_stream(schedule.checkpoint, EARLIEST))
+    live = keep_closed_windows(records, str(tmp_path / "closed"), schedule)
+    assert_rows(live.final().select("window_start", "vcount"), [(start, 6) for start in range(0, 1110, 30)])
+    assert live.query.lastProgress["batchId"] >= 4
+
+
 def test_an_unwritable_topic_is_reported_and_gets_nothing(spark, log, tmp_path):
     (tmp_path / "file").write_text("")
     with pytest.raises(TopicUnavailableError, match="file/topic"):
