@@ -53,7 +53,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def spread(seeds: DataFrame, edges: DataFrame, hops: int) -> DataFrame:
     """Give each node the least of the `seeds` within `hops` hops."""
     labels = seeds.withColumn("fresh", F.lit(True))
-    return _advance(labels, _layered(edges), hops, "label", "true").drop("fresh")
+    return advance(labels, layered(edges), "label", "true", hops).drop("fresh")
 
 
 def propagate(seeds: DataFrame, edges: DataFrame, extend: str = "label", admit: str = "true") -> DataFrame:
@@ -62,18 +62,19 @@ def propagate(seeds: DataFrame, edges: DataFrame, extend: str = "label", admit:
     In a hop, a label offers `extend` to the head of every edge out of its node for which `admit` holds, and
     each node keeps the least label that it has or is offered.
     """
-    stored, labels = _layered(edges), seeds.withColumn("fresh", F.lit(True))
+    stored, labels = layered(edges), seeds.withColumn("fresh", F.lit(True))
     while True:
-        labels = checkpoint(_advance(labels, stored, _HOPS_PER_CHECKPOINT, extend, admit))
+        labels = checkpoint(advance(labels, stored, extend, admit))
         if labels.where("fresh").isEmpty():
             return labels.drop("fresh")
 
 
-def _layered(edges: DataFrame) -> Edges:
+def layered(edges: DataFrame) -> Edges:
+    """Store `edges` for `advance`."""
     return Edges(edges.withColumnRenamed("layer", "edge_layer"))
 
 
-def _advance(labels: DataFrame, edges: Edges, hops: int, extend: str, admit: str) -> DataFrame:
+def advance(labels: DataFrame, edges: Edges, extend: str, admit: str, hops: int = _HOPS_PER_CHECKPOINT) -> DataFrame:
     """Plan `hops` hops from the labels marked `fresh`; those that the last hop improves come out `fresh`.
 
     Offers are pre-aggregated, so a node with very many edges into it receives one offer per task.

@@ -14,6 +14,9 @@ from linkpace.workspace import materialize
 _OBSERVED = 0
 _FREE_FLOW = 1
 
+# Distances that differ by less than this differ only by rounding.
+_SAME_METRES = 1e-6
+
 
 def travel_times_from(log: DataFrame, links: DataFrame, nodes: DataFrame, origin: str) -> DataFrame:
     """The fastest time from `origin` to every node, at observed speeds and at free flow; null if unreachable.
@@ -65,14 +68,38 @@ def detours(log: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def assign_demand(demand: DataFrame, links: DataFrame, log: DataFrame) -> DataFrame:
-    """Each road's load if all demand took its shortest path (all-or-nothing), beside the observed load."""
-    wanted = materialize(
+def _planned_vehicles(demand: DataFrame) -> DataFrame:
+    """The `vehicles` that the demand sends from each `source` to each other `target`."""
+    return materialize(
         usable_slots(demand)
         .where("orig != dest")
         .groupBy(F.expr("orig AS source"), F.expr("dest AS target"))
         .agg(F.expr("sum(demand * (t_end - t_start)) AS vehicles"))
     )
+
+
+def closure_detours(demand: DataFrame, links: DataFrame, closed: str) -> DataFrame:
+    """Each pair's shortest distance with the road `closed` open and shut. Only pairs that use it are routed twice."""
+    wanted, roads, pair = _planned_vehicles(demand), links.where(finite_positive("length")), ["source", "target"]
+    uses_it = F.array_contains("links", closed).alias("uses_it")
+    before = shortest_paths(wanted.select(*pair), roads).select(*pair, F.col("metres").alias("open_metres"), uses_it)
+    after = shortest_distances(before.where("uses_it").select(*pair), roads.where(F.col("link") != closed))
+    outcome = """CASE WHEN open_metres IS NULL THEN 'no_path' WHEN closed_metres IS NULL THEN 'cut_off'
+                      WHEN extra_vehicle_metres > 0 THEN 'detour' ELSE 'unaffected' END"""
+    extra = f"if(closed_metres - open_metres < {_SAME_METRES}, 0, vehicles * (closed_metres - open_metres))"
+    return (
+        wanted.join(before, pair)
+        .join(after, pair, "left")
+        .withColumn("closed_metres", F.expr("if(uses_it, metres, open_metres)"))
+        .selectExpr("source AS orig", "target AS dest", "vehicles", "open_metres", "closed_metres")
+        .withColumn("extra_vehicle_metres", F.expr(extra))
+        .withColumn("outcome", F.expr(outcome))
+    )
+
+
+def assign_demand(demand: DataFrame, links: DataFrame, log: DataFrame) -> DataFrame:
+    """Each road's load if all demand took its shortest path (all-or-nothing), beside the observed load."""
+    wanted = _planned_vehicles(demand)
     paths = shortest_paths(wanted.select("source", "target"), links.where(finite_positive("length")))
     assigned = (
         wanted.join(paths, ["source", "target"])

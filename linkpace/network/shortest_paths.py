@@ -1,28 +1,35 @@
 """Exact shortest paths between many pairs of nodes.
 
-A full search from every source would cost sources times nodes, because a few hub nodes put the whole network
-within reach. So the hubs are searched first, once each and in both directions. That settles the best path
-through a hub for every pair. What remains is a search from each source that avoids the hubs, and it stops
-wherever going through a hub would be shorter or every target already has a shorter path.
+A full search from every source would cost sources times nodes. Two things keep each search near its source.
 
-Roads must have positive lengths. `hub_count` changes only the amount of work: each hub costs two searches of
-the whole network and makes the other searches smaller.
+A few hub nodes can put the whole network within a few hops, so the busiest nodes are searched first, once each and
+in both directions. That settles the best path through a hub for every pair, and by the triangle inequality it
+bounds all other distances from below. The searches from the sources then avoid the hubs.
+
+After every few hops, each source's search is narrowed to what could still improve the path to one of its targets.
+A target that nothing can improve any more is settled, and a source without open targets is retired with all its
+labels. So the work follows the lengths of the trips, whether or not the network has real hubs.
+
+Roads must have positive lengths. `hub_count` changes only the amount of work.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpace.network.propagation import BACKWARD, FORWARD, both_directions, propagate
+from linkpace.network.propagation import BACKWARD, FORWARD, advance, both_directions, layered, propagate
 from linkpace.operators.skew import lookup_join
-from linkpace.workspace import materialize
+from linkpace.workspace import checkpoint, materialize
 
 HUB_COUNT = 2
 
 # Keeps a path that ties with a bound from being cut off by the order in which lengths were added.
-_TOLERANCE = 1 + 1e-9
+_TOLERANCE = f"{1 + 1e-9}D"
+
+_ENDLESS = "double('inf')"
 
 
 class _PathForm(NamedTuple):
@@ -32,13 +39,14 @@ class _PathForm(NamedTuple):
     of_road: str
     joined: str
     metres: str
+    bare: str
 
-    def lengths(self, columns: Sequence[str]) -> list[str]:
-        """The paths in `columns` reduced to their lengths, under the same names."""
-        return [f"{self.metres.format(column)} AS {column}" for column in columns]
+    def lengths(self, columns: Sequence[str], prefix: str) -> list[str]:
+        """The paths in `columns` reduced to their lengths, with `prefix` before their names."""
+        return [f"{self.metres.format(column)} AS {prefix}_{column}" for column in columns]
 
 
-_LENGTH_ONLY = _PathForm(empty="0D", of_road="length", joined="{0} + {1}", metres="{}")
+_LENGTH_ONLY = _PathForm(empty="0D", of_road="length", joined="{0} + {1}", metres="{}", bare="{}")
 
 _LENGTH_AND_LINKS = _PathForm(
     empty="struct(0D AS metres, cast(array() AS array<string>) AS links)",
@@ -46,6 +54,7 @@ _LENGTH_AND_LINKS = _PathForm(
     joined="""if({0} IS NULL OR {1} IS NULL, NULL,
                  struct({0}.metres + {1}.metres AS metres, concat({0}.links, {1}.links) AS links))""",
     metres="{}.metres",
+    bare="struct({}.metres AS metres, cast(array() AS array<string>) AS links)",
 )
 
 
@@ -66,29 +75,74 @@ def _search(pairs: DataFrame, roads: DataFrame, form: _PathForm, hub_count: int)
     from_hubs = [f"from_hub_{index}" for index in range(hub_count)]
     reach = materialize(_hub_paths(edges, hubs, to_hubs, from_hubs, form))
 
-    for end, columns in (("source", to_hubs), ("target", from_hubs)):
-        pairs = lookup_join(pairs, reach.selectExpr(f"node AS {end}", *columns), [end], "left")
-    through_hubs = ", ".join(map(form.joined.format, to_hubs, from_hubs))
-    pairs = pairs.selectExpr("source", "target", *form.lengths(to_hubs), f"least({through_hubs}, NULL) AS via_hub")
-
-    seeds = (
-        pairs.groupBy("source", *to_hubs)
-        .agg(F.expr(f"max(coalesce({form.metres.format('via_hub')}, double('inf'))) AS radius"))
-        .selectExpr("*", f"{FORWARD} AS layer", "source AS node", f"{form.empty} AS label")
+    for end, paths in (("source", to_hubs), ("target", from_hubs)):
+        known = reach.selectExpr(f"node AS {end}", *paths, *form.lengths(to_hubs + from_hubs, end))
+        pairs = lookup_join(pairs, known, [end], "left")
+    entered = edges.selectExpr("head AS target", "true AS entered").distinct()
+    # No path exists if a hub reaches the source but not the target, or the target reaches a hub but not the source.
+    impossible = [f"(source_{hub} IS NOT NULL AND target_{hub} IS NULL)" for hub in from_hubs]
+    impossible += [f"(target_{hub} IS NOT NULL AND source_{hub} IS NULL)" for hub in to_hubs]
+    pairs = lookup_join(pairs, materialize(entered), ["target"], "left").withColumns(
+        {
+            "path": F.expr(f"least({', '.join(map(form.joined.format, to_hubs, from_hubs))}, NULL)"),
+            "settled": F.expr(" OR ".join([*impossible, "(entered IS NULL AND source != target)"])),
+        }
     )
     side_roads = lookup_join(
         edges.where(~F.col("tail").isin(hubs) & ~F.col("head").isin(hubs)).withColumn("layer", F.lit(FORWARD)),
-        reach.selectExpr("node AS head", *form.lengths(from_hubs)),
+        reach.selectExpr("node AS head", *form.lengths(to_hubs + from_hubs, "head")),
         ["head"],
         "left",
     )
-    bounds = ", ".join(f"{to_hub} + {from_hub}" for to_hub, from_hub in zip(to_hubs, from_hubs, strict=True))
-    reached = f"{form.metres.format('label')} + {form.metres.format('step')}"
-    worthwhile = f"{reached} <= {_TOLERANCE}D * least(radius, {bounds})"
-    direct = propagate(seeds, side_roads, form.joined.format("label", "step"), worthwhile)
+    return _avoiding_hubs(materialize(pairs.drop(*to_hubs, *from_hubs)), side_roads, to_hubs, from_hubs, form)
+
 
-    both = pairs.join(direct.selectExpr("source", "node AS target", "label"), ["source", "target"], "left")
-    return both.selectExpr("source", "target", "least(via_hub, label) AS path")
+def _avoiding_hubs(
+    pairs: DataFrame, side_roads: DataFrame, to_hubs: list[str], from_hubs: list[str], form: _PathForm
+) -> DataFrame:
+    """Improve the `path` of each of `pairs` that is not yet `settled` by a search over `side_roads`."""
+    limits, worthwhile = _pruning(to_hubs, from_hubs, form)
+    edges, travelled, answers = layered(side_roads), form.metres.format("label"), []
+    labels = pairs.selectExpr("source", "source AS node", f"{form.empty} AS label", "true AS fresh").distinct()
+    while True:
+        answers.append(pairs.where("settled").select("source", "target", "path"))
+        pairs = pairs.where("NOT settled")
+        if pairs.isEmpty():
+            return reduce(DataFrame.union, answers)
+        searches = pairs.groupBy("source").agg(*map(F.expr, limits)).withColumn("layer", F.lit(FORWARD))
+        labels = labels.join(searches, "source").where(f"{travelled} <= radius")
+        advanced = advance(labels, edges, form.joined.format("label", "step"), worthwhile)
+        labels = checkpoint(advanced.select("source", "node", "label", "fresh"))
+        # Every path still to be found continues a fresh label, and so is longer than the shortest of those.
+        frontiers = materialize(labels.where("fresh").groupBy("source").agg(F.expr(f"min({travelled}) AS frontier")))
+        found = pairs.join(labels.selectExpr("source", "node AS target", "label"), ["source", "target"], "left")
+        pairs = materialize(
+            found.join(frontiers, "source", "left")
+            .withColumn("path", F.least("path", "label"))
+            .withColumn("settled", F.expr(f"frontier IS NULL OR ({form.metres.format('path')} < frontier) IS TRUE"))
+            .drop("label", "frontier")
+        )
+        # Behind the frontier a label only turns longer paths away, for which its length is enough.
+        slim = F.expr(f"if({travelled} < frontier, {form.bare.format('label')}, label)")
+        labels = labels.join(frontiers, "source").withColumn("label", slim).drop("frontier")
+
+
+def _pruning(to_hubs: list[str], from_hubs: list[str], form: _PathForm) -> tuple[list[str], str]:
+    """Aggregates over a source's open pairs, and in their terms when a step could still lead to a better path."""
+    best = f"{_TOLERANCE} * {form.metres.format('path')}"
+    limits, bounds = [f"max(nvl({best}, {_ENDLESS})) AS radius"], ["radius"]
+    for to_hub, from_hub in zip(to_hubs, from_hubs, strict=True):
+        limits += [
+            f"max(source_{to_hub}) AS source_{to_hub}",
+            f"max(nvl({best} + {_TOLERANCE} * target_{to_hub}, {_ENDLESS})) AS slack_{to_hub}",
+            f"max(nvl({best} - target_{from_hub} / {_TOLERANCE}, {_ENDLESS})) AS slack_{from_hub}",
+        ]
+        bounds += [
+            f"{_TOLERANCE} * (source_{to_hub} + head_{from_hub})",
+            f"slack_{to_hub} - head_{to_hub}",
+            f"slack_{from_hub} + head_{from_hub}",
+        ]
+    return limits, f"{form.metres.format('label')} + {form.metres.format('step')} <= least({', '.join(bounds)})"
 
 
 def _busiest_nodes(edges: DataFrame, count: int) -> list[str]:

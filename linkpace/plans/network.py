@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpace.network import components, importance, jams, routing
+from linkpace.plans.common import BRIDGE
 from linkpace.sources.dataset import Dataset
 
 
@@ -34,6 +35,16 @@ def assign_demand_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.assign_demand(data.demand(), data.links(), data.log())
 
 
+def link_closure_detours(spark: SparkSession, data_dir: str, closed_link: str = BRIDGE) -> DataFrame:
+    """Find the extra distance that planned demand would drive if one road were closed, and who would be cut off.
+
+    Returns one row per origin and destination: its vehicles, the shortest distance before and after, the extra
+    vehicle metres, and an `outcome` of 'unaffected', 'detour', 'cut_off' or 'no_path'. An unknown road closes nothing.
+    """
+    data = Dataset(spark, data_dir)
+    return routing.closure_detours(data.demand(), data.links(), closed_link)
+
+
 def link_importance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score roads by how much of the observed traffic drains through them.
 

@@ -3,6 +3,7 @@
 import heapq
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
@@ -11,9 +12,14 @@ from linkpace.network.shortest_paths import shortest_paths
 from linkpace.plans import network
 from linkpace.plans import shared_sql as sql
 from linkpace.plans.catalog import all_jobs
+from linkpace.workspace import checkpoint
 from tests.support import assert_rows, duckdb_over, frame, links_of, log_of, nodes_of, reading, road, run_side_by_side
 
 ROADS = "SELECT link, start_node, end_node, length FROM road_links WHERE length > 0"
+PLANNED = """
+SELECT orig, dest, sum(demand * (times.t_end - times.t_start)) FROM demand_slots
+WHERE orig != dest AND demand > 0 AND isfinite(demand + times.t_start + times.t_end) AND times.t_start < times.t_end
+GROUP BY ALL"""
 
 
 def best_paths(roads, source) -> dict[str, tuple[float, list[str]]]:
@@ -88,11 +94,7 @@ def test_trip_detours(runs, fetch):
 
 def test_demand_assignment(runs, fetch):
     roads, vehicles, pairs = fetch(ROADS), defaultdict(float), Counter()
-    for source, target, sent in fetch(
-        """SELECT orig, dest, sum(demand * (times.t_end - times.t_start)) FROM demand_slots
-           WHERE orig != dest AND demand > 0 AND isfinite(demand + times.t_start + times.t_end)
-             AND times.t_start < times.t_end GROUP BY ALL"""
-    ):
+    for source, target, sent in fetch(PLANNED):
         for link in best_paths(roads, source)[target][1] or []:
             vehicles[link] += sent
             pairs[link] += 1
@@ -207,3 +209,46 @@ def test_a_gridlocked_ring_still_has_one_bottleneck(spark):
     log = [reading(link=link, t=t, x=0, v=0) for link, onset in ring.items() for t in range(onset, 240, 5)]
     fronts = jams.jam_fronts(log_of(spark, log), links_of(spark, [road(*link) for link in ring]))
     assert_rows(fronts.select("bottleneck_link", "links", "extent_metres").distinct(), [("CA", 3, 300.0)])
+
+
+def test_closure_detours(runs, fetch):
+    roads, expected = fetch(ROADS), []
+    paths = cache(lambda source, closed: best_paths([road for road in roads if road[0] != closed], source))
+    for source, target, vehicles in fetch(PLANNED):
+        before, after = (paths(source, closed)[target][0] for closed in (None, "K0Q0"))
+        extra = None if after is None else vehicles * (after - before) * (after - before >= 1e-6)
+        outcome = "no_path" if before is None else "cut_off" if after is None else "detour" if extra else "unaffected"
+        expected.append((source, target, vehicles, before, after, extra, outcome))
+    assert_rows(runs["link_closure_detours"].result(), expected)
+
+
+def grid(side: int) -> list[dict]:
+    """Two-way roads of equal length between the neighbours of a square grid, so that many paths tie."""
+    pairs = [(f"{x},{y}", f"{x + 1},{y}") for x in range(side - 1) for y in range(side)]
+    pairs += [(f"{x},{y}", f"{x},{y + 1}") for x in range(side) for y in range(side - 1)]
+    return [road(*ends) for pair in pairs for ends in (pair, pair[::-1])]
+
+
+def test_long_trips_across_a_grid_without_hubs(spark):
+    roads, rng = [*grid(12), road("far", "away"), road("lone", "island")], random.Random(1)
+    nodes = sorted({link["start_node"] for link in roads})
+    pairs = {(rng.choice(nodes[::9]), rng.choice(nodes)) for _ in range(80)} | {("0,0", "11,11"), ("far", "island")}
+    edges = [(link["link"], link["start_node"], link["end_node"], 100) for link in roads]
+    found = shortest_paths(frame(spark, "source string, target string", pairs), links_of(spark, roads))
+    assert_rows(found, [(source, target, *best_paths(edges, source)[target]) for source, target in pairs])
+
+
+def test_local_trips_make_labels_in_proportion_to_the_network(spark, monkeypatch):
+    labels = Counter()
+
+    def counted(rows):
+        stored = checkpoint(rows)
+        labels[side] += stored.count()
+        return stored
+
+    monkeypatch.setattr("linkpace.network.shortest_paths.checkpoint", counted)
+    for side in (20, 40):
+        trips = [(f"{x},{y}", to) for x in range(side - 1) for y in range(side) for to in (f"{x + 1},{y}", "nowhere")]
+        found = shortest_paths(frame(spark, "source string, target string", trips), links_of(spark, grid(side)))
+        assert_rows(found.groupBy("metres").count(), [(100.0, len(trips) // 2), (None, len(trips) // 2)])
+    assert labels[40] < 5 * labels[20]
