@@ -7,7 +7,7 @@ from linkpace.functions.numeric import all_windows, time_bucket
 from linkpace.models.linear import LinearModel, fit_linear
 from linkpace.operators.skew import lookup_join
 from linkpace.schemas import RUN_SECONDS
-from linkpace.traffic.readings import SPEED_SCALE, speed_readings, speed_share
+from linkpace.traffic.readings import SPEED_SCALE, SPIKE_LIMIT, speed_readings, speed_share
 from linkpace.workspace import materialize
 
 # The share of free flow assumed for a road that was never observed.
@@ -31,20 +31,23 @@ def speed_cells(log: DataFrame, links: DataFrame, width: int = 300, run_seconds:
     return links.select("*", all_windows(width, run_seconds)).join(speeds, ["link", "window_start"], "left")
 
 
-def estimate_speeds(cells: DataFrame, known_speed: str = "actual_speed") -> DataFrame:
-    """Add `estimated_speed` to every one of `speed_cells`. The model sees only the speeds in `known_speed`."""
-    examples = materialize(_with_neighbours(materialize(_with_own_history(cells, known_speed))))
+def estimate_speeds(cells: DataFrame, known_speed: str = "actual_speed", spike_limit: float = SPIKE_LIMIT) -> DataFrame:
+    """Add `estimated_speed` to every one of `speed_cells`.
+
+    The model sees only the speeds in `known_speed`, and counts one above `spike_limit` times free flow as that much.
+    """
+    examples = materialize(_with_neighbours(materialize(_with_own_history(cells, known_speed, spike_limit))))
     model = fit_linear(examples.where("share IS NOT NULL"), FEATURES, "share", LinearModel(0.0, {"usual": 1.0}))
     estimate = F.greatest(model.score(), F.lit(0.0)) * F.expr(SPEED_SCALE)
     return examples.select(*cells.columns, estimate.alias("estimated_speed"))
 
 
-def _with_own_history(cells: DataFrame, known_speed: str) -> DataFrame:
+def _with_own_history(cells: DataFrame, known_speed: str, spike_limit: float) -> DataFrame:
     road = Window.partitionBy("link")
     in_order = road.orderBy("window_start")
     shifted = {f"share_{name}": F.lag("share", by).over(in_order) for name, by in zip("abcd", (1, -1, 2, -2))}
     return (
-        cells.withColumn("share", F.expr(speed_share(f"({known_speed})")))
+        cells.withColumn("share", F.expr(speed_share(f"({known_speed})", spike_limit)))
         .withColumns({"total": F.sum("share").over(road), "known": F.count("share").over(road), **shifted})
         .withColumn("others", F.expr("known - int(share IS NOT NULL)"))
         .withColumn("usual", F.expr(f"coalesce(try_divide(total - coalesce(share, 0), others), {_PRIOR_SHARE})"))

@@ -1,23 +1,35 @@
-"""Incidents in the live stream: lasting slowdowns that the recorded run does not explain.
+"""Incidents in the live stream: lasting slowdowns and blockages that the recorded run does not explain.
 
-Three things keep ordinary traffic from raising an alarm. Readings under a red light are left out. A window
-is compared with the recorded run at the same time, so a rush hour is expected. And only a slowdown that
-lasts several windows counts.
+Stopped platoons send nothing, so a blocked road is one that falls silent although traffic is expected on it. Several
+things keep ordinary traffic from raising an alarm. Speeds in the queue at a red light are left out. A window is
+compared with the recorded run at the same time, so rush hours and quiet roads are expected. Silence counts only in
+windows that the stream has passed and in which the rest of the network was heard. And an incident has to last.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkpace.functions.numeric import finite, finite_positive, time_bucket
+from linkpace.functions.numeric import finite_positive, time_bucket
 from linkpace.operators.skew import lookup_join
+from linkpace.operators.time_spans import near_in_time
 from linkpace.schemas import WINDOW_KEY
-from linkpace.streaming.alerts import keep_alerts
-from linkpace.streaming.control import LiveTable, Schedule
+from linkpace.sources.tables import Changelog
+from linkpace.streaming.alerts import raised_or_withdrawn
+from linkpace.streaming.control import LiveTable, Schedule, append_and_compact
 from linkpace.traffic.congestion import with_episode_start
 from linkpace.traffic.signals import TIMING_FIELDS, is_green, signalled_approaches
-from linkpace.workspace import materialize
+from linkpace.workspace import checkpoint, materialize
+
+INCIDENT_FIELDS = ("t", "link", "x", "v")
+
+_TOTALS = ("records", "free_records", "speed_sum")
+_OBSERVED = "window_start bigint, link string, records bigint, free_records bigint, speed_sum double"
+_ALERT = (
+    "window_start bigint, link string, records bigint, speed double, expected_speed double, "
+    "expected_platoons double, silent boolean, raised boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -26,76 +38,135 @@ class IncidentDetector:
 
     # Seconds per window.
     width: int = 60
-    # Recorded windows on either side that count towards a window's expected speed.
+    # Recorded windows on either side that count towards what is expected of a window.
     smoothing: int = 2
+    # A red light explains a low speed only within this distance of the stop line.
+    queue_metres: float = 150.0
+    # A speed above this many times free flow counts as that much, so that a spike cannot hide a slowdown.
+    spike_limit: float = 1.0
     # A window is slow below this share of its expected speed, given enough records.
     slow_share: float = 0.5
     min_records: int = 3
-    # An incident needs this many slow windows, with at most `max_skipped` others between two of them.
-    min_windows: int = 3
-    max_skipped: int = 1
     # With no recorded traffic near that time, a rush hour cannot be ruled out: only this share of the
     # road's mean speed, or of free flow, is expected.
     unseen_share: float = 0.6
+    # A window is silent below this share of its expected records, given enough expected platoons.
+    silent_share: float = 0.05
+    min_platoons: float = 2.0
+    # If the whole network sends less than this share of a window's expected records, the feed is at fault.
+    feed_share: float = 0.25
+    # An incident needs this many slow or silent windows, with at most `max_skipped` others between two of them.
+    min_windows: int = 3
+    max_skipped: int = 1
+    # Silence is no chance, and the road blocked, once this many expected platoons have failed to come.
+    missing_platoons: float = 15.0
 
     def watch(
         self, records: DataFrame, log: DataFrame, links: DataFrame, nodes: DataFrame, path: str, schedule: Schedule
     ) -> LiveTable:
-        """Learn normal traffic from `log` and keep the slow windows of the stream `records` under `path`.
+        """Learn normal traffic from `log` and keep the suspect windows of the stream `records` under `path`.
 
-        Reading the result gives one row per incident: `link`, `start_t`, `end_t`, its `slow_windows` and
-        their `records`, the `mean_speed` and `expected_speed` in them, and `severity`, the share lost.
+        Reading the result gives one row per incident: `link`, `start_t`, `end_t`, its `kind` ('blocked' or 'slow'),
+        its `slow_windows` and their `records`, the `mean_speed` and `expected_speed` in them, and `severity`, the
+        share lost. A silent window counts as speed 0. A batch reads only the stored windows near its own.
         """
         timings = signalled_approaches(links, nodes).select("link", *TIMING_FIELDS)
-        roads = materialize(links.select("link", "free_flow_speed").join(timings, "link", "left"))
-        recorded = materialize(self._free_running_speeds(log, roads, log))
-        at_that_time = materialize(self._smoothed(recorded))
-        means = recorded.groupBy("link").agg(F.expr("avg(speed) AS mean"))
+        roads = materialize(links.select("link", "length", "free_flow_speed").join(timings, "link", "left"))
+        platoons = F.expr("count(DISTINCT name) AS platoons")
+        recorded = materialize(self._by_window(self._moving(log), roads, platoons))
+        normal = materialize(self._smoothed(recorded).sortWithinPartitions("window_start"))
+        means = recorded.groupBy("link").agg(F.expr("avg(try_divide(speed_sum, free_records)) AS mean"))
         unseen = f"{self.unseen_share} * coalesce(mean, free_flow_speed) AS unseen_speed"
         at_any_time = materialize(roads.join(means, "link", "left").selectExpr("link", unseen))
-        slow = f"records >= {self.min_records} AND speed < {self.slow_share} * expected_speed AS raised"
-
-        def judge(windows: DataFrame) -> DataFrame:
-            return (
-                windows.join(at_that_time, list(WINDOW_KEY), "left")
-                .join(at_any_time, "link", "left")
-                .selectExpr(*windows.columns, "coalesce(normal_speed, unseen_speed) AS expected_speed")
-                .selectExpr("*", slow)
-            )
+        observed, alerts = (
+            Changelog(records.sparkSession, f"{path}/{name}", schema, WINDOW_KEY, sort_by=["window_start"])
+            for name, schema in (("observed", _OBSERVED), ("alerts", _ALERT))
+        )
+
+        def judge(batch: DataFrame, batch_id: int) -> None:
+            # Once it is stored, a batch can be measured, so a link that is hot only in the stream is spread too.
+            batch = checkpoint(batch)
+            touched = checkpoint(batch.select("window_start").distinct())
+            near, around = (near_in_time(touched, "window_start", "window_start", n * self.width) for n in (1, 2))
+            if not observed.holds(batch_id):
+                fresh = self._by_window(batch, roads)
+                earlier = observed.latest(lambda rows: rows.where(near)).join(fresh, list(WINDOW_KEY), "left_semi")
+                totals = fresh.unionByName(earlier).groupBy(*WINDOW_KEY).agg(*[F.sum(n).alias(n) for n in _TOTALS])
+                append_and_compact(observed, totals, batch_id)
+            judged = self._judged(observed.latest(lambda rows: rows.where(around)), normal.where(around), at_any_time)
+            append_and_compact(alerts, raised_or_withdrawn(judged.where(near), alerts, near), batch_id)
 
-        live = self._free_running_speeds(records, roads, log)
-        return keep_alerts(live, judge, path, schedule).viewed_as(self._incidents)
+        query = schedule.start(self._moving(records), "append", judge, output_exists=observed.last_batch_id() >= 0)
+        return LiveTable(query, lambda: self._incidents(alerts.latest().where("raised")))
 
-    def _free_running_speeds(self, records: DataFrame, roads: DataFrame, log: DataFrame) -> DataFrame:
-        """Per window and road, the mean speed of moving platoons that face no red light, spikes cut off."""
-        moving = records.where(finite("t") & finite_positive("v"))
+    def _moving(self, records: DataFrame) -> DataFrame:
+        timed = records.where(finite_positive("v")).select("*", time_bucket(self.width))
+        return timed.where("window_start IS NOT NULL")
+
+    def _by_window(self, moving: DataFrame, roads: DataFrame, *further: Column) -> DataFrame:
+        """Per window and road: all records, and the number and summed speed of those that no red light holds up."""
+        held_up = ~is_green() & F.expr(f"(length - x > {self.queue_metres}) IS NOT TRUE")
+        speed = F.least("v", F.col("free_flow_speed") * self.spike_limit)
         return (
-            lookup_join(moving, roads, ["link"], sized_like=log)
-            .where(F.isnull("cycle") | is_green())
-            .groupBy(time_bucket(self.width), "link")
-            .agg(F.expr("count(*) AS records"), F.expr("avg(least(v, free_flow_speed)) AS speed"))
+            lookup_join(moving, roads, ["link"])
+            .withColumn("speed", F.when(~held_up.eqNullSafe(True), speed))
+            .groupBy(*WINDOW_KEY)
+            .agg(
+                F.expr("count(*) AS records"),
+                F.expr("count(speed) AS free_records"),
+                F.expr("sum(speed) AS speed_sum"),
+                *further,
+            )
         )
 
     def _smoothed(self, recorded: DataFrame) -> DataFrame:
-        """The recorded speeds, averaged over neighbouring windows with weights that fall with distance."""
-        weight = f"({self.smoothing + 1} - abs(shift)) * sqrt(records)"
+        """The recorded traffic, averaged over neighbouring windows with weights that fall with distance."""
+        nearness = f"({self.smoothing + 1} - abs(shift)) / {(self.smoothing + 1) ** 2}"
+        weight = f"{nearness} * sqrt(free_records)"
         return (
             recorded.selectExpr("*", f"explode(sequence(-{self.smoothing}, {self.smoothing})) AS shift")
+            .withColumn("speed", F.expr("try_divide(speed_sum, free_records)"))
             .groupBy(F.expr(f"window_start + shift * {self.width} AS window_start"), "link")
-            .agg(F.expr(f"sum(speed * {weight}) / sum({weight}) AS normal_speed"))
+            .agg(
+                F.expr(f"try_divide(sum(speed * {weight}), sum({weight})) AS normal_speed"),
+                F.expr(f"sum(records * {nearness}) AS expected_records"),
+                F.expr(f"sum(platoons * {nearness}) AS expected_platoons"),
+            )
+        )
+
+    def _judged(self, observed: DataFrame, normal: DataFrame, at_any_time: DataFrame) -> DataFrame:
+        """Every window that was observed or expected, and whether it is `silent` and `raised`."""
+        windows = observed.join(normal, list(WINDOW_KEY), "full").fillna(0, ["records", "free_records"])
+        network = windows.groupBy("window_start").agg(
+            F.expr("sum(records) AS sent"), F.expr("sum(expected_records) AS expected")
+        )
+        passed = network.where("sent > 0").selectExpr(f"window_start - {self.width} AS window_start")
+        heard = network.where(f"sent >= {self.feed_share} * expected").join(passed, "window_start", "left_semi")
+        silent = f"expected_platoons >= {self.min_platoons} AND records < {self.silent_share} * expected_records"
+        slow = f"free_records >= {self.min_records} AND speed < {self.slow_share} * expected_speed"
+        return (
+            windows.join(heard.selectExpr("window_start", "true AS heard"), "window_start", "left")
+            .join(at_any_time, "link")
+            .withColumn("expected_speed", F.coalesce("normal_speed", "unseen_speed"))
+            .withColumn("silent", F.expr(f"(heard AND {silent}) IS TRUE"))
+            .withColumn("speed", F.expr("if(silent, 0, try_divide(speed_sum, free_records))"))
+            .withColumn("raised", F.expr(f"silent OR ({slow}) IS TRUE"))
         )
 
-    def _incidents(self, slow_windows: DataFrame) -> DataFrame:
+    def _incidents(self, raised: DataFrame) -> DataFrame:
+        blocked = f"sum(expected_platoons) FILTER (WHERE silent) >= {self.missing_platoons}"
+        slow = f"count_if(NOT silent) >= {self.min_windows}"
         return (
-            with_episode_start(slow_windows, (self.max_skipped + 1) * self.width)
+            with_episode_start(raised, (self.max_skipped + 1) * self.width)
             .groupBy("link", "start_t")
             .agg(
                 F.expr(f"max(window_start) + {self.width} AS end_t"),
+                F.expr(f"CASE WHEN {blocked} THEN 'blocked' WHEN {slow} THEN 'slow' END AS kind"),
                 F.expr("count(*) AS slow_windows"),
                 F.expr("sum(records) AS records"),
                 F.expr("avg(speed) AS mean_speed"),
                 F.expr("avg(expected_speed) AS expected_speed"),
             )
-            .where(F.col("slow_windows") >= self.min_windows)
-            .withColumn("severity", F.expr("1 - mean_speed / expected_speed"))
+            .where(f"kind IS NOT NULL AND slow_windows >= {self.min_windows}")
+            .withColumn("severity", F.expr("1 - try_divide(mean_speed, expected_speed)"))
         )

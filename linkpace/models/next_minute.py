@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpace.models.linear import LinearModel, fit_linear, fit_logistic
-from linkpace.traffic.readings import SPEED_SCALE, congested, road_windows, speed_share
+from linkpace.traffic.readings import SPEED_SCALE, SPIKE_LIMIT, congested, road_windows, speed_share
 
 MINUTE = 60
 
@@ -25,8 +25,11 @@ FEATURES = (
 )
 
 
-def minute_examples(log: DataFrame, links: DataFrame) -> DataFrame:
-    """Every road's minutes that directly follow a minute with readings: outcomes and `FEATURES`."""
+def minute_examples(log: DataFrame, links: DataFrame, spike_limit: float = SPIKE_LIMIT) -> DataFrame:
+    """Every road's minutes that directly follow a minute with readings: outcomes and `FEATURES`.
+
+    Features and the training label count a speed above `spike_limit` times free flow as that much.
+    """
     closing = f"FILTER (WHERE pmod(t, {MINUTE}) >= {MINUTE * 3 // 4})"
     minutes = road_windows(
         log,
@@ -37,8 +40,8 @@ def minute_examples(log: DataFrame, links: DataFrame) -> DataFrame:
         f"avg(v) {closing} AS closing_speed",
     ).selectExpr(
         "*",
-        f"{speed_share('mean_speed')} AS share",
-        f"{speed_share('coalesce(closing_speed, mean_speed)')} AS closing",
+        f"{speed_share('mean_speed', spike_limit)} AS share",
+        f"{speed_share('coalesce(closing_speed, mean_speed)', spike_limit)} AS closing",
         f"{congested()} AS congested",
     )
     in_order = Window.partitionBy("link").orderBy("window_start")

@@ -14,8 +14,8 @@ from linkpace.workspace import materialize
 _LEVELS = ((["orig"], 5), (["orig", "dest"], 1), (["orig", "dest", "period"], 1))
 _PERIOD_SECONDS = 300
 
-# Keeps an extreme extrapolation finite: the log of about eleven days.
-_LONGEST_LOG_SECONDS = 13.8
+# By default no prediction exceeds ten days, which keeps an extreme extrapolation finite.
+LONGEST_SECONDS = 864_000.0
 
 
 @dataclass(frozen=True)
@@ -29,15 +29,15 @@ class DurationModel:
     deviations: DataFrame
     nodes: DataFrame
 
-    def predict(self, departures: DataFrame) -> DataFrame:
-        """Add `predicted_seconds` to rows with `orig`, `dest` and `first_t`."""
+    def predict(self, departures: DataFrame, longest_seconds: float = LONGEST_SECONDS) -> DataFrame:
+        """Add `predicted_seconds`, from 0 to `longest_seconds`, to rows with `orig`, `dest` and `first_t`."""
         rows = _with_features(departures, self.nodes).withColumn("correction", F.lit(0.0))
         for keys, prior in _LEVELS:
             similar = self.deviations.groupBy(*keys).agg(F.expr("sum(trips) AS trips"), F.expr("sum(total) AS total"))
             blended = F.expr(f"coalesce((total + {prior} * correction) / (trips + {prior}), correction)")
             rows = lookup_join(rows, similar, keys, "left").withColumn("correction", blended).drop("trips", "total")
-        log_seconds = F.least(self.by_distance.score() + F.col("correction"), F.lit(_LONGEST_LOG_SECONDS))
-        return rows.select(*departures.columns, F.greatest(F.expm1(log_seconds), F.lit(0.0)).alias("predicted_seconds"))
+        seconds = F.least(F.expm1(self.by_distance.score() + F.col("correction")), F.lit(longest_seconds))
+        return rows.select(*departures.columns, F.greatest(seconds, F.lit(0.0)).alias("predicted_seconds"))
 
 
 def train_duration_model(completed: DataFrame, nodes: DataFrame) -> DurationModel:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from linkpace.functions.codec import decode_positions
-from linkpace.models.incidents import IncidentDetector
+from linkpace.models.incidents import INCIDENT_FIELDS, IncidentDetector
 from linkpace.plans import (
     consuming,
     journeys,
@@ -80,6 +80,6 @@ LIVE_TABLES = {
     "link-handovers": LiveTableKind(platoons.keep_link_handovers, ("name", "t", "link")),
     "slowdown-alerts": LiveTableKind(alerts.keep_slowdown_alerts, SPEED_FIELDS, background=(Dataset.log,)),
     "incidents": LiveTableKind(
-        IncidentDetector().watch, SPEED_FIELDS, background=(Dataset.log, Dataset.links, Dataset.nodes)
+        IncidentDetector().watch, INCIDENT_FIELDS, background=(Dataset.log, Dataset.links, Dataset.nodes)
     ),
 }

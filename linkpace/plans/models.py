@@ -4,67 +4,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpace.models import imputation, link_types, next_minute
-from linkpace.models.incidents import IncidentDetector
+from linkpace.models.incidents import INCIDENT_FIELDS, IncidentDetector
 from linkpace.models.linear import LinearModel
-from linkpace.models.trip_duration import train_duration_model
+from linkpace.models.trip_duration import LONGEST_SECONDS, train_duration_model
 from linkpace.plans.common import Output
-from linkpace.schemas import SPEED_FIELDS
 from linkpace.sources.dataset import Dataset
+from linkpace.traffic.readings import SPIKE_LIMIT
 from linkpace.traffic.trips import trips
 from linkpace.workspace import materialize
 
 
 def forecast_link_speed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_until: int = 2400
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_until: int = 2400,
+    spike_limit: float = SPIKE_LIMIT,
 ) -> DataFrame:
     """Forecast each road's mean speed one minute ahead.
 
     The model learns from the run before `train_until`, is saved, and is loaded again to score the rest. Returns
     one row per road and later minute with the actual, previous and predicted speed.
+    The model counts a speed above `spike_limit` times free flow as that much; infinity turns this off.
     """
     data, model_path = Dataset(spark, data_dir), Output(spark, output_dir).path("speed_model")
-    examples = materialize(next_minute.minute_examples(data.log(), data.links()))
+    examples = materialize(next_minute.minute_examples(data.log(), data.links(), spike_limit))
     next_minute.train_speed_model(next_minute.ending_by(examples, train_until)).save(spark, model_path)
     later = examples.where(F.col("window_start") >= train_until)
     return next_minute.forecast_speeds(later, LinearModel.load(spark, model_path))
 
 
-def predict_congestion_onset(spark: SparkSession, data_dir: str, train_until: int = 2400) -> DataFrame:
+def predict_congestion_onset(
+    spark: SparkSession, data_dir: str, train_until: int = 2400, spike_limit: float = SPIKE_LIMIT
+) -> DataFrame:
     """Warn which freely flowing roads will be congested in the next minute.
 
     The model learns from the run before `train_until`. Returns one row per road and later minute that follows a
     flowing one, with the outcome and its predicted probability.
+    The model counts a speed above `spike_limit` times free flow as that much; infinity turns this off.
     """
     data = Dataset(spark, data_dir)
-    examples = materialize(next_minute.minute_examples(data.log(), data.links()))
+    examples = materialize(next_minute.minute_examples(data.log(), data.links(), spike_limit))
     model = next_minute.train_onset_model(next_minute.ending_by(examples, train_until))
     return next_minute.warn_of_onsets(examples.where(F.col("window_start") >= train_until), model)
 
 
-def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_trip_duration(spark: SparkSession, data_dir: str, longest_seconds: float = LONGEST_SECONDS) -> DataFrame:
     """Predict at departure how long a trip will take.
 
     Completed trips that leave in the last minute of every five are held out, and the others train the model.
-    Returns one row per held-out trip with its actual and predicted duration.
+    Returns one row per held-out trip with its actual duration and a prediction of at most `longest_seconds`.
     """
     data = Dataset(spark, data_dir)
     completed = materialize(trips(data.log()).where("seconds IS NOT NULL"))
     held_out = F.expr("pmod(floor(first_t), 300) >= 240")
     model = train_duration_model(completed.where(~held_out), data.nodes())
-    predicted = model.predict(completed.where(held_out))
+    predicted = model.predict(completed.where(held_out), longest_seconds)
     return predicted.selectExpr("name", "first_t", "seconds AS actual_seconds", "predicted_seconds")
 
 
-def estimate_unobserved_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_unobserved_speeds(spark: SparkSession, data_dir: str, spike_limit: float = SPIKE_LIMIT) -> DataFrame:
     """Estimate road speeds where there are no readings, from other times and neighbouring roads.
 
     Returns one row per road and five minutes of the run. A fifth of the observed cells is `held_out` from the
     model, so that their estimates show its error.
+    The model counts a speed above `spike_limit` times free flow as that much; infinity turns this off.
     """
     data = Dataset(spark, data_dir)
     held_out = F.expr("actual_speed IS NOT NULL AND (window_start div 300 + pmod(floor(length), 5)) % 5 = 0")
     cells = imputation.speed_cells(data.log(), data.links()).withColumn("held_out", held_out)
-    estimated = imputation.estimate_speeds(cells, known_speed="if(held_out, NULL, actual_speed)")
+    estimated = imputation.estimate_speeds(cells, "if(held_out, NULL, actual_speed)", spike_limit)
     return estimated.select("link", "window_start", "actual_speed", "held_out", "estimated_speed")
 
 
@@ -79,14 +88,14 @@ def cluster_link_profiles(spark: SparkSession, data_dir: str, types: int = 4) ->
 
 
 def detect_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flag incidents in the live stream: lasting slowdowns that rush hours and red lights do not explain.
+    """Flag incidents in the live stream: blockages and slowdowns that rush hours and red lights do not explain.
 
-    Normal traffic is learned from the recorded run. Returns one row per incident: its road, start and end, the
-    speed seen and expected, and `severity`, the share of the speed lost.
+    Normal traffic is learned from the recorded run. Returns one row per incident: its road, start, end and `kind`,
+    the speed seen and expected, and `severity`, the share of the speed lost.
     """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
-    records = data.record_stream(SPEED_FIELDS)
+    records = data.record_stream(INCIDENT_FIELDS)
     incidents = IncidentDetector().watch(
-        records, data.log(), data.links(), data.nodes(), output.path("slow_windows"), output.until_done()
+        records, data.log(), data.links(), data.nodes(), output.path("incidents"), output.until_done()
     )
     return incidents.final()

@@ -1,35 +1,26 @@
 """Alerts on live windows. A late record can withdraw an alert that an earlier batch raised."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpace.functions.numeric import finite, finite_positive, time_bucket
+from linkpace.operators.time_spans import near_in_time
 from linkpace.schemas import WINDOW_KEY, WINDOW_SECONDS
 from linkpace.sources.tables import Changelog
-from linkpace.streaming.control import COMPACT_EVERY, LiveTable, Schedule, start_updating
-from linkpace.workspace import materialize
+from linkpace.streaming.control import LiveTable, Schedule, start_updating
+from linkpace.workspace import checkpoint, materialize
 
+_SLOWDOWN = "window_start bigint, link string, vcount bigint, vspeed double, usual_speed double, raised boolean"
 
-def keep_alerts(
-    windows: DataFrame, judge: Callable[[DataFrame], DataFrame], path: str, schedule: Schedule
-) -> LiveTable:
-    """Keep a table of the standing alerts on a streaming aggregate per `window_start` and `link`.
 
-    `judge` adds the column `raised` to the windows that a batch changed. A window is stored if it is raised,
-    or if it was and no longer is.
-    """
-    spark = windows.sparkSession
-    table = Changelog(spark, path, judge(spark.createDataFrame([], windows.schema)).schema, WINDOW_KEY)
+def raised_or_withdrawn(judged: DataFrame, alerts: Changelog, times: Column) -> DataFrame:
+    """The `judged` windows that are `raised`, or that `alerts` has as raised and no longer are.
 
-    def raise_and_withdraw(batch: DataFrame) -> DataFrame:
-        standing = table.latest().where("raised").select(*WINDOW_KEY, F.expr("raised AS was_raised"))
-        judged = judge(batch).join(standing, list(WINDOW_KEY), "left")
-        return judged.where("raised OR was_raised").select(*table.schema.names)
-
-    live = start_updating(windows, table, schedule, raise_and_withdraw, COMPACT_EVERY)
-    return live.viewed_as(lambda alerts: alerts.where("raised").drop("raised"))
+    `times` is a condition on `window_start` that all of them meet. No stored alert of another time is read.
+    """
+    standing = alerts.latest(lambda rows: rows.where(times)).where("raised")
+    compared = judged.join(standing.select(*WINDOW_KEY, F.expr("raised AS was_raised")), list(WINDOW_KEY), "left")
+    return compared.where("raised OR was_raised").select(*alerts.schema.names)
 
 
 def usual_speeds(log: DataFrame) -> DataFrame:
@@ -48,9 +39,11 @@ def keep_slowdown_alerts(
         .agg(F.expr("count(*) AS vcount"), F.expr("avg(v) AS vspeed"))
     )
     slow = (F.col("vcount") >= min_records) & (F.col("vspeed") < F.col("usual_speed") * share)
+    alerts = Changelog(records.sparkSession, path, _SLOWDOWN, WINDOW_KEY, sort_by=["window_start"])
 
-    def judge(changed: DataFrame) -> DataFrame:
-        compared = changed.join(usual, "link", "left")
-        return compared.select(*windows.columns, "usual_speed", slow.eqNullSafe(True).alias("raised"))
+    def judge(batch: DataFrame) -> DataFrame:
+        judged = checkpoint(batch.join(usual, "link", "left").withColumn("raised", slow.eqNullSafe(True)))
+        times = near_in_time(judged.where("window_start IS NOT NULL"), "window_start", "window_start", margin=0)
+        return raised_or_withdrawn(judged, alerts, times | F.isnull("window_start"))
 
-    return keep_alerts(windows, judge, path, schedule)
+    return start_updating(windows, alerts, schedule, judge).viewed_as(lambda rows: rows.where("raised").drop("raised"))

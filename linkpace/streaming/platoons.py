@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpace.functions.numeric import bucket_start, finite_positive
+from linkpace.functions.numeric import SLICE, bucket_start, finite_positive, time_slice
 from linkpace.operators.positions import platoon_rows
 from linkpace.operators.sequences import Sequences
+from linkpace.operators.skew import SALT, hot_groups, with_every_salt, with_one_salt
 from linkpace.operators.time_spans import near_in_time
 from linkpace.schemas import ARRIVAL_ORDER, POSITION_FIELDS, STEP_SECONDS
+from linkpace.sources.folders import Folder
 from linkpace.sources.tables import BATCH_ID, Changelog
 from linkpace.streaming.control import COMPACT_EVERY, LiveTable, Schedule, start_updating
-from linkpace.streaming.deduplication import first_arrivals
 from linkpace.workspace import checkpoint
 
 _SESSION = "name string, start_t double, end_t double, records bigint, speed_sum double"
 _STANDING = "records IS NOT NULL"
 _HANDOVER = "name string, t double, from_link string, to_link string"
+_SIGHTING_SLICE_SECONDS = 300
 
 
 def latest_positions(records: DataFrame) -> DataFrame:
@@ -114,31 +116,72 @@ def keep_movement_sessions(
     )
 
 
-def link_handovers(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The pairs of sightings (name, t, link) of one platoon on different links, exactly one step apart."""
-    leaving = earlier.selectExpr("name", f"t + {STEP_SECONDS} AS t", "link AS from_link")
-    entering = later.selectExpr("name", "t", "link AS to_link")
-    return leaving.join(entering, ["name", "t"]).where("from_link != to_link")
+def link_handovers(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The pairs of sightings (name, t, link) of one platoon on different links, one step apart, not both `old`."""
+    keys, known = ["name", "t"], new.unionByName(old)
+    hot = hot_groups(known, keys)
+
+    def pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        leaving = earlier.selectExpr("name", f"t + {STEP_SECONDS} AS t", "link AS from_link")
+        entering = later.selectExpr("name", "t", "link AS to_link")
+        if hot is None:
+            return leaving.join(entering, keys)
+        # Each side's hot timesteps are cut into pieces by link, and the other side meets every piece.
+        hot_before = hot.withColumn("t", F.col("t") + STEP_SECONDS)
+        leaving = with_one_salt(leaving, hot_before, keys, "hash(from_link)").withColumnRenamed(SALT, "_from_piece")
+        entering = with_every_salt(entering, hot_before, keys).withColumnRenamed(SALT, "_from_piece")
+        entering = with_one_salt(entering, hot, keys, "hash(to_link)")
+        return with_every_salt(leaving, hot, keys).join(entering, [*keys, "_from_piece", SALT])
+
+    found = pairs(new, known).unionByName(pairs(old, new))
+    return found.where("from_link != to_link").select(*keys, "from_link", "to_link")
+
+
+class _Sightings:
+    """Distinct sightings in folders `slice=<k>/batch_id=<n>`, so that a batch opens only the times that it needs."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def around(self, rows: DataFrame, before_batch: int) -> DataFrame:
+        """What earlier batches stored within a step of the times of `rows`, and perhaps a little more."""
+        steps = rows.selectExpr(f"explode(array(t - {STEP_SECONDS + 1}, t + {STEP_SECONDS})) AS t")
+        slices = steps.select(time_slice("t", _SIGHTING_SLICE_SECONDS)).distinct().collect()
+        paths = [
+            (folder / f"{BATCH_ID}={batch_id}").path
+            for folder in (self.folder / f"{SLICE}={number}" for (number,) in slices)
+            for batch_id in folder.numbered(BATCH_ID)
+            if batch_id < before_batch
+        ]
+        return self.folder.spark.read.schema(rows.schema).parquet(*paths)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's new sightings. A retry adds only the slices that are still missing."""
+        with self.folder.staging() as staged:
+            sliced = rows.select("*", time_slice("t", _SIGHTING_SLICE_SECONDS))
+            sliced.write.mode("append").partitionBy(SLICE).parquet(staged.path)
+            for number in staged.numbered(SLICE):
+                (home := self.folder / f"{SLICE}={number}").create()
+                if not (target := home / f"{BATCH_ID}={batch_id}").exists():
+                    (staged / f"{SLICE}={number}").publish_as(target)
 
 
 def keep_link_handovers(records: DataFrame, path: str, schedule: Schedule) -> LiveTable:
     """Append each handover once, in the batch that brings the second of its two sightings.
 
-    Distinct sightings are stored under `path` as well. A batch's new ones are joined only to the stored ones
-    near them in run time.
+    The distinct sightings under `path` are the only state. A batch reads the time slices that it touches.
     """
     spark, columns = records.sparkSession, ["name", "t", "link"]
-    new_sightings = first_arrivals(platoon_rows(records).where("link IS NOT NULL").select(*columns))
-    sightings = Changelog(spark, f"{path}/sightings", new_sightings.schema, columns, sort_by=["t"])
+    sightings = _Sightings(Folder(spark, f"{path}/sightings"))
     handovers = Changelog(spark, f"{path}/handovers", _HANDOVER, ["name", "t", "from_link", "to_link"])
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
-        sightings.append(batch, batch_id)
-        known = sightings.history()
-        new = known.where(F.col(BATCH_ID) == batch_id)
-        near = known.where(near_in_time(new, "t", "t", margin=2 * STEP_SECONDS))
-        old = near.where(F.col(BATCH_ID) < batch_id)
-        handovers.append(link_handovers(new, near).unionByName(link_handovers(old, new)), batch_id)
-
-    query = schedule.start(new_sightings, "update", pair_up, output_exists=sightings.last_batch_id() >= 0)
+        seen = checkpoint(batch.distinct())
+        old = sightings.around(seen, batch_id)
+        new = checkpoint(seen.join(old, columns, "left_anti"))
+        sightings.add(new, batch_id)
+        handovers.append(link_handovers(new, old), batch_id)
+
+    seen_so_far = platoon_rows(records).where("link IS NOT NULL").select(*columns)
+    query = schedule.start(seen_so_far, "append", pair_up, output_exists=handovers.last_batch_id() >= 0)
     return LiveTable(query, lambda: handovers.history().drop(BATCH_ID))

@@ -23,6 +23,9 @@ LOST_SECONDS = f"{VEHICLE_SECONDS} * greatest(1 - v / free_flow_speed, 0)"
 # What models divide a road's speeds by, so that roads of all kinds can share one model.
 SPEED_SCALE = "if(free_flow_speed > 0 AND free_flow_speed < double('inf'), free_flow_speed, 1)"
 
+# By default models count a speed above this many times free flow as that much, so that no sensor spike dominates.
+SPIKE_LIMIT = 2.0
+
 
 def speed_readings(log: DataFrame) -> DataFrame:
     """The rows with a finite time and a real speed. Stopped platoons are among them."""
@@ -51,6 +54,7 @@ def congested(speed: str = "mean_speed") -> str:
     return f"{speed} < free_flow_speed * {CONGESTED_SHARE}"
 
 
-def speed_share(speed: str) -> str:
-    """SQL for `speed` as a share of `SPEED_SCALE`, capped so that a sensor spike cannot dominate a model."""
-    return f"if({speed} > 2 * {SPEED_SCALE}, 2, {speed} / {SPEED_SCALE})"
+def speed_share(speed: str, spike_limit: float) -> str:
+    """SQL for `speed` as a share of `SPEED_SCALE`, counted as `spike_limit` where it is more."""
+    limit = f"double('{spike_limit}')"
+    return f"if({speed} > {limit} * {SPEED_SCALE}, {limit}, {speed} / {SPEED_SCALE})"

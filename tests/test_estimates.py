@@ -1,26 +1,36 @@
 """Sketches against exact answers, and models against held-out truth."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from linkpace.functions.codec import decode_positions
 from linkpace.models import imputation, next_minute
-from linkpace.models.incidents import IncidentDetector
 from linkpace.models.linear import LinearModel
 from linkpace.plans import junctions, models, roads
 from linkpace.plans import shared_sql as sql
 from linkpace.sources.dataset import Dataset
-from linkpace.sources.topics import EARLIEST, CaptureTopic
-from linkpace.streaming.control import Schedule
 from linkpace.traffic import signals, sketches
-from tests.support import NAN, assert_rows, duckdb_over, links_of, log_of, messages_of, nodes_of, reading, road
+from tests.support import NAN, assert_rows, duckdb_over, links_of, log_of, nodes_of, reading, road
 
 
 def rmse(predicted, actual) -> float:
     return float(np.sqrt(np.mean((predicted - actual) ** 2)))
 
 
+@pytest.fixture(scope="module")
+def recorded(small_dir) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The log rows with a finite time and the roads by name, read without Spark."""
+    log, links = (pd.read_parquet(f"{small_dir}/{table}.parquet") for table in ("trajectory_log", "road_links"))
+    return log[np.isfinite(log.t)], links.set_index("link")
+
+
+def true_speeds(log: pd.DataFrame, width: int, links, starts) -> np.ndarray:
+    """The mean speed on each of `links` in the window at the same place in `starts`; NaN without readings."""
+    usable = log[np.isfinite(log.v) & (log.v >= 0)]
+    return usable.groupby([usable.link, usable.t // width * width]).v.mean().reindex(zip(links, starts)).to_numpy()
+
+
 def test_distinct_platoons_are_close_at_every_level(spark, awkward_dir):
     exact = duckdb_over(awkward_dir).sql(
         f"""SELECT link, {sql.bucket(300)} AS start, count(*), count(DISTINCT name) FROM trajectory_log
@@ -76,9 +86,11 @@ def test_a_wrong_plan_does_not_sway_the_cycle_estimate(spark):
     assert_rows(signals.audit_cycles(log, links, nodes_of(spark, "ABC", B=[30, None, 60])), [("B", 400, 90, 47.0)])
 
 
-def test_the_saved_speed_model_beats_expecting_no_change(spark, small_dir, tmp_path):
+def test_the_saved_speed_model_beats_expecting_no_change(spark, small_dir, recorded, tmp_path):
     result = models.forecast_link_speed(spark, small_dir, str(tmp_path)).toPandas()
     assert len(result) >= 500 and result.window_start.min() == 2400
+    assert np.allclose(result.actual_speed, true_speeds(recorded[0], 60, result.link, result.window_start))
+    assert np.allclose(result.previous_speed, true_speeds(recorded[0], 60, result.link, result.window_start - 60))
     assert rmse(result.predicted_speed, result.actual_speed) < 0.95 * rmse(result.previous_speed, result.actual_speed)
     assert tuple(LinearModel.load(spark, tmp_path / "speed_model").weights) == next_minute.FEATURES
     assert_rows(models.forecast_link_speed(spark, small_dir), result.itertuples(index=False))
@@ -110,18 +122,25 @@ def test_onset_warnings_rank_congested_minutes_higher(spark, small_dir):
     assert (jammed[:, None] > free).mean() >= 0.7
 
 
-def test_trip_durations_beat_the_training_median(spark, small_dir):
+def test_trip_durations_beat_the_training_median(spark, small_dir, recorded):
     result = models.predict_trip_duration(spark, small_dir).toPandas()
     trips = duckdb_over(small_dir).sql(f"WITH {sql.TRIPS} FROM trips WHERE seconds IS NOT NULL").df()
     held_out = trips.first_t % 300 >= 240
     assert sorted(result.name) == sorted(trips.name[held_out])
+    log, _ = recorded
+    durations = log[log.link == "arrived"].groupby("name").t.min() - log.groupby("name").t.min()
+    assert np.allclose(result.actual_seconds, durations[result.name])
     baseline = (result.actual_seconds - trips.seconds[~held_out].median()).abs().mean()
     assert (result.actual_seconds - result.predicted_seconds).abs().mean() <= 0.6 * baseline
 
 
-def test_estimated_speeds_beat_each_roads_mean(spark, small_dir):
+def test_estimated_speeds_beat_each_roads_mean(spark, small_dir, recorded):
     result = models.estimate_unobserved_speeds(spark, small_dir).toPandas()
-    free_flow = duckdb_over(small_dir).sql("FROM road_links").df().set_index("link").free_flow_speed
+    log, links = recorded
+    actual, free_flow = true_speeds(log, 300, result.link, result.window_start), links.free_flow_speed
+    assert np.allclose(result.actual_speed, actual, equal_nan=True)
+    in_fifth = (result.window_start // 300 + result.link.map(links.length) // 1) % 5 == 0
+    assert (result.held_out == (in_fifth & ~np.isnan(actual))).all()
     means = result[~result.held_out].groupby("link").actual_speed.mean().fillna(free_flow)
     held = result[result.held_out]
     assert len(result) == 12 * len(free_flow) and len(held) >= 150
@@ -139,10 +158,14 @@ def test_hidden_speeds_do_not_reach_the_estimates(spark, tiny_dir):
     assert_rows(before, after)
 
 
-def test_link_types_are_tight_clusters(spark, small_dir):
+def test_link_types_are_tight_clusters(spark, small_dir, recorded):
     result = models.cluster_link_profiles(spark, small_dir).toPandas()
     profiles = np.stack(result.profile)
     assert profiles.shape[1] == 6 and 0 <= profiles.min() and profiles.max() <= 1
+    log, links = recorded
+    for period, shares in enumerate(profiles.T):
+        speeds = true_speeds(log, 600, result.link, [600 * period] * len(result))
+        assert np.allclose(shares, np.fmin(speeds / result.link.map(links.free_flow_speed), 1))
     means = np.stack([profiles[result.cluster == label].mean(axis=0) for label in range(4)])
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)
     assert np.allclose(result.distance, distances[np.arange(len(result)), result.cluster])
@@ -165,23 +188,7 @@ def test_odd_rows_still_get_finite_answers(spark, awkward_dir, job, column):
     assert len(values) and np.isfinite(values).all() and (values >= 0).all()
 
 
-def test_an_incident_is_told_from_a_rush_hour_a_red_light_and_a_blip(spark, tmp_path):
-    def run(slow_when: dict) -> list[dict]:
-        links = ("AB", "BC", "CD", "DE")
-        slow = {link: slow_when.get(link, ()) for link in links}
-        return [reading(link=link, t=t, v=3 if t in slow[link] else 18) for link in links for t in range(0, 1200, 5)]
-
-    rush_hour = {"BC": range(300, 900)}
-    red_light = {"CD": [t for t in range(1200) if t % 60 >= 15]}
-    live = run(rush_hour | red_light | {"AB": range(600, 900), "DE": range(60, 120)})
-    topic, schedule = CaptureTopic(spark, tmp_path / "topic"), Schedule(str(tmp_path / "checkpoint"))
-    topic.publish(messages_of(spark, [*live, reading(t=610, v=900), reading(t=NAN), None]))
-    incidents = IncidentDetector().watch(
-        decode_positions(topic.read_stream(schedule.checkpoint, EARLIEST)),
-        log_of(spark, run(rush_hour)),
-        links_of(spark, [road(*link) for link in ("AB", "BC", "CD", "DE")]),
-        nodes_of(spark, "ABCDE", D=[15, 45]),
-        str(tmp_path / "slow"),
-        schedule,
-    )
-    assert_rows(incidents.final().select("link", "start_t", "end_t", "expected_speed"), [("AB", 600, 900, 18.0)])
+@pytest.mark.parametrize(("spike_limit", "share"), [(2.0, 2.0), (float("inf"), 45.0)])
+def test_the_limit_on_speed_spikes_can_be_lifted(spark, spike_limit, share):
+    log, links = log_of(spark, [reading(t=0), reading(t=60, v=900)]), links_of(spark, [road("A", "B")])
+    assert_rows(next_minute.minute_examples(log, links, spike_limit).select("share", "actual_speed"), [(share, 900.0)])

@@ -5,45 +5,18 @@ from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkpace.functions.codec import decode_positions
 from linkpace.plans import live
 from linkpace.plans.common import BATCH_CUTS
 from linkpace.plans.shared_sql import RECORDS, bucket
 from linkpace.schemas import ARRIVAL_ORDER
+from linkpace.session import overridden
 from linkpace.sources.dataset import Dataset
 from linkpace.sources.tables import VersionedTable
-from linkpace.sources.topics import EARLIEST, CaptureTopic
 from linkpace.streaming import alerts, busiest, deduplication, platoons, windows
-from linkpace.streaming.control import Schedule
 from linkpace.streaming.replay import replay_capture
-from tests.support import NAN, assert_rows, duckdb_over, log_of, messages_of, reading
-
-
-class Feed:
-    """Sends one batch at a time to a live table, restarting its query for each."""
-
-    def __init__(self, spark, folder, keep_table, keep=()):
-        self.spark, self.folder, self.keep_table, self.keep = spark, folder, keep_table, keep
-        self.topic, self.sent, self.live = CaptureTopic(spark, folder / "topic"), 0, None
-
-    def start(self, every_seconds=None):
-        schedule = Schedule(str(self.folder / "checkpoint"), every_seconds)
-        records = decode_positions(self.topic.read_stream(schedule.checkpoint, EARLIEST), keep=self.keep)
-        self.live = self.keep_table(records, path=str(self.folder / "table"), schedule=schedule)
-        return self.live
-
-    def send(self, *bodies):
-        self.topic.publish(messages_of(self.spark, bodies, self.sent))
-        self.sent += len(bodies)
-        return self.start().final()
-
-    def repeat_last_batch(self):
-        commits = self.folder / "checkpoint" / "commits"
-        last = max(int(path.name) for path in commits.glob("[0-9]*") if path.name.isdigit())
-        for path in (commits / str(last), commits / f".{last}.crc"):
-            path.unlink(missing_ok=True)
-        return self.start().final()
+from tests.support import NAN, Feed, assert_rows, duckdb_over, log_of, reading
 
 
 @pytest.fixture
@@ -69,14 +42,22 @@ def test_shuffled_batches_and_a_retry_change_nothing(spark, awkward_dir, feed, k
     assert_rows(table.repeat_last_batch(), duckdb_over(awkward_dir).sql(statement).fetchall())
 
 
-def test_a_closed_window_is_emitted_once_and_its_state_released(feed):
+def test_a_closed_window_is_emitted_once_and_its_state_released(spark, feed, tmp_path):
     table = feed(windows.keep_closed_windows)
     assert table.send(reading(t=-95), reading(t=-31)).isEmpty()
     assert_rows(table.send(reading(t=5), reading(t=89.9995)).select("window_start"), [(-120,), (-60,)])
     table.send(reading(t=29.9), reading(t=90))
     closed = table.send(reading(t=5), reading(t=NAN), reading(t=900))
     assert_rows(closed.select("window_start", "vcount"), [(-120, 1), (-60, 1), (0, 2), (60, 1), (90, 1)])
-    assert table.live.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert table.repeat_last_batch().count() == table.send(reading(t=905)).count() == 5
+    assert_rows(VersionedTable(spark, tmp_path / "table/_open").read().select("window_start"), [(900,)])
+
+
+def test_windows_close_however_far_from_zero_they_are(feed):
+    table = feed(windows.keep_closed_windows)
+    closed = table.send(reading(t=-3e15), reading(t=3e11), reading(t=3e15), reading(t=3e15 + 89))
+    assert_rows(closed.select("window_start"), [(-3 * 10**15,), (3 * 10**11,)])
+    assert table.send(reading(t=1e300)).count() == 4
 
 
 def test_closed_windows_lose_only_late_records(spark, small_dir):
@@ -118,7 +99,7 @@ def test_sessions_are_merged_correctly_across_a_compaction(feed, tmp_path):
     table = feed(partial(platoons.keep_movement_sessions, compact_every=2))
     table.send(reading(t=0), reading(t=30), reading(name="b", t=900))
     table.send(reading(t=15))
-    assert (tmp_path / "table/_base/version=1").exists()
+    assert (tmp_path / "table/batch_id=-1").exists()
     sessions = table.send(reading(t=45), reading(name="b", t=915))
     assert_rows(sessions, [("a", 0.0, 45.0, 4, 10.0), ("b", 900.0, 915.0, 2, 10.0)])
 
@@ -130,6 +111,24 @@ def test_a_handover_appears_once_when_its_second_half_arrives(feed):
     assert table.send(reading(t=5), reading(t=10, link="BC")).count() == 1
 
 
+def test_a_batch_of_sightings_opens_only_its_own_time_slices(feed, tmp_path):
+    table = feed(platoons.keep_link_handovers)
+    table.send(reading(t=295), reading(t=3000))
+    # Damaged on purpose: reading this slice would fail the next batch.
+    next(tmp_path.glob("table/sightings/slice=10/*/*.parquet")).write_bytes(b"not Parquet")
+    assert_rows(table.send(reading(t=300, link="BC")), [("a", 300.0, "AB", "BC")])
+
+
+def test_the_handovers_of_a_hot_timestep_are_spread_over_tasks(spark, as_if_huge):
+    times = [0] * 3 + [5] * 200 + [10]
+    sightings = log_of(spark, [reading(t=t, link=str(n)) for n, t in enumerate(times)]).select("name", "t", "link")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = platoons.link_handovers(sightings, sightings.limit(0)).withColumn("task", F.spark_partition_id())
+        rows = found.collect()
+    assert len({row[:4] for row in rows}) == len(rows) == 800
+    assert all(len({row.task for row in rows if row.t == t}) >= 4 for t in (5, 10))
+
+
 def test_a_late_record_withdraws_an_alert(spark, feed, tmp_path):
     table = feed(partial(alerts.keep_slowdown_alerts, log=log_of(spark, [reading(v=20), reading(v=0)])))
     slow = [reading(v=8)] * 3 + [reading(t=30, v=8)] * 2 + [reading(link="unknown", v=1)] * 3
@@ -150,6 +149,7 @@ def test_busiest_links_keep_their_error_bound_with_few_counters(spark, feed, tmp
     assert all(0 <= seen[row.link] - row.estimated_records <= total / counters for row in report)
     assert {row.total_records for row in report} == {total}
     assert VersionedTable(spark, tmp_path / "table").read().count() <= counters + 1
+    assert sorted(path.name for path in (tmp_path / "table").iterdir()) == ["version=2", "version=3"]
 
 
 def test_busiest_links_of_a_captured_topic(spark, small_dir):
