@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import signal
 import sys
@@ -17,16 +18,17 @@ from linkpace import schemas
 from linkpace.maintenance.backfill import rebuild_step_stats, rebuild_window_stats
 from linkpace.operators.limits import DEFAULT_LIMIT, MAX_LIMIT
 from linkpace.plans.catalog import LIVE_TABLES, all_jobs
-from linkpace.serving import lookups
+from linkpace.serving import export, lookups
 from linkpace.session import build_session
 from linkpace.sources.dataset import Dataset
+from linkpace.sources.folders import Folder
 from linkpace.sources.mongo import MongoStore
 from linkpace.sources.store import Store, TableReader
 from linkpace.sources.topics import EARLIEST, LATEST, TopicUnavailableError, open_topic
 from linkpace.streaming.consumer import Consumer
 from linkpace.streaming.control import Schedule
 from linkpace.streaming.recovery import table_status
-from linkpace.streaming.replay import publish_positions, replay_log
+from linkpace.streaming.replay import ReplayProgress, publish_positions, replay_log
 
 # How `--set` reads a value, by the type of the job's parameter.
 _PARSERS = {
@@ -35,6 +37,7 @@ _PARSERS = {
     str: str,
     bool: lambda text: text.lower() in ("1", "true", "yes"),
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     Sequence[datetime]: lambda text: [datetime.fromisoformat(part) for part in text.split(",")],
 }
 
@@ -58,8 +61,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _replay(args: argparse.Namespace) -> None:
     """Replay a recorded log onto a topic in time order."""
     spark = _session(args)
+    log, topic = _log(spark, args), open_topic(spark, args.topic)
+    progress = ReplayProgress(Folder(spark, args.progress)) if args.progress else None
     with _stop_on_signal() as stop:
-        replay = replay_log(_log(spark, args), open_topic(spark, args.topic), args.pause, args.steps_per_release, stop)
+        replay = replay_log(log, topic, args.pause, args.steps_per_release, stop, progress)
     if args.report:
         _deliver(replay.report().orderBy("t"), args)
 
@@ -117,8 +122,18 @@ def _window_stats(args: argparse.Namespace) -> None:
 
 
 def _summary(args: argparse.Namespace) -> None:
-    """Summarise every link of a store, fastest first."""
-    _deliver(lookups.query_summary(_reader(args)), args)
+    """Summarise every link of a store, fastest first, as JSON lines followed by their count."""
+    store = _reader(args)
+    if args.save:
+        lookups.query_summary(store).write.parquet(args.save)
+        return
+    count = 0
+    if args.export:
+        count = export.export_summary(store, Folder(_session(args), args.export))
+    else:
+        for count, line in enumerate(export.summary_lines(store).toLocalIterator(), 1):
+            print(line.value)
+    print(json.dumps({"count": count}))
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -237,6 +252,8 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "shared folder for the consumer's progress and state"},
     "--pause": {"type": float, "default": 1.0, "help": "seconds per timestep"},
     "--steps-per-release": {"type": int, "default": 1, "help": "timesteps that are sent together"},
+    "--progress": {"metavar": "PATH", "help": "folder in which to save progress, and from which to resume"},
+    "--export": {"metavar": "PATH", "help": "write the JSON lines to this new folder instead of printing them"},
     "--report": {"action": "store_true", "help": "afterwards, count the topic's messages per timestep"},
     "--start": {"choices": (LATEST, EARLIEST), "default": LATEST, "help": "where a new consumer begins"},
     "--every": {"type": float, "default": 0.0, "help": "seconds between micro-batches"},
@@ -255,14 +272,14 @@ _OPTIONS = {
 _FOLLOWING = "--topic --checkpoint --start --every --once --state-partitions"
 
 _COMMANDS = {
-    "replay": (_replay, "--log --topic --pause --steps-per-release --report --save --rows"),
+    "replay": (_replay, "--log --topic --pause --steps-per-release --progress --report --save --rows"),
     "publish": (_publish, "--log --topic"),
     "consume": (_consume, f"{_FOLLOWING} --store --window --console --mongo"),
     "live": (_live, f"table {_FOLLOWING} --path --recorded --save --rows"),
     "status": (_status, "--store"),
     "stats": (_stats, "--store --link --limit --history"),
     "window-stats": (_window_stats, "--store --link --limit --history"),
-    "summary": (_summary, "--store --save --rows"),
+    "summary": (_summary, "--store --export --save"),
     "backfill": (_backfill, "--log --store --window"),
     "compact": (_compact, "--store"),
     "jobs": (_jobs, ""),

@@ -1,19 +1,25 @@
 """Jobs that store the captured messages' statistics and answer lookups from the stored tables."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkpace.functions.codec import decode_positions
 from linkpace.operators.limits import DEFAULT_LIMIT, MAX_LIMIT
 from linkpace.operators.speed_stats import step_stats, window_stats
 from linkpace.plans import shared_sql as sql
-from linkpace.plans.common import BRIDGE, Output
+from linkpace.plans.common import BATCH_CUTS, BRIDGE, LIVE_START, Output
 from linkpace.schemas import SPEED_FIELDS
-from linkpace.serving import lookups
+from linkpace.serving import export, lookups
 from linkpace.serving.requests import answer_requests, request_outcomes
 from linkpace.sources.dataset import Dataset
+from linkpace.sources.folders import Folder
 from linkpace.sources.store import STATS, Store
+from linkpace.streaming.consumer import sink_step_stats
+from linkpace.streaming.replay import replay_capture
 
 _STORED_SQL = f"""
 WITH {sql.RECORDS},
@@ -28,14 +34,23 @@ def _store_with_step_stats(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def serve_step_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = DEFAULT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limit: int = DEFAULT_LIMIT,
+    cuts: Sequence[datetime] = (LIVE_START, BATCH_CUTS[1]),
 ) -> DataFrame:
-    """Look up the first stored per-timestep statistics.
+    """Look up the first per-timestep statistics in a changelog that a stream has written.
 
-    Returns up to `limit` groups by time and then link, numbered by `position`. A limit outside 1 to 500 is
-    refused.
+    A new batch of the stream begins at each arrival time in `cuts`. Returns the newest rows of up to `limit` groups
+    by time and then link, numbered by `position`. A limit outside 1 to 500 is refused.
     """
-    return lookups.query_stats(_store_with_step_stats(spark, data_dir, output_dir), limit)
+    output = Output(spark, output_dir)
+    topic, store = output.capture_topic(), output.store()
+    records = decode_positions(topic.read_stream(output.checkpoint), SPEED_FIELDS)
+    stats = sink_step_stats(records, store, output.continuously())
+    replay_capture(Dataset(spark, data_dir).messages(), cuts, topic, stats.query)
+    return lookups.query_stats(store, limit)
 
 
 SERVE_STEP_STATS_SQL = f"""{_STORED_SQL}
@@ -101,6 +116,18 @@ SERVE_LINK_SUMMARY_SQL = f"""
 WITH {sql.RECORDS} SELECT *, {sql.FASTEST_FIRST} FROM (SELECT link, {sql.SUMMARY} FROM records GROUP BY link)"""
 
 
+def export_summary_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the whole link summary of the raw store as JSON lines, fastest first, for clients outside Spark.
+
+    Returns the lines read back: each one's `position`, its text as `value`, its five fields, and the reported `count`.
+    """
+    output = Output(spark, output_dir)
+    store, target = output.store(), Folder(spark, output.path("summary"))
+    store.load_raw(Dataset(spark, data_dir).records())
+    export.export_summary(store, target)
+    return export.read_exported_summary(target)
+
+
 def step_stats_envelope(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from linkpace.cli import main
 from linkpace.plans.catalog import LIVE_TABLES, all_jobs
 from linkpace.sources.folders import Folder
+from linkpace.sources.store import Store
 from tests.support import assert_rows, log_of, reading
 
 
@@ -44,6 +45,16 @@ def test_the_summary_can_be_saved(spark, store, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out")).select("position", "link"), [(1, "AB"), (2, "BC")])
 
 
+def test_the_summary_is_printed_or_exported_whole(spark, tmp_path, capsys):
+    Store(spark, tmp_path / "store").load_raw(log_of(spark, [reading(link=str(v), v=v) for v in range(30)]))
+    assert main(["summary", "--store", str(tmp_path / "store")]) == 0
+    *lines, count = capsys.readouterr().out.splitlines()
+    assert [json.loads(line)["link"] for line in lines] == [str(v) for v in reversed(range(30))]
+    assert main(["summary", "--store", str(tmp_path / "store"), "--export", str(tmp_path / "out")]) == 0
+    assert json.loads(capsys.readouterr().out) == json.loads(count) == {"count": 30}
+    assert "".join(file.read_text() for file in sorted(tmp_path.glob("out/part-*"))).splitlines() == lines
+
+
 def test_a_termination_request_ends_a_replay_after_a_whole_timestep(spark, store, tmp_path, monkeypatch):
     def publish_and_terminate(staged, target, publish=Folder.publish_as):
         publish(staged, target)

@@ -1,11 +1,15 @@
 """Limits, unknown links, history and envelopes of the single lookups."""
 
+import json
+
 import pytest
 
 from linkpace.operators.speed_stats import step_stats, window_stats
+from linkpace.plans import serving
 from linkpace.serving import lookups
+from linkpace.session import overridden
 from linkpace.sources.store import Store
-from tests.support import assert_rows, log_of, plan_of, reading
+from tests.support import assert_rows, duckdb_over, log_of, plan_of, reading
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +71,14 @@ def test_an_empty_store_has_an_empty_summary(spark, tmp_path):
 def test_a_lookup_filters_in_the_scan_and_never_sorts_the_table(store):
     plan = plan_of(lookups.query_window_stats(store, "AB"))
     assert "EqualTo(link,AB)" in plan and "TakeOrderedAndProject" in plan
+
+
+def test_the_exported_summary_is_whole_and_in_order_across_its_files(spark, awkward_dir, tmp_path):
+    summary = duckdb_over(awkward_dir).sql(serving.SERVE_LINK_SUMMARY_SQL).fetchall()
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        rows = serving.export_summary_json(spark, awkward_dir, str(tmp_path)).orderBy("position").collect()
+    files = sorted(tmp_path.glob("summary/part-*"))
+    assert len(files) > 1 and "".join(file.read_text() for file in files) == "".join(f"{row.value}\n" for row in rows)
+    assert_rows([(*json.loads(row.value).values(), row.position) for row in rows], summary)
+    assert_rows([(*row[2:-1], row.position) for row in rows], summary)
+    assert {row["count"] for row in rows} == {len(summary)}
