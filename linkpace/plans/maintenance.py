@@ -5,13 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpace.maintenance import backfill, merging, probes
+from linkpace.functions.numeric import time_bucket
+from linkpace.maintenance import backfill, compression, merging, probes
 from linkpace.maintenance.archive import LogArchive
+from linkpace.maintenance.retention import EditableStore, arrived_between
 from linkpace.operators.positions import replayed_rows
 from linkpace.plans import shared_sql as sql
-from linkpace.plans.common import LIVE_START, Output
-from linkpace.schemas import SPEED_FIELDS
+from linkpace.plans.common import BATCH_CUTS, LIVE_START, Output
+from linkpace.schemas import SPEED_FIELDS, WINDOW_KEY, WINDOW_SECONDS
 from linkpace.sources.dataset import Dataset
+from linkpace.streaming.recovery import reconcile_windows
+from linkpace.workspace import materialize
 
 
 def archive_log_by_time(
@@ -111,6 +115,81 @@ FROM records WHERE name IS NOT NULL AND isfinite(t)
 QUALIFY row_number() OVER (PARTITION BY name, t ORDER BY arrived_at, msg_partition, msg_offset) = versions"""
 
 
+def retract_false_start(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: datetime | None = None,
+    end: datetime = LIVE_START,
+) -> DataFrame:
+    """Store all messages, then take out those of an aborted producer run and repair the statistics they were in.
+
+    The messages that arrived from `start`, or from the very first, to before `end` go. Returns every window and link
+    that was stored beforehand: its `removed_records`, its repaired measures, and the records that `raw_data` and
+    `stats` still hold for it, which equal `vcount`.
+    """
+    store = EditableStore(spark, Output(spark, output_dir).path("store"))
+    store.add(Dataset(spark, data_dir).messages(), "all messages")
+    store.rebuild_statistics()
+    groups = store.records.read().groupBy(time_bucket(WINDOW_SECONDS), "link")
+    removed = materialize(groups.agg(F.count_if(arrived_between(start, end)).alias("removed_records")))
+    store.retract(start, end)
+    both = removed.unionByName(reconcile_windows(store), allowMissingColumns=True)
+    figures = [F.max(name).alias(name) for name in both.columns if name not in WINDOW_KEY]
+    return both.groupBy(*WINDOW_KEY).agg(*figures).fillna(0, ["vcount", "raw_records", "step_records"])
+
+
+RETRACT_FALSE_START_SQL = f"""
+WITH {sql.RECORDS},
+marked AS (SELECT *, arrived_at >= TIMESTAMPTZ '2025-03-10 08:00:00+00' AS stays FROM records)
+SELECT {sql.bucket(30)} AS window_start, link, count(*) FILTER (NOT stays) AS removed_records,
+       count(*) FILTER (stays) AS vcount, avg(v) FILTER (stays) AS vspeed, min(v) FILTER (stays) AS min_speed,
+       max(v) FILTER (stays) AS max_speed, vcount AS raw_records, vcount AS step_records
+FROM marked GROUP BY window_start, link"""
+
+
+def expire_raw_records(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut: datetime = BATCH_CUTS[1],
+    first_cutoff_t: float = 1500.0,
+    second_cutoff_t: float = 2400.0,
+) -> DataFrame:
+    """Keep the raw store from growing without end, while the link summary still covers all that was ever received.
+
+    The messages come as two loads split at `cut`, and after each the records before its cutoff expire. Returns one
+    row per link: its kept and expired records, its oldest kept time, and its speeds over both.
+    """
+    store, messages = EditableStore(spark, Output(spark, output_dir).path("store")), Dataset(spark, data_dir).messages()
+    store.add(messages.where(F.col("arrived_at") < cut), f"before {cut}")
+    store.expire(first_cutoff_t)
+    store.add(messages.where(F.col("arrived_at") >= cut), f"from {cut}")
+    store.expire(second_cutoff_t)
+    return store.lifetime_summary()
+
+
+EXPIRE_RAW_RECORDS_SQL = f"""
+WITH {sql.RECORDS},
+marked AS (SELECT *, coalesce(isfinite(t) AND t < 2400, false) AS expired FROM records)
+SELECT link, count(*) FILTER (NOT expired) AS kept_records, count(*) FILTER (expired) AS expired_records,
+       min(t) FILTER (isfinite(t) AND NOT expired) AS oldest_t,
+       avg(v) AS average_speed, min(v) AS min_speed, max(v) AS max_speed
+FROM marked GROUP BY link"""
+
+
+def compress_trajectories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance_metres: float = 10.0
+) -> DataFrame:
+    """Shrink the log for long-term storage to the readings from which every position can be rebuilt.
+
+    A dropped reading lies within `tolerance_metres` of the straight line, in time, between the kept ones around it.
+    Returns the kept readings as stored, each with the `visit_no` of its platoon's stay on that road.
+    """
+    data, table = Dataset(spark, data_dir), Output(spark, output_dir).table("compressed_log")
+    return table.replace(compression.essential_readings(data.log(), data.links(), tolerance_metres))
+
+
 def sample_probe_platoons(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = 0.1, seed: int = 0
 ) -> DataFrame:

@@ -62,9 +62,9 @@ track AS (
     FROM kept)"""
 
 
-def visits(condition: str = "true") -> str:
+def visits(condition: str = "true", least_by: str = "link") -> str:
     """`visits`: each platoon's unbroken stays on one road."""
-    return f"""{track(condition)},
+    return f"""{track(condition, least_by)},
 numbered AS (
     SELECT *, count(*) FILTER (link IS DISTINCT FROM previous.link)
               OVER (PARTITION BY name ORDER BY t) AS visit_no
