@@ -117,7 +117,7 @@ def cumulative_link_counts(spark: SparkSession, data_dir: str, width: int = 60)
     """Build each road's cumulative entry and exit curves, whose gap shows its load and its travel time.
 
     Returns one row per road and window in which a platoon enters or leaves: both counts, their running totals,
-    and the platoons on the road at the window's end.
+    and the platoons on the road at the window's end. A trip that the run ends in the middle of stays on its road.
     """
     data = Dataset(spark, data_dir)
     return passages.cumulative_counts(data.log(), data.links(), width)
@@ -126,12 +126,16 @@ def cumulative_link_counts(spark: SparkSession, data_dir: str, width: int = 60)
 CUMULATIVE_LINK_COUNTS_SQL = f"""
 WITH stays AS (
     SELECT link, {sql.bucket(60, "entered_t")} AS came,
-           {sql.bucket(60, "coalesce(entered_t + travel_seconds, last_t + 5)")} AS went
-    FROM ({LINK_TRAVERSALS_SQL})),
+           {sql.bucket(60, "coalesce(entered_t + travel_seconds, last_t + 5)")} AS went,
+           next_link IS NOT NULL OR EXISTS (
+               FROM trajectory_log later WHERE later.name = visit.name AND isfinite(t) AND t > last_t
+               AND later.link IN ('arrived', 'abandoned')) AS has_left
+    FROM ({LINK_TRAVERSALS_SQL}) visit),
 counted AS (
     SELECT link, window_start, coalesce(entries, 0) AS entries, coalesce(exits, 0) AS exits
     FROM (SELECT link, came AS window_start, count(*) AS entries FROM stays GROUP BY ALL)
-    FULL JOIN (SELECT link, went AS window_start, count(*) AS exits FROM stays GROUP BY ALL) USING (link, window_start))
+    FULL JOIN (SELECT link, went AS window_start, count(*) AS exits FROM stays WHERE has_left GROUP BY ALL)
+    USING (link, window_start))
 SELECT *, CAST(sum(entries) OVER so_far AS BIGINT) AS total_entries,
        CAST(sum(exits) OVER so_far AS BIGINT) AS total_exits, total_entries - total_exits AS platoons_on_link
 FROM counted WINDOW so_far AS (PARTITION BY link ORDER BY window_start)"""

@@ -6,7 +6,7 @@ from linkpace.plans import shared_sql as sql
 from linkpace.plans.common import Output
 from linkpace.quality import feed_bias, log_audit, topic_audit
 from linkpace.quality.quarantine import ScreenedMessages
-from linkpace.schemas import SPEED_FIELDS
+from linkpace.schemas import ARRIVAL_ORDER, RUN_SECONDS, SPEED_FIELDS
 from linkpace.sources.dataset import Dataset
 
 
@@ -158,6 +158,31 @@ SELECT link, count(*) AS records, count(*) FILTER (v = 0) AS stopped_records, av
 FROM trajectory_log WHERE link IS NOT NULL AND isfinite(t) AND isfinite(v) AND v >= 0 GROUP BY link"""
 
 
+def restore_stopped_traffic(spark: SparkSession, data_dir: str, run_seconds: int = RUN_SECONDS) -> DataFrame:
+    """Correct the feed's 30-second speeds for stopped platoons, so that jammed roads no longer look fast or vanish.
+
+    A silence between two records of a platoon is taken for a stop, so a lost message counts as one too. Returns one
+    row per window and road: the records sent and restored, and the mean speed without and with the restored ones.
+    """
+    data = Dataset(spark, data_dir)
+    return feed_bias.restored_speeds(data.records(("name", *SPEED_FIELDS), ARRIVAL_ORDER), data.links(), run_seconds)
+
+
+RESTORE_STOPPED_TRAFFIC_SQL = f"""
+WITH {sql.RECORDS},
+sent AS (
+    SELECT name, t, link, v FROM records SEMI JOIN road_links USING (link)
+    WHERE name IS NOT NULL AND isfinite(v) AND v > 0 AND t >= 0 AND t < 3600
+    QUALIFY row_number() OVER (PARTITION BY name, t ORDER BY arrived_at DESC, msg_partition DESC, msg_offset DESC) = 1),
+steps AS (
+    SELECT link, t AS next_t, since + unnest(range(5, CAST(t - since AS BIGINT) + 1, 5)) AS t
+    FROM (SELECT *, lag(t) OVER (PARTITION BY name ORDER BY t) AS since FROM sent)),
+readings AS (SELECT t, link, v FROM sent UNION ALL SELECT t, link, 0 FROM steps WHERE t <= next_t - 5)
+SELECT {sql.bucket(30)} AS window_start, link, count(*) FILTER (v > 0) AS sent_records,
+       count(*) FILTER (v = 0) AS restored_records, avg(v) FILTER (v > 0) AS sent_speed, avg(v) AS corrected_speed
+FROM readings GROUP BY ALL"""
+
+
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the live run on the topic with the recorded run.
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpace.functions.numeric import finite, finite_positive, time_bucket
-from linkpace.schemas import SPEED_FIELDS, WINDOW_KEY, WINDOW_SECONDS
-from linkpace.traffic.readings import speed_readings
+from linkpace.operators.sequences import Sequences
+from linkpace.schemas import ARRIVAL_ORDER, RUN_SECONDS, SPEED_FIELDS, STEP_SECONDS, WINDOW_KEY, WINDOW_SECONDS
+from linkpace.traffic.readings import on_roads, speed_readings
+from linkpace.workspace import materialize
 
 
 def stopped_bias(log: DataFrame) -> DataFrame:
@@ -57,3 +59,33 @@ def run_comparison(recorded: DataFrame, live: DataFrame, width: int = 300) -> Da
         )
         .withColumn("speed_ratio", F.try_divide("live_speed", "recorded_speed"))
     )
+
+
+def restored_speeds(records: DataFrame, links: DataFrame, run_seconds: int = RUN_SECONDS) -> DataFrame:
+    """Per window and road, the feed's mean speed with and without the stops that its silences imply.
+
+    Every step that a platoon skips between two of its records counts as a reading at speed 0 on the road of the
+    second. Of the records for one platoon and time the last to arrive counts, so they need their arrival columns.
+    """
+    usable = records.where(finite_positive("v")).where(f"name IS NOT NULL AND t >= 0 AND t < {run_seconds}")
+    usable = materialize(usable)
+    sent = (
+        Sequences.of(on_roads(usable, links), ["name"], ["t"], sized_like=usable)
+        .combine(f"max(struct({', '.join(ARRIVAL_ORDER)}, link, v)) AS last")
+        .previous(previous_t="t")
+        .rows
+    )
+    # Step 0 stands for the record itself, and the others for the steps after the record before it.
+    steps = f"explode(sequence(0, nvl(int((t - previous_t) / {STEP_SECONDS}), 0))) AS step"
+    return (
+        sent.selectExpr("t", "previous_t", "last.link", "last.v", steps)
+        .where(f"step = 0 OR previous_t + {STEP_SECONDS} * step <= t - {STEP_SECONDS}")
+        .withColumn("t", F.expr(f"if(step = 0, t, previous_t + {STEP_SECONDS} * step)"))
+        .groupBy(time_bucket(WINDOW_SECONDS), "link")
+        .agg(
+            F.expr("count_if(step = 0) AS sent_records"),
+            F.expr("count_if(step > 0) AS restored_records"),
+            F.expr("avg(v) FILTER (WHERE step = 0) AS sent_speed"),
+            F.expr("avg(if(step = 0, v, 0)) AS corrected_speed"),
+        )
+    )

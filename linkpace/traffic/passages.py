@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpace.functions.numeric import time_bucket
+from linkpace.operators.positions import platoon_rows
 from linkpace.operators.ranking import percentile, value_places
+from linkpace.operators.skew import lookup_join
 from linkpace.schemas import STEP_SECONDS
 from linkpace.traffic.tracks import traversals
 from linkpace.workspace import materialize
@@ -13,14 +15,17 @@ from linkpace.workspace import materialize
 def cumulative_counts(log: DataFrame, links: DataFrame, width: int = 60) -> DataFrame:
     """Each road's cumulative entry and exit curves, at the end of every window in which either one rises.
 
-    A platoon leaves a road when it enters the next, or one step after its last reading.
+    A platoon leaves a road when it enters the next. It leaves its last road one step after its last reading, but
+    only if the log then has it arrive or give up; an unfinished trip stays on its road.
     """
-    left_t = f"coalesce(entered_t + travel_seconds, last_t + {STEP_SECONDS})"
+    ends = platoon_rows(log).where("link IN ('arrived', 'abandoned')").groupBy("name").agg(F.expr("max(t) AS ended_t"))
+    left_t = f"coalesce(entered_t + travel_seconds, if(ended_t > last_t, last_t + {STEP_SECONDS}, NULL))"
     # After counting, a road has one row per window however busy it is.
     so_far = Window.partitionBy("link").orderBy("window_start")
     return (
-        traversals(log, links)
+        lookup_join(traversals(log, links), materialize(ends), ["name"], "left", sized_like=log)
         .selectExpr("link", f"stack(2, entered_t, true, {left_t}, false) AS (t, entering)")
+        .where("t IS NOT NULL")
         .groupBy("link", time_bucket(width))
         .agg(F.expr("count_if(entering) AS entries"), F.expr("count_if(NOT entering) AS exits"))
         .withColumns({f"total_{name}": F.sum(name).over(so_far) for name in ("entries", "exits")})
