@@ -6,7 +6,7 @@ inside the join, and the Jaccard similarity of the rest is verified on the words
 functions are used.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpace.llm.arrays import unused_name
@@ -18,8 +18,9 @@ from linkpace.operators.skew import SALT, hot_groups, with_every_salt, with_one_
 _HASH_BITS = 56
 _CLASSES_PER_DOUBLING = 2
 
-# Lines of one size that share a prefix word are first compared with the earliest of them if they are this many.
-_CROWD = 16
+# So many lines of about one size with the same word in their prefixes are a crowd.
+_CROWD = 32
+_FIRST_TRIES = 4
 
 # For every so many words, a line's prefixes grow by one word, and one more of them must be shared.
 _WORDS_PER_EXTRA = 48
@@ -43,16 +44,26 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 2*
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_distinct_lines(docs.select(doc.alias("doc"), "text")))
         sets = store(_prefixes(lines, _frequency_classes(lines, rarity_slots), rarity_slots, threshold))
-        early = store(_later_matches(store(_crowd_pairs(sets, threshold, store)), lines, threshold, store))
-        flagged = sets.join(broadcast_if_few(early.withColumn("removed", F.lit(True))), "id", "left")
-        pairs = store(_candidate_pairs(flagged.fillna(False, ["removed"]), threshold))
-        removed = store(early.unionByName(_later_matches(pairs, lines, threshold, store)))
+        removed = _lines_with_earlier_match(lines, sets, threshold, store)
         first_places = sets.join(broadcast_if_few(removed), "id", "left_anti").select("place.*")
         decisions = keep(first_places.groupBy(F.col("doc").alias(key)).agg(F.collect_list("number").alias(kept)))
     decided = docs.withColumn(key, doc).join(decisions.hint("shuffle_hash"), key, "left")
     return _rebuilt(decided, kept).drop(key)
 
 
+def _lines_with_earlier_match(lines: DataFrame, sets: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
+    """Their ids. One match is enough, so the likeliest pairs are verified first, and the rest only where they fail."""
+    pairs = store(_crowd_pairs(sets, threshold, store))
+    early = store(_later_matches(pairs, store(_lines_in(pairs, lines, store)), threshold))
+    flagged = sets.join(broadcast_if_few(early.withColumn("removed", F.lit(True))), "id", "left")
+    pairs = store(_candidate_pairs(flagged.fillna(False, ["removed"]), threshold))
+    texts = store(_lines_in(pairs, lines, store))
+    first_tried = pairs.where("NOT b_removed").unionByName(_likeliest(pairs.where("b_removed")))
+    found = store(_later_matches(first_tried, texts, threshold))
+    still_open = pairs.where("b_removed").join(broadcast_if_few(found.toDF("a")), "a", "left_anti")
+    return store(early.union(found).union(_later_matches(still_open, texts, threshold)))
+
+
 def _spaced(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
@@ -104,18 +115,29 @@ def _prefixes(lines: DataFrame, classes: Column, slots: int, threshold: Threshol
 
 
 def _crowd_pairs(sets: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
-    """Pair the lines of each crowd with its earliest. That settles a large group of near copies in linear time."""
-    prefix = F.slice("prefix", 1, threshold.prefix_length(F.col("size"), partner_is_larger=True))
-    frequent = (_CLASSES_PER_DOUBLING * (_CROWD.bit_length() - 1)) << _HASH_BITS
-    entries = sets.select("id", "place", "size", "bitmap", F.explode(prefix).alias("rank"))
-    entries = entries.where(F.col("rank") >= frequent).withColumn("crowd", F.xxhash64("rank", "size"))
-    crowds = store(entries.groupBy("crowd").count().where(F.col("count") >= _CROWD).select("crowd"))
-    members = store(join_stored(entries, crowds, ["crowd"], "left_semi"))
-    leaders = store(members.groupBy("crowd").agg(F.min(F.struct("place", "id", "bitmap")).alias("leader")))
+    """A few promising earlier partners for each line in a crowd. That settles a group of near copies in linear time.
+
+    A crowd is dealt into small circles, differently for each word, and a line picks among their first lines.
+    """
     size = F.col("size")
-    alike = threshold.reached(_bitmap_overlap(F.col("bitmap"), F.col("leader.bitmap"), size, size), size, size)
-    pairs = join_stored(members, leaders, ["crowd"]).where(alike & (F.col("id") != F.col("leader.id")))
-    return pairs.selectExpr("id AS a", "leader.id AS b").distinct()
+    frequent = (_CLASSES_PER_DOUBLING * (_CROWD.bit_length() - 1)) << _HASH_BITS
+    entries = sets.select("id", "place", "size", "bitmap", F.explode("prefix").alias("rank"))
+    size_band = F.expr("floor(4 * ln(size) + rank % 64 / 64)")
+    entries = entries.where(F.col("rank") >= frequent).withColumn("crowd", F.xxhash64("rank", size_band))
+    crowds = store(entries.groupBy("crowd").count().where(F.col("count") >= _CROWD))
+    circle = Window.partitionBy("crowd", F.expr(f"pmod(xxhash64(id, crowd), count div {_CROWD // 4})"))
+    first = F.min(F.struct("place", "id", "size", "bitmap")).over(circle)
+    pairs = join_stored(entries, crowds, ["crowd"]).withColumn("first", first)
+    overlap = _bitmap_overlap(F.col("bitmap"), F.col("first.bitmap"), size, F.col("first.size"))
+    alike = pairs.where(threshold.reached(overlap, size, F.col("first.size")) & (F.col("id") != F.col("first.id")))
+    gap = "bit_count(bitmap ^ first.bitmap) AS gap"
+    return _likeliest(alike.selectExpr("id AS a", "first.id AS b", gap).distinct())
+
+
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """For each `a`, the few pairs whose bitmaps differ least."""
+    place = F.row_number().over(Window.partitionBy("a").orderBy("gap", "b"))
+    return pairs.withColumn("place", place).where(F.col("place") <= _FIRST_TRIES).drop("place")
 
 
 def _bitmap_overlap(bitmap: Column, other: Column, size: Column, other_size: Column) -> Column:
@@ -148,14 +170,20 @@ def _candidate_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
         & threshold.reached(_bitmap_overlap(F.col("a.bitmap"), F.col("b.bitmap"), *sizes), *sizes)
         & F.expr("b.removed OR b.size < a.size OR (b.size = a.size AND b.id < a.id)"),
     )
-    pairs = met.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"), _extra(F.least(*sizes)).alias("extra"))
-    return pairs.count().where("count > extra").select("a", "b")
+    pairs = met.select(
+        *map(F.expr, ("a.id AS a", "b.id AS b", "b.removed AS b_removed", "bit_count(a.bitmap ^ b.bitmap) AS gap")),
+        _extra(F.least(*sizes)).alias("extra"),
+    )
+    return pairs.groupBy(pairs.columns).count().where("count > extra").drop("count", "extra")
 
 
-def _later_matches(pairs: DataFrame, lines: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
-    """The `id` of the later line of each pair whose words are really similar enough."""
+def _lines_in(pairs: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
     involved = store(pairs.selectExpr("explode(array(a, b)) AS id").distinct())
-    texts = store(lines.join(broadcast_if_few(involved), "id", "left_semi"))
+    return lines.join(broadcast_if_few(involved), "id", "left_semi")
+
+
+def _later_matches(pairs: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
+    """The `id` of the later line of each pair whose words are really similar enough."""
     for side in ("a", "b"):
         pairs = pairs.join(texts.selectExpr(f"id AS {side}", f"line AS {side}_line", f"place AS {side}_place"), side)
     a, b = (F.array_except(_words(f"{side}_line"), F.array(F.lit(""))) for side in ("a", "b"))
