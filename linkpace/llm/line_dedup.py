@@ -148,19 +148,18 @@ def _bitmap_overlap(bitmap: Column, other: Column, size: Column, other_size: Col
 def _candidate_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The pairs of ids that pass every filter. Lines already `removed` are still found, but no longer search."""
     size = F.col("size")
-    whole, short = threshold.prefix_length(size), threshold.prefix_length(size, partner_is_larger=True)
-
-    def entries(rows: DataFrame, length: Column) -> DataFrame:
-        exploded = rows.select("*", F.posexplode(F.slice("prefix", 1, length + _extra(size))).alias("position", "rank"))
-        # The most tokens that a match can share if this is one of the first few that it does.
-        room = F.least(size, size - F.col("position") + _extra(size))
-        return exploded.select(F.hash("rank").alias("word"), "id", "size", room.alias("room"), "bitmap", "removed")
-
-    probes = entries(sets.where("NOT removed"), whole)
-    index = entries(sets, F.when(F.col("removed"), whole).otherwise(short))
+    exploded = sets.select("*", F.posexplode("prefix").alias("position", "rank"))
+    # The most tokens that a match can share if this is one of the first few that it does.
+    room = F.least(size, size - F.col("position") + _extra(size)).alias("room")
+    entries = exploded.select(F.hash("rank").alias("word"), "id", "size", room, "removed", "bitmap").fillna(0)
+    # Of two lines that both search, the smaller is found, and a shorter prefix is enough for that.
+    searching, indexed = ~F.col("removed"), F.col("removed") | threshold.reached(F.col("room"), size, size)
     meet = F.expr("a.word = b.word")
-    if (hot := hot_groups(index, ["word"])) is not None:
-        index, probes = with_one_salt(index, hot, ["word"], "hash(id)"), with_every_salt(probes, hot, ["word"])
+    if (hot := hot_groups(entries.where(indexed), ["word"])) is None:
+        probes, index = (_after_shuffle(entries.repartition("word"), side) for side in (searching, indexed))
+    else:
+        probes = with_every_salt(entries.where(searching), hot, ["word"])
+        index = with_one_salt(entries.where(indexed), hot, ["word"], "hash(id)")
         meet &= F.expr(f"a.{SALT} = b.{SALT}")
     sizes = F.col("a.size"), F.col("b.size")
     met = probes.alias("a").join(
@@ -177,6 +176,11 @@ def _candidate_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return pairs.groupBy(pairs.columns).count().where("count > extra").drop("count", "extra")
 
 
+def _after_shuffle(rows: DataFrame, wanted: Column) -> DataFrame:
+    """A filter that Spark does not move below a shuffle, so that both sides of a join can read the same one."""
+    return rows.withColumn("wanted", F.explode(F.when(wanted, F.array(F.lit(True))))).drop("wanted")
+
+
 def _lines_in(pairs: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
     involved = store(pairs.selectExpr("explode(array(a, b)) AS id").distinct())
     return lines.join(broadcast_if_few(involved), "id", "left_semi")

@@ -22,7 +22,6 @@ class Threshold:
         """Whether a set that shares at most `overlap` of its items can be similar enough to any other."""
         return overlap * self.whole >= size * self.parts
 
-    def prefix_length(self, size: Column, partner_is_larger: bool = False) -> Column:
+    def prefix_length(self, size: Column) -> Column:
         """How many of a set's first items, in any order that all sets share, must hold one of each match's."""
-        parts, whole = (2 * self.parts, self.parts + self.whole) if partner_is_larger else (self.parts, self.whole)
-        return (size - F.ceil(size.cast("long") * parts / whole) + 1).cast("int")
+        return (size - F.ceil(size.cast("long") * self.parts / self.whole) + 1).cast("int")
