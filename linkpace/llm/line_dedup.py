@@ -6,6 +6,7 @@ inside the join, and the Jaccard similarity of the rest is verified on the words
 functions are used.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,18 +14,30 @@ from linkpace.llm.arrays import unused_name
 from linkpace.llm.scratch import Store, broadcast_if_few, join_stored, keep, scratch_tables
 from linkpace.llm.similarity import Threshold
 from linkpace.operators.skew import SALT, hot_groups, with_every_salt, with_one_salt
+from linkpace.session import overridden
+
+_DOC = ("doc_id", "version")
+_PAIR = ("a", "a_size", "b", "b_size", "gap")
 
 # A word's rank is its frequency class followed by this many bits of its hash.
-_HASH_BITS = 56
+_HASH_BITS = 32
 _CLASSES_PER_DOUBLING = 2
 
-# So many lines of about one size with the same word in their prefixes are a crowd.
-_CROWD = 32
+# So many lines of about one size with the same word in their prefixes are a crowd. That only decides in which
+# order pairs are tried, so the sizes of crowds are estimated from one line in every few.
+_CROWD = 64
+_CIRCLE = 8
 _FIRST_TRIES = 4
 
 # For every so many words, a line's prefixes grow by one word, and one more of them must be shared.
 _WORDS_PER_EXTRA = 48
 
+# Every word of the corpus updates a counter, so all counters should fit into the aggregation's fastest hash map.
+_COUNTING_SETTINGS = {
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+}
+
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 2**20) -> DataFrame:
     """Remove from each `text` the lines that match an earlier line, and add `n_lines` and `n_lines_removed`.
@@ -32,7 +45,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 2*
     Lines end at line feeds and are ordered by `doc_id`, then by their place in the text. A line's tokens are its
     distinct lower-cased words, which spaces, tabs and carriage returns separate. Two lines match if the Jaccard
     similarity of their tokens is at least `similarity`, whether or not the earlier one is itself removed. Words are
-    counted over all distinct lines in `rarity_slots` hashed counters; their number affects only speed.
+    counted over all distinct lines in `rarity_slots` hashed counters, a power of two that affects only speed.
 
     Lines without words always stay. A null text stays null and has no lines. A null `doc_id` comes first, different
     texts under one id are ordered by their hash, and rows equal in id and text all get the same result. Other
@@ -42,18 +55,25 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 2*
     key, kept = unused_name(), unused_name()
     doc = F.struct(F.col("doc_id"), F.hash("text").alias("version"))
     with scratch_tables(docs.sparkSession) as store:
-        lines = store(_distinct_lines(docs.select(doc.alias("doc"), "text")))
-        sets = store(_prefixes(lines, _frequency_classes(lines, rarity_slots), rarity_slots, threshold))
+        lines = store(_distinct_lines(docs.select(doc.alias("doc"), "text")), compression="snappy")
+        tokens = _token_hashes(lines).persist(StorageLevel.DISK_ONLY)
+        try:
+            sets = store(_prefixes(tokens, _frequency_classes(tokens, rarity_slots), rarity_slots, threshold))
+        finally:
+            tokens.unpersist(blocking=True)
         removed = _lines_with_earlier_match(lines, sets, threshold, store)
-        first_places = sets.join(broadcast_if_few(removed), "id", "left_anti").select("place.*")
-        decisions = keep(first_places.groupBy(F.col("doc").alias(key)).agg(F.collect_list("number").alias(kept)))
+        first_places = sets.join(broadcast_if_few(removed), "id", "left_anti").select("place.doc.*", "place.number")
+        by_doc = first_places.repartition(*_DOC).groupBy(*_DOC).agg(F.collect_list("number").alias(kept))
+        decisions = keep(by_doc.select(F.struct(*_DOC).alias(key), kept))
     decided = docs.withColumn(key, doc).join(decisions.hint("shuffle_hash"), key, "left")
     return _rebuilt(decided, kept).drop(key)
 
 
 def _lines_with_earlier_match(lines: DataFrame, sets: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
     """Their ids. One match is enough, so the likeliest pairs are verified first, and the rest only where they fail."""
-    pairs = store(_crowd_pairs(sets, threshold, store))
+    drawn = _crowd_entries(sets.where(F.pmod(F.hash("id"), F.lit(_CIRCLE)) == 0))
+    crowds = store(drawn.groupBy("crowd").agg(F.count("*").alias("circles")).where(f"circles >= {_CROWD // _CIRCLE}"))
+    pairs = store(_crowd_pairs(join_stored(_crowd_entries(sets), crowds, ["crowd"]), threshold))
     early = store(_later_matches(pairs, store(_lines_in(pairs, lines, store)), threshold))
     flagged = sets.join(broadcast_if_few(early.withColumn("removed", F.lit(True))), "id", "left")
     pairs = store(_candidate_pairs(flagged.fillna(False, ["removed"]), threshold))
@@ -64,74 +84,81 @@ def _lines_with_earlier_match(lines: DataFrame, sets: DataFrame, threshold: Thre
     return store(early.union(found).union(_later_matches(still_open, texts, threshold)))
 
 
-def _spaced(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+def _token_hashes(lines: DataFrame) -> DataFrame:
+    """Each line's tokens as 64-bit hashes, which is all that the filters need."""
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    return lines.select("id", "place", F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("hashes"))
 
 
-def _words(line: str) -> Column:
-    return F.split(line, " ")
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each `line` that has words, lower-cased and with plain spaces, with an `id` and its first `place`."""
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    firsts = lines.where(~_is_blank(F.col("line"))).groupBy("line").agg(F.min(F.struct("doc", "number")).alias("place"))
+    plain = F.expr(r"lower(if(contains(line, '\t') OR contains(line, '\r'), translate(line, '\t\r', '  '), line))")
+    return firsts.select(plain.alias("line"), "place", F.monotonically_increasing_id().alias("id"))
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each lower-cased `line` that has words, with an `id` and the `place` where it first occurs."""
-    lines = docs.select("doc", F.posexplode(F.split(F.lower(_spaced(F.col("text"))), "\n")).alias("number", "line"))
-    worded = lines.withColumn("line", F.trim("line")).where("line != ''")
-    firsts = worded.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("place"))
-    return firsts.withColumn("id", F.monotonically_increasing_id())
+def _is_blank(line: Column) -> Column:
+    return (F.ascii(line) <= ord(" ")) & line.rlike(r"^[ \t\r]*+\z")
 
 
-def _frequency_classes(lines: DataFrame, slots: int) -> Column:
-    """A constant array with the logarithm of the number of words in each of `slots` hash slots."""
-    words = lines.select(F.explode(_words("line")).alias("word"))
-    counts = words.select(F.pmod(F.xxhash64("word"), F.lit(slots)).alias("slot"))
-    counts = counts.unionByName(lines.sparkSession.range(slots).toDF("slot")).groupBy("slot").count()
-    classes = counts.selectExpr("slot", f"struct(slot, int({_CLASSES_PER_DOUBLING} * log2(count)) AS class) AS entry")
-    in_order = F.expr("array_join(sort_array(collect_list(entry)).class, ' ')")
-    pages = classes.groupBy(F.expr("slot div 4096")).agg(in_order)
-    return F.split(F.lit(" ".join(page for _, page in sorted(pages.collect()))), " ").cast("array<tinyint>")
+def _frequency_classes(tokens: DataFrame, slots: int) -> Column:
+    """A constant array with the logarithm of the number of tokens in each of `slots` hash slots."""
+    hashes = tokens.select(F.explode("hashes").alias("hash"))
+    counts = hashes.groupBy(F.col("hash").bitwiseAND(slots - 1).alias("slot")).count()
+    coded = counts.selectExpr(f"slot * 128L + int({_CLASSES_PER_DOUBLING} * log2(count)) AS code")
+    pages = coded.groupBy(F.spark_partition_id()).agg(F.collect_list("code").cast("array<string>").alias("codes"))
+    classes = bytearray(slots)
+    with overridden(tokens.sparkSession, _COUNTING_SETTINGS):
+        for (page,) in pages.select(F.array_join("codes", " ")).collect():
+            for code in map(int, page.split()):
+                classes[code // 128] = code % 128
+    return F.split(F.lit(" ".join(map(str, classes))), " ").cast("array<long>")
 
 
 def _extra(size: Column) -> Column:
     return F.floor(size / _WORDS_PER_EXTRA).cast("int")
 
 
-def _prefixes(lines: DataFrame, classes: Column, slots: int, threshold: Threshold) -> DataFrame:
+def _prefixes(tokens: DataFrame, classes: Column, slots: int, threshold: Threshold) -> DataFrame:
     """Each line's number of tokens, the ranks of its rarest ones, and a bitmap in which each token flips one bit."""
 
-    def rank(word_hash: Column) -> Column:
-        frequency = F.coalesce(F.get(classes, F.pmod(word_hash, F.lit(slots)).cast("int")).cast("long"), F.lit(0))
-        return F.shiftleft(frequency, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
+    def rank(token: Column) -> Column:
+        frequency = F.coalesce(F.get(classes, token.bitwiseAND(slots - 1).cast("int")), F.lit(0))
+        return F.shiftleft(frequency, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(token, 64 - _HASH_BITS))
 
-    hashes = F.array_except(F.transform(_words("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
-    hashed = lines.select("id", "place", hashes.alias("hashes"))
     size, ranks = F.size("hashes"), F.sort_array(F.transform("hashes", rank))
-    return hashed.select(
+    return tokens.select(
         "id",
         "place",
         size.cast("long").alias("size"),
         F.slice(ranks, 1, threshold.prefix_length(size) + _extra(size)).alias("prefix"),
-        F.expr("aggregate(hashes, 0L, (bits, word) -> bits ^ shiftleft(1L, int(word & 63))) AS bitmap"),
+        F.expr("aggregate(hashes, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) AS bitmap"),
     )
 
 
-def _crowd_pairs(sets: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
+def _crowd_entries(sets: DataFrame) -> DataFrame:
+    """One row per line and word of its prefix that is frequent enough for a `crowd`."""
+    frequent = (_CLASSES_PER_DOUBLING * (_CROWD.bit_length() - 1)) << _HASH_BITS
+    sized = sets.selectExpr("id", "place", "size", "bitmap", "prefix", "explode(array(4 * ln(size))) AS scale")
+    entries = sized.withColumn("rank", F.explode("prefix")).where(F.col("rank") >= frequent)
+    # The bands of sizes shift from word to word, so that no two sizes are always kept apart.
+    return entries.withColumn("crowd", F.expr("xxhash64(rank, floor(scale + (rank & 63) / 64))"))
+
+
+def _crowd_pairs(members: DataFrame, threshold: Threshold) -> DataFrame:
     """A few promising earlier partners for each line in a crowd. That settles a group of near copies in linear time.
 
     A crowd is dealt into small circles, differently for each word, and a line picks among their first lines.
     """
     size = F.col("size")
-    frequent = (_CLASSES_PER_DOUBLING * (_CROWD.bit_length() - 1)) << _HASH_BITS
-    entries = sets.select("id", "place", "size", "bitmap", F.explode("prefix").alias("rank"))
-    size_band = F.expr("floor(4 * ln(size) + rank % 64 / 64)")
-    entries = entries.where(F.col("rank") >= frequent).withColumn("crowd", F.xxhash64("rank", size_band))
-    crowds = store(entries.groupBy("crowd").count().where(F.col("count") >= _CROWD))
-    circle = Window.partitionBy("crowd", F.expr(f"pmod(xxhash64(id, crowd), count div {_CROWD // 4})"))
+    circle = Window.partitionBy(F.expr("crowd ^ pmod(xxhash64(id, crowd), circles)"))
     first = F.min(F.struct("place", "id", "size", "bitmap")).over(circle)
-    pairs = join_stored(entries, crowds, ["crowd"]).withColumn("first", first)
+    pairs = members.withColumn("first", first)
     overlap = _bitmap_overlap(F.col("bitmap"), F.col("first.bitmap"), size, F.col("first.size"))
     alike = pairs.where(threshold.reached(overlap, size, F.col("first.size")) & (F.col("id") != F.col("first.id")))
-    gap = "bit_count(bitmap ^ first.bitmap) AS gap"
-    return _likeliest(alike.selectExpr("id AS a", "first.id AS b", gap).distinct())
+    described = alike.selectExpr("id", "size", "first.id", "first.size", "bit_count(bitmap ^ first.bitmap)")
+    return _likeliest(described.toDF(*_PAIR).distinct())
 
 
 def _likeliest(pairs: DataFrame) -> DataFrame:
@@ -145,35 +172,37 @@ def _bitmap_overlap(bitmap: Column, other: Column, size: Column, other_size: Col
     return F.shiftright(size + other_size - F.bit_count(bitmap.bitwiseXOR(other)), 1)
 
 
+def _prefix_entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """One row per line and `word` of its prefix, with the `limit` on the size of a match that this word can find."""
+    size = F.col("size")
+    exploded = sets.select("*", _extra(size).alias("extra"), F.posexplode("prefix").alias("position", "rank"))
+    # If this is one of the first few tokens that a match shares, it can share only so many in all.
+    limit = threshold.largest_partner(F.expr("least(size, size - position + extra)"), size).alias("limit")
+    return exploded.select(F.hash("rank").alias("word"), "id", "size", limit, "removed", "bitmap").fillna(0)
+
+
 def _candidate_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The pairs of ids that pass every filter. Lines already `removed` are still found, but no longer search."""
-    size = F.col("size")
-    exploded = sets.select("*", F.posexplode("prefix").alias("position", "rank"))
-    # The most tokens that a match can share if this is one of the first few that it does.
-    room = F.least(size, size - F.col("position") + _extra(size)).alias("room")
-    entries = exploded.select(F.hash("rank").alias("word"), "id", "size", room, "removed", "bitmap").fillna(0)
+    entries, meet = _prefix_entries(sets, threshold), F.expr("a.word = b.word")
     # Of two lines that both search, the smaller is found, and a shorter prefix is enough for that.
-    searching, indexed = ~F.col("removed"), F.col("removed") | threshold.reached(F.col("room"), size, size)
-    meet = F.expr("a.word = b.word")
-    if (hot := hot_groups(entries.where(indexed), ["word"])) is None:
-        probes, index = (_after_shuffle(entries.repartition("word"), side) for side in (searching, indexed))
-    else:
+    searching, findable = ~F.col("removed"), F.expr("removed OR limit >= size")
+    if (hot := hot_groups(entries.where(findable), ["word"])) is not None:
         probes = with_every_salt(entries.where(searching), hot, ["word"])
-        index = with_one_salt(entries.where(indexed), hot, ["word"], "hash(id)")
+        index = with_one_salt(entries.where(findable), hot, ["word"], "hash(id)")
         meet &= F.expr(f"a.{SALT} = b.{SALT}")
+    else:
+        probes, index = (_after_shuffle(entries.repartition("word"), side) for side in (searching, findable))
     sizes = F.col("a.size"), F.col("b.size")
     met = probes.alias("a").join(
         index.alias("b"),
         meet
-        & threshold.reached(F.least("a.room", "b.room"), *sizes)
+        & F.expr("b.size <= a.limit AND a.size <= b.limit")
         & threshold.reached(_bitmap_overlap(F.col("a.bitmap"), F.col("b.bitmap"), *sizes), *sizes)
         & F.expr("b.removed OR b.size < a.size OR (b.size = a.size AND b.id < a.id)"),
     )
-    pairs = met.select(
-        *map(F.expr, ("a.id AS a", "b.id AS b", "b.removed AS b_removed", "bit_count(a.bitmap ^ b.bitmap) AS gap")),
-        _extra(F.least(*sizes)).alias("extra"),
-    )
-    return pairs.groupBy(pairs.columns).count().where("count > extra").drop("count", "extra")
+    described = met.selectExpr("a.id", "a.size", "b.id", "b.size", "bit_count(a.bitmap ^ b.bitmap)", "b.removed")
+    counted = described.toDF(*_PAIR, "b_removed").groupBy(*_PAIR, "b_removed").count()
+    return counted.where(F.col("count") > _extra(F.least("a_size", "b_size"))).drop("count")
 
 
 def _after_shuffle(rows: DataFrame, wanted: Column) -> DataFrame:
@@ -190,17 +219,15 @@ def _later_matches(pairs: DataFrame, texts: DataFrame, threshold: Threshold) ->
     """The `id` of the later line of each pair whose words are really similar enough."""
     for side in ("a", "b"):
         pairs = pairs.join(texts.selectExpr(f"id AS {side}", f"line AS {side}_line", f"place AS {side}_place"), side)
-    a, b = (F.array_except(_words(f"{side}_line"), F.array(F.lit(""))) for side in ("a", "b"))
-    compared = pairs.select(F.expr("if(a_place > b_place, a, b) AS id"), a.alias("a"), b.alias("b"))
-    sizes = [F.size(words).cast("long") for words in (F.array_intersect("a", "b"), "a", "b")]
-    verdicts = compared.groupBy("id").agg(F.bool_or(threshold.reached(*sizes)).alias("matches"))
-    return verdicts.where("matches").select("id")
+    overlap = F.expr("bigint(size(array_remove(array_intersect(split(a_line, ' '), split(b_line, ' ')), '')))")
+    matches = pairs.where(threshold.reached(overlap, F.col("a_size"), F.col("b_size")))
+    return matches.selectExpr("if(a_place > b_place, a, b) AS id").distinct()
 
 
 def _rebuilt(docs: DataFrame, kept: str) -> DataFrame:
     """Reduce each text to its lines without words and those whose numbers are in the column `kept`."""
     lines = unused_name()
-    blank = F.transform(lines, lambda line, number: F.when(F.trim(_spaced(line)) == "", number))
+    blank = F.transform(lines, lambda line, number: F.when(_is_blank(line), number))
     numbers = F.sort_array(F.concat(F.coalesce(kept, F.array().cast("array<int>")), F.array_compact(blank)))
     split = docs.withColumn(lines, F.split("text", "\n")).withColumn(kept, numbers)
     return split.withColumns(

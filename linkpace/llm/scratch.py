@@ -12,7 +12,7 @@ from linkpace.session import overridden
 from linkpace.sources.folders import Folder
 from linkpace.workspace import materialize, shared_folder
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 # A table of narrow rows is broadcast only if it was counted and has no more rows than this.
 BROADCAST_ROWS = 300_000
@@ -21,6 +21,7 @@ BROADCAST_ROWS = 300_000
 _PHASE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.enable.dictionary": "false",
 }
 
 
@@ -30,10 +31,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     with Folder(spark, shared_folder(spark)).staging() as folder:
         numbers = count()
 
-        def store(rows: DataFrame) -> DataFrame:
+        def store(rows: DataFrame, **parquet_options: str) -> DataFrame:
             table = folder / f"table-{next(numbers)}"
             with overridden(spark, _PHASE_SETTINGS):
-                rows.write.parquet(table.path)
+                rows.write.options(**parquet_options).parquet(table.path)
             return table.read_parquet(rows.schema)
 
         yield store

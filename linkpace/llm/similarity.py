@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 class Threshold:
-    """A least Jaccard similarity. Sizes may be Spark columns or, except in `prefix_length`, NumPy arrays."""
+    """A least Jaccard similarity. Its tests take Spark columns as well as NumPy arrays."""
 
     def __init__(self, similarity: float):
         if not 0 < similarity <= 1:
@@ -25,3 +25,7 @@ class Threshold:
     def prefix_length(self, size: Column) -> Column:
         """How many of a set's first items, in any order that all sets share, must hold one of each match's."""
         return (size - F.ceil(size.cast("long") * self.parts / self.whole) + 1).cast("int")
+
+    def largest_partner(self, overlap: Column, size: Column) -> Column:
+        """The size of the largest set that is similar enough if it shares `overlap` items."""
+        return F.floor(overlap * (self.parts + self.whole) / self.parts) - size
