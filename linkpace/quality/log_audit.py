@@ -12,7 +12,10 @@ from linkpace.traffic.tracks import tracks
 
 
 class Rule(NamedTuple):
-    """A row that the rule `tests` breaks it unless `holds` is true; so a null breaks it."""
+    """A row that the rule `tests` breaks it unless `holds` is true; so a null breaks it.
+
+    Which rows are tested may depend only on `on_road`.
+    """
 
     name: str
     holds: str
@@ -30,14 +33,10 @@ RULES = (
 )
 
 
-def _with_road(log: DataFrame, links: DataFrame) -> DataFrame:
-    roads = links.selectExpr("link", "length", "free_flow_speed", "true AS on_road")
-    return lookup_join(log, roads, ["link"], "left")
-
-
 def failing_rows(log: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The log rows that break any of `RULES`, with the names of those rules in `broken_rules`."""
-    rows = _with_road(log, links)
+    roads = links.selectExpr("link", "length", "free_flow_speed", "true AS on_road")
+    rows = lookup_join(log, roads, ["link"], "left")
     for end in ("orig", "dest"):
         known = nodes.selectExpr(f"node AS {end}", f"true AS {end}_known")
         rows = lookup_join(rows, known, [end], "left", sized_like=log)
@@ -50,8 +49,9 @@ def failing_rows(log: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFram
 
 def rule_counts(log: DataFrame, links: DataFrame, failing: DataFrame) -> DataFrame:
     """One row per rule, broken or not: the log rows that it tests and how many of `failing` break it."""
-    counts = [f"count_if({rule.tests}) AS {rule.name}" for rule in RULES]
-    tested = _with_road(log, links).selectExpr(*counts).unpivot([], None, "rule", "rows_tested")
+    per_link = log.groupBy("link").count().join(links.selectExpr("link", "true AS on_road"), "link", "left")
+    counts = [f"nvl(sum(count) FILTER (WHERE {rule.tests}), 0) AS {rule.name}" for rule in RULES]
+    tested = per_link.selectExpr(*counts).unpivot([], None, "rule", "rows_tested")
     failed = failing.select(F.explode("broken_rules").alias("rule")).groupBy("rule").count()
     return tested.join(failed, "rule", "left").selectExpr("rule", "rows_tested", "coalesce(count, 0) AS rows_failed")
 
