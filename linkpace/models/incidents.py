@@ -52,14 +52,14 @@ class IncidentDetector:
     unseen_share: float = 0.6
     # A window is silent below this share of its expected records, given enough expected platoons.
     silent_share: float = 0.05
-    min_platoons: float = 2.0
+    min_platoons: float = 1.0
     # If the whole network sends less than this share of a window's expected records, the feed is at fault.
-    feed_share: float = 0.25
+    feed_share: float = 0.1
     # An incident needs this many slow or silent windows, with at most `max_skipped` others between two of them.
     min_windows: int = 3
     max_skipped: int = 1
     # Silence is no chance, and the road blocked, once this many expected platoons have failed to come.
-    missing_platoons: float = 15.0
+    missing_platoons: float = 20.0
 
     def watch(
         self, records: DataFrame, log: DataFrame, links: DataFrame, nodes: DataFrame, path: str, schedule: Schedule
@@ -135,20 +135,24 @@ class IncidentDetector:
         )
 
     def _judged(self, observed: DataFrame, normal: DataFrame, at_any_time: DataFrame) -> DataFrame:
-        """Every window that was observed or expected, and whether it is `silent` and `raised`."""
+        """Every window that was observed or expected, and whether it is `silent` and `raised`.
+
+        The volume expected of a road follows the `level` at which the whole network runs against the recording.
+        """
         windows = observed.join(normal, list(WINDOW_KEY), "full").fillna(0, ["records", "free_records"])
         network = windows.groupBy("window_start").agg(
-            F.expr("sum(records) AS sent"), F.expr("sum(expected_records) AS expected")
+            F.expr("sum(records) AS sent"), F.expr("try_divide(sum(records), sum(expected_records)) AS level")
         )
         passed = network.where("sent > 0").selectExpr(f"window_start - {self.width} AS window_start")
-        heard = network.where(f"sent >= {self.feed_share} * expected").join(passed, "window_start", "left_semi")
+        heard = network.where(F.col("level") >= self.feed_share).join(passed, "window_start", "left_semi")
         silent = f"expected_platoons >= {self.min_platoons} AND records < {self.silent_share} * expected_records"
         slow = f"free_records >= {self.min_records} AND speed < {self.slow_share} * expected_speed"
         return (
-            windows.join(heard.selectExpr("window_start", "true AS heard"), "window_start", "left")
+            windows.join(heard, "window_start", "left")
             .join(at_any_time, "link")
             .withColumn("expected_speed", F.coalesce("normal_speed", "unseen_speed"))
-            .withColumn("silent", F.expr(f"(heard AND {silent}) IS TRUE"))
+            .withColumns({name: F.col(name) * F.col("level") for name in ("expected_records", "expected_platoons")})
+            .withColumn("silent", F.expr(f"({silent}) IS TRUE"))
             .withColumn("speed", F.expr("if(silent, 0, try_divide(speed_sum, free_records))"))
             .withColumn("raised", F.expr(f"silent OR ({slow}) IS TRUE"))
         )

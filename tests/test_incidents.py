@@ -25,7 +25,7 @@ def traffic(slow_when: dict, silent_when: dict, end: int = 1200) -> list[dict]:
 
 @pytest.fixture
 def detector(spark, tmp_path):
-    quiet = [reading(name=f"rare{t // 120}", link="EA", t=t) for t in range(0, 1200, 5)]
+    quiet = [reading(name=f"rare{t // 120}", link="EA", t=t) for t in range(0, 1200, 5) if t % 120 < 60]
     log = log_of(spark, traffic(RUSH_HOUR, {}) + quiet)
     links = links_of(spark, [road(*link, length=1000) for link in (*BUSY, "EA")])
     watch = partial(IncidentDetector().watch, log=log, links=links, nodes=nodes_of(spark, "ABCDE", D=[15, 45]))
@@ -53,3 +53,8 @@ def test_a_blockage_is_flagged_as_the_stream_passes_and_withdrawn_by_late_record
 def test_a_quiet_road_a_feed_outage_and_the_end_of_the_stream_are_no_incidents(detector):
     live = traffic({}, dict.fromkeys(BUSY, range(120, 420)), end=700)
     assert detector.send(*live, reading(t=1190), reading(t=1e9)).isEmpty()
+
+
+def test_a_short_gap_in_much_lighter_traffic_is_no_blockage(detector):
+    light = [record for record in traffic({}, {"AB": range(300, 540)}) if record["t"] % 20 == 0]
+    assert detector.send(*light).isEmpty()
