@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from linkpace.llm.arrays import unused_name
 from linkpace.llm.scratch import Store, broadcast_if_few, join_stored, keep, scratch_tables
 from linkpace.llm.similarity import Threshold
-from linkpace.operators.skew import SALT, hot_groups, with_every_salt, with_one_salt
-from linkpace.session import overridden
+from linkpace.session import core_count, overridden
 
 _DOC = ("doc_id", "version")
 _PAIR = ("a", "a_size", "b", "b_size", "gap")
@@ -23,19 +22,24 @@ _PAIR = ("a", "a_size", "b", "b_size", "gap")
 _HASH_BITS = 32
 _CLASSES_PER_DOUBLING = 2
 
-# So many lines of about one size with the same word in their prefixes are a crowd. That only decides in which
-# order pairs are tried, so the sizes of crowds are estimated from one line in every few.
+# So many lines of about one size with the same word in their prefixes are a crowd. That only decides how work is
+# ordered and spread, so the sizes of crowds are estimated from one line in every few.
 _CROWD = 64
 _CIRCLE = 8
 _FIRST_TRIES = 4
 
+# A word that is in more prefixes than this is salted, so that its lines are joined in several pieces.
+_LINES_PER_PIECE = 20_000
+
 # For every so many words, a line's prefixes grow by one word, and one more of them must be shared.
 _WORDS_PER_EXTRA = 48
 
-# Every word of the corpus updates a counter, so all counters should fit into the aggregation's fastest hash map.
 _COUNTING_SETTINGS = {
+    # Every word of the corpus updates a counter, so all counters should fit into the aggregation's fastest hash map.
     "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    # Rows of token hashes are wide, and batches of the usual length would burden the garbage collector.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "500",
 }
 
 
@@ -56,11 +60,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 2*
     doc = F.struct(F.col("doc_id"), F.hash("text").alias("version"))
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_distinct_lines(docs.select(doc.alias("doc"), "text")), compression="snappy")
-        tokens = _token_hashes(lines).persist(StorageLevel.DISK_ONLY)
-        try:
-            sets = store(_prefixes(tokens, _frequency_classes(tokens, rarity_slots), rarity_slots, threshold))
-        finally:
-            tokens.unpersist(blocking=True)
+        sets = _ordered_sets(lines, threshold, rarity_slots, store)
         removed = _lines_with_earlier_match(lines, sets, threshold, store)
         first_places = sets.join(broadcast_if_few(removed), "id", "left_anti").select("place.doc.*", "place.number")
         by_doc = first_places.repartition(*_DOC).groupBy(*_DOC).agg(F.collect_list("number").alias(kept))
@@ -69,14 +69,29 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 2*
     return _rebuilt(decided, kept).drop(key)
 
 
+def _ordered_sets(lines: DataFrame, threshold: Threshold, slots: int, store: Store) -> DataFrame:
+    """Split the lines once, count their tokens, and store their `_prefixes`."""
+    with overridden(lines.sparkSession, _COUNTING_SETTINGS):
+        hashed = _token_hashes(lines).persist(StorageLevel.DISK_ONLY)
+        try:
+            # Each task fills, and later loads, a whole table of counters, so a few long tasks beat many short ones.
+            tokens = hashed.coalesce(2 * core_count(lines.sparkSession))
+            return store(_prefixes(tokens, _frequency_classes(tokens, slots), slots, threshold))
+        finally:
+            hashed.unpersist(blocking=True)
+
+
 def _lines_with_earlier_match(lines: DataFrame, sets: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
     """Their ids. One match is enough, so the likeliest pairs are verified first, and the rest only where they fail."""
     drawn = _crowd_entries(sets.where(F.pmod(F.hash("id"), F.lit(_CIRCLE)) == 0))
-    crowds = store(drawn.groupBy("crowd").agg(F.count("*").alias("circles")).where(f"circles >= {_CROWD // _CIRCLE}"))
+    crowds = drawn.groupBy("crowd", F.hash("rank").alias("word")).agg(F.count("*").alias("circles"))
+    crowds = store(crowds.where(F.col("circles") >= _CROWD // _CIRCLE))
     pairs = store(_crowd_pairs(join_stored(_crowd_entries(sets), crowds, ["crowd"]), threshold))
     early = store(_later_matches(pairs, store(_lines_in(pairs, lines, store)), threshold))
     flagged = sets.join(broadcast_if_few(early.withColumn("removed", F.lit(True))), "id", "left")
-    pairs = store(_candidate_pairs(flagged.fillna(False, ["removed"]), threshold))
+    pieces = F.ceil(F.sum("circles") * _CIRCLE / _LINES_PER_PIECE).cast("int").alias("pieces")
+    hot = store(crowds.groupBy("word").agg(pieces).where("pieces > 1"))
+    pairs = store(_candidate_pairs(flagged.fillna(False, ["removed"]), threshold, hot))
     texts = store(_lines_in(pairs, lines, store))
     first_tried = pairs.where("NOT b_removed").unionByName(_likeliest(pairs.where("b_removed")))
     found = store(_later_matches(first_tried, texts, threshold))
@@ -109,10 +124,9 @@ def _frequency_classes(tokens: DataFrame, slots: int) -> Column:
     coded = counts.selectExpr(f"slot * 128L + int({_CLASSES_PER_DOUBLING} * log2(count)) AS code")
     pages = coded.groupBy(F.spark_partition_id()).agg(F.collect_list("code").cast("array<string>").alias("codes"))
     classes = bytearray(slots)
-    with overridden(tokens.sparkSession, _COUNTING_SETTINGS):
-        for (page,) in pages.select(F.array_join("codes", " ")).collect():
-            for code in map(int, page.split()):
-                classes[code // 128] = code % 128
+    for (page,) in pages.select(F.array_join("codes", " ")).collect():
+        for code in map(int, page.split()):
+            classes[code // 128] = code % 128
     return F.split(F.lit(" ".join(map(str, classes))), " ").cast("array<long>")
 
 
@@ -181,28 +195,34 @@ def _prefix_entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return exploded.select(F.hash("rank").alias("word"), "id", "size", limit, "removed", "bitmap").fillna(0)
 
 
-def _candidate_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
+def _candidate_pairs(sets: DataFrame, threshold: Threshold, hot: DataFrame) -> DataFrame:
     """The pairs of ids that pass every filter. Lines already `removed` are still found, but no longer search."""
-    entries, meet = _prefix_entries(sets, threshold), F.expr("a.word = b.word")
+    entries = _prefix_entries(sets, threshold)
     # Of two lines that both search, the smaller is found, and a shorter prefix is enough for that.
     searching, findable = ~F.col("removed"), F.expr("removed OR limit >= size")
-    if (hot := hot_groups(entries.where(findable), ["word"])) is not None:
-        probes = with_every_salt(entries.where(searching), hot, ["word"])
-        index = with_one_salt(entries.where(findable), hot, ["word"], "hash(id)")
-        meet &= F.expr(f"a.{SALT} = b.{SALT}")
-    else:
-        probes, index = (_after_shuffle(entries.repartition("word"), side) for side in (searching, findable))
+    any_hot = not hot.isEmpty()
+    ordinary = (join_stored(entries, hot, ["word"], "left_anti") if any_hot else entries).repartition("word")
+    met = _meetings(_after_shuffle(ordinary, searching), _after_shuffle(ordinary, findable), ["word"], threshold)
+    if any_hot:
+        salted = join_stored(entries, hot, ["word"])
+        probes = salted.where(searching).withColumn("salt", F.expr("explode(sequence(0, pieces - 1))"))
+        index = salted.where(findable).withColumn("salt", F.expr("int(pmod(xxhash64(id), pieces))"))
+        met = met.unionByName(_meetings(probes, index, ["word", "salt"], threshold))
+    return met.groupBy(met.columns).count().where(F.col("count") > _extra(F.least("a_size", "b_size"))).drop("count")
+
+
+def _meetings(probes: DataFrame, index: DataFrame, keys: list[str], threshold: Threshold) -> DataFrame:
+    """One row for each word in which two lines meet and pass the length, position and bitmap filters."""
     sizes = F.col("a.size"), F.col("b.size")
-    met = probes.alias("a").join(
-        index.alias("b"),
-        meet
-        & F.expr("b.size <= a.limit AND a.size <= b.limit")
-        & threshold.reached(_bitmap_overlap(F.col("a.bitmap"), F.col("b.bitmap"), *sizes), *sizes)
-        & F.expr("b.removed OR b.size < a.size OR (b.size = a.size AND b.id < a.id)"),
+    return (
+        probes.alias("a")
+        .join(index.alias("b"), keys)
+        .where("b.size <= a.limit AND a.size <= b.limit")
+        .where(threshold.reached(_bitmap_overlap(F.col("a.bitmap"), F.col("b.bitmap"), *sizes), *sizes))
+        .where("b.removed OR b.size < a.size OR (b.size = a.size AND b.id < a.id)")
+        .selectExpr("a.id", "a.size", "b.id", "b.size", "bit_count(a.bitmap ^ b.bitmap)", "b.removed")
+        .toDF(*_PAIR, "b_removed")
     )
-    described = met.selectExpr("a.id", "a.size", "b.id", "b.size", "bit_count(a.bitmap ^ b.bitmap)", "b.removed")
-    counted = described.toDF(*_PAIR, "b_removed").groupBy(*_PAIR, "b_removed").count()
-    return counted.where(F.col("count") > _extra(F.least("a_size", "b_size"))).drop("count")
 
 
 def _after_shuffle(rows: DataFrame, wanted: Column) -> DataFrame:

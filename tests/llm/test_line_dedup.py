@@ -28,9 +28,10 @@ def deduplicated(docs, **options):
 
 
 @pytest.mark.parametrize("percent, large", [(80, False), (50, True)])
-def test_families_of_similar_lines(spark, request, percent, large):
+def test_families_of_similar_lines(spark, request, monkeypatch, percent, large):
     if large:
         request.getfixturevalue("nothing_is_small")
+        monkeypatch.setattr("linkpace.llm.line_dedup._LINES_PER_PIECE", 50)
     lot, lines = random.Random(percent), []
     for length, copies in [(20, 300), (400, 30), *[(lot.choice([1, 3, 5, 9, 30, 70, 150]), 8) for _ in range(100)]]:
         original, most_edits = prose(lot, length), 2 + length * (100 - percent) // 100
