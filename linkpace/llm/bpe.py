@@ -30,8 +30,6 @@ from linkpace.llm.arrays import (
     with_computed,
 )
 
-_BLOCK_BYTES = 8 * 2**20
-
 # The words of a byte-level tokenizer, whose file does not spell its pattern out.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -39,11 +37,13 @@ _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _NOT_PLAIN = r"[^\t\n\r -;=-~\x{A1}-\x{17F}]"
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, packed: bool = False, decoded: bool = False) -> DataFrame:
     """Add `token_ids` and `n_tokens` for each whole `text`, as the tokenizers library would without a template.
 
     `tokenizer_path` names a BPE `tokenizer.json` on the machine that submits the job, either byte-level or with
     word ends. The ids are an array of integers or, if `packed`, a binary of little-endian 32-bit integers.
+    With `decoded`, the same tasks also do the work of `decode_tokens`, which saves each a second Python process.
+
     A null or empty text has no tokens, and a special token written in a text gets its id. Every row is encoded,
     repeated or not; other columns pass through, except that those named like the added ones are replaced.
     """
@@ -52,10 +52,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, packed: bool = False) ->
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids, bounds = vocabulary.encode(texts)
         column = binaries(ids.astype("<u4"), bounds).cast(pa.binary()) if packed else lists(ids, bounds)
-        return [column, pa.array(np.diff(bounds))]
+        return [column, pa.array(np.diff(bounds)), *([vocabulary.decode(column)] if decoded else [])]
 
-    fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return with_computed(docs, F.make_valid_utf8("text"), fields, encode, _BLOCK_BYTES)
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long{', decoded string' if decoded else ''}"
+    return with_computed(docs, F.make_valid_utf8("text"), fields, encode)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -65,8 +65,7 @@ def decode_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     skipped, and no ids give the empty text. An existing column `decoded` is replaced.
     """
     vocabulary = _Vocabulary(tokenizer_path)
-    decoded = with_computed(encoded, F.col("token_ids"), "decoded binary", lambda ids: [vocabulary.decode(ids)])
-    return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+    return with_computed(encoded, F.col("token_ids"), "decoded string", lambda ids: [vocabulary.decode(ids)])
 
 
 def _byte_spellings() -> list[str]:
@@ -121,7 +120,7 @@ class _Vocabulary:
         return symbols[left], np.searchsorted(left, bounds)
 
     def decode(self, column: pa.Array) -> pa.Array:
-        """The bytes that each list of ids, packed or not, stands for."""
+        """The text of each list of ids, packed or not. Bytes that form no character become U+FFFD."""
         if pa.types.is_list(column.type):
             ids, bounds = items_of(column)
         else:
@@ -129,7 +128,8 @@ class _Vocabulary:
             ids, bounds = data.view("<u4"), bounds // 4
         known = np.flatnonzero((ids >= 0) & (ids < len(self.spellings)))
         spelled = lists(self.spellings.take(ids[known].astype(np.int32)), np.searchsorted(known, bounds))
-        return pc.binary_join(spelled, self.separator)
+        joined = pc.binary_join(spelled, self.separator).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpace.llm.bpe import decode_tokens, encode_texts
+from linkpace.llm.bpe import encode_texts
 from linkpace.llm.embedding_dedup import dedup_embeddings
 from linkpace.llm.jaccard_join import jaccard_components
 from linkpace.llm.language import identify_languages, learn_languages
@@ -48,8 +48,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of the ids and decoded text."""
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), word_tokenizer(), packed=True)
-    return decode_tokens(encoded, word_tokenizer()).selectExpr(
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), word_tokenizer(), packed=True, decoded=True)
+    return encoded.selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
