@@ -77,9 +77,10 @@ def link_envelopes(stats: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
 
 
 def _first_groups(store: TableReader, table: str, link: str | None, limit: int, history: bool) -> DataFrame:
-    among = partial(for_optional_link, link=link)
     if history:
-        return public_columns(first_rows(among(store.read_table(table, True)), [*TABLE_KEYS[table], BATCH_ID], limit))
+        rows = for_optional_link(store.read_table(table, history), link)
+        return public_columns(first_rows(rows, [*TABLE_KEYS[table], BATCH_ID], limit))
+    among = None if link is None else partial(for_link, link=link)
     return public_columns(first_rows(store.first_groups(table, among, checked_limit(limit)), TABLE_KEYS[table], limit))
 
 

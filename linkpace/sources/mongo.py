@@ -1,6 +1,5 @@
 """A copy of the store in MongoDB, for services that read single documents. Needs the MongoDB connector."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkpace.sources.store import TABLE_KEYS, TABLE_SCHEMAS
+from linkpace.sources.store import TABLE_KEYS, TABLE_SCHEMAS, RowFilter
 from linkpace.sources.tables import newest_rows, with_batch_id
 
 
@@ -41,9 +40,9 @@ class MongoStore:
         documents = reader.schema(with_batch_id(schema)).load()
         return documents if history else newest_rows(documents, TABLE_KEYS[name]).select(*schema.names)
 
-    def first_groups(self, name: str, among: Callable[[DataFrame], DataFrame], count: int) -> DataFrame:
+    def first_groups(self, name: str, among: RowFilter | None, count: int) -> DataFrame:
         """The newest documents of all the groups that the filter `among` keeps."""
-        return among(self.read_table(name))
+        return among(self.read_table(name)) if among else self.read_table(name)
 
     def _options(self, collection: str) -> dict[str, str]:
         return {"connection.uri": self.uri, "database": self.database, "collection": collection}

@@ -16,6 +16,11 @@ WINDOW_STATS = "window_stats"
 TABLE_SCHEMAS = {RAW_DATA: schemas.POSITION, STATS: schemas.STEP_STATS, WINDOW_STATS: schemas.WINDOW_STATS}
 TABLE_KEYS = {STATS: schemas.STEP_KEY, WINDOW_STATS: schemas.WINDOW_KEY}
 
+# Statistics are stored by period and then link, so that lookups of either kind can skip most of each file.
+_PERIOD_SECONDS = 3600
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class TableReader(Protocol):
     """Anything that lookups can be answered from."""
@@ -23,7 +28,7 @@ class TableReader(Protocol):
     def read_table(self, name: str, history: bool = False) -> DataFrame:
         """A stored table. Statistics have each group's newest row, or with `history` all its rows."""
 
-    def first_groups(self, name: str, among: Callable[[DataFrame], DataFrame], count: int) -> DataFrame:
+    def first_groups(self, name: str, among: RowFilter | None, count: int) -> DataFrame:
         """The newest rows of at least the first `count` groups, by key, that the filter `among` keeps."""
 
 
@@ -43,7 +48,7 @@ class Store:
             return self.raw_data.read_parquet(schemas.POSITION)
         return self.statistics[name].history() if history else self.statistics[name].latest()
 
-    def first_groups(self, name: str, among: Callable[[DataFrame], DataFrame], count: int) -> DataFrame:
+    def first_groups(self, name: str, among: RowFilter | None, count: int) -> DataFrame:
         """The newest rows of the first `count` groups, by key, that the filter `among` keeps."""
         return self.statistics[name].latest(among, count)
 
@@ -63,4 +68,6 @@ class Store:
         records.select(*schemas.POSITION_FIELDS).write.parquet(self.raw_data.path)
 
     def _changelog(self, name: str) -> Changelog:
-        return Changelog(self.spark, (self.folder / name).path, TABLE_SCHEMAS[name], TABLE_KEYS[name], sort_by=["link"])
+        by_period_and_link = [f"rint({TABLE_KEYS[name][0]} / {_PERIOD_SECONDS})", "link"]
+        path = (self.folder / name).path
+        return Changelog(self.spark, path, TABLE_SCHEMAS[name], TABLE_KEYS[name], by_period_and_link)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from linkpace.functions.numeric import SLICE, ascending, time_slice
+from linkpace.operators.limits import MAX_LIMIT
 from linkpace.sources.folders import Folder
 from linkpace.workspace import materialize
 
@@ -193,8 +194,8 @@ class Changelog:
     """A keyed table to which each micro-batch appends the rows it changed, as `batch_id=<n>`.
 
     The row with the highest batch id is a key's current one. Compaction and backfills write a base with a negative
-    id, which stands in for all the batches up to that moment; those move to `_history`. Each file is sorted by
-    `sort_by`, so that Parquet's statistics let a filter on those columns skip most of it.
+    id, which stands in for all the batches up to that moment; those move to `_history`. Each file is sorted by the
+    expressions `sort_by`, so that Parquet's statistics let a filter on their columns skip most of it.
     """
 
     def __init__(
@@ -243,16 +244,18 @@ class Changelog:
         batch_id = F.regexp_extract("_metadata.file_path", f"{BATCH_ID}=([0-9]+)/[^/]+$", 1)
         return rows.withColumn(BATCH_ID, batch_id.cast("long"))
 
-    def latest(
-        self, among: Callable[[DataFrame], DataFrame] = lambda rows: rows, first: int | None = None
-    ) -> DataFrame:
+    def latest(self, among: Callable[[DataFrame], DataFrame] | None = None, first: int | None = None) -> DataFrame:
         """Each key's current row, or only those of the `first` keys.
 
         `among` filters the stored rows before they are shuffled. Whenever it keeps a row, it must keep the
         newer rows of that key too.
         """
         base, _, appended = self._extent()
-        rows, parts = among(self._rows(base, appended)), len(appended) + bool(base)
+        rows, parts = self._rows(base, appended), len(appended) + bool(base)
+        if among:
+            rows = among(rows)
+        elif first and first <= MAX_LIMIT and (reach := self.base.notes(base).get("first_keys_reach")) is not None:
+            rows = rows.where(F.col(self.keys[0]) <= reach)
 
         def leading(table: DataFrame, rows_per_key: int) -> DataFrame:
             return table if first is None else table.orderBy(*ascending(*self.keys)).limit(first * rows_per_key)
@@ -265,7 +268,7 @@ class Changelog:
         """Make `rows`, which hold each key once, the current content."""
         through = self.last_batch_id()
         storage = [f"{through}L AS {BATCH_ID}", f"0L AS {ROWS_DROPPED}"]
-        self._rebase(rows.selectExpr(*self.schema.names, *storage), through, replaced=True)
+        self._rebase(rows.selectExpr(*self.schema.names, *storage), through=through, replaced=True)
         self._tidy(spare=0)
 
     def compact(self, while_read: bool = False) -> DataFrame:
@@ -278,13 +281,16 @@ class Changelog:
         if appended:
             outlived = F.expr(f"sum({ROWS_DROPPED} + 1) - 1")
             folded = newest_rows(self._rows(base, appended), self.keys, rows_dropped=outlived)
-            base = self._rebase(folded, appended[-1], replaced=self.base.notes(base).get("replaced", False))
+            # Later batches only add keys, so no lookup of the first ones has to read beyond where those end now.
+            firsts = self.latest(first=MAX_LIMIT).select(self.keys[0]).collect()
+            reach = firsts[-1][0] if len(firsts) == MAX_LIMIT else None
+            replaced = self.base.notes(base).get("replaced", False)
+            base = self._rebase(folded, through=appended[-1], replaced=replaced, first_keys_reach=reach)
         self._tidy(spare=int(while_read))
         return self._rows(base, [])
 
-    def _rebase(self, rows: DataFrame, through: int, replaced: bool) -> int:
-        stored = self._sorted(rows).withColumnRenamed(BATCH_ID, _WRITTEN_IN)
-        return self.base.publish(stored, through=through, replaced=replaced)
+    def _rebase(self, rows: DataFrame, **notes: Any) -> int:
+        return self.base.publish(self._sorted(rows).withColumnRenamed(BATCH_ID, _WRITTEN_IN), **notes)
 
     def _tidy(self, spare: int) -> None:
         """Retire all but `spare` earlier bases, and move the batches that all remaining ones cover to `_history`."""
@@ -297,7 +303,7 @@ class Changelog:
                 _batch(self.folder, number).publish_as(_batch(self.folder / _HISTORY, number))
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        return rows.sortWithinPartitions(*map(F.expr, self.sort_by)) if self.sort_by else rows
 
     def _extent(self) -> tuple[int, int, list[int]]:
         """The version of the base or 0, the last batch that it stands in for or -1, and the batches after that."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkpace.functions.numeric import SLICE, bucket_start, finite_positive, time_slice
 from linkpace.operators.positions import platoon_rows
 from linkpace.operators.sequences import Sequences
-from linkpace.operators.skew import SALT, hot_groups, with_every_salt, with_one_salt
+from linkpace.operators.skew import SALT, hot_groups, lookup_join, with_every_salt, with_one_salt
 from linkpace.operators.time_spans import near_in_time
 from linkpace.schemas import ARRIVAL_ORDER, POSITION_FIELDS, STEP_SECONDS
 from linkpace.sources.folders import Folder
@@ -105,7 +105,7 @@ def keep_movement_sessions(
 
         # The `end_t` of a key never falls, so if one of its rows is near, its newer ones are too.
         def within_reach(sessions: DataFrame) -> DataFrame:
-            return sessions.where(near).join(fresh.select("name").distinct(), "name", "left_semi")
+            return lookup_join(sessions.where(near), fresh.select("name").distinct(), ["name"], "left_semi")
 
         return session_changes(table.latest(within_reach).where(_STANDING), fresh, gap)
 

@@ -19,10 +19,9 @@ def completed_routes(log: DataFrame, links: DataFrame) -> DataFrame:
     A route is built from link visits, not from readings, so what is gathered per platoon is only as long as
     the route that is returned.
     """
-    arrived = log.where("link = 'arrived'").select("name").distinct()
+    arrived = materialize(log.where("link = 'arrived'").select("name").distinct())
     driven = (
-        visits(log, links)
-        .rows.join(arrived, "name", "left_semi")
+        lookup_join(visits(log, links).rows, arrived, ["name"], "left_semi", sized_like=log)
         .groupBy("name")
         .agg(
             F.expr("sort_array(collect_list(struct(visit_no, link))).link AS path"),
@@ -62,11 +61,10 @@ def flows_through(log: DataFrame, links: DataFrame, selected: str) -> DataFrame:
     # Link names are unique, so this is one row at most.
     road = F.broadcast(links.where(is_selected))
     entries = rows.where(is_selected).join(road, "link", "left_semi").groupBy("name").agg(F.expr("min(t) AS entry_t"))
+    spans = [F.expr("min(t) AS first_t"), F.expr("max(t) AS last_t")]
+    elsewhere = rows.where(~is_selected).groupBy("name", "link").agg(*spans)
     return (
-        rows.where(~is_selected)
-        .groupBy("name", "link")
-        .agg(F.expr("min(t) AS first_t"), F.expr("max(t) AS last_t"))
-        .join(entries, "name", "left")
+        lookup_join(elsewhere, materialize(entries), ["name"], "left", sized_like=rows)
         .groupBy("link")
         .agg(
             F.expr("count(*) AS platoons"),

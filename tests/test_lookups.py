@@ -82,3 +82,13 @@ def test_the_exported_summary_is_whole_and_in_order_across_its_files(spark, awkw
     assert_rows([(*json.loads(row.value).values(), row.position) for row in rows], summary)
     assert_rows([(*row[2:-1], row.position) for row in rows], summary)
     assert {row["count"] for row in rows} == {len(summary)}
+
+
+def test_a_compacted_store_is_read_only_as_far_as_its_first_groups_reach(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.stats.append(step_stats(log_of(spark, [reading(t=t) for t in range(2000)])), 0)
+    store.stats.compact()
+    store.stats.append(step_stats(log_of(spark, [reading(t=-1), reading(t=3, v=7)])), 1)
+    answer = lookups.query_stats(store, limit=500)
+    assert_rows(answer.select("t", "vspeed"), [(t, 7 if t == 3 else 10) for t in range(-1, 499)])
+    assert "LessThanOrEqual(t,499.0)" in plan_of(answer)
