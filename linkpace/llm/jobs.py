@@ -29,8 +29,8 @@ URL_RULES = (
 )
 
 TRAINING_MIX = Recipe(
-    domains={f"src{n}": "reference" if n < 16 else "books" for n in range(10, 20)},
-    weights={("web",): 5, ("reference",): 3, ("books",): 2, (ANY, "en"): 3},
+    domains={f"src{n}": "news" if n < 16 else "books" for n in range(10, 20)},
+    weights={("web",): 5, ("news",): 3, ("books",): 2, (ANY, "en"): 3},
     corpus_share=0.8,
     max_epochs=2,
 )
