@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpace.llm.arrays import unused_name
-from linkpace.llm.scratch import Store, join_stored, keep, scratch_tables
+from linkpace.llm.scratch import Store, keep, scratch_tables
+from linkpace.operators.skew import lookup_join
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -78,7 +79,7 @@ def filter_urls(
         rejected = (F.col("purity") >= tree.reject_at) & (F.col("support") >= tree.min_labels)
         judgement = F.struct("template", "purity", F.when(rejected, BLOCK).otherwise(ALLOW).alias("verdict"))
         judged = keep(templates.select(F.struct("host", "shape").alias(address), judgement.alias(learned)))
-    parsed = join_stored(addressed, judged, [address], "left").withColumns({"host": host, "path": _url_part(2)})
+    parsed = lookup_join(addressed, judged, [address], "left").withColumns({"host": host, "path": _url_part(2)})
     rule = _longest_rule(rules)
     return parsed.withColumns(
         {
@@ -124,8 +125,8 @@ def _grow_tree(shapes: DataFrame, tree: TemplateTree, store: Store) -> DataFrame
         children = store(rows.groupBy(*node, "step").agg(*totals, F.max("prior").alias("prior")))
         parents = children.groupBy(*node).agg(*totals, F.max("prior").alias("prior"))
         parents = store(parents.select(*node, purity.alias("prior"), F.col("labelled").alias("parent_labelled")))
-        children = join_stored(children.drop("prior"), parents, node).withColumn("purity", purity)
-        rows = join_stored(rows.drop("prior"), store(_merged(children, tree, store)), [*node, "step"])
+        children = lookup_join(children.drop("prior"), parents, node).withColumn("purity", purity)
+        rows = lookup_join(rows.drop("prior"), store(_merged(children, tree, store)), [*node, "step"])
         rows = store(rows.withColumn("template", F.concat("template", "branch")).drop("branch"))
         ended = rows.where("step = ''").select("host", "shape", "template", "purity", "support")
         finished = ended if finished is None else finished.unionByName(ended)
@@ -146,6 +147,6 @@ def _merged(children: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
     kin = ["host", "template", "band"]
     # No path holds a `#`, so these names cannot be mistaken for a segment that happens to be spelled alike.
     name = F.expr("if(count(*) = 1 AND min(step) != '/*', min(step), concat(min(step), '#', count(*))) AS name")
-    named = join_stored(children, store(children.where("band >= 0").groupBy(*kin).agg(name)), kin, "left")
+    named = lookup_join(children, store(children.where("band >= 0").groupBy(*kin).agg(name)), kin, "left")
     branch = "if(step = '', '', coalesce(name, '/*')) AS branch"
     return named.selectExpr("host", "template", "step", "prior", "purity", "labelled AS support", branch)
