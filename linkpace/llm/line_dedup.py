@@ -246,14 +246,15 @@ def _later_matches(pairs: DataFrame, texts: DataFrame, threshold: Threshold) ->
 
 def _rebuilt(docs: DataFrame, kept: str) -> DataFrame:
     """Reduce each text to its lines without words and those whose numbers are in the column `kept`."""
-    lines = unused_name()
+    lines, result = unused_name(), unused_name()
     blank = F.transform(lines, lambda line, number: F.when(_is_blank(line), number))
     numbers = F.sort_array(F.concat(F.coalesce(kept, F.array().cast("array<int>")), F.array_compact(blank)))
-    split = docs.withColumn(lines, F.split("text", "\n")).withColumn(kept, numbers)
-    return split.withColumns(
-        {
-            "text": F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n"),
-            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-            "n_lines_removed": F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)).cast("long"),
-        }
-    ).drop(lines, kept)
+    rebuilt = {
+        "text": F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n"),
+        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
+        "n_lines_removed": F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)).cast("long"),
+    }
+    # Without `explode`, Spark would copy all this into any later filter, and split the text again for every line.
+    once = F.explode(F.array(F.struct(*[value.alias(name) for name, value in rebuilt.items()])))
+    split = docs.withColumn(lines, F.split("text", "\n")).withColumn(kept, numbers).withColumn(result, once)
+    return split.withColumns({name: F.col(result)[name] for name in rebuilt}).drop(lines, kept, result)
