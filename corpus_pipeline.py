@@ -7,7 +7,7 @@ the columns of `documents`; further columns are dropped. An empty input gives an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpace.llm.bpe import decode_tokens, encode_texts
+from linkpace.llm.bpe import encode_texts
 from linkpace.llm.jaccard_join import drop_near_duplicates
 from linkpace.llm.jobs import TRAINING_MIX, read_table, word_tokenizer
 from linkpace.llm.language import UNDETERMINED, identify_languages, learn_languages
@@ -56,7 +56,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's `token_ids`, `n_tokens` and the text `decoded` from them. A null text has no tokens."""
-    return decode_tokens(encode_texts(docs.select(*DOCUMENT_COLUMNS), word_tokenizer()), word_tokenizer())
+    return encode_texts(docs.select(*DOCUMENT_COLUMNS), word_tokenizer(), decoded=True)
 
 
 STAGES = [
