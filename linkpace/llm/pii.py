@@ -39,7 +39,7 @@ _ANY_KIND = re.compile(f"{_BEFORE}(?:{'|'.join(_SHAPES.values())}){_AFTER}", re.
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
-_NORTH_AMERICAN_PARTS = (range(200, 1000), range(1000), range(10_000))
+_AREA_CODES = range(200, 1000)
 
 _FOUND = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _RESULT = "text string, replaced array<struct<kind: string, start: long, end: long>>"
@@ -157,8 +157,11 @@ class _Pseudonyms:
 
     def phone(self, value: str) -> str:
         digits = _digits(value)
-        parts = self._permuted(map(int, (digits[-10:-7], digits[-7:-4], digits[-4:])), _NORTH_AMERICAN_PARTS, "phone")
-        return _in_layout(value, digits[:-10] + "{:03}{:03}{:04}".format(*parts))
+        area, line = int(digits[-10:-7]), int(digits[-7:])
+        # The layout alone marks a phone number. One with an impossible area code gets another impossible one.
+        areas = _AREA_CODES if area in _AREA_CODES else range(_AREA_CODES.start)
+        area, line = self._permuted((area, line), (areas, range(10**7)), "phone")
+        return _in_layout(value, f"{digits[:-10]}{area:03}{line:07}")
 
     def international_phone(self, value: str) -> str:
         digits = _digits(value)
