@@ -32,6 +32,9 @@ def with_computed(
         for batch in batches:
             for block in blocks_of(batch, block_bytes):
                 yield pa.StructArray.from_arrays(compute(block), names)
+        # The worker lives on through other stages, and would hold on to its largest block's memory.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # Marked so that Spark does not run it a second time to push a filter below it.
     computed = F.arrow_udf(by_block, schema).asNondeterministic()
