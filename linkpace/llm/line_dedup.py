@@ -118,16 +118,17 @@ def _is_blank(line: Column) -> Column:
 
 
 def _frequency_classes(tokens: DataFrame, slots: int) -> Column:
-    """A constant array with the logarithm of the number of tokens in each of `slots` hash slots."""
+    """A constant with one byte for each of `slots` hash slots: the logarithm of the number of its tokens."""
     hashes = tokens.select(F.explode("hashes").alias("hash"))
     counts = hashes.groupBy(F.col("hash").bitwiseAND(slots - 1).alias("slot")).count()
-    coded = counts.selectExpr(f"slot * 128L + int({_CLASSES_PER_DOUBLING} * log2(count)) AS code")
-    pages = coded.groupBy(F.spark_partition_id()).agg(F.collect_list("code").cast("array<string>").alias("codes"))
+    coded = counts.selectExpr("slot", f"slot * 100L + int({_CLASSES_PER_DOUBLING} * log2(count)) AS code")
+    pages = coded.groupBy(F.expr("slot % 64")).agg(F.array_join(F.collect_list("code").cast("array<string>"), " "))
+    # A constant array would become one object per slot in the plan and in every task.
     classes = bytearray(slots)
-    for (page,) in pages.select(F.array_join("codes", " ")).collect():
+    for _, page in pages.collect():
         for code in map(int, page.split()):
-            classes[code // 128] = code % 128
-    return F.split(F.lit(" ".join(map(str, classes))), " ").cast("array<long>")
+            classes[code // 100] = code % 100
+    return F.lit(bytes(classes))
 
 
 def _extra(size: Column) -> Column:
@@ -138,7 +139,9 @@ def _prefixes(tokens: DataFrame, classes: Column, slots: int, threshold: Thresho
     """Each line's number of tokens, the ranks of its rarest ones, and a bitmap in which each token flips one bit."""
 
     def rank(token: Column) -> Column:
-        frequency = F.coalesce(F.get(classes, token.bitwiseAND(slots - 1).cast("int")), F.lit(0))
+        # The token's slot, counted back from the end.
+        place = token.bitwiseOR(-slots).cast("int")
+        frequency = F.ascii(F.substring(classes, place, 1)).cast("long")
         return F.shiftleft(frequency, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(token, 64 - _HASH_BITS))
 
     size, ranks = F.size("hashes"), F.sort_array(F.transform("hashes", rank))
