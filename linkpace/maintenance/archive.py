@@ -10,7 +10,6 @@ from linkpace.operators.positions import snapshot_at
 from linkpace.operators.ranking import in_equal_ranges, value_ranks
 from linkpace.schemas import POSITION_FIELDS
 from linkpace.sources.tables import VersionedTable
-from linkpace.workspace import materialize
 
 
 class LogArchive:
@@ -26,7 +25,7 @@ class LogArchive:
         """
         timed = log.withColumn("time", F.when(finite("t"), F.col("t")).otherwise(math.inf))
         ordered = (
-            in_equal_ranges(timed, "time", materialize(value_ranks(timed, "time")))
+            in_equal_ranges(timed, "time", value_ranks(timed, "time"))
             .select(
                 *POSITION_FIELDS,
                 bucket_start("t", slice_seconds).alias("slice_start"),

@@ -20,19 +20,22 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], **weights: st
     """Add a column for each `name="weight"`: 1 plus the weight of all the rows that come earlier in `order`.
 
     The rows are cut into ranges and numbered within each; only one total per range is collected, to offset
-    the next ranges. The ranges are stored first because their bounds come from a sample.
+    the next ranges. The numbered ranges are stored because their bounds come from a sample. The result is a plain
+    scan of that table, so it can be read several times without being stored again.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sums = [F.expr(f"sum({weight}) AS {name}") for name, weight in weights.items()]
-    totals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sums = {name: F.expr(f"sum({weight})") for name, weight in weights.items()}
+    numbered = materialize(ranged.withColumns({name: total.over(earlier) for name, total in sums.items()}))
+    by_range = numbered.groupBy("_range").agg(*[total.alias(name) for name, total in sums.items()])
+    totals = {row["_range"]: row for row in by_range.collect()}
 
     def position(name: str) -> Column:
         sizes = [totals[index][name] if index in totals else 0 for index in range(max(totals, default=0))]
         starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=1))
-        return F.expr(f"array({starts})[_range]") + F.coalesce(F.expr(f"sum({weights[name]})").over(earlier), F.lit(0))
+        return F.expr(f"array({starts})[_range]") + F.coalesce(name, F.lit(0))
 
-    return ranged.withColumns({name: position(name) for name in weights}).drop("_range")
+    return numbered.withColumns({name: position(name) for name in weights}).drop("_range")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
@@ -47,7 +50,7 @@ def value_ranks(rows: DataFrame, column: str, descending: bool = False) -> DataF
 
 
 def in_equal_ranges(rows: DataFrame, column: str, ranks: DataFrame) -> DataFrame:
-    """Join `rows` to the stored `value_ranks` of `column` and deal them into consecutive ranges of equal size.
+    """Join `rows` to the `value_ranks` of `column` and deal them into consecutive ranges of equal size.
 
     Unlike `repartitionByRange` this needs no pass to sample the rows, and a value with more copies than fit
     one range runs on into the next ones. `ranks` may be a consecutive part of the values; other rows are left out.

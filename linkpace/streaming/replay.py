@@ -16,7 +16,6 @@ from linkpace.operators.positions import moving_counts, moving_only, replayed_ro
 from linkpace.operators.ranking import in_equal_ranges, with_positions
 from linkpace.sources.folders import Folder
 from linkpace.sources.topics import RELEASE, Release, Topic
-from linkpace.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -83,7 +82,7 @@ def replay_log(
         raise ValueError("pause_seconds must be 0 or more and steps_per_release 1 or more")
     topic.check_writable()
     counts = moving_counts(log).withColumnRenamed("moving_count", "copies")
-    steps = materialize(with_positions(counts, ["t"], step_no="1", rank="copies"))
+    steps = with_positions(counts, ["t"], step_no="1", rank="copies")
     sent = progress.steps_sent if progress else 0
     due = steps.where(F.col("step_no") > sent).where(F.lit(True) if stop_at_t is None else F.col("t") < stop_at_t)
     due = due.withColumn(RELEASE, F.expr(f"(step_no - {sent + 1}) div {steps_per_release}"))

@@ -12,7 +12,6 @@ from linkpace.operators import ranking
 from linkpace.operators.sequences import Sequences
 from linkpace.operators.skew import hot_groups, lookup_join
 from linkpace.session import overridden
-from linkpace.workspace import materialize
 from tests.support import assert_rows, frame, plan_of
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -101,6 +100,12 @@ def test_positions_and_ranks_continue_across_ranges(spark, skewed, as_if_huge):
         assert_rows(ranking.value_ranks(skewed, "key"), {(key, keys.count(key), keys.index(key) + 1) for key in keys})
 
 
+def test_ranks_are_read_again_without_a_shuffle(skewed, as_if_huge, capsys):
+    ranking.value_ranks(skewed, "key").explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+
+
 def test_percentiles_of_a_hot_group_are_exact(skewed, as_if_huge):
     rows = skewed.selectExpr("key", "floor(t / 3) * coalesce(value, 1) AS value")
     groups = {}
@@ -122,7 +127,7 @@ def test_a_draw_finds_the_key_with_a_third_of_many_rows(spark):
 
 def test_equal_ranges_split_a_hot_value_and_stay_in_order(spark, as_if_huge):
     rows = spark.range(0, 150_000, numPartitions=6).selectExpr("id", "if(id % 2 = 0, 40, id % 100) AS t")
-    ranged = ranking.in_equal_ranges(rows, "t", materialize(ranking.value_ranks(rows, "t")))
+    ranged = ranking.in_equal_ranges(rows, "t", ranking.value_ranks(rows, "t"))
     spans = sorted(ranged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("t"), F.max("t")).collect())
     assert [size for _, size, _, _ in spans] == pytest.approx([25_000] * 6, rel=0.05)
     ends = [t for _, _, first, last in spans for t in (first, last)]
