@@ -11,6 +11,7 @@ import re
 import string
 from collections.abc import Sequence
 from datetime import date
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,14 +22,23 @@ from linkpace.llm.arrays import with_computed
 
 _FEISTEL_PASSES = 10
 
+# English month names, which are also recognised by their first three letters.
+_MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+
 # What each kind of value looks like. Where two start at the same place, the first that validates is taken.
 _SHAPES = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
     "card": r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "date": r"\d{4}-\d\d-\d\d(?:T\d\d)?|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}",
+    "date": (
+        r"\d{4}-\d\d-\d\d(?:T\d\d)?|\d{4}/\d\d/\d\d|\d\d?(?:/\d\d?/|-\d\d?-|\.\d\d?\.)\d{4}"
+        rf"|\d\d? {_MONTH} \d{{4}}|{_MONTH} \d\d?,? \d{{4}}"
+    ),
     "ipv4": r"\d{1,3}(?:\.\d{1,3}){3}",
+    "ipv6": r"(?i:(?:[23][\da-f]{3}|f[cd][\da-f]{2}|fe80)(?:::?[\da-f]{1,4}){1,7})",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}",
     "international_phone": r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d",
 }
@@ -38,6 +48,7 @@ _ANY_KIND = re.compile(f"{_BEFORE}(?:{'|'.join(_SHAPES.values())}){_AFTER}", re.
 
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_HEXTETS_BY_WIDTH = {0: range(1)} | {width: range(16 ** (width - 1), 16**width) for width in range(1, 5)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _AREA_CODES = range(200, 1000)
 
@@ -48,10 +59,15 @@ _RESULT = "text string, replaced array<struct<kind: string, start: long, end: lo
 def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFrame:
     """Replace the personal data in each whole `text`, and list what was `replaced`.
 
-    Covered are card numbers (Luhn), IBANs (mod 97), US social security numbers, phone numbers, IPv4 addresses,
+    Covered are card numbers (Luhn), IBANs (mod 97), US social security numbers, phone numbers, IP addresses,
     calendar dates from 1900 to 2099 and e-mail addresses. A pseudonym is valid too and never equals its original.
     `replaced` gives each value's kind and its character offsets in the input, from 0 with the end excluded.
-    With `restore`, the same secret `key` turns pseudonyms back; days and months then have two digits.
+    With `restore`, the same secret `key` turns pseudonyms back. A date then names the same day, but its leading
+    zeros and the abbreviation of its month may differ.
+
+    A date that ends in its year has the day first if it has dots, and the month first if it has slashes or hyphens.
+    One such as 25/12/1984, which can only have the day first, becomes another such date: it stays linked with its
+    equals in that order, but not always with the same day in other layouts.
 
     A null text stays null, and a text without valid values stays as it is; both have an empty list. Every row is
     treated, repeated or not. Other columns pass through, except that one named `replaced` is replaced.
@@ -61,7 +77,7 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
     pseudonyms = _Pseudonyms(Feistel(key), -1 if restore else 1)
 
     def rewrite(texts: pa.Array) -> list[pa.Array]:
-        suspect = pc.match_substring_regex(texts, "[0-9@]").fill_null(False)
+        suspect = pc.match_substring_regex(texts, "[0-9@:]").fill_null(False)
         results = [pseudonyms.rewrite(text) for text in texts.filter(suspect).to_pylist()]
         rewritten = pc.replace_with_mask(texts, suspect, pa.array([text for text, _ in results], texts.type))
         found = (spans for _, spans in results)
@@ -140,21 +156,38 @@ class _Pseudonyms:
         return "{:03}-{:02}-{:04}".format(*self._permuted(map(int, value.split("-")), _SSN_PARTS, "ssn"))
 
     def date(self, value: str) -> str:
+        if month := re.search(_MONTH, value):
+            return self._date_in_words(value, month[0])
         day, mark, hour = value.partition("T")
         a, b, c = map(int, re.split(r"\D", day))
-        if "-" in day:
-            original, layout = date(a, b, c), "%Y-%m-%d"
-        elif "/" in day:
-            original, layout = date(c, a, b), "%m/%d/%Y"
+        separator = day.lstrip(string.digits)[0]
+        if day.index(separator) == 4:
+            fields, other = ("%Y", "%m", "%d"), self._other_day(a, b, c)
+        elif separator != "." and a <= len(_MONTHS):
+            fields, other = ("%m", "%d", "%Y"), self._other_day(c, a, b)
         else:
-            original, layout = date(c, b, a), "%d.%m.%Y"
-        return date.fromordinal(*self._permuted([original.toordinal()], [_DAYS], "date")).strftime(layout) + mark + hour
+            fields, other = ("%d", "%m", "%Y"), self._other_day(c, b, a)
+            # A day that could pass for a month would be read the other way round; walking on keeps a permutation.
+            while separator != "." and other.day <= len(_MONTHS):
+                other = self._other_day(other.year, other.month, other.day)
+        return other.strftime(separator.join(fields)) + mark + hour
 
     def ipv4(self, value: str) -> str:
         octets = value.split(".")
         choices = [_OCTETS_BY_WIDTH[len(octet)] for octet in octets]
         return ".".join(map(str, self._permuted(map(int, octets), choices, "ipv4")))
 
+    def ipv6(self, value: str) -> str:
+        network, *hextets = IPv6Address(value).exploded.split(":")
+        numbers = [int(hextet, 16) for hextet in hextets]
+        if not any(numbers):
+            raise ValueError("not the address of a host")
+        # Zero groups stay zero and the others keep their width, so every way to shorten an address still fits.
+        choices = [_HEXTETS_BY_WIDTH[len(hextet.lstrip("0"))] for hextet in hextets]
+        changed = filter(None, self._permuted(numbers, choices, f"ipv6 {network}"))
+        case = "X" if value.isupper() else "x"
+        return value[:4] + re.sub(r"[^:0][^:]*", lambda _: format(next(changed), case), value[4:])
+
     def phone(self, value: str) -> str:
         digits = _digits(value)
         area, line = int(digits[-10:-7]), int(digits[-7:])
@@ -167,6 +200,15 @@ class _Pseudonyms:
         digits = _digits(value)
         return _in_layout(value, digits[:2] + self._characters(digits[2:], f"phone {digits[:2]}"))
 
+    def _date_in_words(self, value: str, month: str) -> str:
+        names = _MONTHS if month in _MONTHS else _SHORT_MONTHS
+        day, year = map(int, re.findall(r"\d+", value))
+        other = self._other_day(year, names.index(month) + 1, day)
+        return re.sub(r"\d+", "{}", value).format(other.day, other.year).replace(month, names[other.month - 1])
+
+    def _other_day(self, year: int, month: int, day: int):
+        return date.fromordinal(*self._permuted([date(year, month, day).toordinal()], [_DAYS], "date"))
+
     def _characters(self, value: str, tweak: str) -> str:
         """Digits become digits and letters become letters of the same case; all else stays."""
         small = value.lower()

@@ -1,7 +1,8 @@
 """Pseudonyms keep the format, link equal values and can be undone with the key."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -26,6 +27,10 @@ VALID = {
     "1984-02-29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
+    "29/02/1984": "date",
+    "29-02-1984": "date",
+    "02-29-1984": "date",
+    "1984/02/29": "date",
     "Ada.L-99@mail.example.com": "email",
 }
 INVALID = "4111111111111112 DE88370400440532013000 666-45-6789 192.0.2.256 1983-02-29 1.2.3.4.5 v2.0 12345 a@b 3.14159"
@@ -70,6 +75,33 @@ def test_equal_values_stay_linked_across_documents_and_layouts(spark):
     assert new["again"].lower() == new["Ada.L-99@mail.example.com"].lower()
 
 
+def test_dates_in_either_order_never_share_a_pseudonym(spark):
+    days = [date(1984, 1, 1) + timedelta(n) for n in range(366)]
+    texts = sorted({day.strftime(order) for day in days for order in ("%m/%d/%Y", "%d/%m/%Y")})
+    new = [row.text for row in rewritten(spark, texts)]
+    assert len(set(new)) == len(texts) and all(a != b for a, b in zip(texts, new))
+    assert [row.text for row in rewritten(spark, new, restore=True)] == texts
+
+
+def test_dates_in_words_stay_linked_with_those_in_figures(spark):
+    layouts = ["%Y-%m-%d", "%B %d, %Y", "%d %B %Y", "%b %d %Y", "%d %b %Y"]
+    texts, untouched = [date(1984, 2, 29).strftime(form) for form in layouts], "February 30, 1984 or May 1984"
+    *new, last = (row.text for row in rewritten(spark, [*texts, untouched]))
+    (day,) = {datetime.strptime(text, form).date() for text, form in zip(new, layouts)}
+    assert day != date(1984, 2, 29) and last == untouched
+    assert [row.text for row in rewritten(spark, new[:3], restore=True)] == texts[:3]
+
+
+def test_an_ipv6_address_stays_linked_however_it_is_shortened(spark):
+    texts = ["2001:db8::8a2e:370:7", "2001:0db8:0000:0000:0000:8a2e:0370:0007", "2001:DB8:0:0:0:8A2E:370:7"]
+    untouched = "2024:12:30 face::add 2001:db8::1::2 2001::0"
+    *new, last = (row.text for row in rewritten(spark, [*texts, untouched]))
+    (address,) = set(map(IPv6Address, new))
+    assert address != IPv6Address(texts[0]) and last == untouched
+    assert [re.sub(r"\w", "x", text) for text in new] == [re.sub(r"\w", "x", text) for text in texts]
+    assert [row.text for row in rewritten(spark, new, restore=True)] == texts
+
+
 def test_values_that_do_not_validate_stay(spark):
     assert [(row.text, row.replaced) for row in rewritten(spark, [INVALID])] == [(INVALID, [])]
 
