@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from linkpace.llm.arrays import ranges
 from linkpace.llm.scratch import keep, scratch_tables
 from linkpace.llm.vectors import draw, matrix_of, usable_vectors
+from linkpace.session import core_count
 
 # The shares of a shard's rows that may be taken as candidates. The last is brute force.
 _SHARES = (1 / 256, 1 / 64, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 3 / 4, 1.0)
@@ -27,18 +28,21 @@ _SHARES = (1 / 256, 1 / 64, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 3 / 4, 1.0)
 _HASH_BITS = 48
 _QUERIES_AT_ONCE = 64
 
+# Fewer queries than this are not worth building a shard's forest once more, even if cores are idle.
+_SMALLEST_BLOCK = 2_048
+
 
 @dataclass(frozen=True)
 class Forest:
     """The shape of the index, and how its effort is chosen.
 
     The search takes the fewest candidates with which `audit_queries` queries reach `min_recall`. One task holds
-    about `shard_rows` rows and `block_queries` queries.
+    about `shard_rows` rows and up to about `block_queries` queries. The size of blocks does not affect the result.
     """
 
     trees: int = 128
     shard_rows: int = 16_384
-    block_queries: int = 2_048
+    block_queries: int = 16_384
     audit_queries: int = 200
     min_recall: float = 0.95
     seed: int = 0
@@ -72,10 +76,16 @@ def _least_effort(trials: DataFrame, min_recall: float) -> tuple[float, float]:
     return next(((share, recall) for share, recall in recalls if recall >= min_recall), (1.0, 1.0))
 
 
+def _block_count(queries: int, shards: int, cores: int, forest: Forest) -> int:
+    """Every block has each shard shuffled and indexed anew, so there are only as many as memory and cores ask for."""
+    to_fill_cores = min(math.ceil(2 * cores / shards), math.ceil(queries / _SMALLEST_BLOCK))
+    return max(1, to_fill_cores, math.ceil(queries / forest.block_queries))
+
+
 def _search(rows: DataFrame, queries: DataFrame, k: int, shares: Sequence[float], forest: Forest) -> DataFrame:
     """Each query's ranked neighbours, once for each of `shares`."""
     shards = max(1, math.ceil(rows.count() / forest.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / forest.block_queries))
+    blocks = _block_count(queries.count(), shards, core_count(rows.sparkSession), forest)
 
     def tiled(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
         dealt = vectors.withColumn(own, F.expr(f"int(pmod(xxhash64(vec_id), {own_count}))"))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from linkpace.llm.jobs import embedding_neighbours, read_table
-from linkpace.llm.neighbours import Forest, _ShardIndex, nearest_neighbours
+from linkpace.llm.neighbours import Forest, _block_count, _ShardIndex, nearest_neighbours
 from tests.llm.samples import UNUSABLE_VECTORS, embeddings_of, near, with_extras
 from tests.support import assert_rows
 
@@ -40,6 +40,22 @@ def test_many_shards_with_unequal_lengths_and_a_hot_vector(spark):
     check_against_brute_force(nearest_neighbours(table, table.where("vec_id % 20 = 0"), forest=forest), rows)
 
 
+def test_blocks_are_small_only_while_cores_would_be_idle():
+    assert _block_count(queries=0, shards=1, cores=8, forest=Forest()) == 1
+    assert _block_count(queries=8_192, shards=10, cores=4_000, forest=Forest()) == 4
+    assert _block_count(queries=1_638_400, shards=2_000, cores=4_000, forest=Forest()) == 100
+
+
+def test_the_size_of_blocks_does_not_affect_the_result(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 8)).astype(np.float32)
+    table = embeddings_of(spark, enumerate(vectors))
+    whole, cut = (
+        nearest_neighbours(table, table.where("vec_id % 20 = 0"), forest=Forest(trees=16, block_queries=size))
+        for size in (100, 7)
+    )
+    assert sorted(whole.collect()) == sorted(cut.collect())
+
+
 def test_a_small_share_of_clustered_rows_holds_the_neighbours():
     lot = np.random.default_rng(1)
     vectors = [near(lot, centre, 0.5) for centre in lot.normal(size=(200, 32)) for _ in range(10)]
