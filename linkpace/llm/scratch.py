@@ -39,6 +39,16 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
             return table.read_parquet(rows.schema)
 
         yield store
+    _release_finished_plans(spark)
+
+
+def _release_finished_plans(spark: SparkSession) -> None:
+    """Collect garbage in the submitting JVM now, as Spark itself does only every half hour.
+
+    An operator runs dozens of plans. Until they are collected, their broadcasts stay on every executor, and the
+    heap of the submitting process grows to its limit although little of it is in use.
+    """
+    spark._jvm.System.gc()
 
 
 def keep(rows: DataFrame) -> DataFrame:
