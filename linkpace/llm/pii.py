@@ -38,7 +38,7 @@ _SHAPES = {
         rf"|\d\d? {_MONTH} \d{{4}}|{_MONTH} \d\d?,? \d{{4}}"
     ),
     "ipv4": r"\d{1,3}(?:\.\d{1,3}){3}",
-    "ipv6": r"(?i:(?:[23][\da-f]{3}|f[cd][\da-f]{2}|fe80)(?:::?[\da-f]{1,4}){1,7})",
+    "ipv6": r"(?i:(?:[23][\da-f]{3}|f[cd][\da-f]{2}|fe80)(?:::?[\da-f]{1,4}){1,7}(?:::)?)",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}",
     "international_phone": r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d",
 }

@@ -102,6 +102,11 @@ def test_an_ipv6_address_stays_linked_however_it_is_shortened(spark):
     assert [row.text for row in rewritten(spark, new, restore=True)] == texts
 
 
+def test_an_ipv6_address_may_end_in_its_zero_groups(spark):
+    short, full = (row.text for row in rewritten(spark, ["2001:db8:85::", "2001:db8:85:0:0:0:0:0"]))
+    assert short.endswith("::") and IPv6Address(short) == IPv6Address(full) != IPv6Address("2001:db8:85::")
+
+
 def test_values_that_do_not_validate_stay(spark):
     assert [(row.text, row.replaced) for row in rewritten(spark, [INVALID])] == [(INVALID, [])]
 
