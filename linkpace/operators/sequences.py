@@ -7,6 +7,7 @@ block carries the result of the earlier blocks into the later ones.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -15,11 +16,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linkpace.operators.skew import hot_groups
+from linkpace.operators.skew import measure_groups
+from linkpace.session import core_count
 from linkpace.workspace import materialize
 
 _BLOCK = "_block"
 
+# A task that combines whole groups holds its rows several times over: in hash tables, and sorted for the windows.
+_ROWS_PER_TASK = 500_000
+
 # For each aggregate: how its value within a block and its value over the earlier blocks combine.
 _COMBINE = {
     "sum": "coalesce({own} + {carried}, {own}, {carried})",
@@ -47,11 +52,11 @@ class Sequences:
         `sized_like` is a table with about the same groups that is cheaper to measure.
         """
         keys, order, measured = tuple(keys), tuple(order), rows if sized_like is None else sized_like
-        hot = hot_groups(measured, keys)
+        total, hot = measure_groups(measured, keys)
         if hot is None:
-            return cls((_WholeGroups(rows, keys, order),))
+            return cls((_WholeGroups(rows, keys, order, total),))
         cuts = _cut_points(measured, hot, keys, order)
-        ordinary = _WholeGroups(rows.join(F.broadcast(cuts), list(keys), "left_anti"), keys, order)
+        ordinary = _WholeGroups(rows.join(F.broadcast(cuts), list(keys), "left_anti"), keys, order, total)
         return cls((ordinary, _BlockedGroups(_with_blocks(rows, cuts, keys, order), keys, order)))
 
     @classmethod
@@ -113,10 +118,11 @@ class _WholeGroups:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    estimated_rows: int = 0
     descending: bool = False
 
     def combine(self, aggregates: Sequence[str]) -> Self:
-        grouped = self.frame.repartition(*self.keys).groupBy(*self.keys, *self.order)
+        grouped = self._by_key().groupBy(*self.keys, *self.order)
         return self._with(grouped.agg(*map(F.expr, aggregates)))
 
     def keep_least(self, columns: Sequence[str]) -> Self:
@@ -141,6 +147,16 @@ class _WholeGroups:
         runs = self.frame.groupBy(*self.keys, number, *constant).agg(*map(F.expr, aggregates))
         return replace(self, frame=runs, order=(number,), descending=False)
 
+    def _by_key(self) -> DataFrame:
+        """The rows shuffled by key, over more tasks as they grow.
+
+        The number is explicit because adaptive execution only merges tasks, and judges them by compressed bytes.
+        """
+        tasks = math.ceil(self.estimated_rows / _ROWS_PER_TASK)
+        if tasks <= 1:
+            return self.frame.repartition(*self.keys)
+        return self.frame.repartition(max(tasks, core_count(self.frame.sparkSession)), *self.keys)
+
     def _ordered(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*map(F.desc if self.descending else F.asc, order))
 

@@ -12,7 +12,9 @@ from linkpace.operators import ranking
 from linkpace.operators.sequences import Sequences
 from linkpace.operators.skew import hot_groups, lookup_join
 from linkpace.session import overridden
-from tests.support import assert_rows, frame, plan_of
+from linkpace.traffic.grids import time_space_grid
+from linkpace.workspace import materialize
+from tests.support import assert_rows, frame, links_of, plan_of, road
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -118,6 +120,15 @@ def test_percentiles_of_a_hot_group_are_exact(skewed, as_if_huge):
     )
 
 
+def test_a_longer_log_makes_more_grid_tasks_instead_of_larger_ones(spark):
+    log = spark.range(2_000_000).selectExpr("'AB' AS link", "id div 100 * 60D AS t", "0D AS x", "double(id % 4) AS v")
+    cells = time_space_grid(materialize(log), links_of(spark, [road("A", "B")]))
+    tasks = cells.groupBy(F.spark_partition_id(), "records", "median_speed", "stopped_share").count().collect()
+    assert {(task.records, task.median_speed, task.stopped_share) for task in tasks} == {(100, 1.5, 0.25)}
+    readings = [task.records * task["count"] for task in tasks]
+    assert sum(readings) == 2_000_000 and max(readings) <= 600_000
+
+
 def test_a_draw_finds_the_key_with_a_third_of_many_rows(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
     with overridden(spark, {"spark.sql.shuffle.partitions": 8}):
