@@ -83,6 +83,9 @@ def advance(labels: DataFrame, edges: Edges, extend: str, admit: str, hops: int
     own = "struct(node, label, label AS before)"
     offer = f"struct(if({admit}, head, NULL) AS node, {extend} AS label, NULL AS before)"
     least, improved = F.expr("min(label) AS label"), F.expr("NOT min(label) <=> min(before) AS fresh")
+    # Labels in one partition, or partitioned by search alone, would take all the hops without a shuffle, in tasks
+    # sized for the few that set out. Partitioned by node too, they are shuffled and shared out anew after every hop.
+    labels = labels.repartition(*search, "node")
     for _ in range(hops):
         reached = edges.leaving(labels, "layer = edge_layer AND fresh", "left")
         offers = reached.selectExpr(*search, f"inline(array({own}, {offer}))")

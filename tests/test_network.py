@@ -2,18 +2,32 @@
 
 import heapq
 import random
+import re
 from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 
-from linkpace.network import components, jams
+from linkpace import schemas
+from linkpace.network import components, jams, routing
+from linkpace.network.propagation import advance, layered
 from linkpace.network.shortest_paths import shortest_paths
 from linkpace.plans import network
 from linkpace.plans import shared_sql as sql
 from linkpace.plans.catalog import all_jobs
 from linkpace.workspace import checkpoint
-from tests.support import assert_rows, duckdb_over, frame, links_of, log_of, nodes_of, reading, road, run_side_by_side
+from tests.support import (
+    assert_rows,
+    duckdb_over,
+    frame,
+    links_of,
+    log_of,
+    nodes_of,
+    plan_of,
+    reading,
+    road,
+    run_side_by_side,
+)
 
 ROADS = "SELECT link, start_node, end_node, length FROM road_links WHERE length > 0"
 PLANNED = """
@@ -252,3 +266,42 @@ def test_local_trips_make_labels_in_proportion_to_the_network(spark, monkeypatch
         found = shortest_paths(frame(spark, "source string, target string", trips), links_of(spark, grid(side)))
         assert_rows(found.groupBy("metres").count(), [(100.0, len(trips) // 2), (None, len(trips) // 2)])
     assert labels[40] < 5 * labels[20]
+
+
+def hops_without_a_shuffle(labels) -> int:
+    plan = plan_of(labels)
+    hops = plan.count("Arguments: inline(")
+    assert hops
+    return hops - len(re.findall(r"hashpartitioning\(.* node#\w+, \d+\), ENSURE_REQUIREMENTS", plan))
+
+
+@pytest.fixture
+def unshuffled_hops(monkeypatch) -> list[int]:
+    """For each checkpoint of a search, the hops whose offers stayed in the tasks that made them."""
+    counts = []
+
+    def counted(labels):
+        counts.append(hops_without_a_shuffle(labels))
+        return checkpoint(labels)
+
+    for module in ("propagation", "shortest_paths"):
+        monkeypatch.setattr(f"linkpace.network.{module}.checkpoint", counted)
+    return counts
+
+
+def test_every_hop_is_shuffled_however_the_labels_arrive(spark):
+    chain = layered(frame(spark, "layer int, tail long, head long", [(0, n, n + 1) for n in range(9)]))
+    sources = spark.range(2, numPartitions=1)
+    labels = sources.selectExpr("id AS source", "0 AS layer", "id AS node", "0 AS label", "true AS fresh")
+    for arrived in (labels, labels.repartition("source")):
+        reached = advance(arrived, chain, "label + 1", "true", hops=3)
+        assert hops_without_a_shuffle(reached) == 0
+        assert_rows(reached.select("source", "node", "label"), [(s, s + n, n) for s in range(2) for n in range(4)])
+
+
+def test_assigning_demand_shares_out_every_hop(spark, unshuffled_hops):
+    links = links_of(spark, [road("A", "B"), road("B", "C"), road("C", "D"), road("A", "D", length=500)])
+    demand = frame(spark, schemas.DEMAND_SLOT, [("A", "D", {"t_start": 0, "t_end": 10}, 2)])
+    loads = routing.assign_demand(demand, links, log_of(spark, [reading()]))
+    assert_rows(loads, [("AB", 20.0, 1, 5), ("BC", 20.0, 1, 0), ("CD", 20.0, 1, 0), ("AD", 0.0, 0, 0)])
+    assert set(unshuffled_hops) == {0}
