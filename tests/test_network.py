@@ -305,3 +305,15 @@ def test_assigning_demand_shares_out_every_hop(spark, unshuffled_hops):
     loads = routing.assign_demand(demand, links, log_of(spark, [reading()]))
     assert_rows(loads, [("AB", 20.0, 1, 5), ("BC", 20.0, 1, 0), ("CD", 20.0, 1, 0), ("AD", 0.0, 0, 0)])
     assert set(unshuffled_hops) == {0}
+
+
+def test_both_searches_of_a_closure_share_out_every_hop(spark, unshuffled_hops):
+    links = links_of(spark, [road("A", "B"), road("B", "C"), road("C", "D"), road("A", "D", length=500)])
+    demand = frame(spark, schemas.DEMAND_SLOT, [("A", dest, {"t_start": 0, "t_end": 10}, 2) for dest in "BCD"])
+    expected = [
+        ("A", "B", 20.0, 100.0, 100.0, 0.0, "unaffected"),
+        ("A", "C", 20.0, 200.0, None, None, "cut_off"),
+        ("A", "D", 20.0, 300.0, 500.0, 4000.0, "detour"),
+    ]
+    assert_rows(routing.closure_detours(demand, links, "BC"), expected)
+    assert set(unshuffled_hops) == {0}
