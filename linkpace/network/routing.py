@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkpace.functions.numeric import finite_positive
 from linkpace.network.propagation import propagate
-from linkpace.network.shortest_paths import shortest_distances, shortest_paths
+from linkpace.network.shortest_paths import shortest_distances, shortest_distances_and_use, shortest_paths
 from linkpace.operators.skew import lookup_join
 from linkpace.traffic.tracks import visits
 from linkpace.traffic.trips import usable_slots
@@ -81,16 +81,15 @@ def _planned_vehicles(demand: DataFrame) -> DataFrame:
 def closure_detours(demand: DataFrame, links: DataFrame, closed: str) -> DataFrame:
     """Each pair's shortest distance with the road `closed` open and shut. Only pairs that use it are routed twice."""
     wanted, roads, pair = _planned_vehicles(demand), links.where(finite_positive("length")), ["source", "target"]
-    uses_it = F.array_contains("links", closed).alias("uses_it")
-    before = shortest_paths(wanted.select(*pair), roads).select(*pair, F.col("metres").alias("open_metres"), uses_it)
-    after = shortest_distances(before.where("uses_it").select(*pair), roads.where(F.col("link") != closed))
+    before = shortest_distances_and_use(wanted.select(*pair), roads, closed).withColumnRenamed("metres", "open_metres")
+    after = shortest_distances(before.where("uses_link").select(*pair), roads.where(F.col("link") != closed))
     outcome = """CASE WHEN open_metres IS NULL THEN 'no_path' WHEN closed_metres IS NULL THEN 'cut_off'
                       WHEN extra_vehicle_metres > 0 THEN 'detour' ELSE 'unaffected' END"""
     extra = f"if(closed_metres - open_metres < {_SAME_METRES}, 0, vehicles * (closed_metres - open_metres))"
     return (
         wanted.join(before, pair)
         .join(after, pair, "left")
-        .withColumn("closed_metres", F.expr("if(uses_it, metres, open_metres)"))
+        .withColumn("closed_metres", F.expr("if(uses_link, metres, open_metres)"))
         .selectExpr("source AS orig", "target AS dest", "vehicles", "open_metres", "closed_metres")
         .withColumn("extra_vehicle_metres", F.expr(extra))
         .withColumn("outcome", F.expr(outcome))

@@ -48,6 +48,15 @@ class _PathForm(NamedTuple):
 
 _LENGTH_ONLY = _PathForm(empty="0D", of_road="length", joined="{0} + {1}", metres="{}", bare="{}")
 
+_LENGTH_AND_USE = _PathForm(
+    empty="struct(0D AS metres, false AS uses_link)",
+    of_road="struct(length AS metres, uses_link)",
+    joined="""if({0} IS NULL OR {1} IS NULL, NULL,
+                 struct({0}.metres + {1}.metres AS metres, {0}.uses_link OR {1}.uses_link AS uses_link))""",
+    metres="{}.metres",
+    bare="{}",
+)
+
 _LENGTH_AND_LINKS = _PathForm(
     empty="struct(0D AS metres, cast(array() AS array<string>) AS links)",
     of_road="struct(length AS metres, array(link) AS links)",
@@ -63,6 +72,16 @@ def shortest_distances(pairs: DataFrame, roads: DataFrame, hub_count: int = HUB_
     return _search(pairs, roads, _LENGTH_ONLY, hub_count).withColumnRenamed("path", "metres")
 
 
+def shortest_distances_and_use(pairs: DataFrame, roads: DataFrame, link: str, hub_count: int = HUB_COUNT) -> DataFrame:
+    """`shortest_distances` together with `uses_link`: whether the path takes the road named `link`.
+
+    Of equally short paths, one without that road wins. Unlike in `shortest_paths`, a path takes the same memory
+    however many links it has.
+    """
+    marked = roads.withColumn("uses_link", F.col("link").eqNullSafe(link))
+    return _search(pairs, marked, _LENGTH_AND_USE, hub_count).select("source", "target", "path.*")
+
+
 def shortest_paths(pairs: DataFrame, roads: DataFrame, hub_count: int = HUB_COUNT) -> DataFrame:
     """`shortest_distances` together with the path's `links`. Of equally short paths, the least list wins."""
     return _search(pairs, roads, _LENGTH_AND_LINKS, hub_count).select("source", "target", "path.*")

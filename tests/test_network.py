@@ -11,7 +11,7 @@ import pytest
 from linkpace import schemas
 from linkpace.network import components, jams, routing
 from linkpace.network.propagation import advance, layered
-from linkpace.network.shortest_paths import shortest_paths
+from linkpace.network.shortest_paths import shortest_distances_and_use, shortest_paths
 from linkpace.plans import network
 from linkpace.plans import shared_sql as sql
 from linkpace.plans.catalog import all_jobs
@@ -317,3 +317,35 @@ def test_both_searches_of_a_closure_share_out_every_hop(spark, unshuffled_hops):
     ]
     assert_rows(routing.closure_detours(demand, links, "BC"), expected)
     assert set(unshuffled_hops) == {0}
+
+
+def test_the_labels_of_a_closure_do_not_grow_with_the_paths(spark, monkeypatch):
+    widest = Counter()
+
+    def measured(labels):
+        stored = checkpoint(labels)
+        (width,) = stored.selectExpr("nvl(max(length(string(label))), 0)").first()
+        widest[hops] = max(widest[hops], width)
+        return stored
+
+    for module in ("propagation", "shortest_paths"):
+        monkeypatch.setattr(f"linkpace.network.{module}.checkpoint", measured)
+    for hops in (3, 9):
+        links = links_of(spark, [road(str(n), str(n + 1)) for n in range(hops)])
+        demand = frame(spark, schemas.DEMAND_SLOT, [("0", str(hops), {"t_start": 0, "t_end": 10}, 2)])
+        expected = [("0", str(hops), 20.0, 100.0 * hops, None, None, "cut_off")]
+        assert_rows(routing.closure_detours(demand, links, "01"), expected)
+    assert 0 < widest[9] <= widest[3]
+
+
+@pytest.mark.parametrize("link", ["1,11,2", "3,03,1"], ids=["between_hubs", "side_road"])
+def test_a_link_is_used_only_where_no_other_path_is_as_short(spark, as_if_huge, link):
+    roads = [(row["link"], row["start_node"], row["end_node"], 100) for row in grid(4)]
+    others, nodes, expected = [row for row in roads if row[0] != link], {row[1] for row in roads}, []
+    for source in nodes:
+        before, after = best_paths(roads, source), best_paths(others, source)
+        expected += [(source, target, before[target][0], before[target][0] < after[target][0]) for target in nodes]
+        expected.append((source, "unknown", None, None))
+    pairs = frame(spark, "source string, target string", [row[:2] for row in expected])
+    assert {row[3] for row in expected} == {True, False, None}
+    assert_rows(shortest_distances_and_use(pairs, links_of(spark, grid(4)), link), expected)
