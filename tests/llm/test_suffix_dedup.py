@@ -71,6 +71,17 @@ def test_odd_rows_and_clashing_columns(spark):
     assert remove_repeats(docs_of(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_text_does_not_lose_the_repeats_of_another_with_its_id(spark, doc_id):
+    # Made up for the test: only the first text has a repeat, and their hashes agree once folded to 32 bits.
+    ruled = "2552" + "-" * 500
+    clean = " ".join(hashlib.sha256(f"141125:{n}".encode()).hexdigest() for n in range(8))
+    docs = docs_of(spark, [(doc_id, ruled), (doc_id, clean)])
+    assert docs.selectExpr("hash(xxhash64(text))").distinct().count() == 1
+    result = remove_repeats(docs).select("text", "kept", "removed")
+    assert_rows(result, [(ruled, b"2552", [(4, 504)]), (clean, clean.encode(), [])])
+
+
 def test_suffixes_are_sorted_although_the_first_base_collides():
     lot = np.random.default_rng(0)
     data, groups = lot.integers(0, 2, 600, dtype=np.uint8), np.array([0, 1, 3, 140, 300])
